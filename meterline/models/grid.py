@@ -1,0 +1,130 @@
+"""Grids over the feature space, on which the tree models are grown.
+
+A regression tree that splits only at a grid's lines needs no more than the row count and label
+total of each cell. Spark gets those from all rows in one aggregation, whose size is bounded by
+the grid. The lines are placed where they explain the most of the label.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from meterline.functions.numeric import array_literal, magnitude_band
+from meterline.models.linear import solve_linear
+from meterline.operators.moments import Moments
+from meterline.operators.reshape import stack
+
+MAX_CELLS = 2**17
+FINE_BINS = 512
+
+_BANDS_PER_OCTAVE = 1024
+
+
+class Profile(NamedTuple):
+    """One feature in fine bins: each bin's least value, row count and total of a target."""
+
+    floors: np.ndarray
+    rows: np.ndarray
+    totals: np.ndarray
+
+
+def profile_features(
+    train: DataFrame, label: str, features: Sequence[str], trained: Moments
+) -> list[Profile]:
+    """Cut each feature into fine bins of about equal row counts, and total its effect in each.
+
+    A feature's effect is the label less what a linear fit ascribes to the other features. Using
+    it keeps a feature that merely follows a stronger one from claiming the grid's lines.
+    """
+    line = solve_linear(trained, label, features)
+    no, value = F.col("column_no"), F.col("value")
+    deviation = value - array_literal(trained.select(*features).means.tolist(), "double")[no]
+    weight = array_literal(list(line.weights.values()), "double")[no]
+    residuals = train.withColumn("residual", F.col(label) - line.prediction())
+    bands = (
+        stack(residuals, features, "residual")
+        .groupBy(no, magnitude_band(deviation, _BANDS_PER_OCTAVE).alias("band"))
+        .agg(
+            F.min(value).alias("floor"),
+            F.count("*").alias("rows"),
+            F.sum(F.col("residual") + weight * deviation).alias("total"),
+        )
+    )
+    # A band goes to the bin of its middle row, so a very common value gets a bin of its own.
+    middle = F.sum("rows").over(Window.partitionBy(no).orderBy("band")) - F.col("rows") / 2
+    bins = (
+        bands.withColumn("bin", F.floor(middle * FINE_BINS / trained.rows))
+        .groupBy(no, "bin")
+        .agg(F.min("floor"), F.sum("rows"), F.sum("total"))
+    )
+    figures = np.array(sorted(bins.collect()), dtype=float)
+    return [Profile(*figures[figures[:, 0] == no, 2:].T) for no in range(len(features))]
+
+
+def bucketizer(
+    features: Sequence[str], floors: Sequence[np.ndarray], outputs: Sequence[str]
+) -> Bucketizer:
+    """The stage that numbers each feature's bin from 0, given every bin's least value.
+
+    The outer bins are open-ended, and NaN falls beyond the last.
+    """
+    # A Bucketizer needs two bins at least, so a constant feature gets an unreachable second one.
+    inner = [lows[1:].tolist() or [np.finfo(float).max.item()] for lows in floors]
+    return Bucketizer(
+        inputCols=list(features),
+        outputCols=list(outputs),
+        splitsArray=[[-math.inf, *edges, math.inf] for edges in inner],
+        handleInvalid="keep",
+    )
+
+
+def split_gains(
+    left_rows: np.ndarray, left_total: np.ndarray, rows: np.ndarray, total: np.ndarray
+) -> np.ndarray:
+    """How much each split of a set of rows lowers its squared error; 0 if a side is empty."""
+    pairs = left_rows * (rows - left_rows)
+    imbalance = left_total * rows - total * left_rows
+    return np.divide(imbalance**2, pairs * rows, out=np.zeros_like(imbalance), where=pairs > 0)
+
+
+def choose_grid(profiles: Sequence[Profile], max_cells: int = MAX_CELLS) -> list[np.ndarray]:
+    """For each feature, the fine bins at which an interval of the grid starts.
+
+    Every feature that matters at all is cut once. After that the next line is always the one
+    that gains most for the factor by which it multiplies the cells.
+    """
+    starts = [np.array([0]) for _ in profiles]
+    offers = [_best_line(profile, lines) for profile, lines in zip(profiles, starts)]
+    while True:
+        shape = [len(lines) for lines in starts]
+        cells = math.prod(shape)
+        affordable = [
+            (size == 1, gain / math.log1p(1 / size), no)
+            for no, (size, (gain, _)) in enumerate(zip(shape, offers))
+            if gain > 0 and cells + cells // size <= max_cells
+        ]
+        if not affordable:
+            return starts
+        *_, no = max(affordable)
+        starts[no] = np.union1d(starts[no], [offers[no][1]])
+        offers[no] = _best_line(profiles[no], starts[no])
+
+
+def _best_line(profile: Profile, starts: np.ndarray) -> tuple[float, int]:
+    """The gain and the fine bin of the best further line for one feature."""
+    rows, totals = (np.append(0, np.cumsum(values)) for values in (profile.rows, profile.totals))
+    bins = np.arange(len(profile.rows))
+    interval = np.searchsorted(starts, bins, side="right") - 1
+    first, end = starts[interval], np.append(starts[1:], len(bins))[interval]
+    gains = split_gains(
+        rows[bins] - rows[first],
+        totals[bins] - totals[first],
+        rows[end] - rows[first],
+        totals[end] - totals[first],
+    )
+    return float(gains.max()), int(gains.argmax())
