@@ -1,6 +1,6 @@
 """Arithmetic on wall-clock times (``timestamp_ntz``).
 
-``date_format``, ``date_trunc`` and ``unix_timestamp`` pass through the session's time zone, which
+``date_format``, ``date_trunc`` and ``timestampdiff`` pass through the session's time zone, which
 moves times that fall in a daylight-saving gap. Nothing here depends on that zone.
 """
 
@@ -13,14 +13,9 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def _whole_seconds(time: Column) -> Column:
-    # Counted from the year 1, so that the cast cuts fractions downwards for every time.
-    return (time - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("long")
-
-
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Signed seconds from ``start`` to ``end``, each first cut to a whole second."""
-    return _whole_seconds(end) - _whole_seconds(start)
+    return F.unix_timestamp(end) - F.unix_timestamp(start)
 
 
 def time_text(time: Column) -> Column:

@@ -4,19 +4,30 @@ Spark's own CSV reader hides how many fields a line had, and accepts texts such
 or a bare date. Auditing uploads needs both the count and the strictness.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What a field must look like, in full, to be read as each type.
 _SYNTAX = {
     "int": r"[+-]?\d++",
-    "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
     "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+    "string": r"[^,]*+",
+}
+# The everyday part of that syntax, in which a field is either empty or sure to be in range.
+_ROUTINE = {
+    "int": r"\d{0,9}+",
+    "double": r"(?:-?+(?:\d{1,9}+(?:\.\d++)?+|\.\d++))?+",
+    "timestamp_ntz": (
+        r"(?:20\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8]) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?+"
+    ),
+    "string": r'[^,"]*+',
 }
 
-# One field and the comma after it. An opening quote counts only if a closing one ends the field.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+# One field and the comma after it. An opening quote counts only if a closing one ends the field.
 _FIELD = rf'\G(?:"(?={_QUOTED_TEXT}",))?+((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
 
 
@@ -25,23 +36,41 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def is_routine(line: Column, types: Sequence[str]) -> Column:
+    """One quick test that nearly all good lines pass, and that no faulty line does."""
+    fields = (f'(?>"{_ROUTINE[kind]}"|{_ROUTINE[kind]})' for kind in types)
+    return line.rlike(rf"\A{','.join(fields)}\z")
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields as an array of text, without their enclosing double quotes."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def looks_like(field: Column, type_name: str) -> Column:
+def well_formed_fields(line: Column, types: Sequence[str]) -> Column:
+    """An array of one field per type, empty where the line lacks it or breaks its syntax."""
+    patterns, kept = [], []
+    for position, kind in enumerate(types):
+        bare = _SYNTAX[kind]
+        enclosed = _QUOTED_TEXT if kind == "string" else bare
+        # A well-formed field is captured, with quotes or without. Any other is only skipped.
+        patterns.append(f'(?>"({enclosed})",|({bare}),|"{_QUOTED_TEXT}",|[^,]*+,|)')
+        kept.append(f"${2 * position + 1}${2 * position + 2}")
+    field_per_line = F.regexp_replace(
+        F.concat(line, F.lit(",")), rf"(?s)\A{''.join(patterns)}.*", "\n".join(kept)
+    )
+    as_it_is = F.split(F.replace(line, F.lit('"')), ",")
+    return F.when(is_routine(line, types), as_it_is).otherwise(F.split(field_per_line, "\n"))
+
+
+def looks_like(field: Column, kind: str) -> Column:
     """True if the field is written like a value of the type, whether or not it is in range."""
-    return field.rlike(rf"\A{_SYNTAX[type_name]}\z")
-
-
-def read_as(field: Column, type_name: str) -> Column:
-    """The field's value, or null if it is empty, malformed or out of the type's range."""
-    if type_name == "string":
-        return F.when(field != "", field)
-    value = F.when(looks_like(field, type_name), field).try_cast(type_name)
-    if type_name == "double":
-        # An overflowing number is cast to infinity, which times zero is NaN.
-        return F.nanvl(value + value * 0.0, F.lit(None))
-    return value
+    return field.rlike(rf"\A{_SYNTAX[kind]}\z")
+
+
+def value_of(field: Column, kind: str) -> Column:
+    """The value of a well-formed field; null if it is empty or out of the type's range."""
+    value = F.when(field != "", field).try_cast(kind)
+    # An overflowing number is cast to infinity, which times zero is NaN.
+    return F.nanvl(value + value * 0.0, F.lit(None)) if kind == "double" else value

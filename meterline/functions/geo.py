@@ -1,30 +1,11 @@
 """Distances between positions given in degrees."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.functions.numeric import double_literal, quoted
-
 MILES_PER_DEGREE = 69.09
 
 
-def squared_distances(
-    latitude: str, longitude: str, centres: Iterable[tuple[float, float]]
-) -> Column:
-    """An array of the squared distances, in degrees, from a position to each centre.
-
-    The elements are null if a coordinate is null or NaN.
-    """
-    north, east = (f"nanvl(double({quoted(name)}), NULL)" for name in (latitude, longitude))
-    terms = (
-        f"pow({north} - {double_literal(lat)}, 2) + pow({east} - {double_literal(lon)}, 2)"
-        for lat, lon in centres
-    )
-    return F.expr(f"array({', '.join(terms)})").cast("array<double>")
-
-
 def miles_apart(
     start: tuple[Column, Column], end: tuple[Column, Column]
 ) -> tuple[Column, Column]:

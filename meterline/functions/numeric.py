@@ -1,6 +1,7 @@
 """Numeric building blocks: missing values, rounding and binning."""
 
 import json
+import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -17,8 +18,8 @@ def quoted(name: str) -> str:
 
 
 def double_literal(value: float) -> str:
-    """A finite number as SQL text that reads back as the very same double."""
-    return f"({float(value)!r}D)"
+    """A number as SQL text that reads back as the very same double."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:
@@ -26,12 +27,17 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def is_known(value: Column) -> Column:
+def known(value: Column | str) -> Column:
+    """The number, with null in place of NaN."""
+    return F.nanvl(value, F.lit(None))
+
+
+def is_known(value: Column | str) -> Column:
     """True for a number that is neither null nor NaN."""
-    return value.isNotNull() & ~F.isnan(value)
+    return F.isnotnull(known(value))
 
 
-def varies(value: Column) -> Column:
+def varies(value: Column | str) -> Column:
     """Aggregate: true if the group holds two different values.
 
     A variance cannot tell, since rounding may leave it just above zero for a constant.

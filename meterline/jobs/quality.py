@@ -45,7 +45,9 @@ def _count_lines(catalog: DataFrame, faulty: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_trips(raw: DataFrame, folder: str, cleaning: Cleaning = DURATION_CLEANING) -> JobOutput:
+def quarantine_trips(
+    raw: DataFrame, folder: str, cleaning: Cleaning = DURATION_CLEANING
+) -> JobOutput:
     """Write the ``clean_trips``, and apart from them the ``rejected_trips`` with their reasons."""
     output = JobOutput(raw.sparkSession, folder)
     output.save_all(

@@ -28,6 +28,10 @@ class ConstantModel:
         return df.withColumn(PREDICTION, F.lit(self.value).cast("double"))
 
 
+# What a fit without training rows gives: every prediction is null.
+UNTRAINED = ConstantModel(None, 0)
+
+
 def fit_mean(train: DataFrame, label: str) -> ConstantModel:
     """The model that always predicts the mean training label, or null if there is none."""
     return ConstantModel(*drop_incomplete(train, [label]).agg(F.avg(label), F.count("*")).first())

@@ -87,7 +87,8 @@ def fit_boosted(
     train: DataFrame, label: str, features: Sequence[str], settings: Boosting = Boosting()
 ) -> BoostedModel:
     """Standardise the features and fit ``settings.trees`` trees, starting from the mean label."""
-    with cached(drop_incomplete(train.select(label, *features))) as rows:
+    with cached(train.select(label, *features)) as selected:
+        rows = drop_incomplete(selected)
         trained = moments(rows, rows.columns)
         scaler = standardizer(trained.select(*features))
         if not trained.rows:

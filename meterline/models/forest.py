@@ -1,60 +1,88 @@
 """Random forest regression with MLlib."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.execution import cached
+from meterline.models.baseline import UNTRAINED, ConstantModel
 from meterline.models.grid import FINE_BINS, bucketizer, choose_grid, profile_features
-from meterline.models.pipeline import assembler, untrained_pipeline
+from meterline.models.pipeline import assembler
 from meterline.operators.cleaning import drop_incomplete
 from meterline.operators.moments import moments
 from meterline.operators.sampling import SEED
 
-FOREST_CELLS = 2**18
-
 # The bootstrap draws lots. With several to a cell, a busy cell is in nearly every tree.
 _LOTS_PER_CELL = 8
 
 
+@dataclass(frozen=True)
+class ForestModel:
+    """A forest over the intervals of a grid, whose ``shape`` is their number for each feature."""
+
+    binning: Bucketizer
+    shape: Sequence[int]
+    forest: RandomForestRegressionModel
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``, null for a row that lacks a feature.
+
+        The trees are walked once for each cell of the grid instead of once for each row. The
+        limit on cells bounds the broadcast.
+        """
+        intervals = self.binning.getOutputCols()
+        cells = df.sparkSession.range(math.prod(self.shape)).selectExpr(
+            *(
+                f"double(id DIV {math.prod(self.shape[no + 1 :])} % {size}) AS {name}"
+                for no, (name, size) in enumerate(zip(intervals, self.shape))
+            )
+        )
+        by_cell = self.forest.transform(assembler(intervals).transform(cells)).drop("features")
+        scored = self.binning.transform(df).join(F.broadcast(by_cell), intervals, "left")
+        return scored.drop(*intervals)
+
+
 def fit_forest(
     train: DataFrame,
     label: str,
     features: Sequence[str],
     trees: int = 100,
-    max_depth: int = 9,
+    max_depth: int = 8,
     seed: int = SEED,
-    max_cells: int = FOREST_CELLS,
-) -> PipelineModel:
+    max_cells: int = 2**16,
+) -> ForestModel | ConstantModel:
     """Fit a forest in which every feature is eligible at every split.
 
     Given rows, MLlib keeps a count per tree with each one and visits it for every tree and level.
     So the rows of each grid cell are first pooled at random into a few lots, and the forest is
     grown on the lots, weighted by their rows. Every row counts, but it is read only three times.
     """
-    with cached(drop_incomplete(train.select(label, *features))) as rows:
+    with cached(train.select(label, *features)) as selected:
+        rows = drop_incomplete(selected)
         trained = moments(rows, rows.columns)
         if not trained.rows:
-            return untrained_pipeline()
+            return UNTRAINED
         profiles = profile_features(rows, label, features, trained)
-        grid = choose_grid(profiles, max_cells)
-        intervals = [f"{name}_interval" for name in features]
-        binning = bucketizer(features, [p.floors[at] for p, at in zip(profiles, grid)], intervals)
-        packing = assembler(intervals)
+        floors = [p.floors[starts] for p, starts in zip(profiles, choose_grid(profiles, max_cells))]
+        intervals = [f"interval_{no}" for no in range(len(features))]
+        binning = bucketizer(features, floors, intervals)
 
         lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), _LOTS_PER_CELL).alias("lot")
+        # The cast drops the metadata by which MLlib would take intervals for unordered categories.
+        ordered = (F.col(name).cast("int").alias(name, metadata={}) for name in intervals)
         lots = (
             binning.transform(rows)
-            .groupBy(*intervals, lot)
-            .agg(F.count("*").alias("lot_rows"), F.avg(label).alias(label))
+            .groupBy(*ordered, lot)
+            .agg(F.count("*").alias("lot_rows"), F.avg(label).alias("label"))
             .repartition(train.sparkSession.sparkContext.defaultParallelism, *intervals, "lot")
             .sortWithinPartitions(*intervals, "lot")
         )
         forest = RandomForestRegressor(
-            labelCol=label,
             weightCol="lot_rows",
             numTrees=trees,
             maxDepth=max_depth,
@@ -62,5 +90,5 @@ def fit_forest(
             featureSubsetStrategy="all",
             seed=seed,
         )
-        with cached(packing.transform(lots)) as packed_lots:
-            return PipelineModel([binning, packing, forest.fit(packed_lots)])
+        with cached(assembler(intervals).transform(lots)) as packed_lots:
+            return ForestModel(binning, [len(lows) for lows in floors], forest.fit(packed_lots))

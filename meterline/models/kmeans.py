@@ -61,7 +61,8 @@ def fit_zones(trips: DataFrame, k: int = ZONE_COUNT, seed: int = 1) -> Clusterin
 
 def fit_zone_counts(trips: DataFrame, ks: Sequence[int], seed: int = 1) -> dict[int, Clustering]:
     """Fit zones for several values of ``k``, reading the trips once."""
-    with cached(_dropoffs(trips)) as dropoffs:
+    with cached(_positions(trips)) as each_trip:
+        dropoffs = each_trip.withColumn("trips", F.lit(1))
         positions, weights = _map_cells(dropoffs, _CELLS_PER_ZONE * max(ks))
 
         def fit(k: int) -> Clustering:
@@ -83,7 +84,9 @@ def refine_zones(
 
     Zones keep their ids, and one without dropoffs stays put. Also returns the iterations run.
     """
-    with cached(_dropoffs(trips)) as dropoffs:
+    # With many iterations ahead, it pays to merge the trips that end at the same spot.
+    by_position = _positions(trips).groupBy(*_POSITION)
+    with cached(by_position.agg(F.count("*").alias("trips"))) as dropoffs:
         fitted, iterations, moving = _assign(dropoffs, start), 0, True
         while moving and iterations < max_iterations:
             moving = (fitted.moves > tolerance).any()
@@ -92,16 +95,18 @@ def refine_zones(
         return fitted, iterations
 
 
-def _dropoffs(trips: DataFrame) -> DataFrame:
+def _positions(trips: DataFrame) -> DataFrame:
     return drop_incomplete(trips.select(*_POSITION))
 
 
 def _assign(dropoffs: DataFrame, zones: Zones) -> Clustering:
-    """Give every dropoff to its nearest centre and total each zone."""
-    assigned = dropoffs.withColumns(
-        {"zone_id": zones.nearest("dropoff"), "cost": zones.squared_distance("dropoff")}
+    """Give every position, with its ``trips``, to its nearest centre and total each zone."""
+    assigned = zones.tag(dropoffs, "dropoff", cost="cost")
+    totals = assigned.groupBy("zone_id").agg(
+        F.sum("trips"),
+        *(F.expr(f"sum(trips * double({name})) / sum(trips)") for name in _POSITION),
+        F.expr("sum(trips * cost)"),
     )
-    totals = assigned.groupBy("zone_id").agg(F.count("*"), *map(F.avg, _POSITION), F.sum("cost"))
     found = {row.zone_id: row[1:] for row in totals.collect()}
     figures = np.reshape(
         [found.get(zone, (0, *centre, 0.0)) for zone, centre in zip(zones.ids, zones.centres)],

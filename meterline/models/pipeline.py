@@ -13,7 +13,7 @@ from meterline.operators.cleaning import drop_incomplete
 from meterline.operators.evaluation import PREDICTION
 
 
-def untrained_pipeline() -> PipelineModel:
+def _untrained_pipeline() -> PipelineModel:
     """What a fit without training rows gives: every prediction is null."""
     statement = f"SELECT *, CAST(NULL AS DOUBLE) AS {PREDICTION} FROM __THIS__"
     return PipelineModel([SQLTransformer(statement=statement)])
@@ -33,9 +33,10 @@ def fit_pipeline(
         StandardScaler(inputCol="packed_features", outputCol="features"),
         regressor.copy().setFeaturesCol("features").setLabelCol(label),
     ]
-    with cached(drop_incomplete(train.select(label, *features))) as rows:
+    with cached(train.select(label, *features)) as selected:
+        rows = drop_incomplete(selected)
         if rows.isEmpty():
-            return untrained_pipeline()
+            return _untrained_pipeline()
         return Pipeline(stages=stages).fit(rows)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.execution import small_table
-from meterline.functions.numeric import is_known, quoted
+from meterline.functions.numeric import double_literal, is_known, quoted
 from meterline.operators.features import cast_columns, with_time_features
 from meterline.schema import COORDINATES, TRIP_FIELDS
 
@@ -33,12 +33,12 @@ class Range:
     high: float
     closed: Literal["both", "low", "high", "neither"]
 
-    def holds(self, df: DataFrame) -> Column:
+    def condition(self, df: DataFrame) -> str:
         # Spark sorts NaN above infinity, so the upper bound always rejects it.
-        value = F.col(self.column)
-        above = value >= self.low if self.closed in ("both", "low") else value > self.low
-        below = value <= self.high if self.closed in ("both", "high") else value < self.high
-        return above & below
+        above = ">=" if self.closed in ("both", "low") else ">"
+        below = "<=" if self.closed in ("both", "high") else "<"
+        value, low, high = quoted(self.column), double_literal(self.low), double_literal(self.high)
+        return f"{value} {above} {low} AND {value} {below} {high}"
 
 
 @dataclass(frozen=True)
@@ -48,11 +48,11 @@ class Complete:
     name: str
     columns: tuple[str, ...]
 
-    def holds(self, df: DataFrame) -> Column:
+    def condition(self, df: DataFrame) -> str:
         fractional = {name for name, kind in df.dtypes if kind in ("float", "double")}
         tests = [f"{quoted(name)} IS NOT NULL" for name in self.columns]
         tests += [f"NOT isnan({quoted(name)})" for name in self.columns if name in fractional]
-        return F.expr(" AND ".join(tests))
+        return " AND ".join(tests)
 
 
 Rule = Range | Complete
@@ -69,7 +69,7 @@ COMPLETE = Complete("complete", TRIP_FIELDS)
 
 def all_hold(df: DataFrame, rules: Iterable[Rule]) -> Column:
     """True for rows that pass every rule; false or null for the others."""
-    return reduce(operator.and_, (rule.holds(df) for rule in rules), F.lit(True))
+    return F.expr(" AND ".join(rule.condition(df) for rule in rules) or "true")
 
 
 def keep_passing(df: DataFrame, *rules: Rule) -> DataFrame:
@@ -136,7 +136,9 @@ class Cleaning:
 
     def failures(self, prepared: DataFrame) -> Mapping[str, Column]:
         """For each rule's name, whether a prepared row fails it. Never null."""
-        return {rule.name: ~rule.holds(prepared).eqNullSafe(True) for rule in self.rules}
+        return {
+            rule.name: F.expr(f"({rule.condition(prepared)}) IS NOT TRUE") for rule in self.rules
+        }
 
     def counts(self, raw: DataFrame) -> RowCounts:
         """Count the rows before and after cleaning, in one pass."""

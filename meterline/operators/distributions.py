@@ -4,17 +4,20 @@ Each takes all rows into account and is small enough to draw, whatever the size
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from meterline.execution import cached, small_table
 from meterline.functions.numeric import equal_width_bin, is_known, varies
 from meterline.operators.quantiles import quantiles_of_counts, value_counts
-from meterline.operators.reshape import name_columns, stack
+from meterline.operators.reshape import per_column, stack
 
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double arithmetic.
-_KERNEL_REACH = 39.0
+_KERNEL_REACH = 39
 # Merging values this close changes a kernel by under 0.1%, up to ten bandwidths from its centre.
 _CELLS_PER_BANDWIDTH = 128
 _NEGLIGIBLE_DENSITY = 1e-100
@@ -26,36 +29,38 @@ def histograms(df: DataFrame, columns: Sequence[str], max_bins: int = 50) -> Dat
     The number of bins follows the Freedman-Diaconis rule, or is the square root of the count
     where the quartiles coincide. A constant column has one bin, without a density.
     """
-    counts = value_counts(stack(df, columns), "value", ["column_no"])
-    marks = quantiles_of_counts(
-        counts, {"low": 0.0, "q1": 0.25, "q3": 0.75, "high": 1.0}, ["column_no"]
-    )
-    n, low, high, bins = F.col("n"), F.col("low"), F.col("high"), F.col("bins")
-    ideal_width = 2 * (F.col("q3") - F.col("q1")) / F.pow(n, 1 / 3)
-    wanted = (
-        F.when(low == high, 1.0)
-        .when(ideal_width > 0, (high - low) / ideal_width)
-        .otherwise(F.floor(F.sqrt(n)))
-    )
-    axes = marks.select(
-        "column_no", n, low, high, F.ceil(F.least(wanted, F.lit(max_bins))).cast("int").alias("bins")
+    marks = {"low": 0.0, "q1": 0.25, "q3": 0.75, "high": 1.0}
+    with cached(value_counts(stack(df, columns), "value", ["column_no"])) as counts:
+        spreads = quantiles_of_counts(counts, marks, ["column_no"]).collect()
+        bins = {spread.column_no: _bin_count(spread, max_bins) for spread in spreads}
+        bin_no = equal_width_bin(
+            F.col("value"),
+            per_column({spread.column_no: spread.low for spread in spreads}),
+            per_column({spread.column_no: spread.high for spread in spreads}),
+            per_column(bins),
+        )
+        trips = _tally(counts.groupBy("column_no", bin_no).sum("rows"))
+
+    bars = []
+    for no, n, low, _, _, high in sorted(spreads):
+        edges, width = np.linspace(low, high, bins[no] + 1, retstep=True)
+        for at in range(bins[no]):
+            density = trips[no, at] / (n * width) if width else None
+            bars.append((columns[no], at, edges[at], edges[at + 1], trips[no, at], density))
+    return small_table(
+        df.sparkSession,
+        bars,
+        "column_name string, bin int, bin_low double, bin_high double, "
+        "trips bigint, density double",
     )
 
-    filled = (
-        counts.join(F.broadcast(axes), "column_no")
-        .groupBy(*axes.columns, equal_width_bin(F.col("value"), low, high, bins).alias("slot"))
-        .agg(F.sum("rows").alias("amount"))
-    )
-    width, slot = (high - low) / bins, F.col("slot")
-    bars = _with_empty_slots(filled, axes.columns, "bins").select(
-        "column_no",
-        slot.alias("bin"),
-        (low + slot * width).alias("bin_low"),
-        F.when(slot < bins - 1, low + (slot + 1) * width).otherwise(high).alias("bin_high"),
-        F.col("amount").alias("trips"),
-        F.try_divide("amount", n * width).alias("density"),
-    )
-    return name_columns(bars, columns)
+
+def _bin_count(spread: Row, max_bins: int) -> int:
+    if spread.low == spread.high:
+        return 1
+    width = 2 * (spread.q3 - spread.q1) / spread.n ** (1 / 3)
+    wanted = (spread.high - spread.low) / width if width else math.isqrt(spread.n)
+    return math.ceil(min(wanted, max_bins))
 
 
 def density_curves(
@@ -67,68 +72,55 @@ def density_curves(
     are evaluated once per distinct value if ``exact``. Otherwise values a small fraction of a
     bandwidth apart first merge into their mean, which keeps the error far below 0.5% of the peak.
     """
-    values = stack(df, columns)
-    value, h, start, step = F.col("value"), F.col("h"), F.col("start"), F.col("step")
-    bandwidth = F.stddev_samp(value) * F.pow(F.count("*"), -0.2)
-    span = F.max(value) - F.min(value) + 2 * cut * bandwidth
-    axes = (
-        values.groupBy("column_no")
-        .agg(
-            F.count("*").alias("n"),
-            F.when(varies(value), bandwidth).alias("h"),
-            (F.min(value) - cut * bandwidth).alias("start"),
-            (span / (points - 1)).alias("step"),
-            F.lit(points).alias("points"),
-        )
-        .where(h > 0)
+    values, value = stack(df, columns), F.col("value")
+    spreads = values.groupBy("column_no").agg(
+        F.count("*"), F.when(varies(value), F.stddev_samp(value)), F.min(value), F.max(value)
     )
-
-    cell = value if exact else F.rint((value - start) / h * _CELLS_PER_BANDWIDTH)
-    centre = F.min(value) if exact else F.avg(value)
+    sizes, bandwidths, starts, steps = {}, {}, {}, {}
+    for no, n, deviation, low, high in sorted(spreads.collect()):
+        if deviation:
+            sizes[no], bandwidths[no] = n, deviation * n**-0.2
+            starts[no] = low - cut * bandwidths[no]
+            steps[no] = (high + cut * bandwidths[no] - starts[no]) / (points - 1)
+
+    # From here on, positions are counted in bandwidths from the start of their curve.
+    at = (value - per_column(starts)) / per_column(bandwidths)
+    cell, centre = (value, F.min(at)) if exact else (F.rint(at * _CELLS_PER_BANDWIDTH), F.avg(at))
     cells = (
-        values.join(F.broadcast(axes), "column_no")
+        values.where(F.col("column_no").isin(*sizes))
         .groupBy("column_no", cell)
-        .agg(
-            centre.alias("centre"),
-            F.count("*").alias("rows"),
-            *(F.first(name).alias(name) for name in axes.columns[1:]),
-        )
+        .agg(centre.alias("centre"), F.count("*").alias("rows"))
+        .withColumn("step", per_column(steps) / per_column(bandwidths))
     )
-
-    offset, slot = F.col("centre") - start, F.col("slot")
-    first = F.greatest(F.floor((offset - _KERNEL_REACH * h) / step), F.lit(0))
-    last = F.least(F.ceil((offset + _KERNEL_REACH * h) / step), F.lit(points - 1))
-    kernel = F.exp(-0.5 * F.pow((slot * step - offset) / h, 2))
-    filled = (
-        cells.withColumn("slot", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-        .groupBy(*axes.columns, "slot")
-        .agg(F.sum(F.col("rows") * kernel).alias("amount"))
+    reached = F.sequence(
+        F.expr(f"greatest(floor((centre - {_KERNEL_REACH}) / step), 0)"),
+        F.expr(f"least(ceil((centre + {_KERNEL_REACH}) / step), {points - 1})"),
     )
-    density = F.col("amount") / (F.col("n") * h * math.sqrt(2 * math.pi))
-    curves = _with_empty_slots(filled, axes.columns, "points").select(
-        "column_no",
-        slot.alias("point_no"),
-        (start + slot * step).alias("x"),
-        F.when(density < _NEGLIGIBLE_DENSITY, 0.0).otherwise(density).alias("density"),
+    kernels = _tally(
+        cells.withColumn("point_no", F.explode(reached))
+        .groupBy("column_no", "point_no")
+        .agg(F.expr("sum(rows * exp(-pow(point_no * step - centre, 2) / 2))"))
     )
-    return name_columns(curves, columns)
 
+    curves = []
+    for no, n in sizes.items():
+        for point in range(points):
+            density = kernels[no, point] / (n * bandwidths[no] * math.sqrt(2 * math.pi))
+            density = density if density >= _NEGLIGIBLE_DENSITY else 0.0
+            curves.append((columns[no], point, starts[no] + point * steps[no], density))
+    schema = "column_name string, point_no int, x double, density double"
+    return small_table(df.sparkSession, curves, schema)
 
-def _with_empty_slots(filled: DataFrame, axis: Sequence[str], length: str) -> DataFrame:
-    """Give each axis a row for every ``slot`` below its length, with ``amount`` 0 where new."""
-    amounts = F.map_from_entries(F.collect_list(F.struct("slot", "amount")))
-    return (
-        filled.groupBy(*axis)
-        .agg(amounts.alias("amounts"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.col(length) - 1)))
-        .withColumn("amount", F.coalesce(F.try_element_at("amounts", "slot"), F.lit(0)))
-    )
+
+def _tally(totals: DataFrame) -> Counter:
+    """Collect an amount for each column's bins or points; 0 for those that have no row."""
+    return Counter({(no, place): amount for no, place, amount in totals.collect()})
 
 
 def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 50) -> DataFrame:
     """A scatter plot as the number of trips in each occupied cell of an even grid."""
     points = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    points = points.where(is_known(F.col("x")) & is_known(F.col("y")))
+    points = points.where(is_known("x") & is_known("y"))
     extremes = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     x_low, x_high, y_low, y_high = (F.lit(bound).cast("double") for bound in extremes)
 

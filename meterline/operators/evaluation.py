@@ -30,23 +30,22 @@ def regression_metrics(
     """
     error = F.col(prediction) - F.col(label)
     mse = mean_squared_error(label, prediction)
+    # Rounded far below its precision, so that predicting the mean scores exactly 0.
+    r2 = F.round(1 - F.try_divide(mse, F.var_pop(label)), 13)
     return scored.groupBy(*by).agg(
         F.count("*").alias("trips"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
         F.avg(error).alias("bias"),
-        F.when(varies(F.col(label)), 1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
+        F.when(varies(label), r2).alias("r2"),
         *also,
     )
 
 
-def metrics_by_segment(scored: DataFrame, label: str, segments: Mapping[str, Column]) -> DataFrame:
-    """Metrics for each value of each of several whole-number dimensions, in one pass."""
-    numbered = scored.select(
-        label, PREDICTION, *(value.cast("long").alias(name) for name, value in segments.items())
-    )
-    stacked = numbered.unpivot([label, PREDICTION], list(segments), "dimension", "segment")
+def metrics_by_segment(scored: DataFrame, label: str, dimensions: Sequence[str]) -> DataFrame:
+    """Metrics for each ``segment``, or value, of each ``dimension``, or column, in one pass."""
+    stacked = scored.unpivot([label, PREDICTION], list(dimensions), "dimension", "segment")
     return regression_metrics(stacked, label, ["dimension", "segment"])
 
 

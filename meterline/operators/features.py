@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import TIME_FORMAT, day_name, elapsed_seconds, time_text
+from meterline.functions.numeric import quoted
 from meterline.schema import (
     COORDINATES,
     DROPOFF_TIME,
@@ -21,7 +22,9 @@ from meterline.schema import (
 
 def cast_columns(df: DataFrame, columns: Iterable[str], type_name: str) -> DataFrame:
     """Convert columns in place. A value that cannot be converted becomes null."""
-    return df.withColumns({name: F.col(name).try_cast(type_name) for name in columns})
+    return df.withColumns(
+        {name: F.expr(f"try_cast({quoted(name)} AS {type_name})") for name in columns}
+    )
 
 
 def to_model_types(trips: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def with_pickup_date(trips: DataFrame) -> DataFrame:
 
 def packed(columns: Iterable[str]) -> Column:
     """The columns as one array of doubles."""
-    return F.array(*(F.col(name).cast("double") for name in columns))
+    return F.array(*(F.expr(f"double({quoted(name)})") for name in columns))
 
 
 def training_frame(df: DataFrame, label: str, features: Sequence[str], *keep: str) -> DataFrame:

@@ -1,14 +1,11 @@
 """What uploaded CSV files really hold: their column types and their damaged lines."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.csv_fields import is_blank, looks_like, read_as, split_fields
+from meterline.functions.csv_fields import is_blank, is_routine, looks_like, split_fields
 from meterline.schema import TRIP_FIELDS
-from meterline.sources.trip_files import trip_values, with_fields
+from meterline.sources.trip_files import FIELD_TYPES, parse_lines
 
 BLANK, WRONG_WIDTH, UNREADABLE = FAULTS = ("blank", "wrong_width", "unreadable")
 
@@ -22,15 +19,18 @@ def _fitting_types(field: Column) -> Column:
     def types(*names: str) -> int:
         return sum(_TYPE_BITS[name] for name in names)
 
+    def holds(kind: str) -> Column:
+        return field.try_cast(kind).isNotNull()
+
     whole_number = (
-        F.when(field.try_cast("int").isNotNull(), types("int", "bigint", "double"))
-        .when(field.try_cast("bigint").isNotNull(), types("bigint", "double"))
+        F.when(holds("int"), types("int", "bigint", "double"))
+        .when(holds("bigint"), types("bigint", "double"))
         .otherwise(types("double"))
     )
     return (
-        F.when(~field.contains(".") & looks_like(field, "bigint"), whole_number)
+        F.when(~field.contains(".") & looks_like(field, "int"), whole_number)
         .when(looks_like(field, "double"), types("double"))
-        .when(read_as(field, "timestamp_ntz").isNotNull(), types("timestamp"))
+        .when(looks_like(field, "timestamp_ntz") & holds("timestamp_ntz"), types("timestamp"))
         .otherwise(types())
     )
 
@@ -64,14 +64,12 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
 def faulty_lines(body_lines: DataFrame) -> DataFrame:
     """The lines that are not well-formed trip records, each with the first ``reason`` why."""
-    unreadable = (
-        (F.get("fields", position) != "") & value.isNull()
-        for position, value in enumerate(trip_values().values())
-    )
+    text = F.col("line_text")
+    parsed = parse_lines(body_lines.where(~is_routine(text, FIELD_TYPES)), *body_lines.columns)
+    values = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in TRIP_FIELDS))
     reason = (
-        F.when(is_blank(F.col("line_text")), BLANK)
-        .when(F.size("fields") != len(TRIP_FIELDS), WRONG_WIDTH)
-        .when(reduce(operator.or_, unreadable), UNREADABLE)
+        F.when(is_blank(text), BLANK)
+        .when(F.size(split_fields(text)) != len(TRIP_FIELDS), WRONG_WIDTH)
+        .when(F.size(F.array_remove(split_fields(text), "")) > values, UNREADABLE)
     )
-    judged = with_fields(body_lines).select(*body_lines.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    return parsed.select(*body_lines.columns, reason.alias("reason")).where("reason IS NOT NULL")

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.execution import collect_bounded, small_table
-from meterline.functions.numeric import double_literal, quoted
-from meterline.operators.cleaning import drop_incomplete
+from meterline.functions.numeric import double_literal, is_known, quoted
 
 # The most groups whose moments are collected: a day each for over two centuries.
 MAX_GROUPS = 75_000
@@ -99,10 +98,9 @@ def moments_by(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict
     Each input row is stacked once per column and adds to that column's row of the matrix. This
     keeps the aggregate narrow enough for generated code.
     """
-    complete = drop_incomplete(df, columns)
-    origin = _typical_values(complete, columns)
+    origin = _typical_values(df, columns)
     offsets = [f"offset_{no}" for no in range(len(columns))]
-    shifted = complete.selectExpr(
+    shifted = df.selectExpr(
         *map(quoted, by),
         *(
             f"{quoted(name)} - {double_literal(at)} AS {offset}"
@@ -110,8 +108,10 @@ def moments_by(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict
         ),
     )
     products = ", ".join(f"sum(own * {offset})" for offset in offsets)
+    # A gap spreads to the sum. As a filter, this test would have derived columns computed twice.
+    complete_row = F.when(is_known(F.expr(" + ".join(offsets))), F.array(*offsets))
     sums = (
-        shifted.select("*", F.posexplode(F.array(*offsets)).alias("column_no", "own"))
+        shifted.select("*", F.posexplode(complete_row).alias("column_no", "own"))
         .groupBy(*by, "column_no")
         .agg(
             F.count("*").alias("rows"),
@@ -133,8 +133,9 @@ def _typical_values(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
     Sums of raw products would lose most of their digits on columns such as latitude, which vary
     little around a large value.
     """
-    rows = df.select(*columns).take(15)
-    return np.median(np.array(rows, dtype=float), axis=0) if rows else np.zeros(len(columns))
+    rows = np.array(df.select(*columns).take(25), dtype=float).reshape(-1, len(columns))
+    finite = (values[np.isfinite(values)] for values in rows.T)
+    return np.array([np.median(values) if len(values) else 0.0 for values in finite])
 
 
 def _centred(columns: Sequence[str], origin: np.ndarray, matrix: list[Row]) -> Moments:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from meterline.execution import computed, small_table
+from meterline.execution import cached, computed
 from meterline.functions.numeric import normal_quantile, quoted
 from meterline.operators.joins import join_on_groups
-from meterline.operators.quantiles import exact_quantiles
+from meterline.operators.quantiles import quantiles_of_counts, value_counts
 from meterline.operators.reshape import list_every_column, stack
 
 
@@ -67,21 +67,30 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def group_summary(
-    df: DataFrame,
-    by: Sequence[str],
-    means: Mapping[str, str] | None = None,
-    medians: Mapping[str, str] | None = None,
+    df: DataFrame, by: Sequence[str], means: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Per group, its ``trips`` and the wanted means and exact medians.
-
-    ``means`` and ``medians`` map the name of a result to the column that it summarises.
-    """
+    """Per group, its ``trips`` and the ``means``, given as a result's name and its column."""
     averages = (F.avg(column).alias(name) for name, column in (means or {}).items())
-    summary = df.groupBy(*by).agg(F.count("*").alias("trips"), *averages)
-    for name, column in (medians or {}).items():
-        middle = exact_quantiles(df, column, {name: 0.5}, by).drop("n")
-        summary = join_on_groups(summary, middle, by, "left")
-    return summary
+    return df.groupBy(*by).agg(F.count("*").alias("trips"), *averages)
+
+
+def group_summary_with_median(
+    df: DataFrame, by: Sequence[str], means: Mapping[str, str], median: tuple[str, str]
+) -> DataFrame:
+    """As ``group_summary``, followed by an exact ``median``, and still in one pass over ``df``."""
+    median_name, median_of = median
+    subtotals = [F.sum(column).alias(f"{name}_sum") for name, column in means.items()]
+    subtotals += [F.count(column).alias(f"{name}_count") for name, column in means.items()]
+    with cached(value_counts(df, median_of, by, also=subtotals)) as counts:
+        summary = counts.groupBy(*by).agg(
+            F.sum("rows").alias("trips"),
+            *(
+                F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name)
+                for name in means
+            ),
+        )
+        medians = quantiles_of_counts(counts, {median_name: 0.5}, by).drop("n")
+        return computed(join_on_groups(summary, medians, by, "left"))
 
 
 def with_shares(counts: DataFrame, digits: int | None = None) -> DataFrame:

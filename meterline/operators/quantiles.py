@@ -1,20 +1,21 @@
-"""Exact and estimated quantiles that never gather a group's values in one place."""
+"""Exact and estimated quantiles that never gather a large group's values in one place."""
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numeric import is_known, magnitude_band
+from meterline.execution import cached, computed
+from meterline.functions.numeric import double_literal, known, magnitude_band
 from meterline.operators.joins import join_on_groups
 from meterline.operators.reshape import list_every_column, stack
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 QUARTILES_AND_TAILS = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# An octave holds 2**52 doubles. Cut this way, a band splits into at most 2**20 parts at each step.
+# The most distinct values that one task puts in order.
+SORTABLE_VALUES = 2**20
+# An octave holds 2**52 doubles, so after these two cuts every band is sortable.
 _BANDS_PER_OCTAVE = (2**12, 2**32)
 
 # A KLL sketch of this size misplaces a quantile by about 0.0002 of the rows.
@@ -22,70 +23,74 @@ _SKETCH_SIZE = 16384
 _SKETCHES_PER_MERGE = 512
 
 
-def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """How many ``rows`` of each group hold each ``value``. Null and NaN are not values."""
-    known = df.where(is_known(F.col(value)))
-    return known.groupBy(*by, F.col(value).cast("double").alias("value")).agg(
-        F.count("*").alias("rows")
-    )
+def value_counts(
+    df: DataFrame, value: str, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """How many ``rows`` of each group hold each ``value``, which is null in place of NaN."""
+    number = known(F.col(value).cast("double")).alias("value")
+    return df.groupBy(*by, number).agg(F.count("*").alias("rows"), *also)
 
 
 def exact_quantiles(
     df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, ``n`` and a column for each named probability, interpolated linearly."""
-    return quantiles_of_counts(value_counts(df, value, by), probabilities, by)
+    """Per group with values, their number ``n`` and each named quantile, interpolated linearly."""
+    with cached(value_counts(df, value, by)) as counts:
+        return computed(quantiles_of_counts(counts, probabilities, by))
 
 
 def quantiles_of_counts(
-    counts: DataFrame, probabilities: Mapping[str, float], by: Sequence[str] = ()
+    counts: DataFrame,
+    probabilities: Mapping[str, float],
+    by: Sequence[str] = (),
+    sortable: int = SORTABLE_VALUES,
 ) -> DataFrame:
-    """As ``exact_quantiles``, from the result of ``value_counts``.
+    """As ``exact_quantiles``, from the cached result of ``value_counts``.
 
-    Spark's ``percentile`` holds all distinct values of a group in one task. This search instead
-    totals the values in bands, keeps the bands that hold a wanted position, and repeats inside
-    them. No window is longer than the number of bands, however large or skewed a group is.
+    Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here, as
+    long as a group has more than ``sortable`` of them, they are totalled in bands, and only the
+    bands that hold a wanted position are kept.
     """
+    candidates = counts.select(*by, "value", "rows").where("value IS NOT NULL")
     scope = list(by)
-    candidates = counts.withColumn("before", F.lit(0))
     for step, bands_per_octave in enumerate(_BANDS_PER_OCTAVE):
+        if candidates.groupBy(*scope).count().where(f"count > {sortable}").isEmpty():
+            break
         band = f"band_{step}"
         candidates = candidates.withColumn(band, magnitude_band(F.col("value"), bands_per_octave))
-        bands = candidates.groupBy(*candidates.drop("value", "rows").columns).agg(
-            F.sum("rows").alias("rows")
-        )
-        if step == 0:
-            bands = bands.withColumn("n", F.sum("rows").over(Window.partitionBy(*by)))
-        wanted = _holding_positions(bands, scope, band, probabilities.values()).drop("rows")
+        by_band = candidates.groupBy(candidates.drop("value", "rows").columns)
+        bands = by_band.agg(F.sum("rows").alias("rows"))
+        wanted = computed(_near_positions(bands, scope, band, probabilities.values()).drop("rows"))
         scope.append(band)
         candidates = join_on_groups(candidates.drop("before", "n"), wanted, scope)
 
-    neighbours = _holding_positions(candidates, scope, "value", probabilities.values())
+    neighbours = _near_positions(candidates, scope, "value", probabilities.values())
     return neighbours.groupBy(*by, "n").agg(
         *(_interpolated(p).alias(name) for name, p in probabilities.items())
     )
 
 
-def _position(probability: float) -> Column:
-    return (F.col("n") - 1) * float(probability)
+def _position(probability: float) -> str:
+    return f"((n - 1) * {double_literal(probability)})"
 
 
-def _holding_positions(
+def _near_positions(
     parts: DataFrame, scope: Sequence[str], order: str, probabilities: Iterable[float]
 ) -> DataFrame:
-    """The parts next to a wanted position, with ``before`` counting the group's lower values."""
-    up_to_here = Window.partitionBy(*scope).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    before, rows = F.col("before"), F.col("rows")
-    placed = parts.withColumn("before", before + F.sum(rows).over(up_to_here) - rows)
-    beside = ((_position(p) > before - 1) & (_position(p) < before + rows) for p in probabilities)
-    return placed.where(reduce(operator.or_, beside))
+    """The parts next to a wanted position, with the group's rows in all and ``before`` the part."""
+    within = Window.partitionBy(*scope)
+    if "before" not in parts.columns:
+        parts = parts.withColumns({"before": F.lit(0), "n": F.sum("rows").over(within)})
+    running = F.sum("rows").over(within.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    placed = parts.withColumn("before", F.expr("before - rows") + running)
+    beside = (f"before - 1 < {at} AND {at} < before + rows" for at in map(_position, probabilities))
+    return placed.where(" OR ".join(beside))
 
 
 def _interpolated(probability: float) -> Column:
-    position = _position(probability)
-    lower = F.max(F.when(F.col("before") <= F.floor(position), F.col("value")))
-    upper = F.max(F.when(F.col("before") <= F.ceil(position), F.col("value")))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (position % 1))
+    at = _position(probability)
+    lower, upper = (f"max(value) FILTER (WHERE before <= {cut}({at}))" for cut in ("floor", "ceil"))
+    return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * ({at} % 1))")
 
 
 def column_quantiles(

@@ -4,35 +4,37 @@ One narrow aggregate over stacked values stays inside generated code, where a wi
 of measures per column does not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.execution import small_table
-from meterline.functions.numeric import is_known
+from meterline.functions.numeric import array_literal, is_known
 from meterline.operators.features import packed
 
 
 def stack(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """A row of ``column_no`` and ``value`` for each value that is neither null nor NaN."""
     values = F.posexplode(packed(columns)).alias("column_no", "value")
-    return df.select(*keep, values).where(is_known(F.col("value")))
+    return df.select(*keep, values).where(is_known("value"))
 
 
-def name_columns(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``column_no`` with a leading ``column_name``."""
-    name = F.lit(list(columns))[F.col("column_no")]
-    return summary.select(name.alias("column_name"), "*").drop("column_no")
+def per_column(values: Mapping[int, float]) -> Column:
+    """For a stacked row, the value listed under its ``column_no``."""
+    listed = [values.get(no) for no in range(max(values, default=0) + 1)]
+    return F.get(array_literal(listed, "double"), "column_no")
 
 
 def list_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """As ``name_columns``, adding a row with ``n`` of 0 for each column that had no value.
+    """Run a summary by ``column_no``, and give a row per ``column_name``, in the columns' order.
 
-    The summary has at most one row per column, which bounds the broadcast.
+    A column without values has ``n`` of 0 and no other figures.
     """
-    names = small_table(
-        summary.sparkSession, enumerate(columns), "column_no int, column_name string"
+    found = {row.column_no: row.asDict() for row in summary.collect()}
+    figures = summary.drop("column_no").schema
+    rows = (
+        (name, *map(found.get(no, {"n": 0}).get, figures.names)) for no, name in enumerate(columns)
     )
-    listed = names.join(F.broadcast(summary), "column_no", "left")
-    return listed.drop("column_no").fillna({"n": 0})
+    schema = f"column_name string, {figures.toNullable().toDDL()}"
+    return small_table(summary.sparkSession, rows, schema)

@@ -91,7 +91,8 @@ def _share(share: float) -> Fraction:
 
 def weighted_split(drawn: DataFrame, train_share: float = 0.2) -> DataFrame:
     """Add ``split``: 'train' with the chance ``train_share``, else 'test'."""
-    return drawn.withColumn(SPLIT, F.when(drawn_with_chance(train_share), "train").otherwise("test"))
+    trains = drawn_with_chance(train_share)
+    return drawn.withColumn(SPLIT, F.when(trains, "train").otherwise("test"))
 
 
 def holdout_split(drawn: DataFrame, test_share: float = 0.2, column: str = SPLIT) -> DataFrame:

@@ -37,6 +37,7 @@ def supersede(offered: DataFrame, history: DataFrame) -> DataFrame:
     # Ids grow with time and amendments concern recent trips, so the range skips most old files.
     nearby = history.where(F.col("trip_id").between(F.lit(lowest), F.lit(highest)))
     held = latest_versions(rows_with_keys(nearby, ids))
-    paired = offered.join(held.select("trip_id", F.struct("*").alias("replaced")), "trip_id", "left")
+    held = held.select("trip_id", F.struct("*").alias("replaced"))
+    paired = offered.join(held, "trip_id", "left")
     newer = F.col("replaced").isNull() | (_recency() > _recency("replaced."))
     return paired.where(newer).select(*offered.columns, "replaced")

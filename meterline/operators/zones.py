@@ -7,14 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.execution import collect_bounded
-from meterline.functions.geo import squared_distances
-from meterline.functions.numeric import array_literal
+from meterline.functions.numeric import array_literal, double_literal, quoted
 from meterline.operators.cleaning import keep_located
 
 # Centres are written into the query, so that finding a zone needs neither a join nor a shuffle.
 MAX_ZONES = 500
 
-ENDS = ("pickup", "dropoff")
 ZONE_PAIR = ("pickup_cluster", "dropoff_cluster")
 
 
@@ -38,21 +36,42 @@ class Zones:
         distinct = sorted({(float(latitude), float(longitude)) for latitude, longitude in centres})
         return cls(tuple(range(len(distinct))), tuple(distinct))
 
-    def _distances(self, end: str) -> Column:
-        return squared_distances(f"{end}_latitude", f"{end}_longitude", self.centres)
+    def tag(
+        self, trips: DataFrame, end: str, column: str = "zone_id", cost: str | None = None
+    ) -> DataFrame:
+        """Add the id of the zone nearest to each 'pickup' or 'dropoff', the lowest in a tie.
 
-    def nearest(self, end: str) -> Column:
-        """The id of the zone nearest to a trip's 'pickup' or 'dropoff', the lowest in a tie.
-
-        It is null if that position is missing. There is no limit on distance.
+        It is null if the position is missing, and there is no limit on distance. If ``cost`` names
+        a column, that gets the squared distance to the zone's centre.
         """
-        distances = self._distances(end)
-        place = F.array_position(distances, F.array_min(distances)).cast("int")
-        return F.try_element_at(array_literal(self.ids, "bigint"), place)
-
-    def squared_distance(self, end: str) -> Column:
-        """The squared distance, in degrees, from that end of a trip to its zone's centre."""
-        return F.array_min(self._distances(end))
+        measured = self._with_distances(trips, end)
+        least = "nanvl(array_min(_distances), NULL)"
+        place = F.expr(f"int(array_position(_distances, {least}))")
+        added = {column: F.try_element_at(array_literal(self.ids, "bigint"), place)}
+        if cost:
+            added[cost] = F.expr(least)
+        return measured.withColumns(added).drop("_distances")
+
+    def _with_distances(self, trips: DataFrame, end: str) -> DataFrame:
+        """Add ``_distances``: the squared distance to each centre, NaN if there is no position.
+
+        The centres enter as columns instead of constants, so that one piece of generated code
+        serves every iteration of k-means. Having no nulls to test keeps that code short.
+        """
+        numbers = range(len(self.centres))
+        fields = [
+            f"{double_literal(north)} AS _north_{no}, {double_literal(east)} AS _east_{no}"
+            for no, (north, east) in enumerate(self.centres)
+        ]
+        placed = trips.selectExpr(
+            "*",
+            f"coalesce({end}_latitude, double('NaN')) AS _north",
+            f"coalesce({end}_longitude, double('NaN')) AS _east",
+            f"inline(array(struct({', '.join(fields) or '0 AS _no_zones'})))",
+        )
+        terms = (f"pow(_north - _north_{no}, 2D) + pow(_east - _east_{no}, 2D)" for no in numbers)
+        distances = f"array({', '.join(terms)})::array<double> AS _distances"
+        return placed.selectExpr(*map(quoted, trips.columns), distances)
 
     def centre_of(self, zone_id: Column) -> Column:
         """A zone's centre as [latitude, longitude]."""
@@ -65,7 +84,7 @@ class Zones:
 
     def transform(self, trips: DataFrame) -> DataFrame:
         """Add ``pickup_cluster`` and ``dropoff_cluster``, the zones of both ends."""
-        return trips.withColumns(dict(zip(ZONE_PAIR, map(self.nearest, ENDS))))
+        return self.tag(self.tag(trips, "pickup", ZONE_PAIR[0]), "dropoff", ZONE_PAIR[1])
 
 
 def pickup_footprints(trips: DataFrame, zones: Zones) -> DataFrame:
@@ -77,7 +96,7 @@ def pickup_footprints(trips: DataFrame, zones: Zones) -> DataFrame:
         for axis, value in position.items()
         for name, extreme in (("min", F.min), ("max", F.max))
     ]
-    zoned = keep_located(trips).withColumn("zone_id", zones.nearest("pickup"))
+    zoned = zones.tag(keep_located(trips), "pickup")
     return zoned.groupBy("zone_id").agg(F.count("*").alias("trips"), *means, *extremes)
 
 
@@ -87,9 +106,6 @@ def pickup_map(trips: DataFrame, zones: Zones, cells_per_degree: int = 500) -> D
     def cell(coordinate: str) -> Column:
         return F.floor(F.col(coordinate).cast("double") * cells_per_degree)
 
-    placed = keep_located(trips).select(
-        cell("pickup_latitude").alias("lat_cell"),
-        cell("pickup_longitude").alias("lon_cell"),
-        zones.nearest("pickup").alias("zone_id"),
-    )
-    return placed.groupBy(*placed.columns).agg(F.count("*").alias("trips"))
+    cells = cell("pickup_latitude").alias("lat_cell"), cell("pickup_longitude").alias("lon_cell")
+    zoned = zones.tag(keep_located(trips), "pickup")
+    return zoned.groupBy(*cells, "zone_id").agg(F.count("*").alias("trips"))

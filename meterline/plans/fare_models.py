@@ -89,11 +89,12 @@ def fare_least_squares_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = round_predictions(_least_squares(training_rows(split)).transform(split))
         rounded_mse = mean_squared_error(FARE, "rounded").alias("rounded_mse")
         metrics = computed(regression_metrics(scored, FARE, [SPLIT], also=[rounded_mse]))
-    test_only = {"bias": "bias", "rounded_mse": "rounded_mse", "rounded_rmse": "sqrt(rounded_mse)"}
-    return metrics.select(
-        *(SPLIT, "trips", "mse", "rmse", "mae", "r2"),
-        *(F.when(F.col(SPLIT) == "test", F.expr(sql)).alias(name) for name, sql in test_only.items()),
+    test_only = (
+        F.when(F.col(SPLIT) == "test", F.col(name)).alias(name)
+        for name in ("bias", "rounded_mse", "rounded_rmse")
     )
+    metrics = metrics.withColumn("rounded_rmse", F.sqrt("rounded_mse"))
+    return metrics.select(SPLIT, "trips", "mse", "rmse", "mae", "r2", *test_only)
 
 
 def fare_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +134,13 @@ def fare_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's test errors by pickup zone, hour and rate code."""
-    segments = {
-        "pickup_zone": anchor_zones(spark, data_dir).nearest("pickup"),
-        "pickup_hr": F.hour(PICKUP_TIME),
-        "ratecodeid": F.col("ratecodeid"),
-    }
+    zones = anchor_zones(spark, data_dir)
     with _held_out(_fare_rows(spark, data_dir, PICKUP_TIME, "ratecodeid")) as split:
         scored = _least_squares(training_rows(split)).transform(held_out_rows(split))
-        return computed(metrics_by_segment(scored, FARE, segments).drop("mse"))
+        placed = zones.tag(scored, "pickup", "pickup_zone")
+        placed = placed.withColumn("pickup_hr", F.hour(PICKUP_TIME))
+        metrics = metrics_by_segment(placed, FARE, ["pickup_zone", "pickup_hr", "ratecodeid"])
+        return computed(metrics.drop("mse"))
 
 
 def largest_fare_errors(spark: SparkSession, data_dir: str) -> DataFrame:

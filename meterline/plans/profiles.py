@@ -67,11 +67,11 @@ def weekday_duration_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, mean minutes and median speed for every hour of the week."""
-    return profiling.group_summary(
+    return profiling.group_summary_with_median(
         duration_trips(spark, data_dir),
         ["pickup_day", "pickup_hr"],
         means={"mean_minutes": MINUTES},
-        medians={"median_speed_mph": "speed_mph"},
+        median=("median_speed_mph", "speed_mph"),
     )
 
 

@@ -7,7 +7,7 @@ from meterline.execution import small_table
 from meterline.models import kmeans
 from meterline.operators.correlation import trend_lines
 from meterline.operators.features import cast_columns
-from meterline.operators.profiling import group_summary
+from meterline.operators.profiling import group_summary_with_median
 from meterline.operators.zones import ZONE_PAIR, pickup_footprints, pickup_map
 from meterline.plans.inputs import anchor_zones, duration_trips, fare_trips, raw_trips
 from meterline.schema import COORDINATES, FARE, MINUTES
@@ -33,7 +33,7 @@ def refine_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centres and cost for several numbers of zones, to judge how many are worth having."""
+    """Centres and cost for several numbers of zones, to show how many are worth having."""
     fits = kmeans.fit_zone_counts(duration_trips(spark, data_dir), SWEPT_ZONE_COUNTS)
     return small_table(
         spark,
@@ -74,16 +74,15 @@ def zone_pickup_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pair_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, distance, fare and travel time from each zone to each zone."""
-    return group_summary(
+    return group_summary_with_median(
         anchor_zones(spark, data_dir).transform(duration_trips(spark, data_dir)),
         ZONE_PAIR,
         means={"mean_distance": "trip_distance", "mean_fare": FARE, "mean_minutes": MINUTES},
-        medians={"median_minutes": MINUTES},
+        median=("median_minutes", MINUTES),
     )
 
 
 def zone_fare_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of fare on distance in each pickup zone, to show where pricing differs."""
-    zone = anchor_zones(spark, data_dir).nearest("pickup")
-    trips = fare_trips(spark, data_dir).withColumn("zone_id", zone)
+    trips = anchor_zones(spark, data_dir).tag(fare_trips(spark, data_dir), "pickup")
     return trend_lines(trips, "trip_distance", FARE, ["zone_id"])

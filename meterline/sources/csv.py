@@ -28,12 +28,9 @@ def read_trip_csv(
     if not infer_schema:
         return reader.csv(paths, schema=TRIP_SCHEMA)
     inferred = reader.csv(paths, inferSchema=True, timestampFormat=TIME_FORMAT)
-    return inferred.select(
-        *(
-            inferred[name].cast("timestamp_ntz" if kind == "timestamp" else kind).alias(name.lower())
-            for name, kind in inferred.dtypes
-        )
-    )
+    times = [name for name, kind in inferred.dtypes if kind == "timestamp"]
+    zoneless = inferred.withColumns({name: inferred[name].cast("timestamp_ntz") for name in times})
+    return zoneless.toDF(*map(str.lower, inferred.columns))
 
 
 def write_trip_csv(trips: DataFrame, folder: str) -> None:

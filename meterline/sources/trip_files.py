@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.execution import computed
-from meterline.functions.csv_fields import is_blank, read_as, split_fields
+from meterline.functions.csv_fields import is_blank, value_of, well_formed_fields
 from meterline.operators.joins import rows_with_keys
 from meterline.schema import TRIP_FIELDS, TRIP_SCHEMA
 
 log = logging.getLogger(__name__)
 
 HEADER = ",".join(TRIP_FIELDS)
+FIELD_TYPES = tuple(field.dataType.simpleString() for field in TRIP_SCHEMA)
 LINE_KEY = ("file_path", "line_no")
 
 # File names: of any month, of all uploads for one month, and of each garage's main file for it.
@@ -41,18 +42,16 @@ def name_matches(pattern: str) -> Column:
     return path.contains(literal) & F.substring_index(path, "/", -1).rlike(rf"\A{name}\z")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the array of each line's fields."""
-    # Through a generator, or else the optimizer would copy the split into every later filter.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-
-
-def trip_values() -> dict[str, Column]:
-    """Each trip field as read from its position in ``fields``; null if missing or unreadable."""
-    return {
-        field.name: read_as(F.get("fields", position), field.dataType.simpleString())
-        for position, field in enumerate(TRIP_SCHEMA)
-    }
+def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and the 19 trip fields of each line, null if missing or unreadable."""
+    # Each step goes through a generator, or the optimizer would repeat it in every later filter.
+    fields = F.explode(F.array(well_formed_fields(F.col("line_text"), FIELD_TYPES)))
+    values = (
+        value_of(F.get("fields", position), kind).alias(name)
+        for position, (name, kind) in enumerate(zip(TRIP_FIELDS, FIELD_TYPES))
+    )
+    parsed = lines.select(*keep, fields.alias("fields")).select(*keep, *values)
+    return parsed.select(F.inline(F.array(F.struct("*"))))
 
 
 @dataclass(frozen=True)
@@ -104,10 +103,7 @@ class TripFiles:
 
     def trips(self, *keep: str) -> DataFrame:
         """A typed row for each body line that is not blank, led by the lines' ``keep`` columns."""
-        records = with_fields(self.body_lines().where(~is_blank(F.col("line_text"))))
-        values = (value.alias(name) for name, value in trip_values().items())
-        # A generator again, so that cleaning tests the parsed values instead of parsing anew.
-        return records.select(*keep, F.inline(F.array(F.struct(*values))))
+        return parse_lines(self.body_lines().where(~is_blank(F.col("line_text"))), *keep)
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

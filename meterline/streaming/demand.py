@@ -24,12 +24,8 @@ def start_zone_demand(
 
     The state is a row per zone and hour, whatever the number of trips.
     """
-    pickups = DURATION_CLEANING.clean(trips).select(
-        hour_start(F.col(PICKUP_TIME)).alias("hour_start"),
-        zones.nearest("pickup").alias("zone_id"),
-        FARE,
-    )
-    demand = pickups.groupBy("hour_start", "zone_id").agg(
+    pickups = zones.tag(DURATION_CLEANING.clean(trips), "pickup")
+    demand = pickups.groupBy(hour_start(F.col(PICKUP_TIME)).alias("hour_start"), "zone_id").agg(
         F.count("*").alias("trips"), F.sum(FARE).alias("fare_sum")
     )
     return store_updates(demand, _table(trips.sparkSession, folder), folder, interval)
