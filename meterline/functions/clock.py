@@ -18,6 +18,12 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
     return F.unix_timestamp(end) - F.unix_timestamp(start)
 
 
+def parse_time(text: Column, text_format: str = TIME_FORMAT) -> Column:
+    """The time that a text spells, in whole seconds, or null."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{text_format} X"))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.unix_seconds(in_utc))
+
+
 def time_text(time: Column) -> Column:
     """The time written in ``TIME_FORMAT``."""
     return F.substring_index(time.cast("string"), ".", 1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.execution import cached, concurrently
+from meterline.operators.joins import divide_by_ids
 from meterline.operators.versions import VERSION_COLUMNS, latest_versions, supersede
 from meterline.schema import FEED_SCHEMA
 from meterline.sources.stored import BatchTable
@@ -54,7 +55,7 @@ class TripTable:
     def read(self) -> DataFrame:
         """The current version of every trip."""
         changes = self._changes().read().drop("batch")
-        untouched = self._snapshots.read_last().join(changes, "trip_id", "left_anti")
+        _, untouched = divide_by_ids(self._snapshots.read_last(), changes.select("trip_id"))
         return latest_versions(changes).unionByName(untouched)
 
     def compact(self) -> None:

@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.execution import cached
+from meterline.functions.numeric import clipped
 from meterline.models.baseline import UNTRAINED, ConstantModel
 from meterline.models.grid import FINE_BINS, bucketizer, choose_grid, profile_features
 from meterline.models.pipeline import assembler
 from meterline.operators.cleaning import drop_incomplete
+from meterline.operators.evaluation import PREDICTION
 from meterline.operators.moments import moments
 from meterline.operators.sampling import SEED
 
 # The bootstrap draws lots. With several to a cell, a busy cell is in nearly every tree.
 _LOTS_PER_CELL = 8
+# From fewer lots than this MLlib might draw none for a tree, which would then predict 0.
+_FEWEST_LOTS_TO_RESAMPLE = 20
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,7 @@ class ForestModel:
     binning: Bucketizer
     shape: Sequence[int]
     forest: RandomForestRegressionModel
+    label_range: tuple[float, float]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``, null for a row that lacks a feature.
@@ -42,7 +47,9 @@ class ForestModel:
                 for no, (name, size) in enumerate(zip(intervals, self.shape))
             )
         )
-        by_cell = self.forest.transform(assembler(intervals).transform(cells)).drop("features")
+        by_cell = self.forest.transform(assembler(intervals).transform(cells)).select(
+            *intervals, clipped(F.col(PREDICTION), *self.label_range).alias(PREDICTION)
+        )
         scored = self.binning.transform(df).join(F.broadcast(by_cell), intervals, "left")
         return scored.drop(*intervals)
 
@@ -82,13 +89,15 @@ def fit_forest(
             .repartition(train.sparkSession.sparkContext.defaultParallelism, *intervals, "lot")
             .sortWithinPartitions(*intervals, "lot")
         )
-        forest = RandomForestRegressor(
-            weightCol="lot_rows",
-            numTrees=trees,
-            maxDepth=max_depth,
-            maxBins=FINE_BINS,
-            featureSubsetStrategy="all",
-            seed=seed,
-        )
         with cached(assembler(intervals).transform(lots)) as packed_lots:
-            return ForestModel(binning, [len(lows) for lows in floors], forest.fit(packed_lots))
+            forest = RandomForestRegressor(
+                weightCol="lot_rows",
+                numTrees=trees,
+                maxDepth=max_depth,
+                maxBins=FINE_BINS,
+                featureSubsetStrategy="all",
+                bootstrap=packed_lots.count() >= _FEWEST_LOTS_TO_RESAMPLE,
+                seed=seed,
+            ).fit(packed_lots)
+    label_range = float(trained.lows[0]), float(trained.highs[0])
+    return ForestModel(binning, [len(lows) for lows in floors], forest, label_range)

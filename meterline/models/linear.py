@@ -6,6 +6,7 @@ feature subsets can be solved from the same moments without reading the rows aga
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +68,7 @@ def solve_linear(
     x, y = trained.select(*features), trained.select(label)
     weights = np.zeros(len(features))
     if y.varying[0] and x.varying.any():
-        active = trained.select(*np.array(features)[x.varying], label)
+        active = trained.select(*compress(features, x.varying), label)
         covariance = active.comoments / trained.rows
         deviations = np.sqrt(np.diag(covariance))
         correlation = covariance / np.outer(deviations, deviations)

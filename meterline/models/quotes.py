@@ -4,13 +4,13 @@ Both grow roughly as a power of the distance, scaled by the traffic of the place
 is a linear model of its logarithm, which also keeps quotes positive and blunts faulty meters.
 """
 
-import math
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.geo import miles_apart
+from meterline.functions.numeric import clipped
 from meterline.models.linear import LinearModel, solve_linear
 from meterline.operators.cleaning import COMPLETE, LATITUDE, LONGITUDE, PASSENGERS, all_hold
 from meterline.operators.features import cast_columns
@@ -23,12 +23,40 @@ QUOTABLE = (replace(COMPLETE, columns=RIDE_FIELDS), PASSENGERS, LATITUDE, LONGIT
 _LABELS = {"fare": FARE, "minutes": MINUTES}
 # Fares and durations below this, voided ones for instance, are learned as if they were this.
 _LEAST_LABEL = 1.0
-# A destination farther than this is a faulty position, and says nothing about the ride.
-_MAX_MILES = 100.0
-# Distances at which the price of a further mile may change.
-_BENDS_IN_MILES = (0.5, 1.5, 4.0, 9.0)
 _PENALTY = 1e-4
 
+# Features are derived in steps, each from the columns of the steps before it.
+_OFFSETS_IN_MILES = {
+    "north": "69.09D * (dropoff_latitude - pickup_latitude)",
+    "east": "69.09D * (dropoff_longitude - pickup_longitude) * cos(radians(pickup_latitude))",
+}
+# A destination over 100 miles away is a faulty position, and says nothing about the ride.
+_LOST = {"lost": "(north * north + east * east <= 100 * 100) IS NOT TRUE"}
+_BASICS = {
+    # The tenth of a mile keeps the logarithm finite for a ride that ends where it began.
+    "log_miles": "if(lost, 0, coalesce(ln(sqrt(north * north + east * east) + 0.1D), 0))",
+    "bearing": "if(lost, 0, coalesce(atan2(east, north), 0))",
+    "clock": "coalesce(hour(pickup_datetime) + minute(pickup_datetime) / 60, 0) * (pi() / 12)",
+    "weekend": "if(weekday(pickup_datetime) >= 5, 1, 0)",
+}
+_FEATURES = {
+    f"feature_{no}": formula
+    for no, formula in enumerate(
+        [
+            *("passenger_count", "weekend", "int(lost)", "log_miles"),
+            # The price of a further mile may change at these distances.
+            *(f"greatest(log_miles - ln({miles}), 0)" for miles in (0.5, 1.5, 4, 9)),
+            # Streets favour some directions.
+            *("sin(2 * bearing)", "cos(2 * bearing)"),
+            # Traffic follows the clock, and differently so at weekends.
+            *(
+                f"{days} * {wave}({cycles} * clock)"
+                for days, wave, cycles in product((1, "weekend"), ("sin", "cos"), (1, 2))
+            ),
+        ]
+    )
+}
+
 
 @dataclass(frozen=True)
 class QuoteModel:
@@ -41,14 +69,14 @@ class QuoteModel:
         """Add ``quotable``, and ``fare`` and ``minutes``, which are null where it is false."""
         narrowed = cast_columns(rides, COORDINATES, "float")
         judged = narrowed.withColumn("quotable", all_hold(narrowed, QUOTABLE).eqNullSafe(True))
-        described, _ = _with_ride_features(judged)
+        described = _with_ride_features(judged)
         quotes = (self._quote(name).alias(name) for name in self.models)
         return described.select(*judged.columns, *quotes)
 
     def _quote(self, name: str) -> Column:
-        model, (low, high) = self.models[name], self.ranges[name]
-        within_range = F.greatest(F.least(model.prediction(), F.lit(high)), F.lit(low))
-        return F.when(F.col("quotable") & F.lit(model.train_rows > 0), F.exp(within_range))
+        model = self.models[name]
+        amount = F.exp(clipped(model.prediction(), *self.ranges[name]))
+        return F.when(F.col("quotable") & F.lit(model.train_rows > 0), amount)
 
 
 def as_rides(trips: DataFrame, *keep: str | Column) -> DataFrame:
@@ -61,48 +89,16 @@ def fit_quotes(clean_trips: DataFrame) -> QuoteModel:
     logs = (
         F.log(F.greatest(label, F.lit(_LEAST_LABEL))).alias(name) for name, label in _LABELS.items()
     )
-    described, features = _with_ride_features(as_rides(clean_trips, *logs))
-    trained = moments(described, [*features, *_LABELS])
+    described = _with_ride_features(as_rides(clean_trips, *logs))
+    trained = moments(described, [*_FEATURES, *_LABELS])
     labels = trained.select(*_LABELS)
     return QuoteModel(
-        {name: solve_linear(trained, name, features, _PENALTY) for name in _LABELS},
+        {name: solve_linear(trained, name, list(_FEATURES), _PENALTY) for name in _LABELS},
         dict(zip(_LABELS, zip(labels.lows.tolist(), labels.highs.tolist()))),
     )
 
 
-def _with_ride_features(rides: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The rides with their features, and the names of those."""
-    pickup, dropoff = (
-        (F.col(f"{end}_latitude").cast("double"), F.col(f"{end}_longitude").cast("double"))
-        for end in ("pickup", "dropoff")
-    )
-    time = F.col("pickup_datetime")
-    placed = rides.withColumns(
-        {
-            **dict(zip(("north", "east"), miles_apart(pickup, dropoff))),
-            "day_angle": (F.hour(time) + F.minute(time) / 60) * (2 * math.pi / 24),
-            "weekend": (F.weekday(time) >= 5).cast("double"),
-        }
-    )
-    north, east, weekend = F.col("north"), F.col("east"), F.col("weekend")
-    direct = F.sqrt(north * north + east * east)
-    # The tenth of a mile keeps the logarithm and the bearing finite for a round trip.
-    placed = placed.withColumns(
-        {
-            "lost": (direct > _MAX_MILES).cast("double"),
-            "miles": F.when(direct <= _MAX_MILES, direct + 0.1).otherwise(1.0),
-            "bearing_scale": (direct <= _MAX_MILES).cast("double") / F.pow(direct + 0.1, 2),
-        }
-    ).withColumn("log_miles", F.log("miles"))
-
-    shapes = {
-        "along_meridian": (north * north - east * east) * F.col("bearing_scale"),
-        "along_diagonal": north * east * F.col("bearing_scale"),
-    }
-    for no, miles in enumerate(_BENDS_IN_MILES):
-        shapes[f"bend_{no}"] = F.greatest(F.col("log_miles") - math.log(miles), F.lit(0.0))
-    for cycles in (1, 2):
-        for wave in (F.sin, F.cos):
-            name, value = f"{wave.__name__}_{cycles}", wave(F.col("day_angle") * cycles)
-            shapes |= {name: value, f"weekend_{name}": value * weekend}
-    return placed.withColumns(shapes), ["passenger_count", "weekend", "lost", "log_miles", *shapes]
+def _with_ride_features(rides: DataFrame) -> DataFrame:
+    for step in (_OFFSETS_IN_MILES, _LOST, _BASICS, _FEATURES):
+        rides = rides.withColumns({name: F.expr(formula) for name, formula in step.items()})
+    return rides

@@ -1,15 +1,17 @@
-"""Studies that need many linear models, all solved from one grouped pass over the rows."""
+"""Studies that take several models. Linear ones are all solved from one pass over the rows."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.execution import small_table
+from meterline.execution import concurrently, small_table
 from meterline.functions.numeric import normal_quantile, quoted
+from meterline.models.baseline import Regressor
 from meterline.models.linear import RIDGE_PENALTY, LinearModel, solve_linear
 from meterline.operators.evaluation import PREDICTION, compare_predictions, regression_metrics
 from meterline.operators.moments import Moments, moments, moments_by
@@ -18,6 +20,17 @@ from meterline.operators.sampling import held_out_rows, training_rows, with_fold
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 
 
+def compare_models(
+    split: DataFrame, label: str, fits: Mapping[str, Callable[[DataFrame], Regressor]]
+) -> DataFrame:
+    """Test metrics for each named ``model``, fitted side by side on the same training rows."""
+    train, scored = training_rows(split), held_out_rows(split)
+    models = concurrently(split.sparkSession, {name: partial(fits[name], train) for name in fits})
+    for name, model in models.items():
+        scored = model.transform(scored).withColumnRenamed(PREDICTION, name)
+    return compare_predictions(scored, label, {name: F.col(name) for name in models})
+
+
 def compare_feature_sets(
     split: DataFrame,
     label: str,

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import TIME_FORMAT, day_name, elapsed_seconds, time_text
+from meterline.functions.clock import TIME_FORMAT, day_name, elapsed_seconds, parse_time, time_text
+from meterline.functions.csv_fields import looks_like
 from meterline.functions.numeric import quoted
 from meterline.schema import (
     COORDINATES,
@@ -20,11 +21,17 @@ from meterline.schema import (
 )
 
 
-def cast_columns(df: DataFrame, columns: Iterable[str], type_name: str) -> DataFrame:
-    """Convert columns in place. A value that cannot be converted becomes null."""
-    return df.withColumns(
-        {name: F.expr(f"try_cast({quoted(name)} AS {type_name})") for name in columns}
-    )
+def cast_columns(df: DataFrame, columns: Iterable[str], number_type: str) -> DataFrame:
+    """Convert columns to a numeric type, in place. Text that is no decimal number becomes null."""
+    types = dict(df.dtypes)
+
+    def converted(name: str) -> Column:
+        number = F.expr(f"try_cast({quoted(name)} AS {number_type})")
+        if types[name] == "string":
+            return F.when(looks_like(F.trim(name), "double"), number)
+        return number
+
+    return df.withColumns({name: converted(name) for name in columns})
 
 
 def to_model_types(trips: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ def normalize_time(df: DataFrame, column: str, text_format: str = TIME_FORMAT) -
     """Rewrite a time as whole-second text. Text input is parsed by ``text_format``, or nulled."""
     time = F.col(column)
     if dict(df.dtypes)[column] == "string":
-        time = F.try_to_timestamp(time, F.lit(text_format))
+        time = parse_time(time, text_format)
     return df.withColumn(column, time_text(time))
 
 

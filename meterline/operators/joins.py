@@ -1,12 +1,15 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joins that leave a large table where it is when they can, and stay balanced when they cannot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that are sent to every executor: ids or file paths, so tens of megabytes.
+# The most keys that are written into a filter, where Parquet can skip row groups by them.
+LISTED_KEYS = 200
+# The most keys that are sent to every executor: tens of megabytes of text, or of numbers.
 BROADCAST_KEYS = 250_000
+BROADCAST_IDS = 2_000_000
 _SALTS = 256
 
 
@@ -16,27 +19,38 @@ def join_on_groups(
     """Join on grouping columns, where null is a value like any other."""
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), matches or F.lit(True), how)
+    return joined.drop(*renamed.values())
 
 
-def rows_with_keys(
-    rows: DataFrame,
-    keys: DataFrame,
-    spread_by: Column | None = None,
-    max_broadcast: int = BROADCAST_KEYS,
-) -> DataFrame:
-    """The rows that match a row of ``keys`` in all of its columns.
+def rows_with_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose key is in the one column of ``keys``, which should be cheap to read.
+
+    A handful of keys becomes a filter and a longer list is broadcast. Beyond that the rows are
+    shuffled, and the column ``spread_by`` deals those of one key over many tasks.
+    """
+    [key] = keys.columns
+    if len(listed := keys.take(LISTED_KEYS + 1)) <= LISTED_KEYS:
+        return rows.where(F.col(key).isin([value for (value,) in listed]))
+    if keys.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "left_semi").select(rows.columns)
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    copies = keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, copies.columns, "left_semi").select(rows.columns)
+
+
+def divide_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id, never null, is in the one column of ``ids``, and the other rows.
 
-    ``keys`` is counted first, so it should be cheap to read. A short list is broadcast and the
-    rows stay where they are. A long one takes a shuffle, in which ``spread_by``, a value that
-    differs among the rows of a key, deals those rows over many tasks.
+    Only rows within the range of ``ids`` take part in a join. Ids are given in order of arrival
+    and the ones asked for are mostly recent, so that leaves out most of a long history.
     """
-    if keys.count() <= max_broadcast:
-        matched = rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    elif spread_by is None:
-        matched = rows.join(keys, keys.columns, "left_semi")
-    else:
-        salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-        copies = keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        matched = salted.join(copies, copies.columns, "left_semi")
-    return matched.select(rows.columns)
+    [key] = ids.columns
+    count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = F.col(key).between(lowest, highest) if count else F.lit(False)
+    ids = F.broadcast(ids) if count <= BROADCAST_IDS else ids
+    among, others = (
+        rows.where(in_range).join(ids, key, how).select(rows.columns)
+        for how in ("left_semi", "left_anti")
+    )
+    return among, others.union(rows.where(~in_range))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.execution import collect_bounded, small_table
-from meterline.functions.numeric import double_literal, is_known, quoted
+from meterline.functions.numeric import double_literal, quoted
+from meterline.operators.reshape import per_column
 
 # The most groups whose moments are collected: a day each for over two centuries.
 MAX_GROUPS = 75_000
@@ -99,26 +100,24 @@ def moments_by(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict
     keeps the aggregate narrow enough for generated code.
     """
     origin = _typical_values(df, columns)
-    offsets = [f"offset_{no}" for no in range(len(columns))]
-    shifted = df.selectExpr(
+    values = [f"value_{no}" for no in range(len(columns))]
+    numbers = df.selectExpr(
         *map(quoted, by),
-        *(
-            f"{quoted(name)} - {double_literal(at)} AS {offset}"
-            for name, at, offset in zip(columns, origin, offsets)
-        ),
+        *(f"coalesce({quoted(name)}, double('NaN')) AS {to}" for name, to in zip(columns, values)),
     )
-    products = ", ".join(f"sum(own * {offset})" for offset in offsets)
     # A gap spreads to the sum. As a filter, this test would have derived columns computed twice.
-    complete_row = F.when(is_known(F.expr(" + ".join(offsets))), F.array(*offsets))
+    complete_row = F.expr(f"if(isnan({' + '.join(values)}), NULL, array({', '.join(values)}))")
+    products = (f"sum(own * ({name} - {double_literal(at)}))" for name, at in zip(values, origin))
     sums = (
-        shifted.select("*", F.posexplode(complete_row).alias("column_no", "own"))
+        numbers.select("*", F.posexplode(complete_row).alias("column_no", "value"))
+        .withColumn("own", F.col("value") - per_column(dict(enumerate(origin))))
         .groupBy(*by, "column_no")
         .agg(
             F.count("*").alias("rows"),
             F.sum("own").alias("total"),
-            F.min("own").alias("low"),
-            F.max("own").alias("high"),
-            F.expr(f"array({products})").alias("products"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.expr(f"array({', '.join(products)})").alias("products"),
         )
     )
     groups = defaultdict(list)
@@ -145,5 +144,4 @@ def _centred(columns: Sequence[str], origin: np.ndarray, matrix: list[Row]) -> M
     )
     rows = matrix[0].rows
     comoments = products - np.outer(totals, totals) / rows
-    means = origin + totals / rows
-    return Moments(tuple(columns), rows, means, comoments, origin + lows, origin + highs)
+    return Moments(tuple(columns), rows, origin + totals / rows, comoments, lows, highs)

@@ -7,7 +7,7 @@ tie goes to the greater ``message_id``, so the outcome does not depend on the or
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import rows_with_keys
+from meterline.operators.joins import divide_by_ids
 
 VERSION_COLUMNS = ("trip_id", "sent_at", "message_id")
 
@@ -32,12 +32,8 @@ def supersede(offered: DataFrame, history: DataFrame) -> DataFrame:
     ``offered`` has a row per trip and is read more than once. ``replaced`` is a struct of the
     columns of ``history``, and is null for a trip that is not there.
     """
-    ids = offered.select("trip_id")
-    lowest, highest = ids.agg(F.min("trip_id"), F.max("trip_id")).first()
-    # Ids grow with time and amendments concern recent trips, so the range skips most old files.
-    nearby = history.where(F.col("trip_id").between(F.lit(lowest), F.lit(highest)))
-    held = latest_versions(rows_with_keys(nearby, ids))
-    held = held.select("trip_id", F.struct("*").alias("replaced"))
+    earlier, _ = divide_by_ids(history, offered.select("trip_id"))
+    held = latest_versions(earlier).select("trip_id", F.struct("*").alias("replaced"))
     paired = offered.join(held, "trip_id", "left")
     newer = F.col("replaced").isNull() | (_recency() > _recency("replaced."))
     return paired.where(newer).select(*offered.columns, "replaced")

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.execution import cached, computed
+from meterline.jobs.fare import FARE_MODELS
 from meterline.models.baseline import fit_mean
 from meterline.models.boosting import Boosting, fit_boosted
 from meterline.models.forest import fit_forest
 from meterline.models.linear import LinearModel, fit_linear
 from meterline.models.quotes import as_rides, fit_quotes
 from meterline.models.scaling import fit_standardizer
-from meterline.models.studies import backtest_daily
+from meterline.models.studies import backtest_daily, compare_models
 from meterline.operators.cleaning import FARE_CLEANING
 from meterline.operators.evaluation import (
     PREDICTION,
@@ -132,6 +133,12 @@ def fare_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four fare models trained and tested on the same split, so that their scores compare."""
+    with _held_out(_fare_rows(spark, data_dir)) as split:
+        return computed(compare_models(split, FARE, FARE_MODELS))
+
+
 def fare_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's test errors by pickup zone, hour and rate code."""
     zones = anchor_zones(spark, data_dir)

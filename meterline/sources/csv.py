@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.clock import TIME_FORMAT
+from meterline.functions.numeric import quoted
 from meterline.schema import TRIP_FIELDS, TRIP_SCHEMA
 
 
@@ -19,7 +20,7 @@ def read_trip_csv(
 
     With the fixed trip schema, a header that names other columns fails the read instead of being
     bound by position. Inferring the schema takes names and types from the files, at the cost of
-    another pass, and reads times in the session's zone unless it prefers ``TIMESTAMP_NTZ``.
+    another pass.
     """
     reader = spark.read.options(
         header=header, sep=sep, escape='"', timestampNTZFormat=TIME_FORMAT, enforceSchema=False
@@ -27,10 +28,11 @@ def read_trip_csv(
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not infer_schema:
         return reader.csv(paths, schema=TRIP_SCHEMA)
-    inferred = reader.csv(paths, inferSchema=True, timestampFormat=TIME_FORMAT)
-    times = [name for name, kind in inferred.dtypes if kind == "timestamp"]
-    zoneless = inferred.withColumns({name: inferred[name].cast("timestamp_ntz") for name in times})
-    return zoneless.toDF(*map(str.lower, inferred.columns))
+    columns = (
+        f"{quoted(name.lower())} {'timestamp_ntz' if kind == 'timestamp' else kind}"
+        for name, kind in reader.csv(paths, inferSchema=True, timestampFormat=TIME_FORMAT).dtypes
+    )
+    return reader.csv(paths, schema=", ".join(columns))
 
 
 def write_trip_csv(trips: DataFrame, folder: str) -> None:

@@ -26,8 +26,8 @@ def stream_table(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow a folder in which Parquet files with the layout of ``table`` keep arriving."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(inbox)
 
 
 def green_as_trips(green: DataFrame, *keep: str) -> DataFrame:

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.execution import computed
+from meterline.execution import computed, small_table
 from meterline.functions.csv_fields import is_blank, value_of, well_formed_fields
 from meterline.operators.joins import rows_with_keys
-from meterline.schema import TRIP_FIELDS, TRIP_SCHEMA
+from meterline.schema import FILE_LINE_SCHEMA, TRIP_FIELDS, TRIP_SCHEMA
+from meterline.session import scratch_folder
+from meterline.sources.stored import save_table
 
 log = logging.getLogger(__name__)
 
@@ -99,25 +101,37 @@ class TripFiles:
     def body_lines(self) -> DataFrame:
         """The lines after the header, of the files that are not refused."""
         accepted = self.catalog.where("header_ok").select("file_path")
-        return rows_with_keys(self.lines.where("line_no > 1"), accepted, F.col("line_no"))
+        return rows_with_keys(self.lines.where("line_no > 1"), accepted, spread_by="line_no")
 
     def trips(self, *keep: str) -> DataFrame:
         """A typed row for each body line that is not blank, led by the lines' ``keep`` columns."""
         return parse_lines(self.body_lines().where(~is_blank(F.col("line_text"))), *keep)
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The table of lines of the text files anywhere under ``folder`` whose names fit ``pattern``.
+def read_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", known: DataFrame | None = None
+) -> DataFrame:
+    """The table of lines of the files at any depth in ``folder`` whose names fit ``pattern``.
 
-    Spark reads a large file in blocks. A first pass counts each block's lines, from which the
-    second numbers them without bringing a file together.
+    Files whose ``file_path`` is among the ``known`` are not opened. Spark reads a large file in
+    blocks, and the lines are numbered from the blocks' sizes, without bringing a file together.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern).select(
-        F.col("_metadata.file_path").alias("file_path"),
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    listing = reader.load(folder, "binaryFile").select("path", "_metadata.file_path")
+    if known is not None:
+        listing = listing.join(known, "file_path", "left_anti")
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in listing.collect()]
+    if not paths:
+        return small_table(spark, [], FILE_LINE_SCHEMA)
+
+    text = spark.read.text(paths).select(
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line_text"),
     )
+    # Stored, since another read might cut other blocks, for instance after losing an executor.
+    text = save_table(text, scratch_folder(spark, "lines"))
     sizes = text.groupBy("file_path", "block").agg(
         F.count("*").alias("lines"), F.max("row").alias("last_row")
     )

@@ -1,11 +1,15 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from meterline.schema import TRIP_FIELDS
+from meterline.sources.stored import BatchTable
 from meterline.sources.tables import TABLE_SCHEMAS
 
 HEADER = ",".join(TRIP_FIELDS)
@@ -51,6 +56,12 @@ def numbered(trips: Iterable[Mapping]) -> list[dict]:
     return [{"trip_id": number, **fields} for number, fields in enumerate(trips)]
 
 
+def message(message_id: int, trip_id: int | None, sent_at: datetime | None, **changes) -> dict:
+    """A meter message that carries the plain trip with some fields changed."""
+    received = {"message_id": message_id, "received_at": datetime(2016, 3, 2)}
+    return trip(**received, trip_id=trip_id, sent_at=sent_at, **changes)
+
+
 def csv_line(**changes) -> str:
     """The plain trip as a CSV line, with some fields' text changed."""
     fields = trip(**changes)
@@ -88,10 +99,57 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def stopping_at(table: str) -> AbstractContextManager:
+    """Stop any job just as it is about to write a batch of the table of that name."""
+    write = BatchTable.write
+
+    def write_or_stop(self: BatchTable, batch: int, rows: DataFrame) -> None:
+        if table in self.path.split("/"):
+            rows.collect()
+            raise Stopped
+        write(self, batch, rows)
+
+    return patch.object(BatchTable, "write", write_or_stop)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings that are at their defaults, for the length of a block."""
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
+def positions(trips: pd.DataFrame, end: str) -> np.ndarray:
+    """The latitude and longitude of each trip's pickup or dropoff."""
+    return trips[[f"{end}_latitude", f"{end}_longitude"]].to_numpy(float)
+
+
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre, by brute force."""
+    return ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+
+
 def _duckdb_result(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            # Copied in, because DuckDB trusts Parquet statistics, and those leave out NaN.
+            connection.from_arrow(pq.read_table(f"{data_dir}/{table}.parquet")).create(table)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -82,6 +82,8 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_data", "no_trips"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, any_tables, query):
-    assert_matches_sql(query(spark, any_tables), STATEMENTS[query], any_tables)
+def test_query_matches_its_statement(spark, request, query, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
