@@ -47,7 +47,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, _ = JOBS[options.command]
     lines = read_lines(spark, options.csv_dir, options.pattern)
-    return job(lines, options.output_dir, options.pattern)["summary"]
+    output = job(lines, options.output_dir, options.pattern)
+    output.save_models()
+    return output["summary"]
 
 
 def _run_load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

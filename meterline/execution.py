@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def fenced(df: DataFrame) -> DataFrame:
+    """The same rows, with costly columns computed once. It adds no shuffle and no stage.
+
+    Spark copies a column's formula into every later filter on it, and generates one method for a
+    run of projections, which the JVM will not compile if it grows too long. A generator stops both.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Run ``df`` now and keep its rows in the shared folder."""
     shared_folder(df.sparkSession)

@@ -45,11 +45,6 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def clipped(value: Column, low: float, high: float) -> Column:
-    """A value that is not null, moved to the nearest point between two bounds."""
-    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
-
-
 def round_scaled(value: Column, digits: int = 2) -> Column:
     """Scale in double arithmetic, round halves to even and scale back, as NumPy rounds."""
     return F.rint(value * 10.0**digits) / 10.0**digits

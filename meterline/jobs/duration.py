@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.execution import concurrently
 from meterline.functions.clock import time_text
 from meterline.jobs.output import JobOutput, ingest
 from meterline.models.kmeans import ZONE_COUNT, fit_zones
@@ -34,8 +33,8 @@ def run_duration_job(
     """Clean the files that fit ``pattern``, learn zones, and train and test the duration model.
 
     Besides the tables of ``ingest``, ``folder`` receives ``zones``, the test rows'
-    ``predictions``, a one-row ``summary`` and the fitted pipeline, ``model``. The files carry no
-    id, so the split is drawn on the pickup time, which keeps repeated records on one side.
+    ``predictions`` and a one-row ``summary``. The files carry no id, so the split is drawn on the
+    pickup time, which keeps repeated records on one side.
     """
     spark = lines.sparkSession
     output = JobOutput(spark, folder)
@@ -45,23 +44,16 @@ def run_duration_job(
     split = weighted_split(with_draw(clean, time_text(F.col(PICKUP_TIME))), train_share)
     frame = duration_frame(clustering.zones.transform(split), *LINE_KEY, SPLIT)
     model = fit_ridge_pipeline(training_rows(frame), "label", DURATION_FEATURES, penalty)
-
-    def summary() -> DataFrame:
-        scored = model.transform(held_out_rows(frame)).select(*LINE_KEY, "label", PREDICTION)
-        return regression_metrics(output.save("predictions", scored), "label").select(
-            *(F.lit(rows).cast("long").alias(name) for name, rows in counts._asdict().items()),
-            (counts.clean_rows - F.col("trips")).alias("train_rows"),
-            F.col("trips").alias("test_rows"),
-            clustering.zones.all_centres().alias("centres"),
-            *("mse", "rmse", "mae", "r2"),
-        )
-
-    tables = {"summary": summary, "zones": lambda: clustering.to_table(spark)}
-    concurrently(
-        spark,
-        {
-            "tables": lambda: output.save_all(tables),
-            "model": lambda: model.save(output.path("model")),
-        },
+    output.models["ridge"] = model
+
+    scored = model.transform(held_out_rows(frame)).select(*LINE_KEY, "label", PREDICTION)
+    output.save_all({"predictions": lambda: scored, "zones": lambda: clustering.to_table(spark)})
+    summary = regression_metrics(output["predictions"], "label").select(
+        *(F.lit(rows).cast("long").alias(name) for name, rows in counts._asdict().items()),
+        (counts.clean_rows - F.col("trips")).alias("train_rows"),
+        F.col("trips").alias("test_rows"),
+        clustering.zones.all_centres().alias("centres"),
+        *("mse", "rmse", "mae", "r2"),
     )
+    output.save("summary", summary)
     return output

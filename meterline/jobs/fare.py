@@ -62,7 +62,7 @@ def run_fare_job(
         if name in test_shares:
             split = holdout_split(rows, test_shares[name])
             train, test = training_rows(split), held_out_rows(split)
-        model = models[name](train)
+        model = output.models[name] = models[name](train)
         if isinstance(model, LinearModel):
             output.save(f"{name}_coefficients", model.coefficients(spark))
         scored = model.transform(test).select(*LINE_KEY, FARE, PREDICTION)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.execution import concurrently, small_table
+from meterline.models.baseline import Regressor
 from meterline.operators.cleaning import Cleaning, RowCounts
 from meterline.sources.stored import save_table
 from meterline.sources.tables import register_trips
@@ -14,12 +15,13 @@ from meterline.sources.trip_files import LINE_KEY, TripFiles
 
 
 class JobOutput(dict[str, DataFrame]):
-    """The tables that a job has written to its folder, by name."""
+    """The tables that a job has written to its folder, by name, and the ``models`` it fitted."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__()
         self.spark = spark
         self.folder = folder
+        self.models: dict[str, Regressor] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -37,6 +39,11 @@ class JobOutput(dict[str, DataFrame]):
 
         concurrently(self.spark, {name: partial(make_and_save, name) for name in makers})
 
+    def save_models(self) -> None:
+        """Write each model to ``models/<name>``."""
+        for name, model in self.models.items():
+            model.save(self.path(f"models/{name}"))
+
 
 def ingest(
     lines: DataFrame, pattern: str, cleaning: Cleaning, output: JobOutput

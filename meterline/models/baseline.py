@@ -1,11 +1,12 @@
 """The simplest model, against which the others are judged."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.execution import small_table
 from meterline.operators.cleaning import drop_incomplete
 from meterline.operators.evaluation import PREDICTION
 
@@ -16,6 +17,9 @@ class Regressor(Protocol):
     def transform(self, df: DataFrame, /) -> DataFrame:
         """Add a ``prediction`` column."""
 
+    def save(self, path: str, /) -> None:
+        """Write the model to a new folder, from which its class can ``load`` it."""
+
 
 @dataclass(frozen=True)
 class ConstantModel:
@@ -27,6 +31,14 @@ class ConstantModel:
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn(PREDICTION, F.lit(self.value).cast("double"))
 
+    def save(self, path: str) -> None:
+        schema = "value double, train_rows bigint"
+        small_table(SparkSession.active(), [astuple(self)], schema).write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> "ConstantModel":
+        return cls(*SparkSession.active().read.parquet(path).first())
+
 
 # What a fit without training rows gives: every prediction is null.
 UNTRAINED = ConstantModel(None, 0)

@@ -15,15 +15,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.execution import cached
+from meterline.execution import cached, small_table
 from meterline.models.boosting_tasks import (
+    BLOCK_SCHEMA,
     TOTALS_SCHEMA,
     Grid,
     Stage,
-    bin_batches,
+    pack_blocks,
     running_steps,
     total_residuals,
 )
@@ -36,6 +37,12 @@ from meterline.operators.moments import moments
 # A node of a tree: for each feature, the first interval inside it and the first beyond it.
 Box = tuple[tuple[int, int], ...]
 
+_SAVED_SCHEMA = (
+    "features array<struct<name string, offset double, factor double>>, "
+    "floors array<array<double>>, mean double, "
+    "stages array<struct<strides array<array<bigint>>, steps array<double>>>"
+)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -82,36 +89,53 @@ class BoostedModel:
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn(PREDICTION, self.mean + F.element_at(self._running_steps(), -1))
 
+    def save(self, path: str) -> None:
+        scaler = self.scaler
+        features = [(name, offset, scaler.factors[name]) for name, offset in scaler.offsets.items()]
+        stages = [(list(grid.strides.values()), steps) for grid, steps in self.stages]
+        row = (features, self.floors, self.mean, stages)
+        small_table(SparkSession.active(), [row], _SAVED_SCHEMA).write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> "BoostedModel":
+        features, floors, mean, stages = SparkSession.active().read.parquet(path).first()
+        names, offsets, factors = zip(*features)
+        scaler = Scaler(dict(zip(names, offsets)), dict(zip(names, factors)))
+        stages = [
+            Stage(Grid(dict(enumerate(map(np.array, strides))), len(steps)), np.array(steps))
+            for strides, steps in stages
+        ]
+        return cls(scaler, [np.array(lows) for lows in floors], mean, stages)
+
 
 def fit_boosted(
     train: DataFrame, label: str, features: Sequence[str], settings: Boosting = Boosting()
 ) -> BoostedModel:
-    """Standardise the features and fit ``settings.trees`` trees, starting from the mean label."""
-    with cached(train.select(label, *features)) as selected:
-        rows = drop_incomplete(selected)
-        trained = moments(rows, rows.columns)
-        scaler = standardizer(trained.select(*features))
-        if not trained.rows:
-            return BoostedModel(scaler)
-        mean = float(trained.select(label).means[0])
-        profiles = profile_features(rows, label, features, trained)
-        floors = [scaler.scale(name, profile.floors) for name, profile in zip(features, profiles)]
-
-        binned = scaler.transform(rows.withColumn(label, F.col(label) - mean)).mapInArrow(
-            partial(bin_batches, floors),
-            ", ".join([f"{label} double", *(f"{name} smallint" for name in features)]),
-        )
-        with cached(binned):
-            return BoostedModel(scaler, floors, mean, _fit_stages(binned, profiles, settings))
-
-
-def _fit_stages(binned: DataFrame, profiles: list[Profile], settings: Boosting) -> list[Stage]:
+    """Standardise the features and fit ``settings.trees`` trees, starting from the mean label.
+
+    ``train`` is read three times, so cache it if it is costly. The stages read a compact copy.
+    """
+    rows = drop_incomplete(train.select(label, *features))
+    trained = moments(rows, rows.columns)
+    scaler = standardizer(trained.select(*features))
+    if not trained.rows:
+        return BoostedModel(scaler)
+    mean = float(trained.select(label).means[0])
+    profiles = profile_features(rows, label, features, trained)
+    floors = [scaler.scale(name, profile.floors) for name, profile in zip(features, profiles)]
+
+    standardized = scaler.transform(rows.withColumn(label, F.col(label) - mean))
+    with cached(standardized.mapInArrow(partial(pack_blocks, floors), BLOCK_SCHEMA)) as blocks:
+        return BoostedModel(scaler, floors, mean, _fit_stages(blocks, profiles, settings))
+
+
+def _fit_stages(blocks: DataFrame, profiles: list[Profile], settings: Boosting) -> list[Stage]:
     widths = [len(profile.floors) for profile in profiles]
     single_features = [Grid({no: np.arange(width)}, width) for no, width in enumerate(widths)]
     stages: list[Stage] = []
     for trees in np.diff([0, *settings.stage_ends]):
         if stages:
-            remaining = _residual_totals(binned, stages, single_features)
+            remaining = _residual_totals(blocks, stages, single_features)
             profiles = [Profile(old.floors, *new) for old, new in zip(profiles, remaining)]
         starts = choose_grid(profiles, settings.max_cells)
         shape = [len(lines) for lines in starts]
@@ -120,17 +144,17 @@ def _fit_stages(binned: DataFrame, profiles: list[Profile], settings: Boosting)
             for no, (lines, width) in enumerate(zip(starts, widths))
         }
         grid = Grid(strides, math.prod(shape))
-        [(rows, totals)] = _residual_totals(binned, stages, [grid])
+        [(rows, totals)] = _residual_totals(blocks, stages, [grid])
         steps = _grow_trees(rows.reshape(shape), totals.reshape(shape), trees, settings)
         stages.append(Stage(grid, steps.ravel()))
     return stages
 
 
 def _residual_totals(
-    binned: DataFrame, stages: Sequence[Stage], grids: Sequence[Grid]
+    blocks: DataFrame, stages: Sequence[Stage], grids: Sequence[Grid]
 ) -> list[list[np.ndarray]]:
     """One pass over all rows: for each grid, the rows and the summed residuals of every cell."""
-    partials = binned.mapInArrow(partial(total_residuals, stages, grids), TOTALS_SCHEMA)
+    partials = blocks.mapInArrow(partial(total_residuals, stages, grids), TOTALS_SCHEMA)
     merged = partials.groupBy("grid", "cell").sum("rows", "total").toArrow()
     grid_no, cell, *sums = (column.to_numpy() for column in merged.columns)
     return [

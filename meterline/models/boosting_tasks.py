@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_SCHEMA = "targets binary, bins binary"
 TOTALS_SCHEMA = "grid int, cell int, rows bigint, total double"
 
 
@@ -44,25 +45,35 @@ def fine_bins(floors: Sequence[np.ndarray], features: Sequence[pa.Array]) -> lis
     ]
 
 
-def bin_batches(
+def pack_blocks(
     floors: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """In batches of a target followed by features, replace the features with their fine bins."""
+    """Pack each batch of a target followed by features into one row of targets and fine bins.
+
+    Spark hands rows to Python one value at a time, which would cost more than a pass itself.
+    """
     for batch in batches:
-        target, *features = batch.columns
-        bins = [numbers.astype(np.int16) for numbers in fine_bins(floors, features)]
-        yield pa.record_batch([target, *bins], names=batch.schema.names)
+        targets, *features = batch.columns
+        block = targets.to_numpy(), np.array(fine_bins(floors, features), np.int16)
+        yield pa.record_batch([[values.tobytes()] for values in block], names=["targets", "bins"])
+
+
+def _unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for packed_targets, packed_bins in zip(*batch.columns):
+            targets = np.frombuffer(packed_targets.as_buffer())
+            bins = np.frombuffer(packed_bins.as_buffer(), np.int16)
+            yield targets, bins.reshape(-1, len(targets)).astype(np.intp)
 
 
 def total_residuals(
     stages: Sequence[Stage], grids: Sequence[Grid], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For one partition of binned rows, the rows and summed residuals in each cell of each grid."""
+    """For one partition of blocks, the rows and summed residuals in each cell of each grid."""
     rows = [np.zeros(grid.size, np.int64) for grid in grids]
     totals = [np.zeros(grid.size) for grid in grids]
-    for batch in batches:
-        bins = [column.to_numpy().astype(np.intp) for column in batch.columns[1:]]
-        residuals = batch.column(0).to_numpy() - sum(stage.step(bins) for stage in stages)
+    for targets, bins in _unpack_blocks(batches):
+        residuals = targets - sum(stage.step(bins) for stage in stages)
         for no, grid in enumerate(grids):
             cells = grid.cells(bins)
             np.add.at(rows[no], cells, 1)

@@ -1,18 +1,21 @@
 """Random forest regression with MLlib."""
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, SQLTransformer
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.execution import cached
-from meterline.functions.numeric import clipped
+from meterline.functions.numeric import double_literal
 from meterline.models.baseline import UNTRAINED, ConstantModel
-from meterline.models.grid import FINE_BINS, bucketizer, choose_grid, profile_features
+from meterline.models.grid import FINE_BINS, choose_grid, profile_features
 from meterline.models.pipeline import assembler
 from meterline.operators.cleaning import drop_incomplete
 from meterline.operators.evaluation import PREDICTION
@@ -23,16 +26,17 @@ from meterline.operators.sampling import SEED
 _LOTS_PER_CELL = 8
 # From fewer lots than this MLlib might draw none for a tree, which would then predict 0.
 _FEWEST_LOTS_TO_RESAMPLE = 20
+# Fixed, because MLlib's draws depend on the partitioning. The grid bounds the number of lots.
+_LOT_PARTITIONS = 8
+# A Bucketizer needs two intervals at least, so a feature that the grid leaves whole is cut here.
+_UNREACHABLE = sys.float_info.max
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A forest over the intervals of a grid, whose ``shape`` is their number for each feature."""
+    """A pipeline whose first stage finds a row's grid cell, and whose others predict from that."""
 
-    binning: Bucketizer
-    shape: Sequence[int]
-    forest: RandomForestRegressionModel
-    label_range: tuple[float, float]
+    pipeline: PipelineModel
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``, null for a row that lacks a feature.
@@ -40,18 +44,24 @@ class ForestModel:
         The trees are walked once for each cell of the grid instead of once for each row. The
         limit on cells bounds the broadcast.
         """
-        intervals = self.binning.getOutputCols()
-        cells = df.sparkSession.range(math.prod(self.shape)).selectExpr(
+        binning, *predicting = self.pipeline.stages
+        intervals = binning.getOutputCols()
+        shape = [sum(edge < _UNREACHABLE for edge in edges) for edges in binning.getSplitsArray()]
+        cells = df.sparkSession.range(math.prod(shape)).selectExpr(
             *(
-                f"double(id DIV {math.prod(self.shape[no + 1 :])} % {size}) AS {name}"
-                for no, (name, size) in enumerate(zip(intervals, self.shape))
+                f"double(id DIV {math.prod(shape[no + 1 :])} % {shape[no]}) AS {name}"
+                for no, name in enumerate(intervals)
             )
         )
-        by_cell = self.forest.transform(assembler(intervals).transform(cells)).select(
-            *intervals, clipped(F.col(PREDICTION), *self.label_range).alias(PREDICTION)
-        )
-        scored = self.binning.transform(df).join(F.broadcast(by_cell), intervals, "left")
-        return scored.drop(*intervals)
+        by_cell = PipelineModel(predicting).transform(cells).select(*intervals, PREDICTION)
+        return binning.transform(df).join(F.broadcast(by_cell), intervals, "left").drop(*intervals)
+
+    def save(self, path: str) -> None:
+        self.pipeline.save(path)
+
+    @classmethod
+    def load(cls, path: str) -> "ForestModel":
+        return cls(PipelineModel.load(path))
 
 
 def fit_forest(
@@ -67,37 +77,57 @@ def fit_forest(
 
     Given rows, MLlib keeps a count per tree with each one and visits it for every tree and level.
     So the rows of each grid cell are first pooled at random into a few lots, and the forest is
-    grown on the lots, weighted by their rows. Every row counts, but it is read only three times.
+    grown on the lots, weighted by their rows. Every row counts, yet ``train`` is read only three
+    times; cache it if it is costly.
     """
-    with cached(train.select(label, *features)) as selected:
-        rows = drop_incomplete(selected)
-        trained = moments(rows, rows.columns)
-        if not trained.rows:
-            return UNTRAINED
-        profiles = profile_features(rows, label, features, trained)
-        floors = [p.floors[starts] for p, starts in zip(profiles, choose_grid(profiles, max_cells))]
-        intervals = [f"interval_{no}" for no in range(len(features))]
-        binning = bucketizer(features, floors, intervals)
-
-        lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), _LOTS_PER_CELL).alias("lot")
-        # The cast drops the metadata by which MLlib would take intervals for unordered categories.
-        ordered = (F.col(name).cast("int").alias(name, metadata={}) for name in intervals)
-        lots = (
-            binning.transform(rows)
-            .groupBy(*ordered, lot)
-            .agg(F.count("*").alias("lot_rows"), F.avg(label).alias("label"))
-            .repartition(train.sparkSession.sparkContext.defaultParallelism, *intervals, "lot")
-            .sortWithinPartitions(*intervals, "lot")
-        )
-        with cached(assembler(intervals).transform(lots)) as packed_lots:
-            forest = RandomForestRegressor(
-                weightCol="lot_rows",
-                numTrees=trees,
-                maxDepth=max_depth,
-                maxBins=FINE_BINS,
-                featureSubsetStrategy="all",
-                bootstrap=packed_lots.count() >= _FEWEST_LOTS_TO_RESAMPLE,
-                seed=seed,
-            ).fit(packed_lots)
-    label_range = float(trained.lows[0]), float(trained.highs[0])
-    return ForestModel(binning, [len(lows) for lows in floors], forest, label_range)
+    rows = drop_incomplete(train.select(label, *features))
+    trained = moments(rows, rows.columns)
+    if not trained.rows:
+        return UNTRAINED
+    profiles = profile_features(rows, label, features, trained)
+    grid = choose_grid(profiles, max_cells)
+    binning = _binning(features, [profile.floors[at] for profile, at in zip(profiles, grid)])
+    packing = assembler(binning.getOutputCols())
+
+    with cached(packing.transform(_pooled(rows, label, binning, seed))) as lots:
+        forest = RandomForestRegressor(
+            weightCol="rows",
+            predictionCol="mean_of_trees",
+            numTrees=trees,
+            maxDepth=max_depth,
+            maxBins=FINE_BINS,
+            featureSubsetStrategy="all",
+            bootstrap=lots.count() >= _FEWEST_LOTS_TO_RESAMPLE,
+            seed=seed,
+        ).fit(lots)
+    # Rounding can carry a mean of labels just outside their range.
+    low, high = double_literal(trained.lows[0]), double_literal(trained.highs[0])
+    in_range = f"SELECT *, greatest(least(mean_of_trees, {high}), {low}) {PREDICTION} FROM __THIS__"
+    stages = [binning, packing, forest, SQLTransformer(statement=in_range)]
+    return ForestModel(PipelineModel(stages))
+
+
+def _binning(features: Sequence[str], floors: Sequence[np.ndarray]) -> Bucketizer:
+    """The stage that numbers each feature's interval from 0. The outer ones are open-ended."""
+    lines = [lows[1:].tolist() or [_UNREACHABLE] for lows in floors]
+    return Bucketizer(
+        inputCols=list(features),
+        outputCols=[f"interval_{no}" for no in range(len(features))],
+        splitsArray=[[-math.inf, *edges, math.inf] for edges in lines],
+        handleInvalid="keep",
+    )
+
+
+def _pooled(rows: DataFrame, label: str, binning: Bucketizer, seed: int) -> DataFrame:
+    """Each lot's intervals, ``rows`` and mean ``label``, laid out the same way on every run."""
+    intervals = binning.getOutputCols()
+    # Without the binning's metadata, by which MLlib would take intervals for unordered categories.
+    ordered = (F.col(name).cast("int").alias(name, metadata={}) for name in intervals)
+    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), _LOTS_PER_CELL).alias("lot")
+    return (
+        binning.transform(rows)
+        .groupBy(*ordered, lot)
+        .agg(F.count("*").alias("rows"), F.avg(label).alias("label"))
+        .repartition(_LOT_PARTITIONS, *intervals, "lot")
+        .sortWithinPartitions(*intervals, "lot")
+    )

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,23 +65,6 @@ def profile_features(
     return [Profile(*figures[figures[:, 0] == no, 2:].T) for no in range(len(features))]
 
 
-def bucketizer(
-    features: Sequence[str], floors: Sequence[np.ndarray], outputs: Sequence[str]
-) -> Bucketizer:
-    """The stage that numbers each feature's bin from 0, given every bin's least value.
-
-    The outer bins are open-ended, and NaN falls beyond the last.
-    """
-    # A Bucketizer needs two bins at least, so a constant feature gets an unreachable second one.
-    inner = [lows[1:].tolist() or [np.finfo(float).max.item()] for lows in floors]
-    return Bucketizer(
-        inputCols=list(features),
-        outputCols=list(outputs),
-        splitsArray=[[-math.inf, *edges, math.inf] for edges in inner],
-        handleInvalid="keep",
-    )
-
-
 def split_gains(
     left_rows: np.ndarray, left_total: np.ndarray, rows: np.ndarray, total: np.ndarray
 ) -> np.ndarray:

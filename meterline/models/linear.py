@@ -48,6 +48,15 @@ class LinearModel:
         rows = [(term, weight, self.train_rows) for term, weight in terms.items()]
         return small_table(spark, rows, COEFFICIENTS_SCHEMA)
 
+    def save(self, path: str) -> None:
+        self.coefficients(SparkSession.active()).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> "LinearModel":
+        terms = SparkSession.active().read.parquet(path).collect()
+        weights = {term: weight for term, weight, _ in terms}
+        return cls(weights.pop("intercept", 0.0), weights, terms[0].train_rows if terms else 0)
+
 
 def fit_linear(
     train: DataFrame, label: str, features: Sequence[str], penalty: float = 0.0

@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numeric import clipped
+from meterline.execution import fenced
 from meterline.models.linear import LinearModel, solve_linear
 from meterline.operators.cleaning import COMPLETE, LATITUDE, LONGITUDE, PASSENGERS, all_hold
 from meterline.operators.features import cast_columns
@@ -21,8 +21,8 @@ RIDE_FIELDS = ("pickup_datetime", "passenger_count", *COORDINATES)
 QUOTABLE = (replace(COMPLETE, columns=RIDE_FIELDS), PASSENGERS, LATITUDE, LONGITUDE)
 
 _LABELS = {"fare": FARE, "minutes": MINUTES}
-# Fares and durations below this, voided ones for instance, are learned as if they were this.
-_LEAST_LABEL = 1.0
+# The least quote, in dollars or minutes. Lower labels, such as voided fares, are learned as this.
+_FLOOR = 1.0
 _PENALTY = 1e-4
 
 # Features are derived in steps, each from the columns of the steps before it.
@@ -74,9 +74,10 @@ class QuoteModel:
         return described.select(*judged.columns, *quotes)
 
     def _quote(self, name: str) -> Column:
-        model = self.models[name]
-        amount = F.exp(clipped(model.prediction(), *self.ranges[name]))
-        return F.when(F.col("quotable") & F.lit(model.train_rows > 0), amount)
+        # Without past trips there is neither a prediction nor a range, which leaves the floor.
+        low, high = map(F.lit, self.ranges[name])
+        estimate = F.exp(F.least(F.greatest(self.models[name].prediction(), low), high))
+        return F.when(F.col("quotable"), F.greatest(estimate, F.lit(_FLOOR)))
 
 
 def as_rides(trips: DataFrame, *keep: str | Column) -> DataFrame:
@@ -87,7 +88,7 @@ def as_rides(trips: DataFrame, *keep: str | Column) -> DataFrame:
 def fit_quotes(clean_trips: DataFrame) -> QuoteModel:
     """Learn both quotes from past trips, in one pass."""
     logs = (
-        F.log(F.greatest(label, F.lit(_LEAST_LABEL))).alias(name) for name, label in _LABELS.items()
+        F.log(F.greatest(label, F.lit(_FLOOR))).alias(name) for name, label in _LABELS.items()
     )
     described = _with_ride_features(as_rides(clean_trips, *logs))
     trained = moments(described, [*_FEATURES, *_LABELS])
@@ -101,4 +102,4 @@ def fit_quotes(clean_trips: DataFrame) -> QuoteModel:
 def _with_ride_features(rides: DataFrame) -> DataFrame:
     for step in (_OFFSETS_IN_MILES, _LOST, _BASICS, _FEATURES):
         rides = rides.withColumns({name: F.expr(formula) for name, formula in step.items()})
-    return rides
+    return fenced(rides)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.execution import concurrently, small_table
+from meterline.execution import concurrently, fenced, small_table
 from meterline.functions.numeric import normal_quantile, quoted
 from meterline.models.baseline import Regressor
 from meterline.models.linear import RIDGE_PENALTY, LinearModel, solve_linear
@@ -67,8 +67,10 @@ def search_penalty(
         if others.rows:
             models.append((fold, penalty, solve_linear(others, label, features, penalty)))
 
-    scored = _score_by_key(folded, features, models, "fold int, penalty double")
-    found = {row.penalty: row for row in regression_metrics(scored, label, ["penalty"]).collect()}
+    rows_once = fenced(folded.select("fold", *columns))
+    scored = _score_by_key(rows_once, features, models, "fold int, penalty double")
+    errors = regression_metrics(scored, label, ["penalty"]).drop("bias", "r2")
+    found = {row.penalty: row for row in errors.collect()}
     best = min(found, key=lambda penalty: (found[penalty].rmse, penalty), default=None)
     rows = [
         (penalty, row.trips, row.rmse, row.mae, penalty == best)
@@ -109,12 +111,13 @@ def _score_by_key(
 
     The models come from ``moments_by``, whose limit on groups also bounds this broadcast.
     """
+    weights = {f"weight_{no}": name for no, name in enumerate(features)}
     table = small_table(
         df.sparkSession,
-        [(key, tag, model.intercept, list(model.weights.values())) for key, tag, model in models],
-        f"{key_and_tag}, intercept double, weights array<double>",
+        [(key, tag, model.intercept, *model.weights.values()) for key, tag, model in models],
+        ", ".join([key_and_tag, *(f"{term} double" for term in ("intercept", *weights))]),
     )
-    terms = (f"weights[{no}] * {quoted(name)}" for no, name in enumerate(features))
+    terms = (f"{weight} * {quoted(name)}" for weight, name in weights.items())
     matched = df.join(F.broadcast(table), table.columns[0])
     return matched.withColumn(PREDICTION, F.expr(" + ".join(["intercept", *terms])))
 

@@ -16,11 +16,10 @@ _SALTS = 256
 def join_on_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on grouping columns, where null is a value like any other."""
+    """Join on one or more grouping columns, where null is a value like any other."""
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), matches or F.lit(True), how)
-    return joined.drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:

@@ -40,29 +40,24 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     numbers = [field.name for field in fields if isinstance(field.dataType, NumericType)]
     texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
 
-    of_numbers = stack(df, numbers).groupBy("column_no")
-    summary = of_numbers.agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.lit(None).cast("string").alias("min_text"),
-        F.lit(None).cast("string").alias("max_text"),
+    # A text is stacked as its length and goes into the key. Extremes of text would turn the hash
+    # aggregation into a sort, so they are taken in a second step, over the distinct texts.
+    lengths = {f"length_of_{name}": F.length(name) for name in texts}
+    stacked = stack(df.withColumns(lengths), [*numbers, *lengths], *texts)
+    own_text = (
+        F.when(F.col("column_no") == no, F.col(name)) for no, name in enumerate(texts, len(numbers))
+    )
+    figures = {"mean": F.avg, "stddev": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    by_text = stacked.groupBy("column_no", F.coalesce(*own_text, F.lit("")).alias("text")).agg(
+        F.count("*").alias("n"), *(figure("value").alias(name) for name, figure in figures.items())
+    )
+    is_number = F.col("column_no") < len(numbers)
+    summary = by_text.groupBy("column_no").agg(
+        F.sum("n").alias("n"),
+        *(F.when(is_number, F.first(name)).alias(name) for name in figures),
+        F.when(~is_number, F.min("text")).alias("min_text"),
+        F.when(~is_number, F.max("text")).alias("max_text"),
     )
-    if texts:
-        # Kept apart: extremes of text would turn the hash aggregation above into a sort.
-        of_texts = (
-            F.struct(
-                F.lit(column_no).alias("column_no"),
-                F.count(name).alias("n"),
-                F.min(name).alias("min_text"),
-                F.max(name).alias("max_text"),
-            )
-            for column_no, name in enumerate(texts, start=len(numbers))
-        )
-        text_summary = df.agg(F.array(*of_texts).alias("texts")).select(F.inline("texts"))
-        summary = summary.unionByName(text_summary, allowMissingColumns=True)
     return list_every_column(summary, numbers + texts)
 
 

@@ -109,17 +109,18 @@ def estimate_column_quantiles(
     Only fixed-size sketches are shuffled. They merge in two steps, so that no task has to read
     one from every input partition.
     """
-    merge_group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
-    partial = (
-        stack(df.withColumn("merge_group", merge_group), columns, "merge_group")
-        .groupBy("column_no", "merge_group")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
-        )
+    numbers = [f"value_{no}" for no in range(len(columns))]
+    values = df.select(
+        F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge_group"),
+        *(known(F.col(name).cast("double")).alias(to) for name, to in zip(columns, numbers)),
     )
+    summaries = ", ".join(
+        f"struct({no} AS column_no, count({name}) AS n, min({name}) AS min_value, "
+        f"max({name}) AS max_value, kll_sketch_agg_double({name}, {_SKETCH_SIZE}) AS sketch)"
+        for no, name in enumerate(numbers)
+    )
+    partial = values.groupBy("merge_group").agg(F.expr(f"array({summaries})").alias("summaries"))
+    partial = partial.select(F.inline("summaries")).where("n > 0")
     sketch = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
     merged = partial.groupBy("column_no").agg(
         F.sum("n").alias("n"),

@@ -38,14 +38,19 @@ def with_draw(
     draw = F.md5(F.concat_ws(":", F.lit(str(seed)), key))
     if tie_break:
         draw = F.concat(draw, F.md5(F.concat_ws(":", *tie_break)))
-    return df.withColumn(DRAW, draw)
+    # Kept as bytes, which Spark caches without first trying to compress them.
+    return df.withColumn(DRAW, draw.cast("binary"))
+
+
+def _digits() -> Column:
+    return F.col(DRAW).cast("string")
 
 
 def drawn_with_chance(chance: float) -> Column:
     """True for each row with the given chance, independently of the other rows."""
     if _share(chance) == 1:
         return F.lit(True)
-    return F.col(DRAW) < f"{math.ceil(_share(chance) * 16**8):08x}"
+    return _digits() < f"{math.ceil(_share(chance) * 16**8):08x}"
 
 
 def among_lowest_draws(
@@ -56,7 +61,7 @@ def among_lowest_draws(
     Draws are counted by their leading digits, narrowing in on those that hold the cut. Only when
     at most ``sortable`` draws are left are they sorted.
     """
-    draw = F.col(DRAW)
+    draw = _digits()
     counts = _counts_by_next_digits(drawn, "")
     wanted = size(sum(rows for _, rows in counts))
     if wanted == 0:
@@ -72,14 +77,14 @@ def among_lowest_draws(
             return draw.substr(1, len(longer)) <= longer
         prefix = longer
         if rows <= sortable:
-            lowest = drawn.select(draw).where(draw.startswith(prefix)).orderBy(draw).limit(wanted)
-            return draw <= lowest.collect()[-1][DRAW]
+            left = drawn.where(draw.startswith(prefix)).select(draw).collect()
+            return draw <= sorted(left)[wanted - 1][0]
         counts = _counts_by_next_digits(drawn, prefix)
 
 
 def _counts_by_next_digits(drawn: DataFrame, prefix: str) -> list[tuple[str, int]]:
-    longer = F.substring(DRAW, 1, len(prefix) + _DIGITS_PER_STEP)
-    return sorted(drawn.where(F.col(DRAW).startswith(prefix)).groupBy(longer).count().collect())
+    longer = F.substring(_digits(), 1, len(prefix) + _DIGITS_PER_STEP)
+    return sorted(drawn.where(_digits().startswith(prefix)).groupBy(longer).count().collect())
 
 
 def _share(share: float) -> Fraction:
@@ -116,7 +121,7 @@ def held_out_rows(df: DataFrame) -> DataFrame:
 
 def with_fold(drawn: DataFrame, folds: int = 5) -> DataFrame:
     """Add ``fold``, a number below ``folds`` for cross-validation."""
-    leading = F.conv(F.substring(DRAW, 1, 8), 16, 10).cast("long")
+    leading = F.conv(F.substring(_digits(), 1, 8), 16, 10).cast("long")
     return drawn.withColumn("fold", (leading % folds).cast("int"))
 
 

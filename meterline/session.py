@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Lets adaptive execution size the partitions of a cached aggregate.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The streams remember every id that they have seen, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.execution import computed, small_table
+from meterline.execution import computed, fenced, small_table
 from meterline.functions.csv_fields import is_blank, value_of, well_formed_fields
 from meterline.operators.joins import rows_with_keys
 from meterline.schema import FILE_LINE_SCHEMA, TRIP_FIELDS, TRIP_SCHEMA
@@ -46,14 +46,12 @@ def name_matches(pattern: str) -> Column:
 
 def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns and the 19 trip fields of each line, null if missing or unreadable."""
-    # Each step goes through a generator, or the optimizer would repeat it in every later filter.
-    fields = F.explode(F.array(well_formed_fields(F.col("line_text"), FIELD_TYPES)))
+    fields = well_formed_fields(F.col("line_text"), FIELD_TYPES).alias("fields")
     values = (
         value_of(F.get("fields", position), kind).alias(name)
         for position, (name, kind) in enumerate(zip(TRIP_FIELDS, FIELD_TYPES))
     )
-    parsed = lines.select(*keep, fields.alias("fields")).select(*keep, *values)
-    return parsed.select(F.inline(F.array(F.struct("*"))))
+    return fenced(fenced(lines.select(*keep, fields)).select(*keep, *values))
 
 
 @dataclass(frozen=True)

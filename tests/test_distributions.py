@@ -2,6 +2,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.execution import small_table
 from meterline.operators.bootstrap import bootstrap_mean_interval
@@ -83,11 +84,11 @@ def test_bootstrap_of_tiny_groups_matches_all_possible_resamples(spark):
 def test_bootstrap_over_several_shards_is_right_and_repeatable(spark):
     rng = np.random.default_rng(4)
     values = np.append(rng.lognormal(size=2500), [3.0] * 1200 + [900.0])
-    [interval] = bootstrap_mean_interval(column(spark, values), [], "v").collect()
+    df = column(spark, values).withColumn("key", F.lit(1))
+    [interval] = bootstrap_mean_interval(df, ["key"], "v").collect()
     assert (interval.trips, interval.mean) == (len(values), pytest.approx(values.mean()))
     assert_bounds_fit(interval, [rng.choice(values, len(values)).mean() for _ in range(5000)])
-    reordered = column(spark, values[::-1]).repartition(5)
-    assert_rows(bootstrap_mean_interval(reordered, [], "v"), [interval], 1e-12)
+    assert_rows(bootstrap_mean_interval(df.repartition(5), ["key"], "v"), [interval], 1e-12)
 
 
 def test_weekday_bootstrap(spark, odd_data):

@@ -50,7 +50,8 @@ def test_duration_job(spark, odd_data, tmp_path):
     np.testing.assert_allclose(summary[5:], scores(predicted, test[MINUTES]), rtol=1e-7)
     view = spark.table("yellow_taxi")
     assert (tuple(view.columns), view.count()) == (TRIP_FIELDS, raw_rows)
-    assert len(PipelineModel.load(output.path("model")).stages) == 3
+    output.save_models()
+    assert len(PipelineModel.load(output.path("models/ridge")).stages) == 3
 
 
 def test_fare_job(spark, sample_tables, tmp_path):
@@ -74,6 +75,12 @@ def test_fare_job(spark, sample_tables, tmp_path):
     assert_rows(rounded, zip(predicted.round(2)))
     assert output["least_squares_coefficients"].count() == 8
 
+    output.save_models()
+    clean = output["clean_trips"]
+    for name, model in output.models.items():
+        reloaded = type(model).load(output.path(f"models/{name}"))
+        assert_rows(reloaded.transform(clean), model.transform(clean).collect(), tolerance=0)
+
 
 def test_jobs_without_files(spark, no_trips):
     undefined = [None] * 4

@@ -53,5 +53,5 @@ def test_each_request_gets_one_sane_quote_or_none(spark, odd_data, tmp_path):
     assert list(answers.loc[0]) == list(quotes.loc[("test", held["trip_id"])])
 
 
-def test_no_quote_without_history(spark, one_trip):
-    assert_rows(quote_ride_requests(spark, one_trip), [("test", 0, True, None, None)])
+def test_without_history_the_quote_is_the_floor(spark, one_trip):
+    assert_rows(quote_ride_requests(spark, one_trip), [("test", 0, True, 1, 1)])

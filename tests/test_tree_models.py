@@ -83,7 +83,7 @@ def test_forest_keeps_the_order_of_values_between_its_training_rows(spark):
     x = np.random.default_rng(11).random((400, 3))
     y = 100 * x[:, 0] * (x[:, 1] > 0.5)
     model = fit_forest(table(spark, x[:200], y[:200]), "y", FEATURES, trees=20)
-    assert " in {" not in model.forest.toDebugString
+    assert " in {" not in model.pipeline.stages[2].toDebugString
     assert np.abs(predictions(model, table(spark, x[200:], y[200:])) - y[200:]).mean() < 4
 
 
