@@ -17,14 +17,16 @@ _SYNTAX = {
     "string": r"[^,]*+",
 }
 # The everyday part of that syntax, in which a field is either empty or sure to be in range.
+# Numbers do without groups and quotes here, because groups are what makes matching slow.
+_ROUTINE_TIME = r"20\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8]) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ROUTINE = {
-    "int": r"\d{0,9}+",
-    "double": r"(?:-?+(?:\d{1,9}+(?:\.\d++)?+|\.\d++))?+",
-    "timestamp_ntz": (
-        r"(?:20\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8]) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?+"
-    ),
-    "string": r'[^,"]*+',
+    "int": r"\d{0,9}",
+    "double": r"-?\d*(?!\d)\.?+\d*(?<![-.])",
+    "timestamp_ntz": f'(?:{_ROUTINE_TIME}|"{_ROUTINE_TIME}")',
+    "string": r'(?:[^,"]*|"[^,"]*")',
 }
+# A line this short has no room for a number that overflows a double.
+_ROUTINE_LENGTH = 300
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 # One field and the comma after it. An opening quote counts only if a closing one ends the field.
@@ -38,8 +40,8 @@ def is_blank(line: Column) -> Column:
 
 def is_routine(line: Column, types: Sequence[str]) -> Column:
     """One quick test that nearly all good lines pass, and that no faulty line does."""
-    fields = (f'(?>"{_ROUTINE[kind]}"|{_ROUTINE[kind]})' for kind in types)
-    return line.rlike(rf"\A{','.join(fields)}\z")
+    fields = ",".join(_ROUTINE[kind] for kind in types)
+    return (F.octet_length(line) <= _ROUTINE_LENGTH) & line.rlike(rf"\A{fields}\z")
 
 
 def split_fields(line: Column) -> Column:

@@ -64,4 +64,4 @@ class TripTable:
 
     def quarantined(self) -> DataFrame:
         """The messages that named no trip, each once."""
-        return self._quarantine.read_current("message_id")
+        return self._quarantine.read().drop("batch").distinct()

@@ -1,7 +1,8 @@
 """Stored results. Nothing is ever overwritten, so a job that stops cannot damage earlier work."""
 
+import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +48,9 @@ class BatchTable:
         folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
         return {int(folder.split("/")[-2].removeprefix("batch=")): folder for folder in folders}
 
-    def batches(self) -> list[int]:
-        """The numbers of the stored batches, in ascending order."""
-        return sorted(self._folders())
+    def batches(self, before: float = math.inf) -> list[int]:
+        """The numbers of the stored batches that are below ``before``, in ascending order."""
+        return sorted(batch for batch in self._folders() if batch < before)
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch."""
@@ -64,12 +65,38 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*wanted).drop("attempt")
 
-    def read_last(self, before: float = float("inf")) -> DataFrame:
+    def read_last(self, before: float = math.inf) -> DataFrame:
         """The rows of the last batch with a number below ``before``."""
-        return self.read([batch for batch in self.batches() if batch < before][-1:]).drop("batch")
+        return self.read(self.batches(before)[-1:]).drop("batch")
 
-    def read_current(self, *keys: str) -> DataFrame:
-        """For each key, its row in the last batch that has one."""
-        rows = self.read()
-        latest = F.max_by(F.struct(*rows.drop("batch").columns), "batch")
-        return rows.groupBy(*keys).agg(latest.alias("latest")).select("latest.*")
+
+@dataclass(frozen=True)
+class UpdateLog:
+    """A table with a row per key, of which each batch of a stream replaces or adds some.
+
+    A batch normally stores only its own rows. Every ``whole_every``-th stores the whole table, so
+    that reading never goes back further and all older batches may be expired.
+    """
+
+    table: BatchTable
+    keys: Sequence[str]
+    whole_every: int = 500
+
+    def update(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch. Batches must be numbered consecutively from 0."""
+        if batch > 0 and batch % self.whole_every == 0:
+            rows = self._latest(self.entries(batch).union(rows.withColumn("batch", F.lit(batch))))
+        self.table.write(batch, rows)
+
+    def entries(self, before: float = math.inf) -> DataFrame:
+        """The rows current ``before`` a batch, among some outdated ones. It takes no shuffle."""
+        last = max(self.table.batches(before), default=-1)
+        return self.table.read(range(max(last - last % self.whole_every, 0), last + 1))
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._latest(self.entries())
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*entries.drop("batch").columns), "batch")
+        return entries.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")

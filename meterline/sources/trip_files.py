@@ -32,16 +32,11 @@ MAIN_MONTH_FILES = "yellow_tripdata_2016_02.csv"
 _REFUSALS_LOGGED = 20
 
 
-def name_matches(pattern: str) -> Column:
+def _name_matches(pattern: str) -> Column:
     """True if ``file_path`` ends in a name that fits a pattern with ``*`` and ``?``."""
-    path = F.col("file_path")
-    if pattern == "*":
-        return F.lit(True)
     wildcards = {"*": "[^/]*", "?": "[^/]"}
     name = "".join(wildcards.get(char, re.escape(char)) for char in pattern)
-    # The first test is implied by the second, but Parquet can use it to skip row groups.
-    literal = max(re.split(r"[*?]", pattern), key=len)
-    return path.contains(literal) & F.substring_index(path, "/", -1).rlike(rf"\A{name}\z")
+    return F.substring_index("file_path", "/", -1).rlike(rf"\A{name}\z")
 
 
 def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -70,7 +65,8 @@ class TripFiles:
         cls, lines: DataFrame, pattern: str = "*", known: DataFrame | None = None
     ) -> "TripFiles":
         """The files in a table of lines whose names fit ``pattern``, less any ``known`` paths."""
-        lines = lines.where(name_matches(pattern))
+        # A plain test that Parquet can skip row groups by. The full one runs once per file.
+        lines = lines.where(F.col("file_path").contains(max(re.split(r"[*?]", pattern), key=len)))
         # Two scans, so that the text is read only where a first line can be.
         sizes = lines.select("file_path", F.lit(False).alias("ok"), F.lit(1).alias("lines"))
         headers = lines.where(F.col("line_no") == 1).select(
@@ -83,7 +79,7 @@ class TripFiles:
         )
         if known is not None:
             catalog = catalog.join(known, "file_path", "left_anti")
-        return cls(lines, computed(catalog))
+        return cls(lines, computed(catalog).where(_name_matches(pattern)))
 
     def refused(self) -> DataFrame:
         """The paths of the files whose first line is not the trip header."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterline.sources.stored import BatchTable
+from meterline.sources.stored import UpdateLog
 
 _LANES = 64
 
@@ -37,10 +37,10 @@ def for_each_batch(
 
 
 def store_updates(
-    aggregates: DataFrame, table: BatchTable, folder: str, interval: str | None
+    aggregates: DataFrame, log: UpdateLog, folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Store the groups that each batch changes. ``table.read_current`` gives the whole result."""
-    return for_each_batch(aggregates, lambda rows, no: table.write(no, rows), folder, interval)
+    """Store the groups that each batch changes."""
+    return for_each_batch(aggregates, lambda rows, no: log.update(no, rows), folder, interval)
 
 
 def first_copies(stream: DataFrame, key: str) -> DataFrame:

@@ -8,13 +8,13 @@ from meterline.functions.clock import hour_start
 from meterline.operators.cleaning import DURATION_CLEANING
 from meterline.operators.zones import Zones
 from meterline.schema import FARE, PICKUP_TIME
-from meterline.sources.stored import BatchTable
+from meterline.sources.stored import BatchTable, UpdateLog
 from meterline.streaming.common import store_updates
 
 
-def _table(spark: SparkSession, folder: str) -> BatchTable:
+def _demand(spark: SparkSession, folder: str) -> UpdateLog:
     schema = "hour_start timestamp_ntz, zone_id bigint, trips bigint, fare_sum double"
-    return BatchTable(spark, f"{folder}/zone_demand", schema)
+    return UpdateLog(BatchTable(spark, f"{folder}/zone_demand", schema), ["hour_start", "zone_id"])
 
 
 def start_zone_demand(
@@ -28,9 +28,9 @@ def start_zone_demand(
     demand = pickups.groupBy(hour_start(F.col(PICKUP_TIME)).alias("hour_start"), "zone_id").agg(
         F.count("*").alias("trips"), F.sum(FARE).alias("fare_sum")
     )
-    return store_updates(demand, _table(trips.sparkSession, folder), folder, interval)
+    return store_updates(demand, _demand(trips.sparkSession, folder), folder, interval)
 
 
 def read_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     """The demand per hour and zone as of the last batch."""
-    return _table(spark, folder).read_current("hour_start", "zone_id")
+    return _demand(spark, folder).read()

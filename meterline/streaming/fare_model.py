@@ -11,13 +11,13 @@ from meterline.operators.cleaning import FARE_CLEANING
 from meterline.operators.evaluation import PREDICTION, regression_metrics
 from meterline.operators.moments import MOMENTS_SCHEMA, Moments, moments
 from meterline.schema import FARE, FARE_FEATURES
-from meterline.sources.stored import BatchTable
+from meterline.sources.stored import BatchTable, UpdateLog
 from meterline.streaming.common import first_copies, for_each_batch, store_updates
 
 
-def _errors(spark: SparkSession, folder: str) -> BatchTable:
+def _errors(spark: SparkSession, folder: str) -> UpdateLog:
     schema = "hour_start timestamp_ntz, messages bigint, rmse double, mae double, bias double"
-    return BatchTable(spark, f"{folder}/hourly_errors", schema)
+    return UpdateLog(BatchTable(spark, f"{folder}/hourly_errors", schema), ["hour_start"])
 
 
 def start_error_monitor(
@@ -35,7 +35,7 @@ def start_error_monitor(
 
 def read_hourly_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The errors per hour as of the last batch."""
-    return _errors(spark, folder).read_current("hour_start")
+    return _errors(spark, folder).read()
 
 
 def _weights(spark: SparkSession, folder: str) -> BatchTable:

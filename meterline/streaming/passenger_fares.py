@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.execution import cached
 from meterline.operators.cleaning import FARE_CLEANING, all_hold
 from meterline.operators.versions import VERSION_COLUMNS, latest_versions, supersede
-from meterline.sources.stored import BatchTable
+from meterline.sources.stored import BatchTable, UpdateLog
 from meterline.streaming.common import for_each_batch
 
 _CHARGE = "passenger_count int, fare_amount double, tip_amount double"
@@ -23,36 +23,40 @@ def start_passenger_fares(
 ) -> StreamingQuery:
     """Count each trip by its current version, if that is clean, withdrawing the one it replaces.
 
-    ``versions`` logs every version that became current. ``tally`` counts trips per passenger
+    ``versions`` holds each trip's current version. ``tally`` counts trips per passenger
     count, fare and tip. Being whole numbers, its counts keep no trace of a withdrawn version,
     where running sums of amounts would keep its rounding error.
     """
     spark = messages.sparkSession
-    versions = BatchTable(spark, f"{folder}/versions", f"{_VERSION}, replaced struct<{_VERSION}>")
+    versions = UpdateLog(BatchTable(spark, f"{folder}/versions", _VERSION), ["trip_id"])
     tally = _tally(spark, folder)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        if batch not in versions.batches():
-            with cached(latest_versions(arrived)) as offered:
-                versions.write(batch, supersede(offered, versions.read().select(offered.columns)))
-        changes = versions.read([batch])
-        entries = (
-            tally.read_last(before=batch)
-            .union(changes.select("charge.*", F.lit(1)))
-            .union(changes.select("replaced.charge.*", F.lit(-1)))
-            .dropna()
-        )
-        counts = entries.groupBy(entries.columns[:-1]).agg(F.sum("trips").alias("trips"))
-        tally.write(batch, counts.where("trips > 0"))
+        history = versions.entries(before=batch)
+        with (
+            cached(latest_versions(arrived)) as offered,
+            cached(supersede(offered, history)) as changes,
+        ):
+            versions.update(batch, changes.drop("replaced"))
+            tally.write(batch, _updated(tally.read_last(before=batch), changes))
 
+    return for_each_batch(_as_versions(messages), apply, folder, interval)
+
+
+def _as_versions(messages: DataFrame) -> DataFrame:
+    """Each message's version, and its ``charge``, which is null unless the message is clean."""
     prepared = FARE_CLEANING.prepare(messages)
-    passengers = F.col("passenger_count").cast("int").alias("passenger_count")
-    charge = F.when(
-        all_hold(prepared, FARE_CLEANING.rules), F.struct(passengers, "fare_amount", "tip_amount")
-    )
-    return for_each_batch(
-        prepared.select(*VERSION_COLUMNS, charge.alias("charge")), apply, folder, interval
-    )
+    charge = F.struct("passenger_count", "fare_amount", "tip_amount").cast(f"struct<{_CHARGE}>")
+    is_clean = all_hold(prepared, FARE_CLEANING.rules)
+    return prepared.select(*VERSION_COLUMNS, F.when(is_clean, charge).alias("charge"))
+
+
+def _updated(tally: DataFrame, changes: DataFrame) -> DataFrame:
+    """The tally with the charges of new versions added and those of replaced ones withdrawn."""
+    added = changes.select("charge.*", F.lit(1))
+    withdrawn = changes.select("replaced.charge.*", F.lit(-1))
+    by_charge = tally.union(added).union(withdrawn).dropna().groupBy(tally.drop("trips").columns)
+    return by_charge.agg(F.sum("trips").alias("trips")).where("trips > 0")
 
 
 def read_passenger_fares(spark: SparkSession, folder: str) -> DataFrame:

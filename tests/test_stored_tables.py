@@ -4,10 +4,11 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from meterline.jobs.archive import TripArchive
 from meterline.jobs.trip_table import TripTable
-from meterline.sources.stored import BatchTable, save_table
+from meterline.sources.stored import BatchTable, UpdateLog, save_table
 from tests.support import (
     HEADER,
     Stopped,
@@ -43,6 +44,15 @@ def test_repeated_batch_counts_once_and_unfinished_batch_not_at_all(spark, tmp_p
     assert (table.read_last().count(), table.read_last(before=10).count()) == (1, 2)
 
 
+def test_update_log_needs_nothing_before_its_last_whole_batch(spark, tmp_path):
+    log = UpdateLog(BatchTable(spark, str(tmp_path), "id bigint, v int"), ["id"], whole_every=2)
+    assert log.read().isEmpty()
+    for batch, ids in [(0, 4), (1, 3), (2, 2), (2, 2), (3, 1)]:
+        log.update(batch, spark.range(ids).withColumn("v", F.lit(batch)))
+    assert_rows(log.read(), [(0, 3), (1, 2), (2, 1), (3, 0)])
+    assert_rows(log.entries().select("batch").distinct(), [(2,), (3,)])
+
+
 def test_archive_loads_each_file_once_across_a_stop(spark, tmp_path):
     next_day = csv_line(
         tpep_pickup_datetime="2016-02-02 08:00:00", tpep_dropoff_datetime="2016-02-02 08:01:00"
