@@ -54,10 +54,10 @@ def computed(summary: DataFrame, max_rows: int = SUMMARY_ROWS) -> DataFrame:
 
     A short one becomes a local table, whose size the optimizer knows. A long one is checkpointed.
     """
-    rows = summary.take(max_rows + 1)
+    rows = summary.limit(max_rows + 1).toArrow()
     if len(rows) > max_rows:
         return checkpointed(summary)
-    return small_table(summary.sparkSession, rows, summary.schema)
+    return summary.sparkSession.createDataFrame(rows, summary.schema)
 
 
 def collect_bounded(summary: DataFrame, max_rows: int, what: str) -> list[Row]:

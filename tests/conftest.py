@@ -51,3 +51,9 @@ def one_trip(tmp_path_factory) -> str:
         trip_file_lines=file_rows({"a/yellow_tripdata_2016_02.csv": [HEADER, csv_line()]}),
         zone_anchors=ANCHORS,
     )
+
+
+@pytest.fixture(scope="session")
+def all_data(sample_tables, odd_data, one_trip, no_trips) -> list[str]:
+    """Every data folder above."""
+    return [sample_tables, odd_data, one_trip, no_trips]

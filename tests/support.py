@@ -2,9 +2,10 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from meterline.execution import concurrently
 from meterline.schema import TRIP_FIELDS
 from meterline.sources.stored import BatchTable
 from meterline.sources.tables import TABLE_SCHEMAS
@@ -190,3 +192,21 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == schema.simpleString(), schema.simpleString()
     assert_rows(actual, zip(*(column.to_pylist() for column in expected.columns)))
+
+
+def assert_matches_sql_everywhere(
+    spark: SparkSession,
+    query: Callable[[SparkSession, str], DataFrame],
+    statement: str,
+    data_dirs: Iterable[str],
+) -> None:
+    """As ``assert_matches_sql``, for several data folders side by side, a session for each."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark.newSession(), data_dir), statement, data_dir)
+        except Exception as error:
+            error.add_note(f"with the tables in {data_dir}")
+            raise
+
+    concurrently(spark, {data_dir: partial(check, data_dir) for data_dir in data_dirs})

@@ -20,7 +20,7 @@ from meterline.plans import (
     zones,
     zones_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql_everywhere
 
 STATEMENTS = {
     files.read_month_files: files_sql.MONTH_TRIPS,
@@ -82,8 +82,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "odd_data", "no_trips"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_statement(spark, all_data, query):
+    assert_matches_sql_everywhere(spark, query, STATEMENTS[query], all_data)
