@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterline.execution import concurrently, small_table
 from meterline.models.baseline import Regressor
 from meterline.operators.cleaning import Cleaning, RowCounts
-from meterline.sources.stored import save_table
+from meterline.sources.stored import find_paths, save_table
 from meterline.sources.tables import register_trips
 from meterline.sources.trip_files import LINE_KEY, TripFiles
 
@@ -18,6 +18,8 @@ class JobOutput(dict[str, DataFrame]):
     """The tables that a job has written to its folder, by name, and the ``models`` it fitted."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        if find_paths(spark, f"{folder}/*"):
+            raise FileExistsError(f"{folder} is not empty; every run needs a folder of its own.")
         super().__init__()
         self.spark = spark
         self.folder = folder

@@ -8,8 +8,7 @@ Together the trees of a stage assign one number to each cell, which makes scorin
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,15 +27,13 @@ from meterline.models.boosting_tasks import (
     running_steps,
     total_residuals,
 )
-from meterline.models.grid import MAX_CELLS, Profile, choose_grid, profile_features, split_gains
+from meterline.models.boosting_trees import Boosting, grow_trees
+from meterline.models.grid import Profile, choose_grid, profile_features
 from meterline.models.scaling import Scaler, standardizer
 from meterline.operators.cleaning import drop_incomplete
 from meterline.operators.evaluation import PREDICTION
 from meterline.operators.moments import moments
 
-# A node of a tree: for each feature, the first interval inside it and the first beyond it.
-Box = tuple[tuple[int, int], ...]
-
 _SAVED_SCHEMA = (
     "features array<struct<name string, offset double, factor double>>, "
     "floors array<array<double>>, mean double, "
@@ -44,26 +41,12 @@ _SAVED_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of a fit. Shorter stages and more cells cost time and give freer splits."""
-
-    trees: int = 1000
-    max_depth: int = 3
-    learning_rate: float = 0.01
-    min_split_rows: int = 5
-    trees_per_stage: int = 100
-    max_cells: int = MAX_CELLS
-
-    @property
-    def stage_ends(self) -> list[int]:
-        """The number of trees grown by the end of each stage."""
-        return [*range(self.trees_per_stage, self.trees, self.trees_per_stage), self.trees]
-
-
 @dataclass(frozen=True, eq=False)
 class BoostedModel:
-    """Standardises the features, then adds each stage's step to the mean training label."""
+    """Standardises the features, then adds each stage's step to the mean training label.
+
+    ``floors`` holds, for each feature, the least standardised value of each of its fine bins.
+    """
 
     scaler: Scaler
     floors: Sequence[np.ndarray] = ()
@@ -130,6 +113,7 @@ def fit_boosted(
 
 
 def _fit_stages(blocks: DataFrame, profiles: list[Profile], settings: Boosting) -> list[Stage]:
+    """Grow stage after stage, each on a grid placed by what the earlier ones left unexplained."""
     widths = [len(profile.floors) for profile in profiles]
     single_features = [Grid({no: np.arange(width)}, width) for no, width in enumerate(widths)]
     stages: list[Stage] = []
@@ -145,7 +129,7 @@ def _fit_stages(blocks: DataFrame, profiles: list[Profile], settings: Boosting)
         }
         grid = Grid(strides, math.prod(shape))
         [(rows, totals)] = _residual_totals(blocks, stages, [grid])
-        steps = _grow_trees(rows.reshape(shape), totals.reshape(shape), trees, settings)
+        steps = grow_trees(rows.reshape(shape), totals.reshape(shape), trees, settings)
         stages.append(Stage(grid, steps.ravel()))
     return stages
 
@@ -161,44 +145,3 @@ def _residual_totals(
         [np.bincount(cell[grid_no == no], values[grid_no == no], grid.size) for values in sums]
         for no, grid in enumerate(grids)
     ]
-
-
-def _grow_trees(rows: np.ndarray, totals: np.ndarray, trees: int, settings: Boosting) -> np.ndarray:
-    """Grow trees one after another on a grid's totals, and return their summed step per cell."""
-    shape, occupied = rows.shape, np.nonzero(rows)
-    rows, totals = rows[occupied], totals[occupied]
-    features, width = len(shape), max(shape)
-    # Every interval of every feature has a slot, so that one tally finds the best split of all.
-    slots = np.column_stack(occupied) + np.arange(features) * width
-
-    def leaves(box: Box, cells: np.ndarray, depth: int) -> Iterator[tuple[Box, np.ndarray]]:
-        if depth < settings.max_depth and rows[cells].sum() >= settings.min_split_rows:
-            inside = slots.take(cells, axis=0)
-            left_rows, left_totals = (
-                np.bincount(inside.ravel(), values[cells].repeat(features), features * width)
-                .reshape(features, width)
-                .cumsum(axis=1)
-                for values in (rows, totals)
-            )
-            gains = split_gains(left_rows, left_totals, left_rows[:, -1:], left_totals[:, -1:])
-            if gains.max() > 0:
-                feature, last = divmod(int(gains.argmax()), width)
-                left = inside[:, feature] <= feature * width + last
-                first, end = box[feature]
-                for span, side in (((first, last + 1), left), ((last + 1, end), ~left)):
-                    part = (*box[:feature], span, *box[feature + 1 :])
-                    yield from leaves(part, cells[side], depth + 1)
-                return
-        yield box, cells
-
-    leaf_steps: Counter[Box] = Counter()
-    for _ in range(trees):
-        for box, cells in list(leaves(tuple((0, n) for n in shape), np.arange(len(rows)), 0)):
-            step = settings.learning_rate * totals[cells].sum() / rows[cells].sum()
-            totals[cells] -= step * rows[cells]
-            leaf_steps[box] += step
-
-    steps = np.zeros(shape)
-    for box, step in leaf_steps.items():
-        steps[tuple(slice(*span) for span in box)] += step
-    return steps

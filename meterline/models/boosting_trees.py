@@ -1,0 +1,91 @@
+"""Choosing the splits and leaf values of one boosting stage from the totals that Spark made."""
+
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from meterline.models.grid import MAX_CELLS, split_gains
+
+# A node of a tree: for each feature, the first interval inside it and the first beyond it.
+Box = tuple[tuple[int, int], ...]
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of a fit. Shorter stages and more cells cost time and give freer splits."""
+
+    trees: int = 1000
+    max_depth: int = 3
+    learning_rate: float = 0.01
+    min_split_rows: int = 5
+    trees_per_stage: int = 100
+    max_cells: int = MAX_CELLS
+
+    @property
+    def stage_ends(self) -> list[int]:
+        """The number of trees grown by the end of each stage."""
+        return [*range(self.trees_per_stage, self.trees, self.trees_per_stage), self.trees]
+
+
+class _Cells(NamedTuple):
+    """The occupied cells: each one's interval of every feature, rows and summed residuals."""
+
+    intervals: np.ndarray
+    rows: np.ndarray
+    totals: np.ndarray
+
+
+def grow_trees(rows: np.ndarray, totals: np.ndarray, trees: int, settings: Boosting) -> np.ndarray:
+    """Grow trees one after another, and return the step that they together add in each cell.
+
+    ``rows`` and ``totals`` have an axis per feature, and so has the result.
+    """
+    cells = _Cells(np.argwhere(rows), rows[rows > 0], totals[rows > 0])
+    whole_grid, every_cell = tuple((0, size) for size in rows.shape), np.arange(len(cells.rows))
+    leaf_steps: dict[Box, float] = defaultdict(float)
+    for _ in range(trees):
+        for box, inside in list(_leaves(cells, whole_grid, every_cell, settings)):
+            step = settings.learning_rate * cells.totals[inside].sum() / cells.rows[inside].sum()
+            cells.totals[inside] -= step * cells.rows[inside]
+            leaf_steps[box] += step
+
+    steps = np.zeros(rows.shape)
+    for box, step in leaf_steps.items():
+        steps[tuple(slice(*span) for span in box)] += step
+    return steps
+
+
+def _leaves(
+    cells: _Cells, box: Box, inside: np.ndarray, settings: Boosting, depth: int = 0
+) -> Iterator[tuple[Box, np.ndarray]]:
+    """The leaves of the greedy tree below a node, each with the numbers of the cells inside."""
+    may_split = depth < settings.max_depth and cells.rows[inside].sum() >= settings.min_split_rows
+    split = _best_split(cells, box, inside) if may_split else None
+    if split is None:
+        yield box, inside
+        return
+    feature, line = split
+    first, end = box[feature]
+    below = cells.intervals[inside, feature] < line
+    for span, side in (((first, line), below), ((line, end), ~below)):
+        part = (*box[:feature], span, *box[feature + 1 :])
+        yield from _leaves(cells, part, inside[side], settings, depth + 1)
+
+
+def _best_split(cells: _Cells, box: Box, inside: np.ndarray) -> tuple[int, int] | None:
+    """The feature to split a node by and the first interval of the upper side, if any helps."""
+    features, width = len(box), max(end for _, end in box)
+    # Every interval of every feature has a slot, so that one tally covers all possible splits.
+    slots = (cells.intervals.take(inside, axis=0) + np.arange(features) * width).ravel()
+
+    def up_to_each_interval(values: np.ndarray) -> np.ndarray:
+        tally = np.bincount(slots, values[inside].repeat(features), features * width)
+        return tally.reshape(features, width).cumsum(axis=1)
+
+    rows, totals = up_to_each_interval(cells.rows), up_to_each_interval(cells.totals)
+    gains = split_gains(rows, totals, rows[:, -1:], totals[:, -1:])
+    feature, last_below = divmod(int(gains.argmax()), width)
+    return (feature, last_below + 1) if gains.max() > 0 else None

@@ -1,7 +1,7 @@
 """Quoting a ride's fare and minutes from what is known before it starts.
 
-Both grow roughly as a power of the distance, scaled by the traffic of the place and hour. So each
-is a linear model of its logarithm, which also keeps quotes positive and blunts faulty meters.
+Both grow roughly as a power of the distance, scaled by the traffic of the hour. So each is a
+linear model of its logarithm, which also keeps quotes positive and blunts faulty meters.
 """
 
 from dataclasses import dataclass, replace
@@ -24,37 +24,44 @@ _LABELS = {"fare": FARE, "minutes": MINUTES}
 # The least quote, in dollars or minutes. Lower labels, such as voided fares, are learned as this.
 _FLOOR = 1.0
 _PENALTY = 1e-4
+_MILES_PER_DEGREE = 69.09
 
 # Features are derived in steps, each from the columns of the steps before it.
 _OFFSETS_IN_MILES = {
-    "north": "69.09D * (dropoff_latitude - pickup_latitude)",
-    "east": "69.09D * (dropoff_longitude - pickup_longitude) * cos(radians(pickup_latitude))",
+    "north": f"{_MILES_PER_DEGREE} * (dropoff_latitude - pickup_latitude)",
+    "east": (
+        f"{_MILES_PER_DEGREE} * (dropoff_longitude - pickup_longitude)"
+        " * cos(radians(pickup_latitude))"
+    ),
 }
 # A destination over 100 miles away is a faulty position, and says nothing about the ride.
 _LOST = {"lost": "(north * north + east * east <= 100 * 100) IS NOT TRUE"}
 _BASICS = {
     # The tenth of a mile keeps the logarithm finite for a ride that ends where it began.
-    "log_miles": "if(lost, 0, coalesce(ln(sqrt(north * north + east * east) + 0.1D), 0))",
-    "bearing": "if(lost, 0, coalesce(atan2(east, north), 0))",
-    "clock": "coalesce(hour(pickup_datetime) + minute(pickup_datetime) / 60, 0) * (pi() / 12)",
+    "log_miles": "if(lost, 0, ln(sqrt(north * north + east * east) + 0.1))",
+    "bearing": "if(lost, 0, atan2(east, north))",
+    "clock": "(hour(pickup_datetime) + minute(pickup_datetime) / 60) * (pi() / 12)",
     "weekend": "if(weekday(pickup_datetime) >= 5, 1, 0)",
 }
 _FEATURES = {
-    f"feature_{no}": formula
-    for no, formula in enumerate(
-        [
-            *("passenger_count", "weekend", "int(lost)", "log_miles"),
-            # The price of a further mile may change at these distances.
-            *(f"greatest(log_miles - ln({miles}), 0)" for miles in (0.5, 1.5, 4, 9)),
-            # Streets favour some directions.
-            *("sin(2 * bearing)", "cos(2 * bearing)"),
-            # Traffic follows the clock, and differently so at weekends.
-            *(
-                f"{days} * {wave}({cycles} * clock)"
-                for days, wave, cycles in product((1, "weekend"), ("sin", "cos"), (1, 2))
-            ),
-        ]
-    )
+    "party": "passenger_count",
+    "on_weekend": "weekend",
+    "no_destination": "int(lost)",
+    "length": "log_miles",
+    # The price of a further mile may change at these distances.
+    **{
+        f"length_past_bend_{no}": f"greatest(log_miles - ln({miles}), 0)"
+        for no, miles in enumerate((0.5, 1.5, 4, 9))
+    },
+    # Streets favour some directions.
+    "along_meridian": "cos(2 * bearing)",
+    "along_diagonal": "sin(2 * bearing)",
+    # Traffic follows the clock, and differently so at weekends.
+    **{
+        f"{days}_{wave}_{cycles}": f"{applies} * {wave}({cycles} * clock)"
+        for days, applies in (("daily", 1), ("weekend", "weekend"))
+        for wave, cycles in product(("sin", "cos"), (1, 2))
+    },
 }
 
 
@@ -87,9 +94,7 @@ def as_rides(trips: DataFrame, *keep: str | Column) -> DataFrame:
 
 def fit_quotes(clean_trips: DataFrame) -> QuoteModel:
     """Learn both quotes from past trips, in one pass."""
-    logs = (
-        F.log(F.greatest(label, F.lit(_FLOOR))).alias(name) for name, label in _LABELS.items()
-    )
+    logs = (F.log(F.greatest(label, F.lit(_FLOOR))).alias(name) for name, label in _LABELS.items())
     described = _with_ride_features(as_rides(clean_trips, *logs))
     trained = moments(described, [*_FEATURES, *_LABELS])
     labels = trained.select(*_LABELS)

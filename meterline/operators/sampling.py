@@ -67,19 +67,19 @@ def among_lowest_draws(
     if wanted == 0:
         return F.lit(False)
 
-    prefix = ""
+    searched = ""
     while True:
-        for longer, rows in counts:
+        for prefix, rows in counts:
             if wanted <= rows:
                 break
             wanted -= rows
-        if wanted == rows or longer == prefix:
-            return draw.substr(1, len(longer)) <= longer
-        prefix = longer
+        # The cut lies among the draws with this prefix. If no digit is left, those are all equal.
+        if wanted == rows or prefix == searched:
+            return draw.substr(1, len(prefix)) <= prefix
         if rows <= sortable:
             left = drawn.where(draw.startswith(prefix)).select(draw).collect()
             return draw <= sorted(left)[wanted - 1][0]
-        counts = _counts_by_next_digits(drawn, prefix)
+        searched, counts = prefix, _counts_by_next_digits(drawn, prefix)
 
 
 def _counts_by_next_digits(drawn: DataFrame, prefix: str) -> list[tuple[str, int]]:

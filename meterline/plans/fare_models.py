@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from meterline.execution import cached, computed
 from meterline.jobs.fare import FARE_MODELS
 from meterline.models.baseline import fit_mean
-from meterline.models.boosting import Boosting, fit_boosted
+from meterline.models.boosting import fit_boosted
+from meterline.models.boosting_trees import Boosting
 from meterline.models.forest import fit_forest
 from meterline.models.linear import LinearModel, fit_linear
 from meterline.models.quotes import as_rides, fit_quotes

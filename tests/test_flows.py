@@ -82,6 +82,11 @@ def test_fare_job(spark, sample_tables, tmp_path):
         assert_rows(reloaded.transform(clean), model.transform(clean).collect(), tolerance=0)
 
 
+def test_job_refuses_a_folder_that_is_in_use(spark, odd_data):
+    with pytest.raises(FileExistsError, match="not empty"):
+        run_duration_job(file_lines(spark, odd_data), odd_data)
+
+
 def test_jobs_without_files(spark, no_trips):
     undefined = [None] * 4
     assert_rows(files.duration_job(spark, no_trips), [(0, 0, 0, 0, [], *undefined)])

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from meterline.execution import small_table
-from meterline.models.boosting import Boosting, fit_boosted
+from meterline.models.boosting import fit_boosted
+from meterline.models.boosting_trees import Boosting
 from meterline.models.forest import fit_forest
 from meterline.plans import fare_models, fare_models_sql, samples_sql
 from tests.support import assert_rows, sql_frame
