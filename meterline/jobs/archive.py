@@ -28,7 +28,10 @@ class TripArchive:
         self.ledger = BatchTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
 
     def load(self, lines: DataFrame, pattern: str = ALL_FILES) -> None:
-        """Load the files that fit ``pattern`` and are not in the ledger yet."""
+        """Load the files that fit ``pattern`` and are not in the ledger yet.
+
+        A file is known by its path, so the correction of a refused one needs a new name.
+        """
         files = TripFiles.from_lines(lines, pattern, known=self.files())
         if files.catalog.isEmpty():
             return

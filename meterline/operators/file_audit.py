@@ -13,44 +13,61 @@ BLANK, WRONG_WIDTH, UNREADABLE = FAULTS = ("blank", "wrong_width", "unreadable")
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
+def _types(*names: str) -> int:
+    return sum(_TYPE_BITS[name] for name in names)
+
+
 def _fitting_types(field: Column) -> Column:
     """The set of types that can hold a field."""
 
-    def types(*names: str) -> int:
-        return sum(_TYPE_BITS[name] for name in names)
-
     def holds(kind: str) -> Column:
         return field.try_cast(kind).isNotNull()
 
     whole_number = (
-        F.when(holds("int"), types("int", "bigint", "double"))
-        .when(holds("bigint"), types("bigint", "double"))
-        .otherwise(types("double"))
+        F.when(holds("int"), _types("int", "bigint", "double"))
+        .when(holds("bigint"), _types("bigint", "double"))
+        .otherwise(_types("double"))
     )
     return (
-        F.when(~field.contains(".") & looks_like(field, "int"), whole_number)
-        .when(looks_like(field, "double"), types("double"))
-        .when(looks_like(field, "timestamp_ntz") & holds("timestamp_ntz"), types("timestamp"))
-        .otherwise(types())
+        F.when(looks_like(field, "int"), whole_number)
+        .when(looks_like(field, "double"), _types("double"))
+        .when(looks_like(field, "timestamp_ntz") & holds("timestamp_ntz"), _types("timestamp"))
+        .otherwise(_types())
     )
 
 
+def _types_of_routine_field(field: Column, at: Column) -> Column:
+    """The same for most fields of a routine trip line, without matching each one; else null."""
+
+    def declared(wanted: str) -> Column:
+        return at.isin([place for place, kind in enumerate(FIELD_TYPES) if kind == wanted])
+
+    number = F.when(field.contains("."), _types("double")).when(
+        F.octet_length(field) <= 9, _types("int", "bigint", "double")
+    )
+    return F.when(declared("timestamp_ntz"), _types("timestamp")).when(~declared("string"), number)
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """For each column that a file's first line names: its filled fields and narrowest type.
 
     Every line has a say. The sets of types that fit the fields are intersected as the lines are
     read, so only a row per file and column is shuffled.
     """
-    fields = lines.select(
-        "file_path", "line_no", F.posexplode(split_fields(F.col("line_text"))).alias("at", "field")
-    )
-    names = lines.where((F.col("line_no") == 1) & (F.col("line_text") != "")).select(
-        "file_path", F.posexplode(split_fields(F.col("line_text"))).alias("at", "column_name")
-    )
+    text, field = F.col("line_text"), F.col("field")
+    each_field = F.posexplode(split_fields(text))
+    headers = lines.where((F.col("line_no") == 1) & (text != ""))
+    names = headers.select("file_path", each_field.alias("at", "column_name"))
+
+    known_types = F.when(F.col("routine"), _types_of_routine_field(field, F.col("at")))
+    types = F.bit_and(F.coalesce(known_types, _fitting_types(field)))
     contents = (
-        fields.where((F.col("line_no") > 1) & (F.col("field") != ""))
+        lines.where("line_no > 1")
+        .withColumn("routine", is_routine(text, FIELD_TYPES))
+        .select("file_path", "routine", each_field.alias("at", "field"))
+        .where(field != "")
         .groupBy("file_path", "at")
-        .agg(F.count("*").alias("filled"), F.bit_and(_fitting_types(F.col("field"))).alias("types"))
+        .agg(F.count("*").alias("filled"), types.alias("types"))
     )
     choices = (F.when(F.col("types").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items())
     return names.join(contents, ["file_path", "at"], "left").select(
