@@ -1,5 +1,4 @@
-"""Each stream gets the odd tables in three batches, is stopped and resumed on the way, and must
-end with what one batch job computes over everything."""
+"""However a stream is batched, stopped and resumed, it must end as one batch job would."""
 
 from collections.abc import Callable
 from datetime import datetime

@@ -8,7 +8,8 @@ from meterline.models.boosting import fit_boosted
 from meterline.models.boosting_trees import Boosting
 from meterline.models.forest import fit_forest
 from meterline.plans import fare_models, fare_models_sql, samples_sql
-from tests.support import assert_rows, sql_frame
+from tests.odd_tables import odd_tables
+from tests.support import assert_rows, sql_frame, write_tables
 
 FEATURES = ["a", "b", "c"]
 QUICK_FITS = [
@@ -116,6 +117,20 @@ def test_boosting_beats_the_mean_and_its_curve_leads_there(spark, sample_tables)
     np.testing.assert_allclose(curve.iloc[-1], [1000, len(train), len(test), *errors])
 
 
+@pytest.mark.parametrize(
+    "query", [fare_models.fare_forest_predictions, fare_models.fare_boosted_predictions]
+)
+def test_held_out_fares_have_no_influence(spark, odd_data, tmp_path, query):
+    scored = query(spark, odd_data).drop("fare_amount").collect()
+    held_out = {row.trip_id for row in scored if row.split == "test"}
+    altered = [
+        fields | {"fare_amount": 999.0} if fields["trip_id"] in held_out else fields
+        for fields in odd_tables()["yellow_trips"]
+    ]
+    rescored = query(spark, write_tables(tmp_path, yellow_trips=altered))
+    assert_rows(rescored.drop("fare_amount"), scored, tolerance=0)
+
+
 def test_curve_without_training_rows(spark, one_trip):
     expected = [(trees, 0, 1, None, None) for trees in range(100, 1001, 100)]
     assert_rows(fare_models.fare_boosting_curve(spark, one_trip), expected)
