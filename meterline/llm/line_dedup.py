@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import bind, identity, join_back, packed, per_key, salted, stored, unpacked
-from meterline.llm.suffix_array import earlier_matches
+from meterline.llm.suffix_array import along_sequence, earlier_matches
 
 MIN_LINES = 1
 MIN_CHARS = 20
@@ -53,7 +53,7 @@ def _later_runs(docs: DataFrame, key: str, text: str, min_lines: int, min_chars:
     # A match one line shorter than that before it is only the tail of that one.
     previous = F.lag(F.col("at") + F.col("length"), default=0)
     maximal = (
-        matches.withColumn("reached", previous.over(Window.partitionBy("seq").orderBy("at")))
+        matches.withColumn("reached", previous.over(along_sequence()))
         .where("at + length > reached")
         .groupBy("seq")
         .agg(F.collect_list(F.struct("at", "length")).alias("matches"))

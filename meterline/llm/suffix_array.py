@@ -9,7 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import join_back, per_key, salted, stored
@@ -18,10 +18,14 @@ from meterline.llm.neighbours import in_ranges
 # What this many neighbouring blocks of the array leave open is scanned together next.
 FAN_IN = 256
 
-_ALONG = Window.partitionBy("seq").orderBy("at")
 _SCANNED = "block int, slot long, seq long, at int, lcp int, length int, open boolean"
 
 
+def along_sequence() -> WindowSpec:
+    """The suffixes of one sequence, from its start."""
+    return Window.partitionBy("seq").orderBy("at")
+
+
 def prefix_ranks(sequences: DataFrame) -> DataFrame:
     """Prefix doubling: each suffix, the number of symbols ``left`` in it, and its ``ranks``.
 
@@ -40,7 +44,7 @@ def prefix_ranks(sequences: DataFrame) -> DataFrame:
         halves = (
             current.where(F.col("size") > covered)
             .withColumn("front", F.element_at("ranks", -1))
-            .withColumn("back", F.lead("front", covered, -1).over(_ALONG))
+            .withColumn("back", F.lead("front", covered, -1).over(along_sequence()))
         )
         current = _ranked(halves, ["front", "back"])
     every = reduce(DataFrame.unionByName, finished, current)
@@ -94,7 +98,7 @@ def _with_exact_lcp(neighbours: DataFrame) -> DataFrame:
     costing the square of its length.
     """
     diagonal = F.struct("other", "shift")
-    chained = (F.col("at_least") > 0) & diagonal.eqNullSafe(F.lead(diagonal).over(_ALONG))
+    chained = (F.col("at_least") > 0) & diagonal.eqNullSafe(F.lead(diagonal).over(along_sequence()))
     neighbours = stored(neighbours.withColumn("chained", chained), "suffixes")
 
     unsure = neighbours.where("NOT chained AND at_least < at_most")
