@@ -5,10 +5,11 @@ or stays, by a coin that depends on the step and the byte. Walks over similar wi
 step after an edit, so a small edit distance becomes a small Hamming distance. A hash table samples
 a few coordinates of the embedding, and several tables on each of several walks give the recall.
 
-Windows are sized by the items. Items within a factor of two in length share a size, two thirds of
-the shortest, so that one set of walks serves them all. In documents and items alike a window starts
-where a three-byte hash is the least of the remaining third. An unedited copy thus always shares a
-window with its item, and an edited one gets a chance at each of the item's windows.
+Windows are sized by the items. Items within a factor of two in length share a size, half of the
+shortest, so that one set of walks serves them all; the embedding's distortion grows with the square
+of the edits, which sets a largest useful size. In documents and items alike a window starts where a
+three-byte hash is the least nearby. An unedited copy thus always shares a window with its item, and
+an edited one gets a chance at each of the item's windows. The whole item is then verified there.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,12 +19,15 @@ import numpy as np
 
 from meterline.llm.edit_distance import best_match
 
-TABLES_PER_WALK = 16
-SAMPLES_PER_TABLE = 8
-MAX_WALKS = 64
+TABLES_PER_WALK = 8
+SAMPLES_PER_TABLE = 7
+MAX_WINDOW_EDITS = 12
 
 _GRAM = 3
 _TRIALS = 2000
+# Beyond this many walks, more window starts are the cheaper way to more recall.
+_WALKS = 8
+_WALKS_WHEN_DENSEST = 256
 _WINDOWS_AT_ONCE = 8192
 
 
@@ -154,12 +158,17 @@ class ItemIndex(NamedTuple):
     @classmethod
     def build(cls, items: Sequence[bytes], edit_share: float, recall: float) -> "ItemIndex":
         """Each size class gets walks until it finds the share ``recall`` of the hardest copies."""
+        if not (0 <= edit_share < 1 and 0 < recall < 1):
+            raise ValueError("The edit share and the recall must be fractions below 1.")
         index, random = cls(items, edit_share, []), np.random.default_rng(0)
         lengths = np.array([len(item) for item in items])
+        widest = MAX_WINDOW_EDITS / max(edit_share, 0.01)
         waiting = np.arange(len(items))
         while len(waiting):
-            alike = lengths[waiting] < 2 * lengths[waiting].min()
-            index.classes.append(index._size_class(waiting[alike], recall, random))
+            shortest = lengths[waiting].min()
+            width = int(min((shortest + 1) // 2, widest))
+            alike = (lengths[waiting] < 2 * shortest) | (2 * width > widest)
+            index.classes.append(index._size_class(waiting[alike], width, recall, random))
             waiting = waiting[~alike]
         return index
 
@@ -179,30 +188,30 @@ class ItemIndex(NamedTuple):
                         found[text][item] = distance
         return found
 
-    def _size_class(self, members: np.ndarray, recall: float, random: np.random.Generator) -> SizeClass:
+    def _size_class(
+        self, members: np.ndarray, width: int, recall: float, random: np.random.Generator
+    ) -> SizeClass:
         data, bounds = _laid_out([self.items[member] for member in members])
-        shortest = int(np.diff(bounds).min())
-        span = max(shortest // 3, 1)
-        width = shortest - span + 1
-        starts = window_starts(data, span, width)
-        owners = np.searchsorted(bounds, starts, "right") - 1
-        inside = starts + width <= bounds[owners + 1]
-        starts, owners = starts[inside], owners[inside]
-        size_class = SizeClass(span, width, members[owners], starts - bounds[owners], [], 0.0)
-
-        sources = random.choice(members, _TRIALS)
-        missed = [(item, self._hardest_copy(item, data, random)) for item in sources]
+        trials = [(i, self._hardest_copy(i, data, random)) for i in random.choice(members, _TRIALS)]
         # Two standard errors of margin, since the recall is estimated.
-        allowed = _TRIALS * (1 - recall) - 2 * np.sqrt(_TRIALS * recall * (1 - recall))
-        while len(missed) > max(allowed, 0):
-            if len(size_class.tables) == MAX_WALKS:
-                raise ValueError(f"Recall {recall} is out of reach at {self.edit_share} edits a byte.")
-            tables = Tables.build(Walk.draw(width, random), data, starts)
-            size_class.tables.append(tables)
-            newest = self._replace(classes=[size_class._replace(tables=[tables])])
-            found = newest.search([copy for _, copy in missed])
-            missed = [trial for trial, hits in zip(missed, found, strict=True) if trial[0] not in hits]
-        return size_class._replace(recall=1 - len(missed) / _TRIALS)
+        allowed = max(_TRIALS * (1 - recall) - 2 * np.sqrt(_TRIALS * recall * (1 - recall)), 0)
+        span = int(np.diff(bounds).min()) - width + 1
+        while span:
+            starts = window_starts(data, span, width)
+            owners = np.searchsorted(bounds, starts, "right") - 1
+            inside = starts + width <= bounds[owners + 1]
+            starts, owners = starts[inside], owners[inside]
+            built = SizeClass(span, width, members[owners], starts - bounds[owners], [], 0.0)
+            missed = trials
+            for _ in range(_WALKS if span > 1 else _WALKS_WHEN_DENSEST):
+                built.tables.append(Tables.build(Walk.draw(width, random), data, starts))
+                newest = self._replace(classes=[built._replace(tables=built.tables[-1:])])
+                found = newest.search([copy for _, copy in missed])
+                missed = [one for one, hits in zip(missed, found, strict=True) if one[0] not in hits]
+                if len(missed) <= allowed:
+                    return built._replace(recall=1 - len(missed) / _TRIALS)
+            span //= 2
+        raise ValueError(f"Recall {recall} is out of reach at {self.edit_share} edits a byte.")
 
     def _hardest_copy(self, item: int, alphabet: np.ndarray, random: np.random.Generator) -> bytes:
         """The item with all the edits that are allowed, scattered at random."""

@@ -1,9 +1,12 @@
 """Document fingerprints made of closed syncmers, as column expressions.
 
 A k-mer is a run of ``k`` bytes of the UTF-8 text. It is a closed syncmer if the least of its inner
-runs of ``s`` bytes, in hash order, is its first or its last. That depends on the k-mer alone, so a
-passage yields the same anchors wherever it stands. About 2 / (k - s + 1) of all k-mers are chosen,
-and two texts that share ``2k - s - 1`` bytes in a row always share an anchor.
+runs of ``s`` bytes, by hash and then by place, is its first or its last. That depends on the k-mer
+alone, so a passage yields the same anchors wherever it stands. About 2 / (k - s + 1) of all k-mers
+are chosen, and two texts that share ``2k - s - 1`` bytes in a row always share an anchor.
+
+A hash and an offset travel as one long, the hash in the high half, so that longs compare as such
+pairs do.
 """
 
 from pyspark.sql import Column
@@ -11,113 +14,127 @@ from pyspark.sql import functions as F
 
 from meterline.llm.frames import bind, text_or_empty
 
-KMER_BYTES = 40
+KMER_BYTES = 48
 INNER_BYTES = 8
 
+_HALF = (1 << 31) - 1
+
+
+def anchor_hash(anchor: Column) -> Column:
+    """The CRC-32 of an anchor's k-mer."""
+    return F.shiftrightunsigned(anchor, 32)
+
+
+def anchor_position(anchor: Column) -> Column:
+    """The byte, counted from 1, at which an anchor's k-mer starts."""
+    return anchor.bitwiseAND(_HALF).cast("int")
+
+
+def _hashed(data: Column, at: Column, length: Column | int) -> Column:
+    return F.shiftleft(F.crc32(F.substring(data, at, length)), 32).bitwiseOR(at)
+
 
 def anchors(text: Column | str, k: int = KMER_BYTES, s: int = INNER_BYTES) -> Column:
-    """The closed syncmers of a whole text, in order: an array of (``at`` byte offset, ``hash``).
+    """The closed syncmers of a whole text, from its start. Time is linear in its length.
 
-    A k-mer counts also if an edge only ties for the least. A text too short to have a syncmer gets
-    one anchor at 0 that stands for all of it. Null is the empty text. Time is linear in length.
+    A text too short to have a syncmer gets one anchor that stands for all of it, so the array is
+    never empty. Null is the empty text. Each row is on its own, and nothing is shuffled.
     """
     if not 0 < s < k:
         raise ValueError("The inner length must be positive and less than the k-mer length.")
 
     def of_bytes(data: Column) -> Column:
-        found = F.when(F.length(data) >= k, _syncmer_offsets(data, k, s))
+        whole = F.array(_hashed(data, F.lit(1), F.length(data)))
         return bind(
-            found,
-            lambda offsets: F.when(
-                F.size(offsets) > 0,
-                F.transform(offsets, lambda at: _anchor(at, F.substring(data, at + 1, k))),
-            ).otherwise(F.array(_anchor(F.lit(0), data))),
+            F.when(F.length(data) >= k, _syncmer_starts(data, k, s)),
+            lambda starts: F.when(
+                F.size(starts) > 0, F.transform(starts, lambda at: _hashed(data, at, k))
+            ).otherwise(whole),
         )
 
     return bind(text_or_empty(text).cast("binary"), of_bytes)
 
 
-def _anchor(at: Column, content: Column) -> Column:
-    return F.struct(at.alias("at"), F.hash(content).alias("hash"))
-
+def _syncmer_starts(data: Column, k: int, s: int) -> Column:
+    """Inner runs are grouped in blocks so small that a k-mer holds the block next to either edge.
 
-def _syncmer_offsets(data: Column, k: int, s: int) -> Column:
-    """Inner hashes are grouped in blocks so small that every k-mer holds a whole one.
-
-    Most k-mers are then ruled out by one comparison, with the least hash of that block.
+    Only the few runs that lie below all of a neighbouring block can then be the least of a k-mer
+    that they start or end, and only those few can undercut one another.
     """
-    last = k - s
-    shift = max(last // 2, 1).bit_length() - 1
-    width = 1 << shift
-    blocks = F.transform(
-        F.sequence(F.lit(1), F.length(data) - s + 1, F.lit(width)),
-        lambda start: F.transform(
-            F.sequence(start, start + (width - 1)), lambda at: F.hash(F.substring(data, at, s))
-        ),
+    reach = k - s
+    width = (reach + 1) // 2
+    hashed = F.transform(
+        F.sequence(F.lit(1), F.length(data), F.lit(width)),
+        lambda at: F.transform(F.sequence(at, at + (width - 1)), lambda i: _hashed(data, i, s)),
     )
 
-    def closed(at: Column, hashes: Column, minima: Column) -> Column:
-        edge = F.least(hashes[at], hashes[at + last])
-        inside = F.sequence(at, at + last)
-        return (edge <= minima[F.shiftright(at + width, shift)]) & bind(
-            edge, lambda least: F.forall(inside, lambda other: least <= hashes[other])
-        )
+    def contenders(blocks: Column, minima: Column) -> Column:
+        def of_block(block: Column, number: Column) -> Column:
+            beside = F.greatest(F.get(minima, number - 1), F.get(minima, number + 1))
+            return bind(beside, lambda bound: F.filter(block, lambda inner: inner < bound))
 
-    def offsets(hashes: Column, minima: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.length(data) - k)
-        return F.filter(starts, lambda at: closed(at, hashes, minima))
+        return F.transform(blocks, of_block)
 
-    return bind(
-        blocks,
-        lambda hashed: bind(
-            F.flatten(hashed),
-            lambda hashes: bind(F.transform(hashed, F.array_min), lambda m: offsets(hashes, m)),
-        ),
-    )
+    def starts(low: Column, minima: Column) -> Column:
+        def if_least(inner: Column, block: Column, direction: int) -> Column:
+            def undercuts(other: Column) -> Column:
+                apart = (anchor_position(other) - anchor_position(inner)) * direction
+                return (other < inner) & (apart > 0) & (apart <= reach)
 
+            least = (
+                (inner < F.get(minima, block + direction))
+                & ~F.exists(low[block], undercuts)
+                & ~F.coalesce(F.exists(F.get(low, block + 2 * direction), undercuts), F.lit(False))
+            )
+            return F.when(least, anchor_position(inner) + min(direction * reach, 0))
 
-def fingerprint(found: Column | str) -> Column:
-    """Anchors as text: ``offset:hash`` with the hash in base 36, joined by commas."""
+        def both_edges(inners: Column, block: Column) -> Column:
+            sides = (F.transform(inners, lambda x: if_least(x, block, way)) for way in (1, -1))
+            return F.array(*sides)
+
+        found = F.flatten(F.flatten(F.transform(low, both_edges)))
+        return F.sort_array(F.filter(found, lambda at: (at >= 1) & (at + k - 1 <= F.length(data))))
 
-    def entry(anchor: Column) -> Column:
-        unsigned = anchor["hash"].cast("long").bitwiseAND(0xFFFFFFFF)
-        return F.concat_ws(":", anchor["at"], F.conv(unsigned.cast("string"), 10, 36))
+    def among(blocks: Column, minima: Column) -> Column:
+        return bind(contenders(blocks, minima), lambda low: starts(low, minima))
 
-    return F.array_join(F.transform(found, entry), ",")
+    return bind(hashed, lambda b: bind(F.transform(b, F.array_min), lambda m: among(b, m)))
+
+
+def fingerprint(found: Column | str) -> Column:
+    """Anchors as text: each in hexadecimal, its last eight digits the position, comma-joined."""
+    return F.array_join(F.transform(found, F.hex), ",")
 
 
 def likeness(left: Column, right: Column) -> Column:
     """The Jaccard similarity of two texts' anchors, from 0 to 1. It is 1 for equal texts."""
-    ours, theirs = left["hash"], right["hash"]
-    return F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))
+    return bind(
+        F.array(F.transform(left, anchor_hash), F.transform(right, anchor_hash)),
+        lambda of: F.size(F.array_intersect(of[0], of[1])) / F.size(F.array_union(of[0], of[1])),
+    )
 
 
 def matched_positions(left: Column, right: Column) -> Column:
     """Where each shared anchor first stands in both texts: (``left_at``, ``right_at``), in order.
 
-    A copied passage shows as a run of pairs with one difference between their offsets.
+    A copied passage shows as a run of pairs with one difference between their positions.
     """
+    # Left positions are mirrored and right ones flagged, so that sorting puts the first place of
+    # an anchor on the left just before its first place on the right.
+    mirrored = F.transform(left, lambda anchor: anchor.bitwiseXOR(_HALF))
+    flagged = F.transform(right, lambda anchor: anchor.bitwiseOR(_HALF + 1))
 
-    def tagged(found: Column, side: int) -> Column:
-        return F.transform(
-            found,
-            lambda a: F.struct(
-                a["hash"].alias("hash"), F.lit(side).alias("side"), (a["at"] * side).alias("at")
-            ),
-        )
-
-    # Sorting puts an anchor's first place on the left just before its first place on the right.
     def pairs(merged: Column) -> Column:
         meetings = F.filter(
             F.sequence(F.lit(1), F.size(merged) - 1),
-            lambda i: (merged[i - 1]["side"] < merged[i]["side"])
-            & (merged[i - 1]["hash"] == merged[i]["hash"]),
+            lambda i: F.shiftrightunsigned(merged[i - 1].bitwiseXOR(merged[i]), 31) == 1,
         )
         return F.transform(
             meetings,
             lambda i: F.struct(
-                (-merged[i - 1]["at"]).alias("left_at"), merged[i]["at"].alias("right_at")
+                (_HALF - anchor_position(merged[i - 1])).alias("left_at"),
+                anchor_position(merged[i]).alias("right_at"),
             ),
         )
 
-    return F.sort_array(bind(F.sort_array(F.concat(tagged(left, -1), tagged(right, 1))), pairs))
+    return F.sort_array(bind(F.sort_array(F.concat(mirrored, flagged)), pairs))
