@@ -175,19 +175,25 @@ class ItemIndex(NamedTuple):
     def search(self, texts: Sequence[bytes]) -> list[dict[int, int]]:
         """Per text, the number of each item found in it, with its exact edit distance."""
         data, bounds = _laid_out(texts)
+        candidates = {one for kind in self.classes for one in kind.candidates(data, bounds)}
+        regions = []
+        for text, item, start in sorted(candidates):
+            # Colliding windows may be as far out of line as there are edits.
+            slack = 2 * self._limit(item)
+            low, high = max(start - slack, 0), start + len(self.items[item]) + slack
+            if regions and regions[-1][:2] == (text, item) and low <= regions[-1][3]:
+                low = regions.pop()[2]
+            regions.append((text, item, low, high))
         found = [{} for _ in texts]
-        for size_class in self.classes:
-            for text, item, start in size_class.candidates(data, bounds):
-                pattern = self.items[item]
-                limit = int(self.edit_share * len(pattern))
-                better = found[text].get(item, limit + 1) - 1
-                if better >= 0:
-                    # Colliding windows may be as far out of line as there are edits.
-                    around = texts[text][max(start - 2 * limit, 0) : start + len(pattern) + 2 * limit]
-                    if (distance := best_match(pattern, around, better)) is not None:
-                        found[text][item] = distance
+        for text, item, low, high in regions:
+            limit = found[text].get(item, self._limit(item))
+            if (distance := best_match(self.items[item], texts[text][low:high], limit)) is not None:
+                found[text][item] = distance
         return found
 
+    def _limit(self, item: int) -> int:
+        return int(self.edit_share * len(self.items[item]))
+
     def _size_class(
         self, members: np.ndarray, width: int, recall: float, random: np.random.Generator
     ) -> SizeClass:
@@ -205,18 +211,25 @@ class ItemIndex(NamedTuple):
             missed = trials
             for _ in range(_WALKS if span > 1 else _WALKS_WHEN_DENSEST):
                 built.tables.append(Tables.build(Walk.draw(width, random), data, starts))
-                newest = self._replace(classes=[built._replace(tables=built.tables[-1:])])
-                found = newest.search([copy for _, copy in missed])
-                missed = [one for one, hits in zip(missed, found, strict=True) if one[0] not in hits]
+                missed = self._missed(built._replace(tables=built.tables[-1:]), missed)
                 if len(missed) <= allowed:
                     return built._replace(recall=1 - len(missed) / _TRIALS)
             span //= 2
         raise ValueError(f"Recall {recall} is out of reach at {self.edit_share} edits a byte.")
 
+    def _missed(self, tried: SizeClass, trials: list[tuple[int, bytes]]) -> list[tuple[int, bytes]]:
+        """The (item, copy) pairs that no collision would send to verification."""
+        hit = {
+            trial
+            for trial, item, start in tried.candidates(*_laid_out([copy for _, copy in trials]))
+            if item == trials[trial][0] and abs(start) <= self._limit(item)
+        }
+        return [pair for trial, pair in enumerate(trials) if trial not in hit]
+
     def _hardest_copy(self, item: int, alphabet: np.ndarray, random: np.random.Generator) -> bytes:
         """The item with all the edits that are allowed, scattered at random."""
         copy = bytearray(self.items[item])
-        edits = int(self.edit_share * len(copy))
+        edits = self._limit(item)
         places = np.sort(random.choice(len(copy), edits, replace=False))[::-1]
         kinds, letters = random.integers(0, 3, edits), random.choice(alphabet, edits)
         for place, kind, letter in zip(places.tolist(), kinds.tolist(), letters.tolist(), strict=True):

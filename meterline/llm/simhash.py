@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from meterline.llm.batches import slices
 from meterline.llm.components import component_roots, spanning_links
 from meterline.llm.frames import (
-    bind,
     identity,
     join_back,
     packed,
@@ -43,24 +42,24 @@ _MAX_NEIGHBOURS = 1000
 _COMPARISONS_AT_ONCE = 1 << 16
 
 
-def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The fingerprint of a whole text, as a signed long.
+def simhashes(
+    docs: DataFrame, key: Column, text: str = "text", shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Each row's ``key`` and the ``fingerprint`` of its whole text, as a signed long.
 
     Words lie between ASCII white space, with A-Z in lower case. A bit is set if it is set in the
     XXH64 of over half the shingles, repeats included. Fewer words than a shingle are one shingle.
     A null text, or one without words, has the fingerprint 0.
     """
 
-    def shingle_hashes(words: Column) -> Column:
-        def hashed(at: Column) -> Column:
-            return F.xxhash64(F.concat_ws(" ", *(F.get(words, at + i) for i in range(shingle_words))))
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(starts, hashed)).otherwise(F.array(F.lit(0)))
+    def hashed(at: Column) -> Column:
+        return F.xxhash64(F.concat_ws(" ", *(F.get("words", at + i) for i in range(shingle_words))))
 
     plain = F.translate(text_or_empty(text), _UPPER + _BLANKS, _UPPER.lower() + " " * len(_BLANKS))
-    hashes = bind(F.array_remove(F.split(plain, " "), ""), shingle_hashes)
-    return F.arrow_udf(_majority_bits, "long")(hashes)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
+    hashes = F.when(F.size("words") > 0, F.transform(starts, hashed)).otherwise(F.array(F.lit(0)))
+    words = docs.select(key.alias("key"), F.array_remove(F.split(plain, " "), "").alias("words"))
+    return words.select("key", F.arrow_udf(_majority_bits, "long")(hashes).alias("fingerprint"))
 
 
 def _majority_bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -166,10 +165,10 @@ def _parts_for(count: int, radius: int) -> int:
     return parts
 
 
-def _grouped(prints: DataFrame, least_of: Column, radius: int) -> DataFrame:
-    """Add ``least``: the least value of ``least_of`` among the rows of a near-duplicate group."""
-    rows = salted(prints, *prints.columns)
-    distinct = stored(per_key(rows, ["fingerprint"], F.min(least_of).alias("own")), "simhashes")
+def _grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """Add to ``simhashes`` the ``least`` key among the rows of each near-duplicate group."""
+    rows = salted(stored(prints, "simhashes"), "key")
+    distinct = stored(per_key(rows, ["fingerprint"], F.min("key").alias("own")), "simhashes")
     roots = component_roots(near_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     rooted = salted(distinct.join(roots, "fingerprint", "left"), "fingerprint").select(
         "fingerprint",
@@ -196,8 +195,7 @@ def near_duplicate_groups(
     least key that links reach. Texts without words are one group. Null keys are passed over, so a
     group of nothing else has a null id. Repeated rows stay, and other columns are ignored.
     """
-    prints = docs.select(F.col(key).alias("key"), simhash(text, shingle_words).alias("fingerprint"))
-    groups = _grouped(stored(prints, "simhashes"), F.col("key"), radius)
+    groups = _grouped(simhashes(docs, F.col(key), text, shingle_words), radius)
     return groups.select(F.col("key").alias(key), "fingerprint", F.col("least").alias("component_id"))
 
 
@@ -214,7 +212,6 @@ def drop_near_duplicates(
     in both, any one stays.
     """
     doc = identity(key, text)
-    prints = docs.select(doc.alias("doc"), simhash(text, shingle_words).alias("fingerprint"))
-    groups = _grouped(stored(prints, "simhashes"), F.col("doc"), radius)
-    kept = packed(docs, doc=doc).join(groups.where("doc = least"), "doc", "left_semi")
-    return unpacked(kept.dropDuplicates(["doc"]))
+    groups = _grouped(simhashes(docs, doc, text, shingle_words), radius)
+    kept = packed(docs, key=doc).join(groups.where("key = least"), "key", "left_semi")
+    return unpacked(kept.dropDuplicates(["key"]))
