@@ -26,6 +26,7 @@ _FURNITURE_WORDS = set(
 )
 # A class that starts so tells what an element has or is about, not what it is.
 _DESCRIBING = ("has-", "with-", "no-", "tag-", "category-")
+_TAG_START = re.compile("<[A-Za-z/!]")
 _ENDED_BY_NEXT = {"dd", "dt", "li", "p", "td", "th", "tr"}
 
 
@@ -121,8 +122,9 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
     prose is the plain text of the box that holds most of them; elsewhere, also bare links.
     """
     reader = _Reader()
-    # A browser reads a marked section as a comment, where this parser may give up.
-    reader.feed(html.replace("<![", "<! ["))
+    # As in a browser, a tag that the page cuts short is no text and a marked section is a comment.
+    cut_short = _TAG_START.search(html, html.rfind(">") + 1)
+    reader.feed(html[: cut_short and cut_short.start()].replace("<![", "<! ["))
     reader.close()
     reader.end_line()
 
