@@ -142,10 +142,12 @@ def _smoothed(counts: np.ndarray, prior: np.ndarray, least_weight: float = 1) ->
     return (counts + weight * prior) / (counts.sum(axis=-1, keepdims=True) + weight)
 
 
-def count_transitions(strings: Sequence[str]) -> np.ndarray:
-    """How often each symbol follows each other, as a flat table. ``STOP`` also starts a string."""
-    symbols = np.frombuffer("\0".join(["", *strings, ""]).encode(), np.uint8).astype(int)
-    return np.bincount(symbols[:-1] * SYMBOLS + symbols[1:], minlength=SYMBOLS**2)
+def count_transitions(strings: bytes) -> np.ndarray:
+    """How often each symbol follows each other, as a flat table, in strings parted by ``STOP``."""
+    symbols = np.pad(np.frombuffer(strings, np.uint8), 1).astype(int)
+    counts = np.bincount(symbols[:-1] * SYMBOLS + symbols[1:], minlength=SYMBOLS**2)
+    counts[STOP] = 0
+    return counts
 
 
 def markov_chain(transitions: np.ndarray) -> Automaton:
