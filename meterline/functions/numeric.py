@@ -32,6 +32,11 @@ def known(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def finite(value: Column) -> Column:
+    """The number, with null in place of NaN and of infinity, which times zero is NaN."""
+    return known(value + value * 0.0)
+
+
 def is_known(value: Column | str) -> Column:
     """True for a number that is neither null nor NaN."""
     return F.isnotnull(known(value))
@@ -56,6 +61,16 @@ def equal_width_bin(value: Column, low: Column, high: Column, bins: Column) -> C
     return F.when(high > low, position).otherwise(0).cast("int")
 
 
+def count_below(ordered: Column, size: int, value: Column) -> Column:
+    """How many of the ``size`` elements of a sorted array are less than ``value``, by bisection."""
+    steps = [1 << power for power in range(size.bit_length(), -1, -1)]
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda n, step: F.when(F.get(ordered, n + step - 1) < value, n + step).otherwise(n),
+    )
+
+
 def magnitude_band(value: Column, bands_per_octave: int) -> Column:
     """A band number that never falls as the value grows, found without looking at other rows."""
     octave = F.least(F.log2(F.abs(value)), F.lit(_LOWEST_OCTAVE)) + _LOWEST_OCTAVE

@@ -1,147 +1,90 @@
 """Gradient-boosted regression trees with squared loss (Friedman, 2001).
 
-MLlib reads the training rows once per level of every tree, 3,000 times for the fare model, and
-does not shrink its first tree. Here the trees come in stages. For each stage Spark totals the
-residuals of all rows twice: per fine bin, to place a grid, and then per cell of that grid. The
-stage's trees split at the grid's lines, so those totals give their exact gains and leaf values.
-Together the trees of a stage assign one number to each cell, which makes scoring a lookup.
+Every split is the best of its node's histograms, per feature, of the residuals of all rows. Each
+level of each tree therefore takes a pass, in which tasks tally their blocks and Spark adds up the
+tallies. Rows that fill no more than one small partition are tallied in less time than a job takes to
+start, so their task runs the same steps without returning in between. The trees are the same.
 """
 
 import math
+import pickle
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.execution import cached, small_table
+from meterline.execution import cached, checkpointed
 from meterline.models.boosting_tasks import (
-    BLOCK_SCHEMA,
-    TOTALS_SCHEMA,
-    Grid,
-    Stage,
-    pack_blocks,
-    running_steps,
-    total_residuals,
+    Boosting,
+    boost_partition,
+    grow_tree,
+    residual_blocks,
+    tally_partition,
 )
-from meterline.models.boosting_trees import Boosting, grow_trees
-from meterline.models.grid import Profile, choose_grid, profile_features
-from meterline.models.scaling import Scaler, standardizer
-from meterline.operators.cleaning import drop_incomplete
-from meterline.operators.evaluation import PREDICTION
+from meterline.models.ensemble import BINS, Ensemble, binned_blocks, find_cuts, histogram_shape
+from meterline.models.scaling import standardizer
+from meterline.models.trees import BLOCK_SCHEMA, Tree
+from meterline.operators.cleaning import keep_finite
 from meterline.operators.moments import moments
 
-_SAVED_SCHEMA = (
-    "features array<struct<name string, offset double, factor double>>, "
-    "floors array<array<double>>, mean double, "
-    "stages array<struct<strides array<array<bigint>>, steps array<double>>>"
-)
-
-
-@dataclass(frozen=True, eq=False)
-class BoostedModel:
-    """Standardises the features, then adds each stage's step to the mean training label.
-
-    ``floors`` holds, for each feature, the least standardised value of each of its fine bins.
-    """
-
-    scaler: Scaler
-    floors: Sequence[np.ndarray] = ()
-    mean: float = 0.0
-    stages: Sequence[Stage] = ()
-
-    def _running_steps(self) -> Column:
-        if not self.stages:
-            return F.lit(None).cast("array<double>")
-        look_up = partial(running_steps, self.floors, self.stages)
-
-        @F.arrow_udf("array<double>")
-        def boosted_steps(*features: pa.Array) -> pa.Array:
-            return look_up(*features)
-
-        return boosted_steps(*self.scaler.scaled().values())
+PARTITION_ROWS = 2**18
 
-    def stage_predictions(self, stages: int) -> list[Column]:
-        """The prediction after each of the first ``stages`` stages; null if untrained."""
-        steps = self._running_steps()
-        return [self.mean + steps[stage] for stage in range(stages)]
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(PREDICTION, self.mean + F.element_at(self._running_steps(), -1))
-
-    def save(self, path: str) -> None:
-        scaler = self.scaler
-        features = [(name, offset, scaler.factors[name]) for name, offset in scaler.offsets.items()]
-        stages = [(list(grid.strides.values()), steps) for grid, steps in self.stages]
-        row = (features, self.floors, self.mean, stages)
-        small_table(SparkSession.active(), [row], _SAVED_SCHEMA).write.parquet(path)
-
-    @classmethod
-    def load(cls, path: str) -> "BoostedModel":
-        features, floors, mean, stages = SparkSession.active().read.parquet(path).first()
-        names, offsets, factors = zip(*features)
-        scaler = Scaler(dict(zip(names, offsets)), dict(zip(names, factors)))
-        stages = [
-            Stage(Grid(dict(enumerate(map(np.array, strides))), len(steps)), np.array(steps))
-            for strides, steps in stages
-        ]
-        return cls(scaler, [np.array(lows) for lows in floors], mean, stages)
+# A pass applies the trees grown since the residuals were last stored, which is this many at most.
+_TREES_PER_CHECKPOINT = 20
 
 
 def fit_boosted(
-    train: DataFrame, label: str, features: Sequence[str], settings: Boosting = Boosting()
-) -> BoostedModel:
+    train: DataFrame,
+    label: str,
+    features: Sequence[str],
+    settings: Boosting = Boosting(),
+    bins: int = BINS,
+    partition_rows: int = PARTITION_ROWS,
+) -> Ensemble:
     """Standardise the features and fit ``settings.trees`` trees, starting from the mean label.
 
-    ``train`` is read three times, so cache it if it is costly. The stages read a compact copy.
+    Rows with a missing or infinite value are left out and reported. ``train`` is read three times,
+    so cache it if it is costly; the trees read a compact copy.
     """
-    rows = drop_incomplete(train.select(label, *features))
-    trained = moments(rows, rows.columns)
+    trained = moments(train, [label, *features])
     scaler = standardizer(trained.select(*features))
     if not trained.rows:
-        return BoostedModel(scaler)
-    mean = float(trained.select(label).means[0])
-    profiles = profile_features(rows, label, features, trained)
-    floors = [scaler.scale(name, profile.floors) for name, profile in zip(features, profiles)]
-
-    standardized = scaler.transform(rows.withColumn(label, F.col(label) - mean))
-    with cached(standardized.mapInArrow(partial(pack_blocks, floors), BLOCK_SCHEMA)) as blocks:
-        return BoostedModel(scaler, floors, mean, _fit_stages(blocks, profiles, settings))
-
-
-def _fit_stages(blocks: DataFrame, profiles: list[Profile], settings: Boosting) -> list[Stage]:
-    """Grow stage after stage, each on a grid placed by what the earlier ones left unexplained."""
-    widths = [len(profile.floors) for profile in profiles]
-    single_features = [Grid({no: np.arange(width)}, width) for no, width in enumerate(widths)]
-    stages: list[Stage] = []
-    for trees in np.diff([0, *settings.stage_ends]):
-        if stages:
-            remaining = _residual_totals(blocks, stages, single_features)
-            profiles = [Profile(old.floors, *new) for old, new in zip(profiles, remaining)]
-        starts = choose_grid(profiles, settings.max_cells)
-        shape = [len(lines) for lines in starts]
-        strides = {
-            no: np.searchsorted(lines[1:], np.arange(width), "right") * math.prod(shape[no + 1 :])
-            for no, (lines, width) in enumerate(zip(starts, widths))
-        }
-        grid = Grid(strides, math.prod(shape))
-        [(rows, totals)] = _residual_totals(blocks, stages, [grid])
-        steps = grow_trees(rows.reshape(shape), totals.reshape(shape), trees, settings)
-        stages.append(Stage(grid, steps.ravel()))
-    return stages
-
-
-def _residual_totals(
-    blocks: DataFrame, stages: Sequence[Stage], grids: Sequence[Grid]
-) -> list[list[np.ndarray]]:
-    """One pass over all rows: for each grid, the rows and the summed residuals of every cell."""
-    partials = blocks.mapInArrow(partial(total_residuals, stages, grids), TOTALS_SCHEMA)
-    merged = partials.groupBy("grid", "cell").sum("rows", "total").toArrow()
-    grid_no, cell, *sums = (column.to_numpy() for column in merged.columns)
-    return [
-        [np.bincount(cell[grid_no == no], values[grid_no == no], grid.size) for values in sums]
-        for no, grid in enumerate(grids)
-    ]
+        return Ensemble(scaler)
+    mean = float(trained.means[0])
+    usable = keep_finite(train.select(label, *features))
+    rows = scaler.transform(usable.withColumn(label, F.col(label) - mean))
+    cuts = find_cuts(rows, features, bins)
+
+    cores = max(train.sparkSession.sparkContext.defaultParallelism, 2)
+    partitions = min(math.ceil(trained.rows / partition_rows), cores)
+    blocks, shape = binned_blocks(rows, cuts).repartition(partitions), histogram_shape(cuts)
+    if partitions > 1:
+        return Ensemble(scaler, cuts, _boost_in_passes(blocks, shape, settings), mean)
+    grown = blocks.mapInArrow(partial(boost_partition, shape, settings), "tree binary").collect()
+    return Ensemble(scaler, cuts, [Tree(*pickle.loads(tree)) for (tree,) in grown], mean)
+
+
+def _boost_in_passes(blocks: DataFrame, shape: tuple[int, int], settings: Boosting) -> list[Tree]:
+    trees, recent = [], []
+    while len(trees) < settings.trees:
+        blocks = checkpointed(blocks.mapInArrow(partial(residual_blocks, recent), BLOCK_SCHEMA))
+        recent = []
+        with cached(blocks):
+            for _ in range(min(_TREES_PER_CHECKPOINT, settings.trees - len(trees))):
+                recent.append(grow_tree(partial(_tally, blocks, tuple(recent), shape), settings))
+        trees += recent
+    return trees
+
+
+def _tally(
+    blocks: DataFrame, earlier: Sequence[Tree], shape: tuple[int, int], tree: Tree, nodes: np.ndarray
+) -> np.ndarray:
+    """One pass over all rows, of which only the merged histograms leave the executors."""
+    tally = partial(tally_partition, earlier, shape, tree, nodes)
+    parts = blocks.mapInArrow(tally, "slot long, rows double, sum double")
+    slots, rows, sums = map(np.asarray, parts.groupBy("slot").sum("rows", "sum").toArrow().columns)
+    histograms = np.zeros((len(nodes), *shape), complex)
+    histograms.put(slots, rows + 1j * sums)
+    return histograms

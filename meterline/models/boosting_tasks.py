@@ -1,94 +1,98 @@
-"""The per-row work of boosting, which runs inside Spark tasks on Arrow batches.
-
-These functions travel with the tasks, so executors need only NumPy and Arrow, not this package.
-"""
+"""The steps of boosting that touch rows or histograms. They travel with the tasks."""
 
+import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-BLOCK_SCHEMA = "targets binary, bins binary"
-TOTALS_SCHEMA = "grid int, cell int, rows bigint, total double"
-
-
-class Grid(NamedTuple):
-    """Numbers cells. ``strides[feature][fine bin]`` is what a feature adds to a cell's number."""
-
-    strides: dict[int, np.ndarray]
-    size: int
+from meterline.models.trees import Block, Tree, best_splits, unpack_blocks
 
-    def cells(self, bins: Sequence[np.ndarray]) -> np.ndarray:
-        return sum(strides.take(bins[feature]) for feature, strides in self.strides.items())
-
-
-class Stage(NamedTuple):
-    """A run of trees, as the step that they together add in each cell of their grid."""
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    grid: Grid
-    steps: np.ndarray
+# Gives the histograms of the residuals of all rows, for some nodes of a tree's last level.
+Tally = Callable[[Tree, np.ndarray], np.ndarray]
 
-    def step(self, bins: Sequence[np.ndarray]) -> np.ndarray:
-        return self.steps.take(self.grid.cells(bins))
 
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of a fit."""
 
-def fine_bins(floors: Sequence[np.ndarray], features: Sequence[pa.Array]) -> list[np.ndarray]:
-    """Each value's fine bin. A missing value counts as the greatest."""
-    return [
-        np.searchsorted(lows[1:], values.to_numpy(zero_copy_only=False), side="right")
-        for lows, values in zip(floors, features, strict=True)
-    ]
+    trees: int = 1000
+    max_depth: int = 3
+    learning_rate: float = 0.01
+    min_split_rows: int = 5
 
 
-def pack_blocks(
-    floors: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pack each batch of a target followed by features into one row of targets and fine bins.
+def grow_tree(tally: Tally, settings: Boosting) -> Tree:
+    """The greedy tree of the residuals, shrunk by the learning rate.
 
-    Spark hands rows to Python one value at a time, which would cost more than a pass itself.
+    Of two siblings only the smaller is tallied, as the other's histogram is the parent's less that.
     """
-    for batch in batches:
-        targets, *features = batch.columns
-        block = targets.to_numpy(), np.array(fine_bins(floors, features), np.int16)
-        yield pa.record_batch([[values.tobytes()] for values in block], names=["targets", "bins"])
+    histograms = tally(Tree(), np.zeros(1, int))
+    whole = histograms[0, 0].sum()
+    tree = Tree(values=np.array([whole.imag / whole.real]))
+    for depth in range(1, settings.max_depth + 1):
+        splits = best_splits(histograms, settings.min_split_rows)
+        if not len(splits.nodes):
+            break
+        tree = tree.deepened(splits)
+        if depth < settings.max_depth:
+            smaller = 2 * splits.nodes + (splits.right.real < splits.left.real)
+            parents = histograms[splits.nodes]
+            histograms = np.zeros((len(tree.values), *parents.shape[1:]), complex)
+            histograms[smaller] = tally(tree, smaller)
+            histograms[smaller ^ 1] = parents - histograms[smaller]
+    return tree._replace(values=tree.values * settings.learning_rate)
+
+
+def _histograms(block: Block, shape: tuple[int, int], tree: Tree, nodes: np.ndarray) -> np.ndarray:
+    sums, leaves = np.zeros((len(nodes), *shape), complex), tree.leaves(block.bins)
+    for of_node, node in zip(sums, nodes.tolist()):
+        rows = np.flatnonzero(leaves == node) if len(tree.lasts) else slice(None)
+        mass = 1 + 1j * block.targets[rows]
+        for of_feature, bins in zip(of_node, block.bins):
+            np.add.at(of_feature, bins[rows].astype(np.intp), mass)
+    return sums
+
+
+def _after(trees: Sequence[Tree], block: Block) -> Block:
+    return Block(block.targets - sum(tree.predict(block.bins) for tree in trees), block.bins)
+
+
+def residual_blocks(
+    trees: Sequence[Tree], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The blocks with the trees' values taken off their targets."""
+    return (_after(trees, block).packed() for block in unpack_blocks(batches))
 
 
-def _unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for packed_targets, packed_bins in zip(*batch.columns):
-            targets = np.frombuffer(packed_targets.as_buffer())
-            bins = np.frombuffer(packed_bins.as_buffer(), np.int16)
-            yield targets, bins.reshape(-1, len(targets)).astype(np.intp)
+def tally_partition(
+    earlier: Sequence[Tree],
+    shape: tuple[int, int],
+    tree: Tree,
+    nodes: np.ndarray,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The filled slots of one partition's histograms of what the ``earlier`` trees leave."""
+    sums = np.zeros((len(nodes), *shape), complex)
+    for block in unpack_blocks(batches):
+        sums += _histograms(_after(earlier, block), shape, tree, nodes)
+    slots = np.flatnonzero(sums)
+    yield pa.record_batch({"slot": slots, "rows": sums.real.take(slots), "sum": sums.imag.take(slots)})
 
 
-def total_residuals(
-    stages: Sequence[Stage], grids: Sequence[Grid], batches: Iterable[pa.RecordBatch]
+def boost_partition(
+    shape: tuple[int, int], settings: Boosting, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For one partition of blocks, the rows and summed residuals in each cell of each grid."""
-    rows = [np.zeros(grid.size, np.int64) for grid in grids]
-    totals = [np.zeros(grid.size) for grid in grids]
-    for targets, bins in _unpack_blocks(batches):
-        residuals = targets - sum(stage.step(bins) for stage in stages)
-        for no, grid in enumerate(grids):
-            cells = grid.cells(bins)
-            np.add.at(rows[no], cells, 1)
-            np.add.at(totals[no], cells, residuals)
-    for no in range(len(grids)):
-        cells = np.flatnonzero(rows[no]).astype(np.int32)
-        columns = [np.full_like(cells, no), cells, rows[no][cells], totals[no][cells]]
-        yield pa.record_batch(columns, names=["grid", "cell", "rows", "total"])
-
-
-def running_steps(
-    floors: Sequence[np.ndarray], stages: Sequence[Stage], *features: pa.Array
-) -> pa.Array:
-    """For each row, a list of the sum of its steps up to each stage."""
-    bins = fine_bins(floors, features)
-    sums = np.column_stack([stage.step(bins) for stage in stages]).cumsum(axis=1)
-    offsets = np.arange(0, sums.size + 1, len(stages), dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, sums.ravel())
+    """All trees, for training rows that are one partition and so need no merging of histograms."""
+    block = Block(*(np.concatenate(parts, axis=-1) for parts in zip(*unpack_blocks(batches))))
+    trees = []
+    for _ in range(settings.trees):
+        trees.append(grow_tree(partial(_histograms, block, shape), settings))
+        block = _after(trees[-1:], block)
+    yield pa.record_batch({"tree": [pickle.dumps(tuple(tree)) for tree in trees]})

@@ -1,67 +1,43 @@
-"""Random forest regression with MLlib."""
+"""Random forest regression, grown level by level on all training rows.
+
+For a level, every task tallies its rows per tree, node, feature and bin. The tallies are shuffled by
+group of nodes, and the task that merges a group also chooses its splits, so only splits are
+collected. MLlib works alike, but always ships whole histograms: tens of gigabytes from each task for
+100 trees of depth 12 on 512 bins, however few rows the task has.
+"""
 
 import math
-import sys
+import pickle
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, SQLTransformer
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.execution import cached
-from meterline.functions.numeric import double_literal
-from meterline.models.baseline import UNTRAINED, ConstantModel
-from meterline.models.grid import FINE_BINS, choose_grid, profile_features
-from meterline.models.pipeline import assembler
-from meterline.operators.cleaning import drop_incomplete
-from meterline.operators.evaluation import PREDICTION
+from meterline.execution import checkpointed
+from meterline.models.ensemble import BINS, Ensemble, binned_blocks, find_cuts, histogram_shape
+from meterline.models.forest_tasks import (
+    SPLITS_SCHEMA,
+    TALLY_SCHEMA,
+    Growing,
+    split_level,
+    tally_level,
+)
+from meterline.models.scaling import Scaler
+from meterline.models.trees import Splits
+from meterline.operators.cleaning import keep_finite
 from meterline.operators.moments import moments
 from meterline.operators.sampling import SEED
 
-# The bootstrap draws lots. With several to a cell, a busy cell is in nearly every tree.
-_LOTS_PER_CELL = 8
-# From fewer lots than this MLlib might draw none for a tree, which would then predict 0.
-_FEWEST_LOTS_TO_RESAMPLE = 20
-# Fixed, because MLlib's draws depend on the partitioning. The grid bounds the number of lots.
-_LOT_PARTITIONS = 8
-# A Bucketizer needs two intervals at least, so a feature that the grid leaves whole is cut here.
-_UNREACHABLE = sys.float_info.max
-
-
-@dataclass(frozen=True)
-class ForestModel:
-    """A pipeline whose first stage finds a row's grid cell, and whose others predict from that."""
-
-    pipeline: PipelineModel
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``, null for a row that lacks a feature.
-
-        The trees are walked once for each cell of the grid instead of once for each row. The
-        limit on cells bounds the broadcast.
-        """
-        binning, *predicting = self.pipeline.stages
-        intervals = binning.getOutputCols()
-        shape = [sum(edge < _UNREACHABLE for edge in edges) for edges in binning.getSplitsArray()]
-        cells = df.sparkSession.range(math.prod(shape)).selectExpr(
-            *(
-                f"double(id DIV {math.prod(shape[no + 1 :])} % {shape[no]}) AS {name}"
-                for no, name in enumerate(intervals)
-            )
-        )
-        by_cell = PipelineModel(predicting).transform(cells).select(*intervals, PREDICTION)
-        return binning.transform(df).join(F.broadcast(by_cell), intervals, "left").drop(*intervals)
+MAX_DEPTH = 16
 
-    def save(self, path: str) -> None:
-        self.pipeline.save(path)
-
-    @classmethod
-    def load(cls, path: str) -> "ForestModel":
-        return cls(PipelineModel.load(path))
+# Trees share a scan of the rows as long as one task's tallies for them fit in this many bytes.
+_TALLY_BYTES = 256 << 20
+_MASS_BYTES = 16
+_LEAST_TASK_ROWS = 5000
 
 
 def fit_forest(
@@ -69,65 +45,68 @@ def fit_forest(
     label: str,
     features: Sequence[str],
     trees: int = 100,
-    max_depth: int = 8,
+    max_depth: int = 12,
+    bins: int = BINS,
     seed: int = SEED,
-    max_cells: int = 2**16,
-) -> ForestModel | ConstantModel:
-    """Fit a forest in which every feature is eligible at every split.
+) -> Ensemble:
+    """Fit a forest in which each tree draws its own bootstrap and may split on any feature.
 
-    Given rows, MLlib keeps a count per tree with each one and visits it for every tree and level.
-    So the rows of each grid cell are first pooled at random into a few lots, and the forest is
-    grown on the lots, weighted by their rows. Every row counts, yet ``train`` is read only three
-    times; cache it if it is costly.
+    Rows with a missing or infinite value are left out and reported. ``train`` is read three times,
+    so cache it if it is costly; the levels read a compact copy.
     """
-    rows = drop_incomplete(train.select(label, *features))
-    trained = moments(rows, rows.columns)
+    if not 0 <= max_depth <= MAX_DEPTH:
+        raise ValueError(f"The depth must lie between 0 and {MAX_DEPTH}.")
+    unscaled = Scaler(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
+    trained = moments(train, [label, *features])
     if not trained.rows:
-        return UNTRAINED
-    profiles = profile_features(rows, label, features, trained)
-    grid = choose_grid(profiles, max_cells)
-    binning = _binning(features, [profile.floors[at] for profile, at in zip(profiles, grid)])
-    packing = assembler(binning.getOutputCols())
-
-    with cached(packing.transform(_pooled(rows, label, binning, seed))) as lots:
-        forest = RandomForestRegressor(
-            weightCol="rows",
-            predictionCol="mean_of_trees",
-            numTrees=trees,
-            maxDepth=max_depth,
-            maxBins=FINE_BINS,
-            featureSubsetStrategy="all",
-            bootstrap=lots.count() >= _FEWEST_LOTS_TO_RESAMPLE,
-            seed=seed,
-        ).fit(lots)
-    # Rounding can carry a mean of labels just outside their range.
-    low, high = double_literal(trained.lows[0]), double_literal(trained.highs[0])
-    in_range = f"SELECT *, greatest(least(mean_of_trees, {high}), {low}) {PREDICTION} FROM __THIS__"
-    stages = [binning, packing, forest, SQLTransformer(statement=in_range)]
-    return ForestModel(PipelineModel(stages))
-
-
-def _binning(features: Sequence[str], floors: Sequence[np.ndarray]) -> Bucketizer:
-    """The stage that numbers each feature's interval from 0. The outer ones are open-ended."""
-    lines = [lows[1:].tolist() or [_UNREACHABLE] for lows in floors]
-    return Bucketizer(
-        inputCols=list(features),
-        outputCols=[f"interval_{no}" for no in range(len(features))],
-        splitsArray=[[-math.inf, *edges, math.inf] for edges in lines],
-        handleInvalid="keep",
+        return Ensemble(unscaled)
+    mean, low, high = (float(each[0]) for each in (trained.means, trained.lows, trained.highs))
+    rows = keep_finite(train.select(label, *features)).withColumn(label, F.col(label) - mean)
+    cuts = find_cuts(rows, features, bins)
+
+    # One partition per core, since each further one would send histograms of its own. The checkpoint
+    # fixes every row's place, and with it the row's draws.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, math.ceil(trained.rows / _LEAST_TASK_ROWS))
+    blocks = checkpointed(binned_blocks(rows, cuts).repartition(tasks))
+
+    forest, gains = dict.fromkeys(range(trees), Growing()), np.zeros(len(features))
+    unfinished = forest
+    for _ in range(max_depth):
+        found = _split_level(blocks, unfinished, histogram_shape(cuts), seed, trained.rows / tasks)
+        for number, splits in found.items():
+            children = np.sort(np.append(2 * splits.nodes, 2 * splits.nodes + 1))
+            forest[number] = Growing(forest[number].tree.deepened(splits), children)
+            gains += np.bincount(splits.features, splits.gains, len(features))
+        if not (unfinished := {number: forest[number] for number in found}):
+            break
+    averaged = [tree._replace(values=tree.values / trees) for tree, _ in forest.values()]
+    return Ensemble(unscaled, cuts, averaged, mean, low, high, gains.tolist())
+
+
+def _split_level(
+    blocks: DataFrame,
+    forest: dict[int, Growing],
+    shape: tuple[int, int],
+    seed: int,
+    task_rows: float,
+) -> dict[int, Splits]:
+    """The best splits of the open nodes, for each tree that has any."""
+    nodes = max(len(growing.open_nodes) for growing in forest.values())
+    as_histograms = nodes * math.prod(shape) * _MASS_BYTES
+    per_tree = min(2 * as_histograms, task_rows * (1 + 2 * shape[0] + _MASS_BYTES))
+    tallies = (
+        blocks.mapInArrow(partial(tally_level, dict(some), shape, seed), TALLY_SCHEMA)
+        for some in batched(forest.items(), max(int(_TALLY_BYTES / per_tree), 1))
     )
-
-
-def _pooled(rows: DataFrame, label: str, binning: Bucketizer, seed: int) -> DataFrame:
-    """Each lot's intervals, ``rows`` and mean ``label``, laid out the same way on every run."""
-    intervals = binning.getOutputCols()
-    # Without the binning's metadata, by which MLlib would take intervals for unordered categories.
-    ordered = (F.col(name).cast("int").alias(name, metadata={}) for name in intervals)
-    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), _LOTS_PER_CELL).alias("lot")
-    return (
-        binning.transform(rows)
-        .groupBy(*ordered, lot)
-        .agg(F.count("*").alias("rows"), F.avg(label).alias("label"))
-        .repartition(_LOT_PARTITIONS, *intervals, "lot")
-        .sortWithinPartitions(*intervals, "lot")
+    chosen = (
+        reduce(DataFrame.union, tallies)
+        .repartition("tree", "first")
+        .sortWithinPartitions("tree", "first", "source")
+        .mapInArrow(partial(split_level, forest, shape), SPLITS_SCHEMA)
     )
+    groups = defaultdict(list)
+    for number, splits in sorted(chosen.collect()):
+        groups[number].append(pickle.loads(splits))
+    found = {number: Splits(*map(np.concatenate, zip(*parts))) for number, parts in groups.items()}
+    return {number: splits for number, splits in found.items() if len(splits.nodes)}

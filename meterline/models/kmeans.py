@@ -1,30 +1,33 @@
 """Learning zones by k-means on where trips end, with Euclidean distance in degrees.
 
-An iteration is one aggregation over all dropoffs. To need few of them, the centres start from a
-clustering of the dropoffs' counts per map cell, a summary of bounded size. A fit then typically
-takes two passes over the trips, where a random start takes about thirty.
+An iteration is one aggregation over all dropoffs. To need few of them, the centres start as in
+k-means|| (Bahmani et al., 2012): candidates are drawn in a few passes, each in proportion to its
+squared distance from those before, and are then clustered, weighted by the dropoffs nearest to them.
+Draws hash the position, so they repeat whatever the partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.execution import cached, concurrently, small_table
-from meterline.functions.numeric import varies
-from meterline.operators.cleaning import drop_incomplete
+from meterline.functions.numeric import finite
+from meterline.operators.cleaning import report_unusable
 from meterline.operators.zones import Zones
 
 ZONE_COUNT = 15
 MAX_ITERATIONS = 20
 
 _POSITION = ("dropoff_latitude", "dropoff_longitude")
-_FIRST_CELL_DEGREES = 1 / 256
-_MAX_CELLS = 32_768
-_CELLS_PER_ZONE = 8
+_DRAWS_PER_ZONE = 16
+# Candidates are enough once standing in for the dropoffs costs only this share of the zones' cost.
+_COARSENESS = 0.1
 _STARTS = 4
 # A fit is finished once another iteration would save less than this share of the cost.
 _SETTLED = 1e-3
@@ -61,12 +64,11 @@ def fit_zones(trips: DataFrame, k: int = ZONE_COUNT, seed: int = 1) -> Clusterin
 
 def fit_zone_counts(trips: DataFrame, ks: Sequence[int], seed: int = 1) -> dict[int, Clustering]:
     """Fit zones for several values of ``k``, reading the trips once."""
-    with cached(_positions(trips)) as each_trip:
-        dropoffs = each_trip.withColumn("trips", F.lit(1))
-        positions, weights = _map_cells(dropoffs, _CELLS_PER_ZONE * max(ks))
+    with _dropoffs(trips) as dropoffs:
+        positions, weights = _candidates(dropoffs, max(ks), seed)
 
         def fit(k: int) -> Clustering:
-            centres = _starting_centres(positions, weights, k, np.random.default_rng(seed))
+            _, centres = _cluster_locally(positions, weights, k, seed)
             for _ in range(MAX_ITERATIONS):
                 fitted = _assign(dropoffs, Zones.numbered(centres))
                 if fitted.trips @ fitted.moves**2 <= _SETTLED * fitted.costs.sum():
@@ -84,9 +86,7 @@ def refine_zones(
 
     Zones keep their ids, and one without dropoffs stays put. Also returns the iterations run.
     """
-    # With many iterations ahead, it pays to merge the trips that end at the same spot.
-    by_position = _positions(trips).groupBy(*_POSITION)
-    with cached(by_position.agg(F.count("*").alias("trips"))) as dropoffs:
+    with _dropoffs(trips) as dropoffs:
         fitted, iterations, moving = _assign(dropoffs, start), 0, True
         while moving and iterations < max_iterations:
             moving = (fitted.moves > tolerance).any()
@@ -95,18 +95,25 @@ def refine_zones(
         return fitted, iterations
 
 
-def _positions(trips: DataFrame) -> DataFrame:
-    return drop_incomplete(trips.select(*_POSITION))
+@contextmanager
+def _dropoffs(trips: DataFrame) -> Iterator[DataFrame]:
+    """The finite dropoff positions, each with its ``trips``, cached. The others are reported."""
+    with cached(trips.groupBy(*_POSITION).agg(F.count("*").alias("trips"))) as spots:
+        usable = finite(sum(F.col(name).cast("double") for name in _POSITION)).isNotNull()
+        report_unusable(spots.agg(F.sum(F.when(~usable, F.col("trips")))).first()[0])
+        yield spots.where(usable)
+
+
+def _totals() -> list[Column]:
+    """Aggregates: the trips of a group of positions, their mean position and their summed cost."""
+    means = (F.expr(f"sum(trips * double({name})) / sum(trips)") for name in _POSITION)
+    return [F.sum("trips"), *means, F.expr("sum(trips * cost)")]
 
 
 def _assign(dropoffs: DataFrame, zones: Zones) -> Clustering:
     """Give every position, with its ``trips``, to its nearest centre and total each zone."""
     assigned = zones.tag(dropoffs, "dropoff", cost="cost")
-    totals = assigned.groupBy("zone_id").agg(
-        F.sum("trips"),
-        *(F.expr(f"sum(trips * double({name})) / sum(trips)") for name in _POSITION),
-        F.expr("sum(trips * cost)"),
-    )
+    totals = assigned.groupBy("zone_id").agg(*_totals())
     found = {row.zone_id: row[1:] for row in totals.collect()}
     figures = np.reshape(
         [found.get(zone, (0, *centre, 0.0)) for zone, centre in zip(zones.ids, zones.centres)],
@@ -115,37 +122,49 @@ def _assign(dropoffs: DataFrame, zones: Zones) -> Clustering:
     return Clustering(zones, figures[:, 0].astype(int), figures[:, 1:3], figures[:, 3])
 
 
-def _map_cells(dropoffs: DataFrame, enough: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean position and the count of the dropoffs in each occupied cell of a square grid.
-
-    Cells grow while there are too many to collect, and shrink while there are not ``enough``.
-    """
-    position = [F.col(name) for name in _POSITION]
-    mixed = varies(position[0]) | varies(position[1])
-    # One step changes the number of cells at most 16-fold, so the two limits cannot alternate.
-    enough = min(enough, _MAX_CELLS // 16)
-    side = _FIRST_CELL_DEGREES
-    while True:
-        cells = (
-            dropoffs.groupBy(*(value - F.pmod(value, F.lit(side)) for value in position))
-            .agg(*map(F.avg, position), F.count("*"), mixed.alias("mixed"))
-            .take(_MAX_CELLS + 1)
-        )
-        if len(cells) > _MAX_CELLS:
-            side *= 4
-        elif len(cells) < enough and any(cell.mixed for cell in cells):
-            side /= 4
-        else:
-            figures = np.reshape([cell[2:5] for cell in sorted(cells)], (-1, 3))
-            return figures[:, :2], figures[:, 2]
-
-
-def _starting_centres(
-    positions: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> np.ndarray:
-    """The cheapest of a few k-means++ clusterings of the weighted cells."""
+def _candidates(dropoffs: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean position and the number of the dropoffs nearest to each drawn candidate."""
+    drawn, measured = np.zeros((0, 2)), dropoffs.withColumn("cost", F.lit(1.0))
+    # A pass takes at least the costliest cluster that is still uncovered, so k more cover all.
+    for step in range(k + 1):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit([seed, step]), *_POSITION), 12) + 0.5) / 2**52
+        # The first arrivals of exponential clocks are a weighted sample without replacement.
+        arrival = F.log(-F.log(uniform)) - F.log(F.col("trips") * F.col("cost"))
+        first = measured.select(*_POSITION, arrival.alias("at")).orderBy(F.asc_nulls_last("at"))
+        new = [row[:2] for row in first.take(_DRAWS_PER_ZONE * k) if row.at is not None]
+        drawn = np.vstack([drawn, np.reshape(new, (-1, 2))])
+        measured = dropoffs.select("*", _nearest(drawn).alias("to")).select(*dropoffs.columns, "to.*")
+        totals = sorted(measured.groupBy("candidate").agg(*_totals()).collect())
+        weights, *position, costs = np.reshape(totals, (-1, 5)).T[1:]
+        positions = np.transpose(position)
+        if costs.sum() <= _COARSENESS * _cluster_locally(positions, weights, k, seed)[0]:
+            break
+    return positions, weights
+
+
+def _nearest(candidates: np.ndarray) -> Column:
+    """A dropoff's nearest ``candidate`` and its ``cost``. They are too many for generated code."""
+
+    @F.arrow_udf("candidate int, cost double")
+    def nearest_candidate(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
+        norths, easts = np.asarray(latitudes, float), np.asarray(longitudes, float)
+        nearest, least = np.zeros(len(norths), np.int32), np.full(len(norths), np.inf)
+        for number, (north, east) in enumerate(candidates):
+            costs = (norths - north) ** 2 + (easts - east) ** 2
+            nearest[costs < least] = number
+            np.minimum(least, costs, out=least)
+        return pa.StructArray.from_arrays([nearest, least], ["candidate", "cost"])
+
+    return nearest_candidate(*_POSITION)
+
+
+def _cluster_locally(
+    positions: np.ndarray, weights: np.ndarray, k: int, seed: int
+) -> tuple[float, np.ndarray]:
+    """The cost and centres of the cheapest of a few k-means++ clusterings of weighted points."""
     if len(positions) <= k:
-        return positions
+        return 0.0, positions
+    rng = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return sum((positions[:, [axis]] - centres[:, axis]) ** 2 for axis in (0, 1))
@@ -161,5 +180,6 @@ def _starting_centres(
             np.divide(np.transpose(sums), mass[:, None], out=centres, where=mass[:, None] > 0)
         return centres
 
-    starts = (clustered() for _ in range(_STARTS))
-    return min(starts, key=lambda centres: weights @ distances(centres).min(axis=1))
+    starts = [clustered() for _ in range(_STARTS)]
+    costs = [weights @ distances(centres).min(axis=1) for centres in starts]
+    return min(costs), starts[np.argmin(costs)]

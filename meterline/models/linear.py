@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.execution import small_table
-from meterline.functions.numeric import double_literal, quoted
+from meterline.functions.numeric import double_literal, finite, quoted
 from meterline.operators.evaluation import PREDICTION
 from meterline.operators.moments import Moments, moments
 
@@ -40,7 +40,8 @@ class LinearModel:
         return F.expr(" + ".join([double_literal(self.intercept), *terms]))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(PREDICTION, self.prediction())
+        """Add ``prediction``, which is null for a row with a missing or infinite feature."""
+        return df.withColumn(PREDICTION, finite(self.prediction()))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """A row for the intercept and for each feature; none without training rows."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from meterline.execution import cached
 from meterline.models.linear import RIDGE_PENALTY
-from meterline.operators.cleaning import drop_incomplete
+from meterline.operators.cleaning import keep_finite, report_unusable
 from meterline.operators.evaluation import PREDICTION
 
 
@@ -27,17 +27,17 @@ def assembler(features: Sequence[str], column: str = "features") -> VectorAssemb
 def fit_pipeline(
     train: DataFrame, label: str, features: Sequence[str], regressor: Estimator
 ) -> PipelineModel:
-    """Fit packing, scaling to unit deviation and any MLlib regressor on the complete rows."""
+    """Fit packing, scaling to unit deviation and any MLlib regressor on the finite rows."""
     stages = [
         assembler(features, "packed_features"),
         StandardScaler(inputCol="packed_features", outputCol="features"),
         regressor.copy().setFeaturesCol("features").setLabelCol(label),
     ]
     with cached(train.select(label, *features)) as selected:
-        rows = drop_incomplete(selected)
-        if rows.isEmpty():
-            return _untrained_pipeline()
-        return Pipeline(stages=stages).fit(rows)
+        rows = keep_finite(selected)
+        usable = rows.count()
+        report_unusable(selected.count() - usable)
+        return Pipeline(stages=stages).fit(rows) if usable else _untrained_pipeline()
 
 
 def fit_ridge_pipeline(

@@ -7,10 +7,10 @@ linear model of its logarithm, which also keeps quotes positive and blunts fault
 from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.execution import fenced
+from meterline.execution import fenced, small_table
 from meterline.models.linear import LinearModel, solve_linear
 from meterline.operators.cleaning import COMPLETE, LATITUDE, LONGITUDE, PASSENGERS, all_hold
 from meterline.operators.features import cast_columns
@@ -80,6 +80,19 @@ class QuoteModel:
         quotes = (self._quote(name).alias(name) for name in self.models)
         return described.select(*judged.columns, *quotes)
 
+    def save(self, path: str) -> None:
+        ranges = [(name, *bounds) for name, bounds in self.ranges.items()]
+        table = small_table(SparkSession.active(), ranges, "label string, low double, high double")
+        table.write.parquet(f"{path}/ranges")
+        for name, model in self.models.items():
+            model.save(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, path: str) -> "QuoteModel":
+        ranges = SparkSession.active().read.parquet(f"{path}/ranges").collect()
+        models = {name: LinearModel.load(f"{path}/{name}") for name in _LABELS}
+        return cls(models, {name: (low, high) for name, low, high in ranges})
+
     def _quote(self, name: str) -> Column:
         # Without past trips there is neither a prediction nor a range, which leaves the floor.
         low, high = map(F.lit, self.ranges[name])

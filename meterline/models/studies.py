@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterline.execution import concurrently, fenced, small_table
 from meterline.functions.numeric import normal_quantile, quoted
 from meterline.models.baseline import Regressor
+from meterline.models.forest import fit_forest
 from meterline.models.linear import RIDGE_PENALTY, LinearModel, solve_linear
 from meterline.operators.evaluation import PREDICTION, compare_predictions, regression_metrics
 from meterline.operators.moments import Moments, moments, moments_by
@@ -31,6 +32,24 @@ def compare_models(
     return compare_predictions(scored, label, {name: F.col(name) for name in models})
 
 
+def feature_importance(split: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    """Two views of each ``feature``'s worth, or no rows without training rows.
+
+    ``forest_share`` is its share of the squared error that a forest's splits remove.
+    ``linear_rmse_without`` is the test error of least squares refitted without it, to be read
+    against ``linear_rmse``; it stays low for a feature that others can stand in for.
+    """
+    shares = fit_forest(training_rows(split), label, features).feature_shares()
+    sets = {f"without_{name}": [other for other in features if other != name] for name in features}
+    scores = compare_feature_sets(split, label, sets | {"all": features}, penalty=0.0)
+    rmse = dict(scores.select("feature_set", "rmse").collect())
+    return small_table(
+        split.sparkSession,
+        [(name, share, rmse["all"], rmse[f"without_{name}"]) for name, share in shares.items()],
+        "feature string, forest_share double, linear_rmse double, linear_rmse_without double",
+    )
+
+
 def compare_feature_sets(
     split: DataFrame,
     label: str,

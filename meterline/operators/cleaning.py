@@ -82,12 +82,26 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str] | None = None) -> Data
     return keep_passing(df, replace(COMPLETE, columns=tuple(columns or df.columns)))
 
 
+def keep_finite(df: DataFrame) -> DataFrame:
+    """Drop rows with a null, NaN or infinity in any column, all of which must be numeric.
+
+    Clean trips can hold infinity: nothing bounds a dropoff before it is narrowed to float32.
+    """
+    return df.where(" AND ".join(f"abs(double({quoted(c)})) < double('inf')" for c in df.columns))
+
+
 def keep_located(df: DataFrame, end: str = "pickup") -> DataFrame:
     """Drop rows without a position at that end. Meters write latitude 0 when they have no fix."""
     latitude, longitude = F.col(f"{end}_latitude"), F.col(f"{end}_longitude")
     return df.where(is_known(latitude) & is_known(longitude) & (latitude != 0))
 
 
+def report_unusable(rows: int) -> None:
+    """Warn that a fit had to do without some rows, if it had to."""
+    if rows:
+        log.warning("Left out %d rows with a missing or infinite value", rows)
+
+
 class RowCounts(NamedTuple):
     """How many rows went into cleaning and how many came out."""
 
@@ -95,7 +109,9 @@ class RowCounts(NamedTuple):
     clean_rows: int
 
     def report(self, flow: str) -> None:
-        log.info("%s cleaning kept %d of %d trips", flow, self.clean_rows, self.raw_rows)
+        """Log the counts; as a warning, which shows by default, if any trip was lost."""
+        level = logging.WARNING if self.clean_rows < self.raw_rows else logging.INFO
+        log.log(level, "%s cleaning kept %d of %d trips", flow, self.clean_rows, self.raw_rows)
 
 
 @dataclass(frozen=True)
@@ -125,6 +141,11 @@ class Cleaning:
         """The prepared rows that pass every rule."""
         return keep_passing(self.prepare(raw), *self.rules)
 
+    def judge(self, raw: DataFrame, column: str) -> DataFrame:
+        """All prepared rows, with ``column`` saying whether each passes every rule."""
+        prepared = self.prepare(raw)
+        return prepared.withColumn(column, all_hold(prepared, self.rules).eqNullSafe(True))
+
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The other rows, unchanged, with the names of all the rules that each one fails."""
         prepared = self.prepare(raw.withColumn("as_received", F.struct(*raw.columns)))

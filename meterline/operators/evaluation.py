@@ -43,6 +43,18 @@ def regression_metrics(
     )
 
 
+def scores_by_split(scored: DataFrame, label: str, rounded: str | None = None) -> DataFrame:
+    """Training beside test scores; for the test rows also the bias and a ``rounded`` column's error."""
+    rounded_mse = mean_squared_error(label, rounded) if rounded else F.lit(None).cast("double")
+    also = [rounded_mse.alias("rounded_mse"), F.sqrt(rounded_mse).alias("rounded_rmse")]
+    test_only = (
+        F.when(F.col(SPLIT) == "test", F.col(name)).alias(name)
+        for name in ("bias", "rounded_mse", "rounded_rmse")
+    )
+    metrics = regression_metrics(scored, label, [SPLIT], also=also)
+    return metrics.select(SPLIT, "trips", "mse", "rmse", "mae", "r2", *test_only)
+
+
 def metrics_by_segment(scored: DataFrame, label: str, dimensions: Sequence[str]) -> DataFrame:
     """Metrics for each ``segment``, or value, of each ``dimension``, or column, in one pass."""
     stacked = scored.unpivot([label, PREDICTION], list(dimensions), "dimension", "segment")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline.execution import collect_bounded, small_table
 from meterline.functions.numeric import double_literal, quoted
+from meterline.operators.cleaning import report_unusable
 from meterline.operators.reshape import per_column
 
 # The most groups whose moments are collected: a day each for over two centuries.
@@ -89,7 +90,7 @@ class Moments:
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of the rows in which none of the columns is null or NaN."""
+    """The moments of the rows in which all the columns are finite. The others are reported."""
     return Moments.total(columns, moments_by(df, columns, by=()).values())
 
 
@@ -106,10 +107,11 @@ def moments_by(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict
         *(f"coalesce({quoted(name)}, double('NaN')) AS {to}" for name, to in zip(columns, values)),
     )
     # A gap spreads to the sum. As a filter, this test would have derived columns computed twice.
-    complete_row = F.expr(f"if(isnan({' + '.join(values)}), NULL, array({', '.join(values)}))")
+    gap = f"isnan(0 * ({' + '.join(values)}))"
+    complete_row = F.expr(f"if({gap}, NULL, array({', '.join(values)}))")
     products = (f"sum(own * ({name} - {double_literal(at)}))" for name, at in zip(values, origin))
     sums = (
-        numbers.select("*", F.posexplode(complete_row).alias("column_no", "value"))
+        numbers.select("*", F.posexplode_outer(complete_row).alias("column_no", "value"))
         .withColumn("own", F.col("value") - per_column(dict(enumerate(origin))))
         .groupBy(*by, "column_no")
         .agg(
@@ -121,8 +123,9 @@ def moments_by(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict
         )
     )
     groups = defaultdict(list)
-    for row in collect_bounded(sums, MAX_GROUPS * len(columns), "rows of grouped moments"):
-        groups[row[: len(by)]].append(row)
+    for row in collect_bounded(sums, MAX_GROUPS * (len(columns) + 1), "rows of grouped moments"):
+        groups[None if row.column_no is None else row[: len(by)]].append(row)
+    report_unusable(sum(row.rows for row in groups.pop(None, ())))
     return {key: _centred(columns, origin, matrix) for key, matrix in groups.items()}
 
 

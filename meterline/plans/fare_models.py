@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 
 from meterline.execution import cached, computed
 from meterline.jobs.fare import FARE_MODELS
+from meterline.jobs.quoting import quote_rides, train_quote_models
 from meterline.models.baseline import fit_mean
 from meterline.models.boosting import fit_boosted
-from meterline.models.boosting_trees import Boosting
+from meterline.models.boosting_tasks import Boosting
 from meterline.models.forest import fit_forest
 from meterline.models.linear import LinearModel, fit_linear
 from meterline.models.quotes import as_rides, fit_quotes
 from meterline.models.scaling import fit_standardizer
-from meterline.models.studies import backtest_daily, compare_models
+from meterline.models.studies import backtest_daily, compare_models, feature_importance
 from meterline.operators.cleaning import FARE_CLEANING
 from meterline.operators.evaluation import (
     PREDICTION,
     largest_residuals,
     learning_curve,
-    mean_squared_error,
     metrics_by_segment,
     regression_metrics,
     round_predictions,
+    scores_by_split,
 )
 from meterline.operators.features import fare_frame, packed, with_pickup_date
 from meterline.operators.sampling import (
@@ -34,8 +35,9 @@ from meterline.operators.sampling import (
     training_rows,
     with_draw,
 )
-from meterline.plans.inputs import anchor_zones, duration_trips, fare_trips
+from meterline.plans.inputs import anchor_zones, duration_trips, fare_trips, raw_trips
 from meterline.schema import COORDINATES, FARE, FARE_FEATURES, MINUTES, PICKUP_TIME
+from meterline.session import scratch_folder
 from meterline.sources.tables import green_as_trips, read_table
 
 TEST_SHARE = 0.2
@@ -89,14 +91,7 @@ def fare_least_squares_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's scores on its training and its test trips, to show overfitting."""
     with _held_out(_fare_rows(spark, data_dir)) as split:
         scored = round_predictions(_least_squares(training_rows(split)).transform(split))
-        rounded_mse = mean_squared_error(FARE, "rounded").alias("rounded_mse")
-        metrics = computed(regression_metrics(scored, FARE, [SPLIT], also=[rounded_mse]))
-    test_only = (
-        F.when(F.col(SPLIT) == "test", F.col(name)).alias(name)
-        for name in ("bias", "rounded_mse", "rounded_rmse")
-    )
-    metrics = metrics.withColumn("rounded_rmse", F.sqrt("rounded_mse"))
-    return metrics.select(SPLIT, "trips", "mse", "rmse", "mae", "r2", *test_only)
+        return computed(scores_by_split(scored, FARE, "rounded"))
 
 
 def fare_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +101,12 @@ def fare_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(split).select("trip_id", SPLIT, FARE, PREDICTION)
 
 
+def fare_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fare models rely on: each feature's forest share, and the linear error without it."""
+    with _held_out(_fare_rows(spark, data_dir)) as split:
+        return feature_importance(split, FARE, FARE_FEATURES)
+
+
 def fare_boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's fare as predicted by 1,000 boosted trees."""
     with _held_out(_fare_rows(spark, data_dir), BOOSTING_TEST_SHARE) as split:
@@ -118,8 +119,8 @@ def fare_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = Boosting()
     with _held_out(_fare_rows(spark, data_dir), BOOSTING_TEST_SHARE) as split:
         model = fit_boosted(training_rows(split), FARE, FARE_FEATURES, settings)
-        predictions = model.stage_predictions(len(settings.stage_ends))
-        return computed(learning_curve(split, FARE, dict(zip(settings.stage_ends, predictions))))
+        ends = range(100, settings.trees + 1, 100)
+        return computed(learning_curve(split, FARE, dict(zip(ends, model.predictions_after(ends)))))
 
 
 def fare_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +183,15 @@ def quote_ride_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         requests, F.lit("request").alias("source"), F.col("request_id").alias("ride_id")
     ).union(as_rides(held_out_rows(split), F.lit("test"), "trip_id"))
     return model.transform(rides).select("source", "ride_id", "quotable", "fare", "minutes")
+
+
+def stored_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes for the requests, and for later metered trips, from models stored and read back."""
+    folder = scratch_folder(spark, "quotes")
+    train_quote_models(raw_trips(spark, data_dir), f"{folder}/models")
+    requests, messages = (read_table(spark, data_dir, t) for t in ("ride_requests", "meter_feed"))
+    rides = as_rides(
+        requests, F.lit("request").alias("source"), F.col("request_id").alias("ride_id")
+    ).union(as_rides(messages, F.lit("meter"), "message_id"))
+    quotes = quote_rides(rides, f"{folder}/models", f"{folder}/quotes")
+    return quotes.select("source", "ride_id", "quotable", "fare", "minutes")

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets adaptive execution size the partitions of a cached aggregate.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lets Spark expire the checkpoints that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams remember every id that they have seen, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,24 +2,31 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.execution import small_table
+from meterline.models import forest
 from meterline.models.boosting import fit_boosted
-from meterline.models.boosting_trees import Boosting
+from meterline.models.boosting_tasks import Boosting
 from meterline.models.forest import fit_forest
+from meterline.models.forest_tasks import bootstrap_weights
+from meterline.models.linear import fit_linear
 from meterline.plans import fare_models, fare_models_sql, samples_sql
+from meterline.plans.inputs import fare_trips
+from meterline.schema import FARE, FARE_FEATURES
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, sql_frame, write_tables
 
 FEATURES = ["a", "b", "c"]
 QUICK_FITS = [
     partial(fit_forest, trees=5),
-    partial(fit_boosted, settings=Boosting(trees=8, learning_rate=0.5, trees_per_stage=4)),
+    partial(fit_boosted, settings=Boosting(trees=8, learning_rate=0.5)),
 ]
 
 
 def table(spark, x, y):
-    return small_table(spark, np.column_stack([x, y]), "a double, b double, c double, y double")
+    schema = ", ".join(f"{name} double" for name in [*"abcdefg"[: len(x[0])], "y"])
+    return small_table(spark, np.column_stack([x, y]), schema)
 
 
 def predictions(model, df) -> np.ndarray:
@@ -45,25 +52,54 @@ def plain_boosting(x, y, settings: Boosting) -> np.ndarray:
     return fitted
 
 
-@pytest.mark.parametrize("rows", [12, 300])
-def test_boosting_is_exact_when_the_grid_holds_every_threshold(spark, rows):
+def dozens_of_values(rows: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(8)
-    x = rng.integers(0, 6, (rows, 3)) * [1.0, -0.3, 1e-3] + [0, 0, 40.75]
-    y = x[:, 0] * x[:, 1] + rng.normal(size=rows)
-    settings = Boosting(trees=25, learning_rate=0.1, trees_per_stage=10)
-    df = table(spark, x, y)
-    model = fit_boosted(df, "y", FEATURES, settings)
+    x = rng.integers(0, 40, (rows, 7)) * [1.0, -0.3, 1e-3, 1, 1, 5, 1] + [0, 0, 40.75, 0, 0, 0, 0]
+    return x, x[:, 0] * x[:, 1] / 50 + np.sin(x[:, 3:]).sum(axis=1) + rng.normal(size=rows)
+
+
+@pytest.mark.parametrize(("rows", "partition_rows"), [(12, 1000), (500, 1000), (500, 250)])
+def test_boosting_is_plain_boosting_in_one_partition_or_several(spark, rows, partition_rows):
+    x, y = dozens_of_values(rows)
+    settings, df = Boosting(trees=22, learning_rate=0.1), table(spark, x, y)
+    model = fit_boosted(df, "y", "abcdefg", settings, partition_rows=partition_rows)
     np.testing.assert_allclose(predictions(model, df), plain_boosting(x, y, settings), atol=1e-9)
 
 
-def test_boosting_on_a_coarse_grid_stays_close_to_exact(spark):
-    rng = np.random.default_rng(9)
-    x = rng.random((600, 3)).round(2)
-    y = 10 * x[:, 0] ** 2 + 3 * (x[:, 1] > 0.7) + rng.normal(size=600)
-    settings = Boosting(trees=30, learning_rate=0.1, trees_per_stage=10, max_cells=512)
-    df = table(spark, x, y)
-    error = np.std(predictions(fit_boosted(df, "y", FEATURES, settings), df) - y)
-    assert error <= 1.05 * np.std(plain_boosting(x, y, settings) - y)
+def test_a_tree_of_the_forest_is_the_greedy_tree_of_its_bootstrap(spark):
+    x, y = dozens_of_values(900)
+    df = table(spark, x, y).coalesce(1)
+    model = fit_forest(df, "y", "abcdefg", trees=1, max_depth=9, seed=3)
+    drawn = np.arange(900).repeat(bootstrap_weights([3, 0, 0, 0], 900))
+    expected = greedy_tree(x[drawn], y[drawn], 9, 2)
+    np.testing.assert_allclose(predictions(model, df)[drawn], expected, atol=1e-9)
+
+
+def test_many_rows_of_few_values_give_different_trees(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_TALLY_BYTES", 1)
+    df = spark.range(30_000).selectExpr("id % 10 AS a", "id % 10 + hash(id) / 1e9 AS y")
+    model = fit_forest(df, "y", ["a"], trees=3, max_depth=5)
+    assert len({tree.values.tobytes() for tree in model.trees}) == 3
+    np.testing.assert_allclose(predictions(model, df.limit(10)), range(10), atol=0.15)
+
+
+def test_forest_beats_the_line_on_a_plain_tariff(spark, sample_tables):
+    tariff = F.round(2 * (2.5 + 2.5 * F.col("trip_distance") + 0.25 * F.randn(1))) / 2
+    trips = fare_trips(spark, sample_tables).withColumn(FARE, tariff)
+    fits = partial(fit_forest, trees=20), fit_linear
+    scored = (fit(trips, FARE, FARE_FEATURES).transform(trips).toPandas() for fit in fits)
+    of_forest, of_line = (((each.prediction - each[FARE]) ** 2).mean() for each in scored)
+    assert of_forest < of_line
+
+
+@pytest.mark.parametrize("fit", [*QUICK_FITS, fit_linear], ids=["forest", "boosting", "linear"])
+def test_infinite_values_are_left_out_and_reported(spark, caplog, fit):
+    x = np.random.default_rng(12).random((50, 3))
+    y = x.sum(1)
+    x[:3, 1] = [1e39, -1e39, np.nan]
+    df = table(spark, x, y).withColumn("b", F.col("b").cast("float"))
+    assert np.abs(predictions(fit(df, "y", FEATURES), df) - y)[3:].max() < 0.5
+    assert "Left out 3 rows" in caplog.text
 
 
 @pytest.mark.parametrize("fit", QUICK_FITS, ids=["forest", "boosting"])
@@ -85,7 +121,6 @@ def test_forest_keeps_the_order_of_values_between_its_training_rows(spark):
     x = np.random.default_rng(11).random((400, 3))
     y = 100 * x[:, 0] * (x[:, 1] > 0.5)
     model = fit_forest(table(spark, x[:200], y[:200]), "y", FEATURES, trees=20)
-    assert " in {" not in model.pipeline.stages[2].toDebugString
     assert np.abs(predictions(model, table(spark, x[200:], y[200:])) - y[200:]).mean() < 4
 
 

@@ -119,3 +119,19 @@ def test_positions_all_over_the_globe(spark):
 def test_refining_without_trips_leaves_the_anchors(spark, no_trips):
     expected = sql_frame("SELECT zone_id, latitude, longitude, 0, 1 FROM zone_anchors", no_trips)
     assert_rows(queries.refine_zones(spark, no_trips), expected.itertuples(index=False))
+
+
+def test_a_dense_city_among_many_strays_gets_its_zones_repeatably(spark):
+    rng = np.random.default_rng(7)
+    city = rng.normal([40.75, -73.98], 0.5, (2000, 2)).repeat(40, axis=0)
+    points = np.vstack([city, rng.uniform([39.5, -75.2], [42, -72.7], (40_000, 2)), [[0, 0]]])
+    table = spark.createDataFrame(points).toDF("dropoff_latitude", "dropoff_longitude")
+    first, second = (kmeans.fit_zones(table).zones.centres for _ in range(2))
+    assert_good_clustering(points, first, 15)
+    assert first == second
+
+
+def test_infinite_dropoffs_are_left_out_and_reported(spark, caplog):
+    points = [(np.inf, 1.0), (1.0, -np.inf), (1.0, -np.inf), (1.0, 1.0), (3e38, 2.0)]
+    assert kmeans.fit_zones(dropoffs(spark, points)).zones.centres == ((1, 1), (3e38, 2))
+    assert "Left out 3 rows" in caplog.text
