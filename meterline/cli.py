@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,11 @@ from meterline.jobs.archive import TripArchive
 from meterline.jobs.duration import run_duration_job
 from meterline.jobs.exploration import explore_durations, explore_fares
 from meterline.jobs.fare import run_fare_job
+from meterline.jobs.inspection import month_drift, query_files
 from meterline.jobs.quality import validate_files
+from meterline.jobs.quoting import quote_rides, train_quote_models
+from meterline.jobs.scoring import score_durations, score_fares
+from meterline.models.quotes import QuoteModel
 from meterline.plans import (
     charts,
     duration_models,
@@ -24,16 +29,20 @@ from meterline.plans import (
 )
 from meterline.session import build_session
 from meterline.sources.stored import save_table
-from meterline.sources.trip_files import ALL_FILES, MAIN_MONTH_FILES, MONTH_FILES, read_lines
+from meterline.sources.trip_files import CsvOptions, Header, Types
 
-# Each job over CSV files, and the file names that it takes unless told otherwise.
+# The jobs from CSV files to an output folder.
 JOBS = {
-    "duration": (run_duration_job, MONTH_FILES),
-    "fare": (run_fare_job, MAIN_MONTH_FILES),
-    "explore-durations": (explore_durations, MONTH_FILES),
-    "explore-fares": (explore_fares, MAIN_MONTH_FILES),
-    "validate": (validate_files, "*"),
+    "duration": run_duration_job,
+    "fare": run_fare_job,
+    "score-durations": score_durations,
+    "score-fares": score_fares,
+    "explore-durations": explore_durations,
+    "explore-fares": explore_fares,
+    "validate": validate_files,
 }
+# Those from CSV files to one table.
+REPORTS = {"sql": query_files, "drift": month_drift}
 
 _TOPICS = (files, preparation, profiles, charts, samples, zones, duration_models, fare_models)
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -44,41 +53,88 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job, _ = JOBS[options.command]
-    lines = read_lines(spark, options.csv_dir, options.pattern)
-    output = job(lines, options.output_dir, options.pattern)
-    output.save_models()
-    return output["summary"]
+def _call(function: Callable, given: argparse.Namespace):
+    """Call a function with those of the command's arguments that it has parameters for."""
+    values = dict(vars(given))
+    if "sep" in given:
+        values["options"] = CsvOptions(given.sep, given.header, given.types)
+    parameters = inspect.signature(function).parameters
+    return function(**{name: values[name] for name in parameters if name in values})
 
 
-def _run_load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    archive = TripArchive(spark, options.output_dir)
-    lines = read_lines(spark, options.csv_dir, options.pattern, known=archive.files())
-    archive.load(lines, options.pattern)
+def _run_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return _call(JOBS[given.command], given)["summary"]
+
+
+def _run_report(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return save_table(_call(REPORTS[given.command], given), given.folder)
+
+
+def _run_load(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    archive = TripArchive(spark, given.folder)
+    archive.load(given.uploads, given.pattern)
     return archive.files().groupBy("status").count()
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = QUERIES[options.name](spark, options.data_dir)
-    return save_table(result, options.output) if options.output else result
+def _run_train_quotes(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    train_quote_models(spark.read.parquet(given.trips), given.model_dir)
+    return QuoteModel.load(given.model_dir).models["fare"].coefficients(spark)
+
+
+def _run_quote(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return quote_rides(spark.read.parquet(given.rides), given.model_dir, given.output_dir)
+
+
+def _run_query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    result = QUERIES[given.name](spark, given.data_dir)
+    return save_table(result, given.output) if given.output else result
 
 
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
+def _add_file_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer each setting that the job has a parameter for, with the job's own default."""
+    takes = inspect.signature(job).parameters
+    command.add_argument("uploads", metavar="csv_dir", help="searched at any depth")
+    command.add_argument("folder", metavar="output_dir")
+    if "model_folder" in takes:
+        command.add_argument("--models", dest="model_folder", required=True, help="a flow's output")
+    if "statement" in takes:
+        command.add_argument("--statement", required=True, help="SQL over the view yellow_taxi")
+    for name in ("pattern", "base_month"):
+        if name in takes:
+            flag = f"--{name.replace('_', '-')}"
+            command.add_argument(flag, default=takes[name].default, help="default: %(default)s")
+    if "options" in takes:
+        command.add_argument("--sep", default=CsvOptions.sep, help="the field separator")
+        command.add_argument("--header", choices=get_args(Header), default=CsvOptions.header)
+        command.add_argument("--types", choices=get_args(Types), default=CsvOptions.types)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterline", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, unless spark-submit has said so")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    for name, (job, pattern) in (JOBS | {"load": (TripArchive.load, ALL_FILES)}).items():
-        command = commands.add_parser(name, help=_purpose(job))
-        command.add_argument("csv_dir", help="searched at any depth")
-        command.add_argument("output_dir")
-        command.add_argument("--pattern", default=pattern, help="file names (default: %(default)s)")
-        command.set_defaults(run=_run_job if name in JOBS else _run_load)
+    over_files = ((JOBS, _run_job), (REPORTS, _run_report), ({"load": TripArchive.load}, _run_load))
+    for jobs, run in over_files:
+        for name, job in jobs.items():
+            command = commands.add_parser(name, help=_purpose(job))
+            _add_file_arguments(command, job)
+            command.set_defaults(run=run)
+
+    command = commands.add_parser("train-quotes", help=_purpose(train_quote_models))
+    command.add_argument("trips", help="a Parquet table with the 19 trip fields")
+    command.add_argument("model_dir")
+    command.set_defaults(run=_run_train_quotes)
+
+    command = commands.add_parser("quote", help=_purpose(quote_rides))
+    command.add_argument("rides", help="a Parquet table of ride requests")
+    command.add_argument("output_dir")
+    command.add_argument("--models", dest="model_dir", required=True, help="from train-quotes")
+    command.set_defaults(run=_run_quote)
 
     command = commands.add_parser(
         "query",

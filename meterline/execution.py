@@ -49,14 +49,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """The same rows, cut into the same partitions by every later scan. Nothing is stored.
+
+    Spark otherwise cuts files anew for each query, by the executors that it has just then. The
+    rows stay in the JVM, which the Python API offers no call for.
+    """
+    spark, rows = df.sparkSession, df._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def computed(summary: DataFrame, max_rows: int = SUMMARY_ROWS) -> DataFrame:
     """Run a summary now, so that using it later does not read its input again.
 
     A short one becomes a local table, whose size the optimizer knows. A long one is checkpointed.
     """
-    rows = summary.limit(max_rows + 1).toArrow()
-    if len(rows) > max_rows:
-        return checkpointed(summary)
+    with cached(summary):
+        rows = summary.limit(max_rows + 1).toArrow()
+        if len(rows) > max_rows:
+            return checkpointed(summary.select("*"))
     return summary.sparkSession.createDataFrame(rows, summary.schema)
 
 

@@ -4,11 +4,14 @@ Spark's own CSV reader hides how many fields a line had, and accepts texts such
 or a bare date. Auditing uploads needs both the count and the strictness.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterline.functions.numeric import finite
+
 # What a field must look like, in full, to be read as each type.
 _SYNTAX = {
     "int": r"[+-]?\d++",
@@ -18,7 +21,11 @@ _SYNTAX = {
 }
 # The everyday part of that syntax, in which a field is either empty or sure to be in range.
 # Numbers do without groups and quotes here, because groups are what makes matching slow.
-_ROUTINE_TIME = r"20\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8]) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_ROUTINE_DATE = (
+    r"20\d\d-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)"
+    r"|(?:0[13578]|1[02])-31|(?<=[02468][048]-|[13579][26]-)02-29)"
+)
+_ROUTINE_TIME = rf"{_ROUTINE_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ROUTINE = {
     "int": r"\d{0,9}",
     "double": r"-?\d*(?!\d)\.?+\d*(?<![-.])",
@@ -29,8 +36,9 @@ _ROUTINE = {
 _ROUTINE_LENGTH = 300
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-# One field and the comma after it. An opening quote counts only if a closing one ends the field.
-_FIELD = rf'\G(?:"(?={_QUOTED_TEXT}",))?+((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
+
+# The types that a column can be given, narrowest first, each with its bit in a set of types.
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
 def is_blank(line: Column) -> Column:
@@ -44,10 +52,13 @@ def is_routine(line: Column, types: Sequence[str]) -> Column:
     return (F.octet_length(line) <= _ROUTINE_LENGTH) & line.rlike(rf"\A{fields}\z")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, sep: str = ",") -> Column:
     """The line's fields as an array of text, without their enclosing double quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    end = re.escape(sep)
+    # One field and its end. An opening quote counts only if a closing one ends the field.
+    field = rf'\G(?:"(?={_QUOTED_TEXT}"{end}))?+((?<="){_QUOTED_TEXT}|[^{end}]*+)"?{end}'
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, end))
 
 
 def well_formed_fields(line: Column, types: Sequence[str]) -> Column:
@@ -74,5 +85,41 @@ def looks_like(field: Column, kind: str) -> Column:
 def value_of(field: Column, kind: str) -> Column:
     """The value of a well-formed field; null if it is empty or out of the type's range."""
     value = F.when(field != "", field).try_cast(kind)
-    # An overflowing number is cast to infinity, which times zero is NaN.
-    return F.nanvl(value + value * 0.0, F.lit(None)) if kind == "double" else value
+    return finite(value) if kind == "double" else value
+
+
+def read_field(field: Column, kind: str) -> Column:
+    """The value of any field; null if it is missing, empty or unreadable as the type."""
+    if kind == "string":
+        return value_of(field, kind)
+    return F.when(looks_like(field, kind.removeprefix("big")), value_of(field, kind))
+
+
+def type_set(*names: str) -> int:
+    """A set of types, as bits."""
+    return sum(_TYPE_BITS[name] for name in names)
+
+
+def fitting_types(field: Column) -> Column:
+    """The set of types that can hold a field."""
+
+    def holds(kind: str) -> Column:
+        return field.try_cast(kind).isNotNull()
+
+    whole_number = (
+        F.when(holds("int"), type_set("int", "bigint", "double"))
+        .when(holds("bigint"), type_set("bigint", "double"))
+        .otherwise(type_set("double"))
+    )
+    return (
+        F.when(looks_like(field, "int"), whole_number)
+        .when(looks_like(field, "double"), type_set("double"))
+        .when(looks_like(field, "timestamp_ntz") & holds("timestamp_ntz"), type_set("timestamp"))
+        .otherwise(type_set())
+    )
+
+
+def narrowest_type(types: Column) -> Column:
+    """The name of the narrowest type in a set, or ``string`` if there is none."""
+    choices = (F.when(types.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items())
+    return F.coalesce(*choices, F.lit("string"))

@@ -5,12 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.execution import small_table
+from meterline.execution import computed, small_table
 from meterline.operators.cleaning import DURATION_CLEANING
 from meterline.operators.features import trip_seconds, with_pickup_date
-from meterline.schema import FARE, TRIP_SCHEMA
+from meterline.operators.joins import rows_with_keys
+from meterline.schema import FARE, PICKUP_TIME, TRIP_SCHEMA
 from meterline.sources.stored import BatchTable
-from meterline.sources.trip_files import ALL_FILES, TripFiles
+from meterline.sources.trip_files import ALL_FILES, TripFiles, Uploads
 
 LEDGER_SCHEMA = "file_path string, status string, total_lines bigint, load_id string"
 
@@ -27,15 +28,15 @@ class TripArchive:
         self.trips_path = f"{folder}/trips"
         self.ledger = BatchTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
 
-    def load(self, lines: DataFrame, pattern: str = ALL_FILES) -> None:
+    def load(self, uploads: Uploads, pattern: str = ALL_FILES) -> None:
         """Load the files that fit ``pattern`` and are not in the ledger yet.
 
         A file is known by its path, so the correction of a refused one needs a new name.
         """
-        files = TripFiles.from_lines(lines, pattern, known=self.files())
+        files = TripFiles.open(uploads, pattern, known=self.files())
         if files.catalog.isEmpty():
             return
-        files.report_refused()
+        files.report_refused(listed_in=self.ledger.path)
         load_id = f"load-{uuid.uuid4().hex}"
         # Rebalancing gives each date few files, yet splits a date that is too big for one task.
         trips = _as_stored(files.trips("file_path"), load_id).hint("rebalance", "pickup_date")
@@ -55,10 +56,12 @@ class TripArchive:
 
     def trips(self) -> DataFrame:
         """The trips of all finished loads. A filter on ``pickup_date`` prunes folders."""
-        loads = [row.load_id for row in self.files().select("load_id").distinct().collect()]
         none = _as_stored(small_table(self.spark, [], f"file_path string, {TRIP_SCHEMA.toDDL()}"))
-        stored = self.spark.read.schema(none.schema).parquet(self.trips_path) if loads else none
-        return stored.where(F.col("load_id").isin(loads)).drop("load_id")
+        if not self.ledger.next_batch():
+            return none.drop("load_id")
+        stored = self.spark.read.schema(none.schema).parquet(self.trips_path)
+        finished = computed(self.files().select("load_id").distinct())
+        return rows_with_keys(stored, finished, spread_by=PICKUP_TIME).drop("load_id")
 
     def daily_totals(self) -> DataFrame:
         """Per pickup date: trips, source files, fares and seconds, to reconcile with uploads."""

@@ -1,6 +1,5 @@
 """The duration flow: from raw CSV files to a ridge model of trip minutes and its test scores."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import time_text
@@ -19,32 +18,33 @@ from meterline.operators.sampling import (
     with_draw,
 )
 from meterline.schema import DURATION_FEATURES, PICKUP_TIME
-from meterline.sources.trip_files import LINE_KEY, MONTH_FILES
+from meterline.sources.trip_files import LINE_KEY, MONTH_FILES, CsvOptions, Uploads, session_of
 
 
 def run_duration_job(
-    lines: DataFrame,
+    uploads: Uploads,
     folder: str,
     pattern: str = MONTH_FILES,
+    options: CsvOptions = CsvOptions(),
     zone_count: int = ZONE_COUNT,
     train_share: float = 0.2,
     penalty: float = RIDGE_PENALTY,
 ) -> JobOutput:
     """Clean the files that fit ``pattern``, learn zones, and train and test the duration model.
 
-    Besides the tables of ``ingest``, ``folder`` receives ``zones``, the test rows'
+    Besides the tables of ``ingest``, ``folder`` receives ``zones``, ``models``, the test rows'
     ``predictions`` and a one-row ``summary``. The files carry no id, so the split is drawn on the
     pickup time, which keeps repeated records on one side.
     """
-    spark = lines.sparkSession
+    spark = session_of(uploads)
     output = JobOutput(spark, folder)
-    clean, counts = ingest(lines, pattern, DURATION_CLEANING, output)
+    clean, counts = ingest(uploads, pattern, options, DURATION_CLEANING, output)
 
     clustering = fit_zones(clean, zone_count)
     split = weighted_split(with_draw(clean, time_text(F.col(PICKUP_TIME))), train_share)
     frame = duration_frame(clustering.zones.transform(split), *LINE_KEY, SPLIT)
     model = fit_ridge_pipeline(training_rows(frame), "label", DURATION_FEATURES, penalty)
-    output.models["ridge"] = model
+    output.save_model("ridge", model)
 
     scored = model.transform(held_out_rows(frame)).select(*LINE_KEY, "label", PREDICTION)
     output.save_all({"predictions": lambda: scored, "zones": lambda: clustering.to_table(spark)})

@@ -21,18 +21,29 @@ from meterline.operators.profiling import (
     group_summary,
     with_shares,
 )
-from meterline.operators.zones import pickup_footprints
+from meterline.operators.zones import pickup_footprints, pickup_map
 from meterline.schema import FARE, FARE_FEATURES, MINUTES, PROFILED_FEATURES, TRIP_FIELDS
-from meterline.sources.trip_files import MAIN_MONTH_FILES, MONTH_FILES
+from meterline.sources.trip_files import (
+    MAIN_MONTH_FILES,
+    MONTH_FILES,
+    CsvOptions,
+    Uploads,
+    session_of,
+)
 
 
-def explore_durations(lines: DataFrame, folder: str, pattern: str = MONTH_FILES) -> JobOutput:
+def explore_durations(
+    uploads: Uploads, folder: str, pattern: str = MONTH_FILES, options: CsvOptions = CsvOptions()
+) -> JobOutput:
     """Clean the files that fit ``pattern`` and write the duration flow's charts to ``folder``."""
-    output = JobOutput(lines.sparkSession, folder)
-    trips, _ = ingest(lines, pattern, DURATION_CLEANING, output)
+    output = JobOutput(session_of(uploads), folder)
+    trips, _ = ingest(uploads, pattern, options, DURATION_CLEANING, output)
+    clustering = fit_zones(trips)
+    centres = clustering.to_table(output.spark)
     output.save_all(
         {
-            "zone_footprints": lambda: pickup_footprints(trips, fit_zones(trips).zones),
+            "zone_footprints": lambda: pickup_footprints(trips, clustering.zones),
+            "pickup_map": lambda: _with_centres(pickup_map(trips, clustering.zones), centres),
             "weekday": lambda: group_mean_interval(trips, ["pickup_day"], MINUTES, "mean_minutes"),
             "hour": lambda: group_summary(trips, ["pickup_hr"]),
             "passengers": lambda: with_shares(group_summary(trips, ["passenger_count"])),
@@ -52,10 +63,15 @@ def explore_durations(lines: DataFrame, folder: str, pattern: str = MONTH_FILES)
     return output
 
 
-def explore_fares(lines: DataFrame, folder: str, pattern: str = MAIN_MONTH_FILES) -> JobOutput:
+def explore_fares(
+    uploads: Uploads,
+    folder: str,
+    pattern: str = MAIN_MONTH_FILES,
+    options: CsvOptions = CsvOptions(),
+) -> JobOutput:
     """Clean the files that fit ``pattern`` and write the fare flow's charts to ``folder``."""
-    output = JobOutput(lines.sparkSession, folder)
-    clean, _ = ingest(lines, pattern, FARE_CLEANING, output)
+    output = JobOutput(session_of(uploads), folder)
+    clean, _ = ingest(uploads, pattern, options, FARE_CLEANING, output)
     trips = cast_columns(clean, ["passenger_count"], "int")
     by_passengers = group_summary(trips, ["passenger_count"], means={"mean_fare": FARE})
     output.save_all(
@@ -82,6 +98,14 @@ def explore_fares(lines: DataFrame, folder: str, pattern: str = MAIN_MONTH_FILES
     return output
 
 
+def _with_centres(cells: DataFrame, centres: DataFrame) -> DataFrame:
+    """A pickup map with each zone's centre. A zone without pickups gets one row without a cell."""
+    located = centres.selectExpr("zone_id", "latitude centre_latitude", "longitude centre_longitude")
+    unused = located.join(cells.select("zone_id").distinct(), "zone_id", "left_anti")
+    used = cells.join(located, "zone_id")
+    return used.unionByName(unused.withColumn("trips", F.lit(0)), allowMissingColumns=True)
+
+
 def _chart(name: str, table: DataFrame, item: list[str], measure: str | None = None) -> DataFrame:
     value: Column = F.col(measure) if measure else F.lit(None)
     return table.select(

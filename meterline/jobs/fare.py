@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.execution import cached, concurrently
+from meterline.execution import cached, computed, concurrently, small_table
 from meterline.functions.clock import time_text
 from meterline.jobs.output import JobOutput, ingest
 from meterline.models.baseline import Regressor, fit_mean
@@ -14,17 +14,18 @@ from meterline.models.boosting import fit_boosted
 from meterline.models.forest import fit_forest
 from meterline.models.linear import LinearModel, fit_linear
 from meterline.operators.cleaning import FARE_CLEANING
-from meterline.operators.evaluation import PREDICTION, regression_metrics, round_predictions
+from meterline.operators.evaluation import PREDICTION, round_predictions, scores_by_split
 from meterline.operators.features import fare_frame
 from meterline.operators.sampling import (
     DRAW,
+    SPLIT,
     held_out_rows,
     holdout_split,
     training_rows,
     with_draw,
 )
 from meterline.schema import FARE, FARE_FEATURES, PICKUP_TIME
-from meterline.sources.trip_files import LINE_KEY, MAIN_MONTH_FILES
+from meterline.sources.trip_files import LINE_KEY, MAIN_MONTH_FILES, CsvOptions, Uploads, session_of
 
 # How each fare model is fitted to training rows.
 FARE_MODELS: Mapping[str, Callable[[DataFrame], Regressor]] = {
@@ -39,42 +40,55 @@ TEST_SHARES = {"least_squares": 0.2, "forest": 0.2, "boosting": 0.1}
 
 
 def run_fare_job(
-    lines: DataFrame,
+    uploads: Uploads,
     folder: str,
     pattern: str = MAIN_MONTH_FILES,
+    options: CsvOptions = CsvOptions(),
     models: Mapping[str, Callable[[DataFrame], Regressor]] = FARE_MODELS,
     test_shares: Mapping[str, float] = TEST_SHARES,
 ) -> JobOutput:
-    """Clean the files that fit ``pattern``, then train and test the fare models side by side.
+    """Clean the files that fit ``pattern``, then train, store and test the fare models side by side.
 
-    Besides the tables of ``ingest``, ``folder`` receives each model's ``<model>_predictions``
-    for its test rows, also rounded to cents, a linear model's ``<model>_coefficients``, and a
-    ``summary`` with a row per model.
+    Besides the tables of ``ingest`` and the ``models``, ``folder`` receives each model's
+    ``<model>_predictions`` for its test rows, also rounded to cents, a linear model's
+    ``<model>_coefficients``, a ``scorecard`` of training beside test scores, and a ``summary`` with
+    a row per model.
     """
-    spark = lines.sparkSession
+    spark = session_of(uploads)
     output = JobOutput(spark, folder)
-    clean, _ = ingest(lines, pattern, FARE_CLEANING, output)
+    clean, _ = ingest(uploads, pattern, options, FARE_CLEANING, output)
     drawn = with_draw(clean, time_text(F.col(PICKUP_TIME)), tie_break=LINE_KEY)
     rows = fare_frame(drawn, *LINE_KEY, DRAW)
+    on_both_sides = rows.withColumn(SPLIT, F.explode(F.lit(["train", "test"])))
 
     def train_and_test(name: str) -> DataFrame:
-        train = test = rows
-        if name in test_shares:
-            split = holdout_split(rows, test_shares[name])
-            train, test = training_rows(split), held_out_rows(split)
-        model = output.models[name] = models[name](train)
-        if isinstance(model, LinearModel):
+        split = splits.get(test_shares.get(name), on_both_sides)
+        model = models[name](training_rows(split))
+        output.save_model(name, model)
+        if is_linear := isinstance(model, LinearModel):
             output.save(f"{name}_coefficients", model.coefficients(spark))
-        scored = model.transform(test).select(*LINE_KEY, FARE, PREDICTION)
-        scored = output.save(f"{name}_predictions", round_predictions(scored, "rounded_fare"))
-        return regression_metrics(scored, FARE).select(
-            F.lit(name).alias("model"),
-            F.lit(train.count()).cast("long").alias("train_rows"),
-            F.col("trips").alias("test_rows"),
-            *("mse", "rmse", "mae", "r2"),
-        )
+        scored = round_predictions(model.transform(split), "rounded_fare")
+        tested = held_out_rows(scored).select(*LINE_KEY, FARE, PREDICTION, "rounded_fare")
+        output.save(f"{name}_predictions", tested)
+        scores = scores_by_split(scored, FARE, "rounded_fare" if is_linear else None)
+        return computed(scores.select(F.lit(name).alias("model"), "*"))
 
     with cached(rows):
+        cuts = {share: partial(holdout_split, rows, share) for share in test_shares.values()}
+        splits = concurrently(spark, cuts)
         scores = concurrently(spark, {name: partial(train_and_test, name) for name in models})
-    output.save("summary", reduce(DataFrame.union, scores.values()))
+    scorecard = output.save("scorecard", reduce(DataFrame.union, scores.values()).coalesce(1))
+    output.save("summary", _summary(scorecard, list(models)))
     return output
+
+
+def _summary(scorecard: DataFrame, models: list[str]) -> DataFrame:
+    """Each model's numbers of rows and its test scores, also where it had no rows."""
+    found = {(row.model, row.split): row.asDict() for row in scorecard.collect()}
+    rows = []
+    for name in models:
+        train, test = (found.get((name, side), {"trips": 0}) for side in ("train", "test"))
+        rows.append((name, train["trips"], *map(test.get, ("trips", "mse", "rmse", "mae", "r2"))))
+    counts = "model string, train_rows bigint, test_rows bigint"
+    schema = f"{counts}, mse double, rmse double, mae double, r2 double"
+    return small_table(scorecard.sparkSession, rows, schema)

@@ -11,7 +11,7 @@ from meterline.models.baseline import Regressor
 from meterline.operators.cleaning import Cleaning, RowCounts
 from meterline.sources.stored import find_paths, save_table
 from meterline.sources.tables import register_trips
-from meterline.sources.trip_files import LINE_KEY, TripFiles
+from meterline.sources.trip_files import LINE_KEY, CsvOptions, TripFiles, Uploads, with_fixed_types
 
 
 class JobOutput(dict[str, DataFrame]):
@@ -41,33 +41,41 @@ class JobOutput(dict[str, DataFrame]):
 
         concurrently(self.spark, {name: partial(make_and_save, name) for name in makers})
 
-    def save_models(self) -> None:
-        """Write each model to ``models/<name>``."""
-        for name, model in self.models.items():
-            model.save(self.path(f"models/{name}"))
+    def save_counts(self, counts: RowCounts, flow: str) -> None:
+        """Report the rows before and after a flow's cleaning, and write them as ``row_counts``."""
+        counts.report(flow)
+        schema = "raw_rows bigint, clean_rows bigint"
+        self.save("row_counts", small_table(self.spark, [counts], schema))
+
+    def save_model(self, name: str, model: Regressor) -> None:
+        """Write a model to ``models/<name>``."""
+        model.save(self.path(f"models/{name}"))
+        self.models[name] = model
+
+
+def open_files(uploads: Uploads, pattern: str, options: CsvOptions, output: JobOutput) -> TripFiles:
+    """The files that fit ``pattern``. Every refused one is listed in the table ``refused_files``."""
+    files = TripFiles.open(uploads, pattern, options)
+    output.save("refused_files", files.refused())
+    files.report_refused(listed_in=output.path("refused_files"))
+    return files
 
 
 def ingest(
-    lines: DataFrame, pattern: str, cleaning: Cleaning, output: JobOutput
+    uploads: Uploads, pattern: str, options: CsvOptions, cleaning: Cleaning, output: JobOutput
 ) -> tuple[DataFrame, RowCounts]:
     """Parse and clean the files that fit ``pattern``, once for the whole job.
 
     The raw trips become the view ``yellow_taxi``. The tables ``clean_trips``, ``row_counts`` and
     ``refused_files`` are written, and later steps read the first instead of the text.
     """
-    files = TripFiles.from_lines(lines, pattern)
-    files.report_refused()
-    raw = files.trips(*LINE_KEY)
+    raw = open_files(uploads, pattern, options, output).trips(*LINE_KEY)
     register_trips(raw.drop(*LINE_KEY))
 
     read = Observation()
-    clean = cleaning.clean(raw.observe(read, F.count("*").alias("rows")))
-    output.save_all({"clean_trips": lambda: clean, "refused_files": files.refused})
-    clean_rows = output["clean_trips"].count()
+    observed = with_fixed_types(raw).observe(read, F.count("*").alias("rows"))
+    clean_rows = output.save("clean_trips", cleaning.clean(observed)).count()
     # When nothing is left, Spark may have pruned the observation away with the empty plan.
     counts = RowCounts(read.get["rows"] if clean_rows else raw.count(), clean_rows)
-    counts.report(cleaning.name)
-    output.save(
-        "row_counts", small_table(output.spark, [counts], "raw_rows bigint, clean_rows bigint")
-    )
+    output.save_counts(counts, cleaning.name)
     return output["clean_trips"], counts

@@ -7,28 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.execution import cached
-from meterline.jobs.output import JobOutput
+from meterline.jobs.output import JobOutput, open_files
 from meterline.operators.cleaning import DURATION_CLEANING, Cleaning
 from meterline.operators.file_audit import BLANK, FAULTS, faulty_lines
-from meterline.sources.trip_files import TripFiles
+from meterline.sources.trip_files import CsvOptions, Uploads, session_of
 
 
-def validate_files(lines: DataFrame, folder: str, pattern: str = "*") -> JobOutput:
+def validate_files(uploads: Uploads, folder: str, pattern: str = "*") -> JobOutput:
     """Check the files that fit ``pattern`` against the trip schema.
 
     ``folder`` receives the ``refused_files``, a ``quarantine`` of the other files' damaged lines,
     and a ``summary`` that counts each file's lines by kind. A refused file's counts are null.
     """
-    output = JobOutput(lines.sparkSession, folder)
-    files = TripFiles.from_lines(lines, pattern)
-    files.report_refused()
-    with cached(faulty_lines(files.body_lines())) as faulty:
-        output.save_all(
-            {
-                "quarantine": lambda: faulty.where(F.col("reason") != BLANK),
-                "refused_files": files.refused,
-            }
-        )
+    output = JobOutput(session_of(uploads), folder)
+    files = open_files(uploads, pattern, CsvOptions(), output)
+    with cached(faulty_lines(files.body_lines().select(files.lines.columns))) as faulty:
+        output.save("quarantine", faulty.where(F.col("reason") != BLANK))
         output.save("summary", _count_lines(files.catalog, faulty))
     return output
 
@@ -40,7 +34,7 @@ def _count_lines(catalog: DataFrame, faulty: DataFrame) -> DataFrame:
     counts = {fault: F.coalesce(fault, F.lit(0)) for fault in FAULTS}
     counts["good"] = F.col("total_lines") - 1 - reduce(operator.add, counts.values())
     return catalog.join(by_file, "file_path", "left").select(
-        *catalog.columns,
+        *("file_path", "header_ok", "total_lines"),
         *(F.when(F.col("header_ok"), n).alias(f"{kind}_lines") for kind, n in counts.items()),
     )
 

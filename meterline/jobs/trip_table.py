@@ -3,64 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.execution import cached, concurrently
-from meterline.operators.joins import divide_by_ids
-from meterline.operators.versions import VERSION_COLUMNS, latest_versions, supersede
+from meterline.execution import concurrently
+from meterline.operators.versions import latest_versions
 from meterline.schema import FEED_SCHEMA
 from meterline.sources.stored import BatchTable
+from meterline.sources.versioned import VersionTable
 
 
-class TripTable:
-    """One row per trip, with the id and times of the message that last set it, if any.
+class TripTable(VersionTable):
+    """One row per trip, with the id and times of the message that last set it, if any."""
 
-    The table is a snapshot plus the changes since. An upsert writes only the rows that it
-    changes, so its cost follows the batch and not the table. ``compact`` folds the changes into a
-    new snapshot. Any step that stopped halfway can simply be run again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self._snapshots = BatchTable(spark, f"{folder}/snapshots", FEED_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str, **layout: int):
+        super().__init__(spark, folder, FEED_SCHEMA, **layout)
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", FEED_SCHEMA)
 
-    def _changes(self) -> BatchTable:
-        """The changes since the last snapshot."""
-        path = f"{self.folder}/changes/before_snapshot_{self._snapshots.next_batch()}"
-        return BatchTable(self.spark, path, FEED_SCHEMA)
-
     def create(self, trips: DataFrame) -> None:
         """Start the table from trips with unique ids, unless it has been started already."""
-        if not self._snapshots.batches():
-            self._snapshots.write(0, trips.to(FEED_SCHEMA))
+        if not self.is_started():
+            self.start(trips.to(FEED_SCHEMA))
 
     def upsert(self, messages: DataFrame) -> None:
         """Apply a batch of messages. Copies, replays and outdated versions change nothing."""
-        if not self._snapshots.batches():
-            raise ValueError(f"There is no trip table in {self.folder}; create it first.")
-        changes = self._changes()
-        amended = self._snapshots.read_last().where(F.col("message_id").isNotNull())
-        history = amended.select(*VERSION_COLUMNS).union(changes.read().select(*VERSION_COLUMNS))
-
-        def store_winners() -> None:
-            with cached(latest_versions(messages)) as offered:
-                changes.write(changes.next_batch(), supersede(offered, history).drop("replaced"))
-
-        def set_aside_strays() -> None:
-            strays = messages.where(F.col("trip_id").isNull())
-            self._quarantine.write(self._quarantine.next_batch(), strays)
-
-        concurrently(self.spark, {"winners": store_winners, "strays": set_aside_strays})
-
-    def read(self) -> DataFrame:
-        """The current version of every trip."""
-        changes = self._changes().read().drop("batch")
-        _, untouched = divide_by_ids(self._snapshots.read_last(), changes.select("trip_id"))
-        return latest_versions(changes).unionByName(untouched)
-
-    def compact(self) -> None:
-        """Write the current table as a new snapshot, which is then read without a join."""
-        self._snapshots.write(self._snapshots.next_batch(), self.read())
+        if not self.is_started():
+            raise ValueError(f"There is no trip table in {self._folder}; create it first.")
+        strays = messages.where(F.col("trip_id").isNull())
+        steps = {
+            "versions": lambda: self.append(latest_versions(messages)),
+            "strays": lambda: self._quarantine.write(self._quarantine.next_batch(), strays),
+        }
+        concurrently(self._spark, steps)
 
     def quarantined(self) -> DataFrame:
         """The messages that named no trip, each once."""

@@ -3,38 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.csv_fields import is_blank, is_routine, looks_like, split_fields
+from meterline.functions.csv_fields import (
+    fitting_types,
+    is_blank,
+    is_routine,
+    narrowest_type,
+    split_fields,
+    type_set,
+)
 from meterline.schema import TRIP_FIELDS
 from meterline.sources.trip_files import FIELD_TYPES, parse_lines
 
 BLANK, WRONG_WIDTH, UNREADABLE = FAULTS = ("blank", "wrong_width", "unreadable")
 
-# The types that a column can be given, narrowest first, each with its bit in a set of types.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
-
-
-def _types(*names: str) -> int:
-    return sum(_TYPE_BITS[name] for name in names)
-
-
-def _fitting_types(field: Column) -> Column:
-    """The set of types that can hold a field."""
-
-    def holds(kind: str) -> Column:
-        return field.try_cast(kind).isNotNull()
-
-    whole_number = (
-        F.when(holds("int"), _types("int", "bigint", "double"))
-        .when(holds("bigint"), _types("bigint", "double"))
-        .otherwise(_types("double"))
-    )
-    return (
-        F.when(looks_like(field, "int"), whole_number)
-        .when(looks_like(field, "double"), _types("double"))
-        .when(looks_like(field, "timestamp_ntz") & holds("timestamp_ntz"), _types("timestamp"))
-        .otherwise(_types())
-    )
-
 
 def _types_of_routine_field(field: Column, at: Column) -> Column:
     """The same for most fields of a routine trip line, without matching each one; else null."""
@@ -42,10 +23,10 @@ def _types_of_routine_field(field: Column, at: Column) -> Column:
     def declared(wanted: str) -> Column:
         return at.isin([place for place, kind in enumerate(FIELD_TYPES) if kind == wanted])
 
-    number = F.when(field.contains("."), _types("double")).when(
-        F.octet_length(field) <= 9, _types("int", "bigint", "double")
+    number = F.when(field.contains("."), type_set("double")).when(
+        F.octet_length(field) <= 9, type_set("int", "bigint", "double")
     )
-    return F.when(declared("timestamp_ntz"), _types("timestamp")).when(~declared("string"), number)
+    return F.when(declared("timestamp_ntz"), type_set("timestamp")).when(~declared("string"), number)
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -60,7 +41,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     names = headers.select("file_path", each_field.alias("at", "column_name"))
 
     known_types = F.when(F.col("routine"), _types_of_routine_field(field, F.col("at")))
-    types = F.bit_and(F.coalesce(known_types, _fitting_types(field)))
+    types = F.bit_and(F.coalesce(known_types, fitting_types(field)))
     contents = (
         lines.where("line_no > 1")
         .withColumn("routine", is_routine(text, FIELD_TYPES))
@@ -69,13 +50,12 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .groupBy("file_path", "at")
         .agg(F.count("*").alias("filled"), types.alias("types"))
     )
-    choices = (F.when(F.col("types").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items())
     return names.join(contents, ["file_path", "at"], "left").select(
         "file_path",
         (F.col("at") + 1).alias("field_no"),
         "column_name",
         F.coalesce("filled", F.lit(0)).alias("filled"),
-        F.coalesce(*choices, F.lit("string")).alias("inferred_type"),
+        narrowest_type(F.col("types")).alias("inferred_type"),
     )
 
 

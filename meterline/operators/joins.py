@@ -22,34 +22,38 @@ def join_on_groups(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+def rows_with_keys(
+    rows: DataFrame, keys: DataFrame, spread_by: str, others: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key is in the one column of ``keys``, which should be cheap to read.
 
-    A handful of keys becomes a filter and a longer list is broadcast. Beyond that the rows are
-    shuffled, and the column ``spread_by`` deals those of one key over many tasks.
+    A handful of keys becomes a filter. If they are too many to broadcast but all ``others`` that
+    the rows hold are few, those are broadcast instead. Otherwise it is ``attach_by_key``.
     """
     [key] = keys.columns
     if len(listed := keys.take(LISTED_KEYS + 1)) <= LISTED_KEYS:
         return rows.where(F.col(key).isin([value for (value,) in listed]))
-    if keys.count() <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), key, "left_semi").select(rows.columns)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, copies.columns, "left_semi").select(rows.columns)
+    if others is not None and keys.count() > BROADCAST_KEYS >= others.count():
+        return rows.join(F.broadcast(others), key, "left_anti").select(rows.columns)
+    return attach_by_key(rows, keys, key, spread_by).select(rows.columns)
 
 
-def divide_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id, never null, is in the one column of ``ids``, and the other rows.
+def attach_by_key(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join rows to a narrow table that has each key once and is cheap to read.
 
-    Only rows within the range of ``ids`` take part in a join. Ids are given in order of arrival
-    and the ones asked for are mostly recent, so that leaves out most of a long history.
+    A short table is broadcast. Beyond that the rows are shuffled, and the column ``spread_by``
+    deals those of one key over many tasks.
     """
+    if table.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(table), key)
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [key, "salt"]).drop("salt")
+
+
+def divide_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is in the one column of ``ids``, and the other rows."""
     [key] = ids.columns
-    count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = F.col(key).between(lowest, highest) if count else F.lit(False)
-    ids = F.broadcast(ids) if count <= BROADCAST_IDS else ids
-    among, others = (
-        rows.where(in_range).join(ids, key, how).select(rows.columns)
-        for how in ("left_semi", "left_anti")
-    )
-    return among, others.union(rows.where(~in_range))
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    among, others = (rows.join(ids, key, how) for how in ("left_semi", "left_anti"))
+    return among.select(rows.columns), others.select(rows.columns)

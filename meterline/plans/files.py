@@ -5,20 +5,53 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.jobs.duration import run_duration_job
 from meterline.jobs.exploration import explore_durations, explore_fares
 from meterline.jobs.fare import run_fare_job
+from meterline.jobs.inspection import month_drift, query_files
 from meterline.jobs.quality import validate_files
+from meterline.jobs.scoring import score_durations, score_fares
 from meterline.operators.file_audit import infer_schemas
 from meterline.plans.inputs import file_lines
 from meterline.session import scratch_folder
-from meterline.sources.trip_files import MONTH_FILES, TripFiles
+from meterline.sources.trip_files import LINE_KEY, MONTH_FILES, CsvOptions, TripFiles
+
+# Per day and vendor: trips, repeats, takings, and totals that are not the sum of their charges.
+DAILY_TAKINGS = """
+SELECT
+    date(tpep_pickup_datetime) AS pickup_date,
+    vendorid,
+    sum(copies) AS trips,
+    count(*) AS distinct_trips,
+    sum(copies * total_amount) AS total_sum,
+    sum(if(abs(total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount
+        + improvement_surcharge)) > 0.005D, copies, 0)) AS unbalanced_trips
+FROM (SELECT *, count(*) AS copies FROM yellow_taxi GROUP BY ALL)
+GROUP BY ALL
+"""
 
 
 def read_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All headed files of the month as one typed table, damaged lines and repeats included."""
-    files = TripFiles.from_lines(file_lines(spark, data_dir), MONTH_FILES)
+    files = TripFiles.open(file_lines(spark, data_dir), MONTH_FILES)
     files.report_refused()
     return files.trips()
 
 
+def read_mixed_layout_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's trips by file and line, also from files without a header or with reordered ones."""
+    files = TripFiles.open(file_lines(spark, data_dir), MONTH_FILES, CsvOptions(header="per_file"))
+    files.report_refused()
+    return files.trips(*LINE_KEY, "layout")
+
+
+def file_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's SQL over the month's raw files: here, takings reconciled per day and vendor."""
+    return query_files(file_lines(spark, data_dir), DAILY_TAKINGS)
+
+
+def month_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each other month's fares, minutes and features are from the training month's."""
+    return month_drift(file_lines(spark, data_dir))
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column names and types, to reveal files that drift from the trip schema."""
     return infer_schemas(file_lines(spark, data_dir))
@@ -42,6 +75,32 @@ def fare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_fare_job(file_lines(spark, data_dir), folder)["summary"]
 
 
+def fare_job_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare flow's training scores beside its test scores, to show which models overfit."""
+    folder = scratch_folder(spark, "fare-job")
+    return run_fare_job(file_lines(spark, data_dir), folder)["scorecard"]
+
+
+def fare_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next month's fares, predicted by the four models that the fare flow stored."""
+    lines, folder = file_lines(spark, data_dir), scratch_folder(spark, "fare-scoring")
+    run_fare_job(lines, f"{folder}/trained")
+    return score_fares(lines, f"{folder}/scored", f"{folder}/trained")["predictions"]
+
+
+def duration_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next month's daily errors under the zones and model that the duration flow stored."""
+    lines, folder = file_lines(spark, data_dir), scratch_folder(spark, "duration-scoring")
+    run_duration_job(lines, f"{folder}/trained")
+    return score_durations(lines, f"{folder}/scored", f"{folder}/trained")["summary"]
+
+
+def fitted_zone_pickup_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's clean pickups per map cell and per zone learned from its dropoffs."""
+    folder = scratch_folder(spark, "duration-charts")
+    return explore_durations(file_lines(spark, data_dir), folder)["pickup_map"]
+
+
 def duration_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind the duration flow's charts, from the month's files."""
     folder = scratch_folder(spark, "duration-charts")

@@ -49,6 +49,16 @@ def file_trips(pattern: str) -> str:
 
 MONTH_TRIPS = f"SELECT * EXCLUDE (file_path) FROM {file_trips('yellow_tripdata_2016_02*.csv')}"
 
+RECONCILED_TAKINGS = f"""
+SELECT tpep_pickup_datetime::DATE AS pickup_date, vendorid, count(*) AS trips,
+       count(*) FILTER (copy = 1) AS distinct_trips, sum(total_amount) AS total_sum,
+       count(*) FILTER (abs(total_amount - (fare_amount + extra + mta_tax + tip_amount
+           + tolls_amount + improvement_surcharge)) > 0.005) AS unbalanced_trips
+FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(TRIP_FIELDS)}) AS copy
+      FROM ({MONTH_TRIPS}))
+GROUP BY ALL
+"""
+
 _FITTING = (
     f"WHEN count({_read('field', kind)}) = filled THEN '{kind.removesuffix('_ntz')}'"
     for kind in _TYPES

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from meterline.execution import small_table
 
+SPAN_BATCHES = 128
+
 
 def save_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to a path that does not exist yet, and return the table as stored there."""
@@ -32,6 +34,7 @@ class BatchTable:
 
     Every attempt at a batch goes to a folder of its own, and counts once Spark has marked that
     folder complete. Readers take one complete attempt per batch, so repeating a batch is harmless.
+    Batches are filed in spans, so that finding the recent ones does not list all the old ones.
     """
 
     spark: SparkSession
@@ -41,33 +44,44 @@ class BatchTable:
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of a batch."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batch={batch}/attempt=a{uuid.uuid4().hex}")
+        folder = f"span={batch // SPAN_BATCHES}/batch={batch}/attempt=a{uuid.uuid4().hex}"
+        writer.parquet(f"{self.path}/{folder}")
 
-    def _folders(self) -> dict[int, str]:
-        markers = find_paths(self.spark, f"{self.path}/batch=*/attempt=*/_SUCCESS")
+    def _folders(self, span: int | str = "*") -> dict[int, str]:
+        markers = find_paths(self.spark, f"{self.path}/span={span}/batch=*/attempt=*/_SUCCESS")
         folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
         return {int(folder.split("/")[-2].removeprefix("batch=")): folder for folder in folders}
 
-    def batches(self, before: float = math.inf) -> list[int]:
-        """The numbers of the stored batches that are below ``before``, in ascending order."""
-        return sorted(batch for batch in self._folders() if batch < before)
+    def batches(self) -> list[int]:
+        """The numbers of all stored batches, in ascending order."""
+        return sorted(self._folders())
+
+    def last_batch(self, before: float = math.inf) -> int:
+        """The number of the last stored batch below ``before``, or -1."""
+        spans = (path.rpartition("=")[2] for path in find_paths(self.spark, f"{self.path}/span=*"))
+        for span in sorted(map(int, spans), reverse=True):
+            if earlier := [batch for batch in self._folders(span) if batch < before]:
+                return max(earlier)
+        return -1
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch."""
-        return max(self.batches(), default=-1) + 1
+        return self.last_batch() + 1
 
-    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, followed by their ``batch`` number."""
-        folders = self._folders()
+        spans = ["*"] if batches is None else {batch // SPAN_BATCHES for batch in batches}
+        folders = {batch: path for span in spans for batch, path in self._folders(span).items()}
         wanted = [folders[batch] for batch in (folders if batches is None else batches)]
         if not wanted:
             return small_table(self.spark, [], self.schema).withColumn("batch", F.lit(0))
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*wanted).drop("attempt")
+        return reader.parquet(*wanted).drop("span", "attempt")
 
     def read_last(self, before: float = math.inf) -> DataFrame:
         """The rows of the last batch with a number below ``before``."""
-        return self.read(self.batches(before)[-1:]).drop("batch")
+        last = self.last_batch(before)
+        return self.read([last] if last >= 0 else []).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -85,18 +99,25 @@ class UpdateLog:
     def update(self, batch: int, rows: DataFrame) -> None:
         """Store a batch. Batches must be numbered consecutively from 0."""
         if batch > 0 and batch % self.whole_every == 0:
-            rows = self._latest(self.entries(batch).union(rows.withColumn("batch", F.lit(batch))))
+            rows = self._combined(self.entries(batch).union(rows.withColumn("batch", F.lit(batch))))
         self.table.write(batch, rows)
 
     def entries(self, before: float = math.inf) -> DataFrame:
         """The rows current ``before`` a batch, among some outdated ones. It takes no shuffle."""
-        last = max(self.table.batches(before), default=-1)
+        last = self.table.last_batch(before)
         return self.table.read(range(max(last - last % self.whole_every, 0), last + 1))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self.entries())
+        return self._combined(self.entries())
 
-    def _latest(self, entries: DataFrame) -> DataFrame:
+    def _combined(self, entries: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*entries.drop("batch").columns), "batch")
         return entries.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")
+
+
+class CountLog(UpdateLog):
+    """An ``UpdateLog`` whose batches add to the ``trips`` of their keys instead of replacing them."""
+
+    def _combined(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self.keys).agg(F.sum("trips").alias("trips")).where("trips <> 0")

@@ -7,29 +7,70 @@ one costs only its own rows.
 import logging
 import re
 from dataclasses import dataclass
+from functools import reduce
+from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.execution import computed, fenced, small_table
-from meterline.functions.csv_fields import is_blank, value_of, well_formed_fields
-from meterline.operators.joins import rows_with_keys
-from meterline.schema import FILE_LINE_SCHEMA, TRIP_FIELDS, TRIP_SCHEMA
+from meterline.execution import computed, fenced
+from meterline.functions.csv_fields import (
+    fitting_types,
+    is_blank,
+    narrowest_type,
+    read_field,
+    split_fields,
+    value_of,
+    well_formed_fields,
+)
+from meterline.operators.joins import attach_by_key, rows_with_keys
+from meterline.schema import TRIP_FIELDS, TRIP_SCHEMA
 from meterline.session import scratch_folder
+from meterline.sources import file_lines
 from meterline.sources.stored import save_table
 
 log = logging.getLogger(__name__)
 
-HEADER = ",".join(TRIP_FIELDS)
 FIELD_TYPES = tuple(field.dataType.simpleString() for field in TRIP_SCHEMA)
 LINE_KEY = ("file_path", "line_no")
 
-# File names: of any month, of all uploads for one month, and of each garage's main file for it.
+# File names: of any month, of all uploads for one month, of each garage's main file for it, and of
+# all uploads for the month after.
 ALL_FILES = "yellow_tripdata_*.csv"
 MONTH_FILES = "yellow_tripdata_2016_02*.csv"
 MAIN_MONTH_FILES = "yellow_tripdata_2016_02.csv"
+NEXT_MONTH_FILES = "yellow_tripdata_2016_03*.csv"
 
-_REFUSALS_LOGGED = 20
+# A table of lines, or the path of a folder of files.
+Uploads = DataFrame | str
+Header = Literal["present", "absent", "per_file"]
+Types = Literal["fixed", "inferred"]
+
+_STANDARD_PLACES = list(range(len(TRIP_FIELDS)))
+
+
+@dataclass(frozen=True)
+class CsvOptions:
+    """How files are laid out.
+
+    With the header ``present``, line 1 must name the trip fields in their standard order. If it is
+    ``absent``, all lines are data in that order. ``per_file`` takes a line 1 that names all fields
+    in any order as a header, and one that names none as data. Other files are refused whole.
+
+    ``inferred`` types are for each column the narrowest that holds all its fields, at the cost of
+    another pass; where ``fixed`` ones would make a field null, the column becomes text instead.
+    """
+
+    sep: str = ","
+    header: Header = "present"
+    types: Types = "fixed"
+
+    def __post_init__(self):
+        if len(self.sep) != 1 or self.sep in '"\r\n':
+            raise ValueError("The separator must be one character, and no quote or line end.")
+        for value, kind in ((self.header, Header), (self.types, Types)):
+            if value not in get_args(kind):
+                raise ValueError(f"{value!r} is none of {', '.join(get_args(kind))}.")
 
 
 def _name_matches(pattern: str) -> Column:
@@ -39,6 +80,23 @@ def _name_matches(pattern: str) -> Column:
     return F.substring_index("file_path", "/", -1).rlike(rf"\A{name}\z")
 
 
+def _layout(first_line: Column, options: CsvOptions) -> dict[str, Column]:
+    """A file's ``layout``, null if it is refused, and the ``places`` of its fields if unusual."""
+    places, standard = F.lit(None), F.lit(_STANDARD_PLACES)
+    if options.header == "absent":
+        layout = F.lit("headless")
+    elif options.header == "present":
+        layout = F.when(F.lower(first_line) == options.sep.join(TRIP_FIELDS), "headed")
+    else:
+        names, wanted = split_fields(F.lower(first_line), options.sep), F.lit(list(TRIP_FIELDS))
+        headed = F.sort_array(names) == F.sort_array(wanted)
+        headless = first_line.isNull() | ~F.arrays_overlap(names, wanted)
+        layout = F.when(headed, "headed").when(headless, "headless")
+        places = F.when(headed, F.transform(wanted, lambda name: F.array_position(names, name) - 1))
+    places = F.coalesce(places.cast("array<int>"), standard)
+    return {"layout": layout, "places": F.nullif(places, standard) if options.sep == "," else places}
+
+
 def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns and the 19 trip fields of each line, null if missing or unreadable."""
     fields = well_formed_fields(F.col("line_text"), FIELD_TYPES).alias("fields")
@@ -49,89 +107,110 @@ def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     return fenced(fenced(lines.select(*keep, fields)).select(*keep, *values))
 
 
+def with_fixed_types(trips: DataFrame) -> DataFrame:
+    """Convert inferred types to the trip schema's. A value that does not fit becomes null."""
+    found, converted = dict(trips.dtypes), {}
+    for name, kind in zip(TRIP_FIELDS, FIELD_TYPES):
+        if found[name] != kind:
+            text = F.col(name).cast("string")
+            whole = F.regexp_replace(text, r"\.0$", "") if found[name] == "double" else text
+            converted[name] = read_field(whole, kind)
+    return trips.withColumns(converted)
+
+
 @dataclass(frozen=True)
 class TripFiles:
     """A set of CSV files.
 
-    ``catalog`` lists them, with ``header_ok`` and ``total_lines``, and is already computed. Their
-    text is in ``lines``, as ``file_path``, ``line_no`` from 1, and ``line_text``.
+    ``catalog`` lists them, with ``header_ok``, ``total_lines``, ``layout`` and ``places``, and is
+    already computed. Their text is in ``lines``, among that of the ``other_files``.
     """
 
     lines: DataFrame
     catalog: DataFrame
+    other_files: DataFrame
+    options: CsvOptions
 
     @classmethod
-    def from_lines(
-        cls, lines: DataFrame, pattern: str = "*", known: DataFrame | None = None
+    def open(
+        cls,
+        uploads: Uploads,
+        pattern: str = "*",
+        options: CsvOptions = CsvOptions(),
+        known: DataFrame | None = None,
     ) -> "TripFiles":
-        """The files in a table of lines whose names fit ``pattern``, less any ``known`` paths."""
-        # A plain test that Parquet can skip row groups by. The full one runs once per file.
-        lines = lines.where(F.col("file_path").contains(max(re.split(r"[*?]", pattern), key=len)))
-        # Two scans, so that the text is read only where a first line can be.
-        sizes = lines.select("file_path", F.lit(False).alias("ok"), F.lit(1).alias("lines"))
-        headers = lines.where(F.col("line_no") == 1).select(
-            "file_path", F.lower("line_text") == HEADER, F.lit(0)
-        )
-        catalog = (
-            sizes.union(headers)
-            .groupBy("file_path")
-            .agg(F.bool_or("ok").alias("header_ok"), F.sum("lines").alias("total_lines"))
-        )
+        """The files whose names fit ``pattern``, less those whose ``file_path`` is ``known``."""
+        if isinstance(uploads, str):
+            lines, files = file_lines.from_folder(session_of(uploads), uploads, pattern, known)
+        else:
+            lines, files = file_lines.from_table(uploads, pattern)
+        chosen = _name_matches(pattern)
         if known is not None:
-            catalog = catalog.join(known, "file_path", "left_anti")
-        return cls(lines, computed(catalog).where(_name_matches(pattern)))
+            seen = known.select("file_path", F.lit(True).alias("seen")).distinct()
+            files, chosen = files.join(seen, "file_path", "left"), chosen & F.isnull("seen")
+        described = files.withColumns(_layout(F.col("first_line"), options)).select(
+            "file_path",
+            F.col("layout").isNotNull().alias("header_ok"),
+            *("total_lines", "layout", "places", chosen.alias("chosen")),
+        )
+        listed = computed(described)
+        others = listed.where("NOT chosen").select("file_path")
+        return cls(lines, listed.where("chosen").drop("chosen"), others, options)
 
     def refused(self) -> DataFrame:
-        """The paths of the files whose first line is not the trip header."""
-        return self.catalog.where(~F.col("header_ok")).select("file_path")
+        """The paths of the files whose first line does not fit the options."""
+        return self.catalog.where("NOT header_ok").select("file_path")
+
+    def report_refused(self, listed_in: str | None = None) -> None:
+        """Log how many files are refused, if any, and the table that lists all of them.
 
-    def report_refused(self) -> None:
-        """Log how many files are refused, naming the first few."""
-        refused = self.refused()
-        if named := sorted(row.file_path for row in refused.take(_REFUSALS_LOGGED)):
-            count = len(named) if len(named) < _REFUSALS_LOGGED else refused.count()
-            log.warning("Refused %d files without the trip header: %s", count, ", ".join(named))
+        Unless the caller has them ``listed_in`` a table, one is written to the shared folder.
+        """
+        if not self.refused().isEmpty():
+            if listed_in is None:
+                listed_in = scratch_folder(self.lines.sparkSession, "refused-files")
+                save_table(self.refused(), listed_in)
+            log.warning("Refused %d files for their header; see %s", self.refused().count(), listed_in)
 
     def body_lines(self) -> DataFrame:
-        """The lines after the header, of the files that are not refused."""
-        accepted = self.catalog.where("header_ok").select("file_path")
-        return rows_with_keys(self.lines.where("line_no > 1"), accepted, spread_by="line_no")
+        """The data lines of the files that are not refused, with their ``layout`` and ``places``."""
+        accepted = self.catalog.where("header_ok").select("file_path", "layout", "places")
+        if self.options.header == "per_file":
+            lines = attach_by_key(self.lines, accepted, "file_path", spread_by="line_no")
+        else:
+            others = self.refused().union(self.other_files)
+            lines = rows_with_keys(self.lines, accepted.select("file_path"), "line_no", others)
+            lines = lines.withColumns(_layout(F.lit(self.options.sep.join(TRIP_FIELDS)), self.options))
+        return lines.where("line_no > 1 OR layout = 'headless'")
 
     def trips(self, *keep: str) -> DataFrame:
         """A typed row for each body line that is not blank, led by the lines' ``keep`` columns."""
-        return parse_lines(self.body_lines().where(~is_blank(F.col("line_text"))), *keep)
-
-
-def read_lines(
-    spark: SparkSession, folder: str, pattern: str = "*", known: DataFrame | None = None
-) -> DataFrame:
-    """The table of lines of the files at any depth in ``folder`` whose names fit ``pattern``.
-
-    Files whose ``file_path`` is among the ``known`` are not opened. Spark reads a large file in
-    blocks, and the lines are numbered from the blocks' sizes, without bringing a file together.
-    """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    listing = reader.load(folder, "binaryFile").select("path", "_metadata.file_path")
-    if known is not None:
-        listing = listing.join(known, "file_path", "left_anti")
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in listing.collect()]
-    if not paths:
-        return small_table(spark, [], FILE_LINE_SCHEMA)
-
-    text = spark.read.text(paths).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line_text"),
-    )
-    # Stored, since another read might cut other blocks, for instance after losing an executor.
-    text = save_table(text, scratch_folder(spark, "lines"))
-    sizes = text.groupBy("file_path", "block").agg(
-        F.count("*").alias("lines"), F.max("row").alias("last_row")
-    )
-    last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
-    shift = (last_line - F.col("last_row")).alias("shift")
-    blocks = computed(sizes.select("file_path", "block", shift))
-    return text.join(blocks, ["file_path", "block"]).select(
-        "file_path", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
-    )
+        lines = self.body_lines().where(~is_blank(F.col("line_text")))
+        if self.options.sep != "," or self.options.types == "inferred":
+            return self._parse_by_place(lines, keep)
+        parts = [parse_lines(lines.where("places IS NULL"), *keep)]
+        if not self.catalog.where("places IS NOT NULL").isEmpty():
+            parts.append(self._parse_by_place(lines.where("places IS NOT NULL"), keep))
+        return reduce(DataFrame.union, parts)
+
+    def _parse_by_place(self, lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+        """Parse field by field, which is slower than ``parse_lines`` but takes any layout."""
+        split = split_fields(F.col("line_text"), self.options.sep).alias("split")
+        places = F.coalesce("places", F.lit(_STANDARD_PLACES))
+        ordered = F.transform(places, lambda place: F.get("split", place)).alias("fields")
+        fields = fenced(fenced(lines.select(*keep, "places", split)).select(*keep, ordered))
+        kinds = _inferred_types(fields) if self.options.types == "inferred" else FIELD_TYPES
+        values = (read_field(F.get("fields", at), kind) for at, kind in enumerate(kinds))
+        return fenced(fields.select(*keep, *values).toDF(*keep, *TRIP_FIELDS))
+
+
+def _inferred_types(fields: DataFrame) -> list[str]:
+    each = fields.select(F.posexplode("fields").alias("at", "field")).where("field <> ''")
+    narrowest = narrowest_type(F.bit_and(fitting_types(F.col("field"))))
+    found = dict(each.groupBy("at").agg(narrowest).collect())
+    return [found.get(at, "string").replace("timestamp", "timestamp_ntz") for at in _STANDARD_PLACES]
+
+
+def session_of(uploads: Uploads) -> SparkSession:
+    """The session of a table of lines, or for a folder the active one."""
+    return SparkSession.active() if isinstance(uploads, str) else uploads.sparkSession

@@ -7,15 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.execution import cached
 from meterline.operators.cleaning import FARE_CLEANING, all_hold
 from meterline.operators.versions import VERSION_COLUMNS, latest_versions, supersede
-from meterline.sources.stored import BatchTable, UpdateLog
+from meterline.sources.stored import BatchTable, CountLog
+from meterline.sources.versioned import VersionTable
 from meterline.streaming.common import for_each_batch
 
 _CHARGE = "passenger_count int, fare_amount double, tip_amount double"
 _VERSION = f"trip_id bigint, sent_at timestamp_ntz, message_id bigint, charge struct<{_CHARGE}>"
 
 
-def _tally(spark: SparkSession, folder: str) -> BatchTable:
-    return BatchTable(spark, f"{folder}/tally", f"{_CHARGE}, trips bigint")
+def _tally(spark: SparkSession, folder: str) -> CountLog:
+    table = BatchTable(spark, f"{folder}/tally", f"{_CHARGE}, trips bigint")
+    return CountLog(table, ["passenger_count", "fare_amount", "tip_amount"])
 
 
 def start_passenger_fares(
@@ -25,20 +27,20 @@ def start_passenger_fares(
 
     ``versions`` holds each trip's current version. ``tally`` counts trips per passenger
     count, fare and tip. Being whole numbers, its counts keep no trace of a withdrawn version,
-    where running sums of amounts would keep its rounding error.
+    where running sums of amounts would keep its rounding error. A batch reads only the blocks of
+    versions that hold its trips, and writes only what it changes.
     """
     spark = messages.sparkSession
-    versions = UpdateLog(BatchTable(spark, f"{folder}/versions", _VERSION), ["trip_id"])
+    versions = VersionTable(spark, f"{folder}/versions", _VERSION)
     tally = _tally(spark, folder)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        history = versions.entries(before=batch)
         with (
             cached(latest_versions(arrived)) as offered,
-            cached(supersede(offered, history)) as changes,
+            cached(supersede(offered, versions.around(offered, before=batch))) as changes,
         ):
-            versions.update(batch, changes.drop("replaced"))
-            tally.write(batch, _updated(tally.read_last(before=batch), changes))
+            versions.append(changes.drop("replaced"), batch)
+            tally.update(batch, _net_counts(changes))
 
     return for_each_batch(_as_versions(messages), apply, folder, interval)
 
@@ -51,18 +53,17 @@ def _as_versions(messages: DataFrame) -> DataFrame:
     return prepared.select(*VERSION_COLUMNS, F.when(is_clean, charge).alias("charge"))
 
 
-def _updated(tally: DataFrame, changes: DataFrame) -> DataFrame:
-    """The tally with the charges of new versions added and those of replaced ones withdrawn."""
-    added = changes.select("charge.*", F.lit(1))
-    withdrawn = changes.select("replaced.charge.*", F.lit(-1))
-    by_charge = tally.union(added).union(withdrawn).dropna().groupBy(tally.drop("trips").columns)
-    return by_charge.agg(F.sum("trips").alias("trips")).where("trips > 0")
+def _net_counts(changes: DataFrame) -> DataFrame:
+    """Per charge, the new versions that have it less the replaced ones that had it."""
+    added = changes.select("charge", F.lit(1).alias("trips"))
+    by_charge = added.union(changes.select("replaced.charge", F.lit(-1))).dropna().groupBy("charge")
+    return by_charge.agg(F.sum("trips").alias("trips")).select("charge.*", "trips")
 
 
 def read_passenger_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean fare and mean tip per passenger count as of the last batch."""
     trips = F.sum("trips")
-    by_passengers = _tally(spark, folder).read_last().groupBy("passenger_count")
+    by_passengers = _tally(spark, folder).read().groupBy("passenger_count")
     return by_passengers.agg(
         trips.alias("trips"),
         (F.sum(F.col("fare_amount") * F.col("trips")) / trips).alias("mean_fare"),

@@ -24,3 +24,28 @@ def test_jobs_run_on_a_folder_of_real_files(spark, tmp_path):
     main(["validate", str(uploads), f"{tmp_path}/checked", "--pattern", "*_02.csv"])
     [quarantined] = spark.read.parquet(f"{tmp_path}/checked/quarantine").collect()
     assert quarantined[1:] == (3, "1,2", "wrong_width")
+
+
+def test_options_sql_and_stored_models_from_the_command_line(spark, tmp_path):
+    uploads, options = tmp_path / "uploads", ["--sep", ";", "--header", "absent"]
+    uploads.mkdir()
+    times = (f"2016-02-01 08:{minute:02}:00" for minute in range(14))
+    lines = "\n".join(csv_line(tpep_pickup_datetime=time).replace(",", ";") for time in times)
+    for month in ("02", "03"):
+        (uploads / f"yellow_tripdata_2016_{month}.csv").write_text(lines)
+
+    statement = "SELECT count(*) AS n, max(fare_amount) AS most FROM yellow_taxi"
+    main(["sql", str(uploads), f"{tmp_path}/answer", "--statement", statement, *options])
+    assert spark.read.parquet(f"{tmp_path}/answer").collect() == [(14, 12.5)]
+
+    main(["duration", str(uploads), f"{tmp_path}/trained", *options, "--types", "inferred"])
+    models = ["--models", f"{tmp_path}/trained"]
+    main(["score-durations", str(uploads), f"{tmp_path}/scored", *models, *options])
+    assert spark.read.parquet(f"{tmp_path}/scored/predictions").dropna().count() == 14
+
+
+def test_quotes_from_the_command_line(spark, odd_data, tmp_path):
+    main(["train-quotes", f"{odd_data}/yellow_trips.parquet", f"{tmp_path}/models"])
+    rides = f"{odd_data}/ride_requests.parquet"
+    main(["quote", rides, f"{tmp_path}/quotes", "--models", f"{tmp_path}/models"])
+    assert not spark.read.parquet(f"{tmp_path}/quotes").where("fare > 0").isEmpty()

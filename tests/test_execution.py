@@ -66,3 +66,23 @@ def test_rows_are_divided_by_id(spark, monkeypatch, limit, strategy):
         assert strategy in physical_plan(among)
         assert_rows(among, zip(range(10, 20, 2)))
         assert_rows(among.union(others), zip(range(30)))
+
+
+def test_few_unwanted_keys_are_broadcast_in_place_of_many_wanted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LISTED_KEYS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 2)
+    found = joins.rows_with_keys(spark.range(9), spark.range(7), "id", others=spark.range(7, 9))
+    assert "LeftAnti" in physical_plan(found)
+    assert_rows(found, zip(range(7)))
+
+
+def test_long_summary_is_computed_once(spark):
+    rows_made = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_made.add(len(batch))
+            yield batch
+
+    assert computed(spark.range(10).mapInArrow(counting, "id long"), max_rows=3).count() == 10
+    assert rows_made.value == 10

@@ -9,29 +9,34 @@ from pyspark.ml import PipelineModel
 from meterline.jobs.duration import run_duration_job
 from meterline.jobs.exploration import explore_durations, explore_fares
 from meterline.jobs.fare import run_fare_job
-from meterline.plans import files
+from meterline.jobs.inspection import month_drift
+from meterline.jobs.scoring import score_durations, score_fares
+from meterline.plans import fare_models, files
 from meterline.plans.files_sql import file_trips
 from meterline.plans.inputs import file_lines
 from meterline.plans.inputs_sql import duration_clean, fare_clean
 from meterline.schema import DURATION_FEATURES, FARE, FARE_FEATURES, MINUTES, TRIP_FIELDS
-from tests.support import assert_rows, nearest_centres, positions, sql_frame
+from tests.plain import metrics, ridge_predictions
+from tests.support import (
+    HEADER,
+    assert_rows,
+    csv_line,
+    file_rows,
+    nearest_centres,
+    positions,
+    sql_frame,
+    trip,
+    write_tables,
+)
 
 MONTH = file_trips("yellow_tripdata_2016_02*.csv")
 MAIN = file_trips("yellow_tripdata_2016_02.csv")
+NEXT = file_trips("yellow_tripdata_2016_03*.csv")
 DRAW = "md5('42:' || strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')) AS draw"
 
 
-def ridge_predictions(train, test, label, features, penalty):
-    x, y = train[list(features)].astype(float), train[label].to_numpy()
-    x = x.loc[:, x.nunique() > 1]
-    z, z_test = ((side[x.columns] - x.mean()) / x.std(ddof=0) for side in (train, test))
-    gram = z.T @ z / len(z) + penalty / y.std() * np.eye(z.shape[1])
-    return y.mean() + z_test @ np.linalg.solve(gram, z.T @ (y - y.mean()) / len(z))
-
-
 def scores(predicted, actual) -> list[float]:
-    mse = np.mean((predicted - actual) ** 2)
-    return [mse, math.sqrt(mse), np.mean(np.abs(predicted - actual)), 1 - mse / np.var(actual)]
+    return metrics(predicted, actual, "mse", "rmse", "mae", "r2")
 
 
 def test_duration_job(spark, odd_data, tmp_path):
@@ -50,9 +55,20 @@ def test_duration_job(spark, odd_data, tmp_path):
     np.testing.assert_allclose(summary[5:], scores(predicted, test[MINUTES]), rtol=1e-7)
     view = spark.table("yellow_taxi")
     assert (tuple(view.columns), view.count()) == (TRIP_FIELDS, raw_rows)
-    output.save_models()
     assert len(PipelineModel.load(output.path("models/ridge")).stages) == 3
 
+    lines, pattern = file_lines(spark, odd_data), "yellow_tripdata_2016_02*.csv"
+    days = score_durations(lines, f"{tmp_path}/scored", str(tmp_path), pattern)["summary"]
+    trips["predicted"] = ridge_predictions(train, trips, MINUTES, DURATION_FEATURES, 0.01)
+    expected = [
+        (day, len(own), summary.centres, own[MINUTES].mean(), own.predicted.mean())
+        + tuple(metrics(own.predicted, own[MINUTES], "rmse", "mae"))
+        for day, own in trips.groupby(trips.tpep_pickup_datetime.dt.date)
+    ]
+    assert_rows(days.where("clean_rows > 0").drop("raw_rows"), expected)
+    assert sum(day.raw_rows for day in days.collect()) == raw_rows
+    assert {day[4:] for day in days.where("clean_rows = 0").collect()} == {(None,) * 4}
+
 
 def test_fare_job(spark, sample_tables, tmp_path):
     output = run_fare_job(file_lines(spark, sample_tables), str(tmp_path))
@@ -75,12 +91,29 @@ def test_fare_job(spark, sample_tables, tmp_path):
     assert_rows(rounded, zip(predicted.round(2)))
     assert output["least_squares_coefficients"].count() == 8
 
-    output.save_models()
     clean = output["clean_trips"]
     for name, model in output.models.items():
         reloaded = type(model).load(output.path(f"models/{name}"))
         assert_rows(reloaded.transform(clean), model.transform(clean).collect(), tolerance=0)
 
+    card = {row[:2]: row for row in output["scorecard"].collect()}
+    train, fares = trips[fifth:], trips[FARE][:fifth]
+    fitted = scores(ridge_predictions(train, train, FARE, FARE_FEATURES), train[FARE])
+    assert card["least_squares", "train"][3:] == pytest.approx([*fitted, None, None, None])
+    test_only = [*metrics(predicted, fares, "bias"), *metrics(predicted.round(2), fares, "mse", "rmse")]
+    assert card["least_squares", "test"][7:] == pytest.approx(test_only)
+    assert len(card) == 8 and card["forest", "test"].rounded_mse is None
+
+    scored = score_fares(file_lines(spark, sample_tables), f"{tmp_path}/scored", str(tmp_path))
+    new, raw = (sql_frame(f"FROM {rows}", sample_tables) for rows in (fare_clean(NEXT), NEXT))
+    expected = zip(ridge_predictions(train, new, FARE, FARE_FEATURES), [trips[FARE].mean()] * len(new))
+    assert_rows(
+        scored["predictions"].select("least_squares_fare", "mean_fare"),
+        [*expected, *[(None, None)] * (len(raw) - len(new))],
+    )
+    errors = dict(scored["summary"].select("model", "mae").collect())
+    assert max(errors["forest"], errors["boosting"]) < 0.4 * errors["mean"]
+
 
 def test_job_refuses_a_folder_that_is_in_use(spark, odd_data):
     with pytest.raises(FileExistsError, match="not empty"):
@@ -97,6 +130,9 @@ def test_duration_exploration_delivers_its_other_tables(spark, odd_data, tmp_pat
     output = explore_durations(file_lines(spark, odd_data), str(tmp_path))
     [(_, clean_rows)] = output["row_counts"].collect()
     assert sum(row.trips for row in output["zone_footprints"].collect()) == clean_rows
+    mapped = output["pickup_map"].groupBy("zone_id").sum("trips").toDF("zone_id", "trips")
+    assert mapped.count() == 15
+    assert_rows(mapped.where("trips > 0"), output["zone_footprints"].select(mapped.columns).collect())
     assert output["weekday"].where("ci_low < mean_minutes AND mean_minutes < ci_high").count() == 6
     assert output["density"].count() == 200
     assert sorted(row.file_path[0] for row in output["refused_files"].collect()) == list("bcde")
@@ -108,3 +144,29 @@ def test_fare_exploration_delivers_its_other_tables(spark, odd_data, tmp_path):
     assert [row.n for row in output["description"].collect()] == [clean_rows] * 17
     assert output["density"].count() == 7 * 200
     assert sum(row.trips for row in output["scatter"].collect()) == clean_rows
+
+
+def test_drift_is_the_largest_gap_between_the_months_distributions(spark, sample_tables, no_trips):
+    def month(name):
+        files_of_month = file_trips(f"yellow_tripdata_{name}*.csv")
+        return sql_frame(f"FROM {duration_clean(files_of_month)}", sample_tables)
+
+    base, expected = month("2016_02"), []
+    for name, trips in ((name, month(name)) for name in ("2016_01", "2016_03")):
+        for column in (FARE, MINUTES, "pickup_hr", *FARE_FEATURES):
+            own, other = (side[column].to_numpy(float) for side in (trips, base))
+            gap = max(abs((own <= x).mean() - (other <= x).mean()) for x in {*own, *other})
+            expected.append((name, column, len(own), len(other), own.mean(), other.mean(), gap))
+    assert_rows(files.month_drift_report(spark, sample_tables), expected)
+    assert files.month_drift_report(spark, no_trips).isEmpty()
+    baseless = month_drift(file_lines(spark, sample_tables), "1999_01")
+    assert_rows(baseless.select("base_trips", "base_mean", "ks_distance"), [(0, None, None)] * 30)
+
+
+def test_scoring_with_models_that_had_nothing_to_learn(spark, tmp_path):
+    new_file = file_rows({"yellow_tripdata_2016_03.csv": [HEADER, csv_line()]})
+    request = trip(request_id=1, pickup_datetime=trip()["tpep_pickup_datetime"])
+    tables = write_tables(tmp_path, trip_file_lines=new_file, ride_requests=[request])
+    assert files.fare_scoring_job(spark, tables).first()[1:] == (2, True, 12.5, *[None] * 4)
+    assert files.duration_scoring_job(spark, tables).first()[1:] == (1, 1, [], 15, *[None] * 3)
+    assert_rows(fare_models.stored_quote_job(spark, tables), [("request", 1, True, None, None)])

@@ -24,6 +24,7 @@ from tests.support import assert_matches_sql_everywhere
 
 STATEMENTS = {
     files.read_month_files: files_sql.MONTH_TRIPS,
+    files.file_sql_job: files_sql.RECONCILED_TAKINGS,
     files.infer_file_schemas: files_sql.FILE_SCHEMAS,
     files.validate_trip_files: files_sql.FILE_VERDICTS,
     files.duration_exploration_job: files_sql.DURATION_CHARTS,

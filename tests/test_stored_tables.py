@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from meterline.jobs.archive import TripArchive
 from meterline.jobs.trip_table import TripTable
-from meterline.sources.stored import BatchTable, UpdateLog, save_table
+from meterline.sources import stored
+from meterline.sources.stored import SPAN_BATCHES, BatchTable, CountLog, UpdateLog, save_table
 from tests.support import (
     HEADER,
     Stopped,
@@ -24,10 +25,10 @@ from tests.support import (
 
 
 def test_existing_table_is_never_overwritten(spark, tmp_path):
-    stored = save_table(spark.range(3), f"{tmp_path}/table")
+    kept = save_table(spark.range(3), f"{tmp_path}/table")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         save_table(spark.range(5), f"{tmp_path}/table")
-    assert stored.count() == 3
+    assert kept.count() == 3
 
 
 def test_repeated_batch_counts_once_and_unfinished_batch_not_at_all(spark, tmp_path):
@@ -128,3 +129,44 @@ def test_stops_replays_and_compaction_change_nothing(spark, tmp_path):
 def test_upsert_needs_a_table(spark, tmp_path):
     with pytest.raises(ValueError, match="create it first"):
         TripTable(spark, str(tmp_path)).upsert(frame(spark, "meter_feed", []))
+
+
+def test_amending_an_old_and_a_new_trip_leaves_the_history_between_alone(spark, tmp_path):
+    table = TripTable(spark, f"{tmp_path}/a b", block_rows=100, pending_batches=2)
+    table.create(frame(spark, "yellow_trips", numbered([trip()] * 1000)))
+    blocks = set(table.read().inputFiles())
+    amended = frame(spark, "meter_feed", [message(1, 3, NOON), message(2, 998, NOON)])
+    assert len(blocks) >= 10 and len(table.around(amended).inputFiles()) == 2
+
+    table.upsert(amended)
+    assert blocks < set(table.read().inputFiles())
+    table.upsert(frame(spark, "meter_feed", [message(3, -5, NOON), message(4, 5000, NOON)]))
+    compacted = set(table.read().inputFiles())
+    assert len(blocks - compacted) == 2 and all("/blocks/" in file for file in compacted)
+
+    table.upsert(frame(spark, "meter_feed", [message(9, 3, None), message(5, 100, None)]))
+    current = table.read().select("trip_id", "message_id")
+    assert current.count() == current.select("trip_id").distinct().count() == 1002
+    assert_rows(current.dropna(), [(3, 1), (998, 2), (-5, 3), (5000, 4), (100, 5)])
+
+
+def test_recent_batches_are_found_without_listing_old_ones(spark, tmp_path, monkeypatch):
+    table, listed, find_paths = BatchTable(spark, str(tmp_path), "id bigint"), [], stored.find_paths
+    for batch in (0, 2 * SPAN_BATCHES, 10 * SPAN_BATCHES):
+        table.write(batch, spark.range(batch, batch + 1))
+    assert_rows(table.read_last(before=10 * SPAN_BATCHES), [(2 * SPAN_BATCHES,)])
+
+    def listing(*arguments):
+        listed.extend(find_paths(*arguments))
+        return find_paths(*arguments)
+
+    monkeypatch.setattr(stored, "find_paths", listing)
+    assert_rows(table.read_last(), [(10 * SPAN_BATCHES,)])
+    assert not any("batch=0" in path for path in listed)
+
+
+def test_count_log_adds_up_its_batches(spark, tmp_path):
+    log = CountLog(BatchTable(spark, str(tmp_path), "id bigint, trips bigint"), ["id"], 2)
+    for batch, ids, change in [(0, 3, 1), (1, 2, 1), (2, 1, -2), (2, 1, -2), (3, 3, 0)]:
+        log.update(batch, spark.range(ids).withColumn("trips", F.lit(change).cast("long")))
+    assert_rows(log.read(), [(1, 2), (2, 1)])

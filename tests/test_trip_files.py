@@ -6,13 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.execution import small_table
-from meterline.functions.csv_fields import split_fields
+from meterline.functions.csv_fields import is_routine, split_fields
 from meterline.jobs.quality import validate_files
 from meterline.operators.file_audit import infer_schemas
 from meterline.schema import TRIP_FIELDS, TRIP_SCHEMA
+from meterline.session import shared_folder
 from meterline.sources.csv import read_trip_csv, write_trip_csv
-from meterline.sources.trip_files import TripFiles, parse_lines, read_lines
-from tests.support import HEADER, assert_rows, csv_line, file_rows, frame, settings, trip
+from meterline.sources.file_lines import from_folder
+from meterline.sources.stored import find_paths
+from meterline.sources.trip_files import CsvOptions, TripFiles, parse_lines, with_fixed_types
+from tests.support import (
+    HEADER,
+    assert_rows,
+    csv_line,
+    file_rows,
+    frame,
+    physical_plan,
+    settings,
+    trip,
+)
 
 # A field, a text for it and the value read. The corrupted texts are made up for the test.
 READINGS = [
@@ -70,7 +82,7 @@ def test_an_unreadable_field_is_null_and_spares_the_others(spark):
 
 def test_short_long_and_junk_lines_stay_and_blank_ones_go(spark):
     body = ["2", csv_line() + ",9,9", "junk", "", "  ", csv_line(), csv_line()]
-    trips = TripFiles.from_lines(lines_of(spark, {"f": [HEADER, *body]})).trips()
+    trips = TripFiles.open(lines_of(spark, {"f": [HEADER, *body]})).trips()
     assert_rows(trips, [(2, *[None] * 18), [None] * 19, *[tuple(trip().values())] * 3])
 
 
@@ -80,7 +92,7 @@ def test_short_long_and_junk_lines_stay_and_blank_ones_go(spark):
 )
 def test_pattern_applies_to_the_whole_name_only(spark, pattern, chosen):
     paths = ["a/t_1.csv", "t_12.csv", "a/tx1.csv", "a/T_1.csv", "t_1.csv.tmp", "t_1/a.csv"]
-    files = TripFiles.from_lines(lines_of(spark, dict.fromkeys(paths, [HEADER])), pattern)
+    files = TripFiles.open(lines_of(spark, dict.fromkeys(paths, [HEADER])), pattern)
     assert_rows(files.catalog.select("file_path"), zip(chosen))
 
 
@@ -93,7 +105,7 @@ def test_validation_quarantines_lines_and_lists_refused_files(spark, tmp_path, c
     )
     assert_rows(output["refused_files"], [("bare",)])
     assert_rows(output["summary"], [("ok", True, 5, 1, 1, 1, 1), ("bare", False, 1, *[None] * 4)])
-    assert "Refused 1 files without the trip header: bare" in caplog.text
+    assert f"Refused 1 files for their header; see {tmp_path}/refused_files" in caplog.text
 
 
 def test_one_odd_field_decides_a_columns_type(spark):
@@ -108,11 +120,16 @@ def test_one_odd_field_decides_a_columns_type(spark):
 def test_lines_of_real_files_are_numbered_across_blocks(spark, tmp_path):
     files = {"a b/big[1].csv": [f"line {no}" * (no % 4) for no in range(300)], "small.csv": ["x"]}
     folder = write_files(tmp_path, files | {"other.txt": ["y"]})
+    stored_before = find_paths(spark, f"{shared_folder(spark)}/*")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = read_lines(spark, folder, "*.csv")
+        lines, _ = from_folder(spark, folder, "*.csv")
+    assert "Exchange hashpartitioning" not in physical_plan(lines)
+    assert find_paths(spark, f"{shared_folder(spark)}/*") == stored_before
     relative = F.substring_index(F.url_decode("file_path"), f"{folder}/", -1)
     assert_rows(lines.withColumn("file_path", relative), [[*r.values()] for r in file_rows(files)])
-    assert read_lines(spark, folder, known=lines).select("line_text").collect() == [("y",)]
+    assert from_folder(spark, folder, known=lines).lines.select("line_text").collect() == [("y",)]
+    assert from_folder(spark, folder, "*.csv", known=lines).files.isEmpty()
+    assert TripFiles.open(folder, "*.none").trips().isEmpty()
 
 
 @pytest.mark.parametrize("infer_schema", [False, True])
@@ -130,3 +147,50 @@ def test_reordered_header_fails_the_plain_reader(spark, tmp_path):
     folder = write_files(tmp_path, {"f.csv": [",".join(reversed(TRIP_FIELDS)), csv_line()]})
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_trip_csv(spark, folder).collect()
+
+
+def test_every_refused_file_is_reported(spark, caplog):
+    files = {f"bad_{no}": ["no header"] for no in range(50)}
+    TripFiles.open(lines_of(spark, files | {"good": [HEADER]})).report_refused()
+    [message] = (line for line in caplog.messages if line.startswith("Refused 50 files"))
+    assert_rows(spark.read.parquet(message.split()[-1]), zip(files))
+
+
+def test_quick_parser_takes_just_the_real_dates(spark):
+    dates = spark.range(100 * 14 * 33).selectExpr(
+        "format_string('20%02d-%02d-%02d 08:00:00', id % 100, id DIV 100 % 14, id DIV 1400) AS text"
+    )
+    real = F.col("text").try_cast("timestamp_ntz").isNotNull()
+    assert dates.where(is_routine(F.col("text"), ["timestamp_ntz"]) != real).isEmpty()
+
+
+@pytest.mark.parametrize("sep", [",", "|", "\t"])
+def test_layout_is_decided_per_file(spark, sep):
+    def reordered(line):
+        return ",".join(reversed(line.split(",")))
+
+    damaged = csv_line(extra="?", store_and_fwd_flag='"N"')
+    files = {
+        "usual": [HEADER.upper(), damaged, " "],
+        "reordered": [reordered(HEADER).replace("extra", '"extra"'), reordered(damaged) + ",9"],
+        "headless": [damaged],
+        "incomplete": [HEADER.replace("extra", "vendorid"), damaged],
+    }
+    files = {name: [line.replace(",", sep) for line in lines] for name, lines in files.items()}
+    opened = TripFiles.open(lines_of(spark, files), options=CsvOptions(sep, "per_file"))
+    places = [("usual", 2, "headed"), ("reordered", 2, "headed"), ("headless", 1, "headless")]
+    expected = [(*place, *trip(extra=None).values()) for place in places]
+    assert_rows(opened.trips("file_path", "line_no", "layout"), expected)
+    assert_rows(opened.refused(), [("incomplete",)])
+
+
+def test_inferred_types_keep_what_fixed_ones_lose(spark):
+    lines = [csv_line(passenger_count="2.0", extra="free"), csv_line(vendorid=2**31, mta_tax=1)]
+    options = CsvOptions(header="absent", types="inferred")
+    trips = TripFiles.open(lines_of(spark, {"f": lines}), options=options).trips()
+    changed = {"vendorid": "bigint", "passenger_count": "double", "extra": "string"}
+    assert dict(trips.dtypes) == {f.name: f.dataType.simpleString() for f in TRIP_SCHEMA} | changed
+    expected = [trip(passenger_count=2, extra=None), trip(vendorid=None, mta_tax=1)]
+    assert [row.asDict() for row in with_fixed_types(trips).collect()] == expected
+    with pytest.raises(ValueError, match="none of"):
+        CsvOptions(header="maybe")
