@@ -25,7 +25,7 @@ CLASS_OF = bytes.maketrans(
 
 
 class Automaton(NamedTuple):
-    """By state and symbol: the log2 probability and the state that follows. It starts in state 0."""
+    """By state and symbol: the log2 probability and the state that follows. It starts in 0."""
 
     log_odds: np.ndarray
     following: np.ndarray

@@ -87,7 +87,9 @@ class TreeEncoder:
         queue = []
 
         def offer(start: int, middle: int) -> None:
-            if middle < size and (rank := self._ranks.get(data[start : end_of[middle]])) is not None:
+            if middle < size and (
+                rank := self._ranks.get(data[start : end_of[middle]])
+            ) is not None:
                 heapq.heappush(queue, (rank, start, middle, end_of[middle]))
 
         for start in range(size):
@@ -105,7 +107,9 @@ class TreeEncoder:
 class BytePairCodec:
     """Encodes and decodes columns by a table of ranks, without special tokens or any shuffle."""
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+    ):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must rank every single byte.")
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
@@ -115,7 +119,7 @@ class BytePairCodec:
     def from_file(
         cls, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN
     ) -> "BytePairCodec":
-        """Read lines of ``<base64 token> <rank>``; by default ``RANK_FILE`` in ``TOKENIZER_DIR``."""
+        """Read lines of base64 token and rank; by default ``RANK_FILE`` in ``TOKENIZER_DIR``."""
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
             entries = [line.split() for line in lines if line.strip()]
         return cls(spark, {base64.b64decode(token): int(rank) for token, rank in entries}, pattern)

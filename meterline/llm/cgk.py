@@ -32,7 +32,7 @@ _WINDOWS_AT_ONCE = 8192
 
 
 class Walk(NamedTuple):
-    """The coins of one embedding, the coordinates that each table samples, and their multipliers."""
+    """An embedding's coins, the coordinates that each table samples, and their multipliers."""
 
     coins: np.ndarray
     samples: np.ndarray
@@ -93,7 +93,9 @@ class Tables(NamedTuple):
         keys = self.walk.keys(data, starts).ravel()
         cells, bits = _bitmap_places(keys, len(self.bitmap))
         likely = np.flatnonzero(self.bitmap.take(cells, mode="clip") & bits != 0)
-        low, high = (np.searchsorted(self.buckets, keys[likely], side) for side in ("left", "right"))
+        low, high = (
+            np.searchsorted(self.buckets, keys[likely], side) for side in ("left", "right")
+        )
         sizes = high - low
         entries = np.repeat(high - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
         return np.repeat(starts[likely % len(starts)], sizes), self.windows[entries]
@@ -232,6 +234,8 @@ class ItemIndex(NamedTuple):
         edits = self._limit(item)
         places = np.sort(random.choice(len(copy), edits, replace=False))[::-1]
         kinds, letters = random.integers(0, 3, edits), random.choice(alphabet, edits)
-        for place, kind, letter in zip(places.tolist(), kinds.tolist(), letters.tolist(), strict=True):
+        for place, kind, letter in zip(
+            places.tolist(), kinds.tolist(), letters.tolist(), strict=True
+        ):
             copy[place : place + 1] = ([], [letter], [letter, copy[place]])[kind]
         return bytes(copy)

@@ -1,8 +1,8 @@
 """Formatting chats with tool calls as canonical JSON, in DataFrame operations only.
 
 Messages have the columns ``conv_id``, ``turn``, ``role`` and ``text``, and may have ``tool_calls``,
-an array of (``id``, ``name``, ``arguments`` as JSON, ``depends_on`` ids), and ``tool_call_id``, which
-makes a message the result of that call. Other columns are ignored.
+an array of (``id``, ``name``, ``arguments`` as JSON, ``depends_on`` ids), and ``tool_call_id``,
+which makes a message the result of that call. Other columns are ignored.
 """
 
 from collections.abc import Mapping
@@ -74,7 +74,9 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     joined on conversation and id with a salt, so neither a long chat nor a reused id is a hot key.
     """
     optional = {"tool_calls": _CALLS, "tool_call_id": "string"}
-    absent = {k: F.lit(None).cast(kind) for k, kind in optional.items() if k not in messages.columns}
+    absent = {
+        k: F.lit(None).cast(kind) for k, kind in optional.items() if k not in messages.columns
+    }
     messages = messages.withColumns(absent).select("conv_id", "turn", "role", "text", *optional)
     plain = messages.where("tool_call_id IS NULL").select(
         "conv_id",
@@ -98,7 +100,7 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
 
 def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """A row of kind ``call`` per call, and one of kind ``need`` per id that it awaits from outside."""
+    """A row of kind ``call`` per call, and one of kind ``need`` per outside id that it awaits."""
     call, place, order = F.col("call"), F.col("place"), F.col("order")
     rank = F.array_position(order, place).cast("int")
     arguments = F.col("arguments")
@@ -179,7 +181,7 @@ def _linked(mentions: DataFrame) -> DataFrame:
 
 
 def transcripts(formatted: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Gather ``format_messages`` into ``conv_id``, ``part``, ``n_messages``, ``problems``, ``json``.
+    """Gather messages into ``conv_id``, ``part``, ``n_messages``, ``problems``, ``json``.
 
     A conversation is cut into parts of ``turns_per_part`` turn numbers, so that a row stays bounded
     however long the chat; calls and their results are never parted. Exact repeats count once. A
@@ -194,5 +196,7 @@ def transcripts(formatted: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
         "part",
         F.size("entries").alias("n_messages"),
         F.flatten("entries.problems").alias("problems"),
-        F.concat(F.lit('{"messages":['), F.array_join("entries.json", ","), F.lit("]}")).alias("json"),
+        F.concat(
+            F.lit('{"messages":['), F.array_join("entries.json", ","), F.lit("]}")
+        ).alias("json"),
     )

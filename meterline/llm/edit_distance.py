@@ -4,7 +4,7 @@ from itertools import pairwise
 
 
 def best_match(pattern: bytes, text: bytes, limit: int) -> int | None:
-    """The fewest edits that turn some substring of ``text`` into ``pattern``; None beyond ``limit``."""
+    """The fewest edits that turn a part of ``text`` into ``pattern``; None beyond ``limit``."""
     if pattern in text:
         return 0
     # Edits up to the limit leave at least one of this many pieces whole.

@@ -12,7 +12,7 @@ SALTS = 1024
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once per row, even if a lambda in the body uses it."""
+    """``body(value)`` with the value computed once per row, even if a lambda uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

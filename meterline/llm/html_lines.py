@@ -1,21 +1,27 @@
 """The text lines of one web page, with what its markup says about each."""
 
+import math
 import re
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup says of a line: nothing, that it is no part of the article, or that it is its prose.
+# What markup says of a line: nothing, that it is no part of the article, or that it is its prose.
 UNMARKED, FURNITURE, PROSE = range(3)
 
-# HTML elements: without content, never shown as text, within a line, of prose, and round an article.
+# HTML elements: empty ones, those never shown as text, within a line, of prose, round an article.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    """audio canvas iframe noscript object script select style svg template textarea title
+    video""".split()
+)
 _INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s
     samp small span strike strong sub sup time tt u var wbr""".split()
 )
-_PROSE = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split())
+_PROSE = set(
+    "blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split()
+)
 _FURNITURE = set("aside button dialog footer header menu nav".split())
 # Words in a class, id or role that name what surrounds an article.
 _FURNITURE_WORDS = set(
@@ -31,7 +37,7 @@ _ENDED_BY_NEXT = {"dd", "dt", "li", "p", "td", "th", "tr"}
 
 
 class _Element(NamedTuple):
-    """An open element and what it lies in. ``box`` numbers the nearest that is not plain prose."""
+    """An open element and what it lies in. ``box`` numbers the nearest that is no plain prose."""
 
     tag: str
     box: int
@@ -46,6 +52,7 @@ class _Line(NamedTuple):
     text: str
     within: _Element
     only_links: bool
+    headline: bool
 
 
 class _Reader(HTMLParser):
@@ -55,6 +62,8 @@ class _Reader(HTMLParser):
         self._open = [_Element("", 0, False, False, False, False, False)]
         self._open_tags = Counter()
         self._count = 0
+        # For each closed box, the number of the last element within it.
+        self.box_ends: dict[int, int] = {}
         self._pieces: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag, attrs):
@@ -71,9 +80,10 @@ class _Reader(HTMLParser):
         is_article = tag in ("article", "main") or attrs.get("role") in ("article", "main")
         is_furniture = _is_furniture(tag, names, outer.article)
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
+        is_plain = tag in _INLINE or tag in _PROSE and not attrs.get("class")
         element = _Element(
             tag,
-            outer.box if tag in _INLINE or tag in _PROSE and not attrs.get("class") else self._count,
+            outer.box if is_plain else self._count,
             outer.article or is_article,
             outer.furniture and tag != "main" or is_furniture,
             # Some sites wrap the whole page in a form.
@@ -89,7 +99,10 @@ class _Reader(HTMLParser):
             self.end_line()
         left = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(left, 0):
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.box != self._open[-1].box:
+                self.box_ends[closed.box] = self._count
 
     def handle_data(self, data):
         if not self._open[-1].unseen:
@@ -98,7 +111,8 @@ class _Reader(HTMLParser):
     def end_line(self):
         if shown := [within for data, within in self._pieces if data.strip()]:
             text = " ".join("".join(data for data, _ in self._pieces).split())
-            self.lines.append(_Line(text, shown[0], all(within.link for within in shown)))
+            only_links = all(within.link for within in shown)
+            self.lines.append(_Line(text, shown[0], only_links, self._open_tags["h1"] > 0))
         self._pieces = []
 
 
@@ -118,8 +132,9 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
     """The blocks of visible text in page order, and a mark for each.
 
     Character references are decoded, and white space becomes single blanks. Furniture is what tags
-    or class names declare so. Where the page marks articles, it is also all outside of them, and
-    prose is the plain text of the box that holds most of them; elsewhere, also bare links.
+    or class names declare so, and all outside the article if the page shows where that is: by its
+    tag, or by one box having both the headline and the most text. So are bare links, unless
+    they are in a tagged article. Prose is the plain text of a tagged article's fullest box.
     """
     reader = _Reader()
     # As in a browser, a tag that the page cuts short is no text and a marked section is a comment.
@@ -131,16 +146,23 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
     def is_content(line: _Line) -> bool:
         return not (line.within.furniture or line.within.form)
 
+    content = list(filter(is_content, reader.lines))
+    tagged = [line for line in content if line.within.article]
     boxes = Counter()
-    for line in reader.lines:
-        if is_content(line) and line.within.article:
-            boxes[line.within.box] += len(line.text)
+    for line in tagged or content:
+        boxes[line.within.box] += len(line.text)
     body = max(boxes, key=boxes.get, default=None)
+    headed = any(line.headline and line.within.box == body for line in content)
+
+    def is_outside(line: _Line) -> bool:
+        if tagged:
+            return not line.within.article
+        beside = headed and not body <= line.within.box <= reader.box_ends.get(body, math.inf)
+        return beside or line.only_links and not line.headline
 
     def mark(line: _Line) -> int:
-        outside = line.only_links if body is None else not line.within.article
-        if outside or not is_content(line):
+        if is_outside(line) or not is_content(line):
             return FURNITURE
-        return PROSE if line.within.box == body else UNMARKED
+        return PROSE if tagged and line.within.box == body else UNMARKED
 
     return [line.text for line in reader.lines], [mark(line) for line in reader.lines]

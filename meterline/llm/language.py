@@ -50,7 +50,9 @@ def count_ngrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     pairs = singles + second * base
     on_letter, before_letter = first > 1, second > 1
     # Key 0 takes the n-grams that reach across words, and is then dropped.
-    keys = [singles * on_letter, pairs * (on_letter | before_letter), (pairs + third) * before_letter]
+    keys = [
+        singles * on_letter, pairs * (on_letter | before_letter), (pairs + third) * before_letter
+    ]
     keys, counts = count_keys(np.concatenate([np.zeros(1, kind), *keys]))
 
     rest, grams = keys[1:].astype(np.int64), 0
@@ -128,4 +130,6 @@ def _counts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         for rows in text_slices(batch["text"], 1 << 20):
             langs = batch["lang"][rows].dictionary_encode()
             owners, grams, counts = count_ngrams(batch["text"][rows], langs.indices.to_numpy())
-            yield pa.record_batch({"lang": langs.dictionary.take(owners), "gram": grams, "n": counts})
+            yield pa.record_batch(
+                {"lang": langs.dictionary.take(owners), "gram": grams, "n": counts}
+            )

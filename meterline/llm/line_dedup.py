@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import bind, identity, join_back, packed, per_key, salted, stored, unpacked
+from meterline.execution import fenced
+from meterline.llm.frames import (
+    bind,
+    identity,
+    join_back,
+    packed,
+    per_key,
+    salted,
+    stored,
+    unpacked,
+)
 from meterline.llm.suffix_array import along_sequence, earlier_matches
 
 MIN_LINES = 1
@@ -16,7 +26,9 @@ def _stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
     No repeated run can cross a line that occurs once, so the suffix array needs only these.
     """
     numbered = F.transform(
-        F.split(text, "\n"), lambda line, number: F.struct(line.alias("line"), number.alias("number"))
+        F.split(text, "\n"), lambda line, number: F.struct(
+            line.alias("line"), number.alias("number")
+        )
     )
     lines = F.transform(
         F.filter(numbered, lambda entry: entry["line"].rlike(r"\S")),
@@ -37,7 +49,10 @@ def _stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
         .repartition("doc")
         .distinct()
         .withColumns(
-            {"gaps": F.col("place") - F.row_number().over(along), "through": F.sum("chars").over(along)}
+            {
+                "gaps": F.col("place") - F.row_number().over(along),
+                "through": F.sum("chars").over(along),
+            }
         )
         .groupBy("doc", "gaps")
         .agg(ordered.alias("lines"))
@@ -72,6 +87,26 @@ def _later_runs(docs: DataFrame, key: str, text: str, min_lines: int, min_chars:
     return runs.where((F.col("n_lines") >= min_lines) & (F.col("n_chars") >= min_chars))
 
 
+def _shortened(docs: DataFrame, key: str, text: str, min_lines: int, min_chars: int) -> DataFrame:
+    """The packed rows, each with its ``cuts``, if any, and its ``shortened`` text."""
+    runs = _later_runs(docs, key, text, min_lines, min_chars)
+    listed = F.sort_array(F.collect_list(F.struct(*runs.columns[1:])))
+    cuts = runs.groupBy("doc").agg(listed.alias("cuts"))
+    rows = packed(docs, doc=identity(key, text)).join(cuts.hint("shuffle_hash"), "doc", "left")
+
+    def without_cuts(lines: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform("cuts.last_line", lambda last: last + 1))
+        ends = F.concat("cuts.first_line", F.array(F.size(lines)))
+        between = F.zip_with(starts, ends, lambda a, b: F.when(a < b, F.sequence(a, b - 1)))
+        return F.array_join(
+            F.transform(F.flatten(F.array_compact(between)), lambda n: lines[n]), "\n"
+        )
+
+    whole = F.col("row").getField(text)
+    cut = bind(F.split(whole, "\n"), without_cuts)
+    return rows.withColumn("shortened", F.when(F.col("cuts").isNull(), whole).otherwise(cut))
+
+
 def remove_repeated_lines(
     docs: DataFrame,
     key: str = "doc_id",
@@ -82,8 +117,9 @@ def remove_repeated_lines(
     """Delete from ``text`` each maximal run of lines that also starts earlier in the corpus.
 
     A run must have ``min_lines`` lines and ``min_chars`` characters, so a short line such as ``}``
-    goes only as part of a longer copy. The new column ``removed`` lists the runs as (``first_line``,
-    ``last_line``, ``n_lines``, ``n_chars``), with lines numbered from 0; runs may overlap.
+    goes only as part of a longer copy. The new column ``removed`` lists the runs as
+    (``first_line``, ``last_line``, ``n_lines``, ``n_chars``), with lines numbered from 0; runs may
+    overlap.
 
     Lines end at line feeds and are compared exactly, by their MD5. Blank lines neither break a run
     nor count in it, and go only if they lie inside one. Documents are ordered by key, nulls last,
@@ -91,17 +127,18 @@ def remove_repeated_lines(
     Every row stays, with a null text still null. Other columns pass through, but for ``removed``.
     The texts are shuffled once, by document.
     """
-    runs = _later_runs(docs, key, text, min_lines, min_chars)
-    listed = F.sort_array(F.collect_list(F.struct(*runs.columns[1:])))
-    cuts = runs.groupBy("doc").agg(listed.alias("cuts"))
-    rows = packed(docs, doc=identity(key, text)).join(cuts.hint("shuffle_hash"), "doc", "left")
+    rows = _shortened(docs, key, text, min_lines, min_chars)
+    return unpacked(rows, **{text: F.col("shortened"), "removed": F.coalesce("cuts", F.array())})
 
-    def without_cuts(lines: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), F.transform("cuts.last_line", lambda last: last + 1))
-        ends = F.concat("cuts.first_line", F.array(F.size(lines)))
-        between = F.zip_with(starts, ends, lambda a, b: F.when(a < b, F.sequence(a, b - 1)))
-        return F.array_join(F.transform(F.flatten(F.array_compact(between)), lambda n: lines[n]), "\n")
 
-    whole = F.col("row").getField(text)
-    shortened = F.when(F.col("cuts").isNull(), whole).otherwise(bind(F.split(whole, "\n"), without_cuts))
-    return unpacked(rows, **{text: shortened, "removed": F.coalesce("cuts", F.array())})
+def keep_new_lines(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+) -> DataFrame:
+    """``remove_repeated_lines`` without its report, and without the rows that it leaves blank."""
+    rows = _shortened(docs, key, text, min_lines, min_chars)
+    kept = fenced(rows).where(F.col("cuts").isNull() | F.col("shortened").rlike(r"\S"))
+    return unpacked(kept, **{text: F.col("shortened")})

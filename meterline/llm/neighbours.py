@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from meterline.functions.numeric import count_below
+
 # Two keys per range are written into the plan, so this bounds what leaves the executors.
 MAX_RANGES = 1 << 16
 _RANGES_PER_PARTITION = 8
@@ -37,7 +39,7 @@ def in_ranges(df: DataFrame, key: Column, *ties: Column, cyclic: bool = False) -
     thinned = F.filter("key", lambda _, place: (place + 1) % _DRAWS_PER_RANGE == 0)
     n_cuts, [cuts] = _literals(sample.select(thinned.alias("cuts")))
 
-    extremes = keys.groupBy(_count_below(cuts, n_cuts, F.col("key"))).agg(
+    extremes = keys.groupBy(count_below(cuts, n_cuts, F.col("key"))).agg(
         F.min("key").alias("first"), F.max("key").alias("last")
     )
     count, [firsts, lasts] = _literals(extremes.agg(_in_order("first"), _in_order("last")))
@@ -48,7 +50,7 @@ def in_ranges(df: DataFrame, key: Column, *ties: Column, cyclic: bool = False) -
     )
     target = home - F.col("side")
     rows = (
-        df.withColumn("home", _count_below(lasts, count, key))
+        df.withColumn("home", count_below(lasts, count, key))
         .withColumn("side", F.explode(F.array_compact(sides)))
         .withColumn("range", F.pmod(target, F.lit(max(count, 1))) if cyclic else target)
         .drop("home")
@@ -66,13 +68,3 @@ def _literals(one_row: DataFrame) -> tuple[int, list[Column]]:
     size, *texts = one_row.select(F.size(one_row[0]), *map(F.to_json, one_row.columns)).first()
     kind = ArrayType(one_row.schema[0].dataType.elementType)
     return size, [F.from_json(F.lit(text), kind) for text in texts]
-
-
-def _count_below(ordered: Column, size: int, key: Column) -> Column:
-    """How many elements of a sorted array are less than ``key``, by bisection."""
-    steps = [1 << power for power in range(size.bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda n, step: F.when(F.get(ordered, n + step - 1) < key, n + step).otherwise(n),
-    )

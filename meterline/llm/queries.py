@@ -35,7 +35,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(
+            F.filter("found", lambda s: s["kind"] == kind)
+        ).cast("long").alias(f"n_{kind}")
 
     return scanned.select(
         "doc_id",
@@ -107,9 +109,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(4, 2)
     guess = fit_language_profiles(docs.where(~held_out)).identify("text")
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guessed.select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the runs of lines that came earlier, and those runs."""
-    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(
+        read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    )

@@ -94,7 +94,9 @@ def near_links(
         F.bit_count(F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - (high - low)))
         for low, high in _part_bounds(parts)
     )
-    cells = salted(fingerprints.select("fingerprint", F.array(*counts).alias("cell")), "fingerprint")
+    cells = salted(
+        fingerprints.select("fingerprint", F.array(*counts).alias("cell")), "fingerprint"
+    )
     sizes = per_key(cells, ["cell"], F.ceil(F.count("*") / tile_rows).alias("tiles"))
     tiles = stored(
         join_back(cells, sizes, ["cell"])
@@ -196,7 +198,9 @@ def near_duplicate_groups(
     group of nothing else has a null id. Repeated rows stay, and other columns are ignored.
     """
     groups = _grouped(simhashes(docs, F.col(key), text, shingle_words), radius)
-    return groups.select(F.col("key").alias(key), "fingerprint", F.col("least").alias("component_id"))
+    return groups.select(
+        F.col("key").alias(key), "fingerprint", F.col("least").alias("component_id")
+    )
 
 
 def drop_near_duplicates(

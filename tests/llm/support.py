@@ -21,7 +21,14 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     """Nulls, blanks, astral and control characters, very long texts, and repeated ids and rows."""
     texts = [None, "", " \t\n", "a", "😀 İß\x00 漢字 \x1c x\r\n", "z" * 20_000, prose(1, 30_000)]
     twice = (900, prose(2, 40))
-    return [*enumerate(texts, 800), twice, twice, (900, prose(3, 40)), (None, prose(4, 40)), (None, None)]
+    return [
+        *enumerate(texts, 800),
+        twice,
+        twice,
+        (900, prose(3, 40)),
+        (None, prose(4, 40)),
+        (None, None),
+    ]
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:

@@ -16,7 +16,9 @@ from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 def library_encoding() -> tiktoken.Encoding:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_ids_are_tiktokens_and_decode_to_the_text(spark):
@@ -51,7 +53,9 @@ def test_undecodable_ids_give_null_and_no_rows_give_none(spark):
     codec = BytePairCodec.from_file(spark)
     lists = [None, [], [64, None], [-1], [10**7], [64]]
     table = small_table(spark, [(ids,) for ids in lists], "ids array<int>")
-    assert [row[0] for row in table.select(codec.decode("ids")).collect()] == [None, b"", None, None, None, b"a"]
+    assert [
+        row[0] for row in table.select(codec.decode("ids")).collect()
+    ] == [None, b"", None, None, None, b"a"]
     assert documents(spark, []).select(codec.encode("text")).collect() == []
     with pytest.raises(ValueError, match="every single byte"):
         BytePairCodec(spark, {b"a": 0})

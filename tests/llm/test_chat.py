@@ -14,7 +14,10 @@ from tests.llm.support import prose, uses_python, with_clashing_columns
 
 MESSAGES = """conv_id long, turn long, role string, text string, tool_call_id string,
     tool_calls array<struct<id:string, name:string, arguments:string, depends_on:array<string>>>"""
-TOOLS = {"any": {}, "add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}
+TOOLS = {
+    "any": {},
+    "add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}},
+}
 
 
 def calling(conv, turn, *calls):
@@ -34,7 +37,12 @@ def test_a_chat_becomes_canonical_json_by_a_hash_join_without_python(spark):
     text = 'say "é😀"\n\\'
     rows = [
         answer(1, 2, "late"),
-        calling(1, 1, ("late", "any", "[ 1.50 ]", ["early"]), ("early", "add", '{"b": {"z":null, "y":"\\u0041"}, "a":1}', None)),
+        calling(
+            1,
+            1,
+            ("late", "any", "[ 1.50 ]", ["early"]),
+            ("early", "add", '{"b": {"z":null, "y":"\\u0041"}, "a":1}', None),
+        ),
         answer(1, 9, "early", "2"),
         (1, 0, "user", text, None, None),
         (1, 3, "assistant", "done", None, []),
@@ -51,7 +59,9 @@ def test_a_chat_becomes_canonical_json_by_a_hash_join_without_python(spark):
         {"role": "tool", "tool_call_id": "late", "content": "ok"},
         {"role": "assistant", "content": "done"},
     ]
-    expected = json.dumps({"messages": messages}, sort_keys=True, separators=",:", ensure_ascii=False)
+    expected = json.dumps(
+        {"messages": messages}, sort_keys=True, separators=",:", ensure_ascii=False
+    )
     assert result.collect() == [(1, 0, 7, [], expected)]
     assert not uses_python(result)
     assert "HashJoin" in result._jdf.queryExecution().executedPlan().toString()
@@ -85,9 +95,18 @@ def test_each_fault_is_named_and_nothing_is_dropped(spark):
         "unanswered_call": [calling(3, 0, call("a"), call(None, None))],
         "orphan_result": [answer(4, 0, "a")],
         "repeated_call_id": [calling(5, 0, call("a")), calling(5, 1, call("a")), answer(5, 2, "a")],
-        "repeated_result": [calling(6, 0, call("a")), answer(6, 1, "a"), answer(6, 2, "a", "again")],
-        "cyclic_dependency": [calling(7, 0, call("a", "b"), call("b", "a")), answer(7, 1, "a"), answer(7, 1, "b")],
-        "unmet_dependency": [calling(8, 0, call("a", "b", "c")), calling(8, 1, call("b", "a")), answer(8, 2, "a"), answer(8, 2, "b")],
+        "repeated_result": [
+            calling(6, 0, call("a")), answer(6, 1, "a"), answer(6, 2, "a", "again")
+        ],
+        "cyclic_dependency": [
+            calling(7, 0, call("a", "b"), call("b", "a")), answer(7, 1, "a"), answer(7, 1, "b")
+        ],
+        "unmet_dependency": [
+            calling(8, 0, call("a", "b", "c")),
+            calling(8, 1, call("b", "a")),
+            answer(8, 2, "a"),
+            answer(8, 2, "b"),
+        ],
     }
     result = formatted(spark, [row for rows in cases.values() for row in rows])
     chats = transcripts(result).orderBy("conv_id").collect()
@@ -114,12 +133,16 @@ def test_schema_keywords(spark):
         '{"n": 0.5}': ["$.n: type", "$.n: minimum"],
         '{"n": "9", "x": 1}': ["$: additionalProperties", "$.n: type"],
         '{"mode": "x"}': ["$.n: required", "$.mode: enum", "$.mode: minLength"],
-        '{"n": 1, "tags": ["b", 1, null]}': ["$.tags: maxItems", "$.tags[]: pattern", "$.tags[]: type"],
+        '{"n": 1, "tags": ["b", 1, null]}': [
+            "$.tags: maxItems", "$.tags[]: pattern", "$.tags[]: type"
+        ],
         "[]": ["$: type"],
         None: [],
     }
     values = small_table(spark, [(text,) for text in cases], "text string")
-    assert dict(values.select("text", schema_errors(F.parse_json("text"), schema)).collect()) == cases
+    assert dict(
+        values.select("text", schema_errors(F.parse_json("text"), schema)).collect()
+    ) == cases
     with pytest.raises(ValueError, match="oneOf"):
         schema_errors(F.parse_json("text"), {"oneOf": []})
 
@@ -127,11 +150,19 @@ def test_schema_keywords(spark):
 def test_odd_rows_long_chats_and_an_empty_table(spark):
     long = prose(1, 30_000)
     rows = [(1, turn, "user", "hi") for turn in (0, 0, 1, 2, 3, 4)]
-    rows += [(2, 0, None, None), (2, 0, "user", ""), (3, None, "user", long), (None, 0, "a", "x"), (None, 1, "b", "y")]
+    rows += [
+        (2, 0, None, None),
+        (2, 0, "user", ""),
+        (3, None, "user", long),
+        (None, 0, "a", "x"),
+        (None, 1, "b", "y"),
+    ]
     table = small_table(spark, rows, "conv_id long, turn long, role string, text string")
     chats = transcripts(format_messages(table, {}), turns_per_part=2).collect()
     sizes = [(1, 0, 2), (1, 1, 2), (1, 2, 1), (2, 0, 2), (3, None, 1), (None, 0, 1), (None, 0, 1)]
     assert sorted((chat[:3] for chat in chats), key=repr) == sizes
     messages = {chat.conv_id: json.loads(chat.json)["messages"] for chat in chats}
-    assert messages[2] == [{"content": "", "role": "user"}, {}] and messages[3][0]["content"] == long
+    assert messages[2] == [
+        {"content": "", "role": "user"}, {}
+    ] and messages[3][0]["content"] == long
     assert transcripts(formatted(spark, [])).collect() == []

@@ -39,7 +39,9 @@ def items_table(spark, rows):
 @given(st.text("abc", min_size=1, max_size=70), st.text("abc", max_size=90), st.integers(0, 20))
 def test_verification_is_the_exact_distance(pattern, text, limit):
     distance = plain_distance(pattern, text)
-    assert best_match(pattern.encode(), text.encode(), limit) == (distance if distance <= limit else None)
+    assert best_match(pattern.encode(), text.encode(), limit) == (
+        distance if distance <= limit else None
+    )
 
 
 def test_embedding_keeps_an_edited_window_nearer_than_an_unrelated_one():
@@ -70,7 +72,9 @@ def test_recall_is_reached_and_unedited_copies_are_never_missed(lengths):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_leaks_among_odd_rows(spark, block_bytes):
     first, second = prose(50, 30), prose(51, 20).replace("ö", "o")
-    items = [(1, first), (1, first), (2, first), (3, second), (4, None), (5, " "), (None, "a"), (6, "Y")]
+    items = [
+        (1, first), (1, first), (2, first), (3, second), (4, None), (5, " "), (None, "a"), (6, "Y")
+    ]
     planted = {
         1: (f"{prose(8, 9000)}{first.upper().replace(' ', '  \n')}", [(1, 0), (2, 0)]),
         2: (f"{second[:-9]}XX{second[-7:]} y", [(3, 2), (6, 0)]),

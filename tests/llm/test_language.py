@@ -8,7 +8,9 @@ from meterline.execution import small_table
 from meterline.llm.language import fit_language_profiles
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
 
-LANGUAGES = {"aa": SYLLABLES, "bb": (*SYLLABLES[:9], "th", "é", "ing"), "cc": ("ка", "ло", "ми", "漢")}
+LANGUAGES = {
+    "aa": SYLLABLES, "bb": (*SYLLABLES[:9], "th", "é", "ing"), "cc": ("ка", "ло", "ми", "漢")
+}
 
 
 def plain_profile(texts, size):
@@ -39,15 +41,25 @@ def corpus(seeds):
 @pytest.mark.parametrize("size", [60, 1000])
 def test_guesses_match_the_plain_method_and_the_held_out_labels(spark, size):
     many_letters = "".join(map(chr, range(0x4E00, 0x5E00)))
-    odd = [(None, "unlabelled"), ("aa", None), ("aa", "twice"), ("aa", "twice"), ("cc", many_letters)]
-    rows, held_out = corpus(range(20)) + odd + [("tie2", "xyx"), ("tie1", "xyx")], corpus(range(20, 40))
-    table = with_clashing_columns(small_table(spark, rows + [("dd", "1")], "lang string, text string"))
+    odd = [
+        (None, "unlabelled"), ("aa", None), ("aa", "twice"), ("aa", "twice"), ("cc", many_letters)
+    ]
+    rows, held_out = corpus(range(20)) + odd + [
+        ("tie2", "xyx"), ("tie1", "xyx")
+    ], corpus(range(20, 40))
+    table = with_clashing_columns(
+        small_table(spark, rows + [("dd", "1")], "lang string, text string")
+    )
     model = fit_language_profiles(table.repartition(3), size=size)
     names = {name for name, _ in rows if name}
-    profiles = {name: plain_profile([x for lang, x in rows if lang == name], size) for name in names}
+    profiles = {
+        name: plain_profile([x for lang, x in rows if lang == name], size) for name in names
+    }
 
     texts = [text for _, text in held_out + odd_rows()] + ["12 !?", "xyx", many_letters]
-    guesses = dict(documents(spark, enumerate(texts)).select("text", model.identify("text")).collect())
+    guesses = dict(
+        documents(spark, enumerate(texts)).select("text", model.identify("text")).collect()
+    )
     assert guesses == {text: plain_guess(text, profiles, size) for text in texts}
     assert all(guesses[text].lang == name for name, text in [*held_out, ("tie1", "xyx")])
 

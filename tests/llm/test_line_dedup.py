@@ -78,7 +78,9 @@ def test_odd_rows_and_the_report_of_runs(spark):
     rows = result.collect()
     expected = [*odd_rows(), (None, "unnamed"), (2, "own\nmore\n}"), planted[2]]
     assert sorted((row[:2] for row in rows), key=repr) == sorted(expected, key=repr)
-    assert [row.removed for row in rows if row.doc_id == 2] == [[(1, 4, 3, len(first + second) + 1)]]
+    assert [
+        row.removed for row in rows if row.doc_id == 2
+    ] == [[(1, 4, 3, len(first + second) + 1)]]
     assert {row["doc"] for row in rows} == {"theirs"}
 
 

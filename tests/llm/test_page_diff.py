@@ -33,7 +33,9 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
     def longest(i, j):
         if i == len(ours) or j == len(theirs):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (ours[i] == theirs[j]))
+        return max(
+            longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (ours[i] == theirs[j])
+        )
 
     places, rest = common_places(ours, theirs), iter(theirs)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)
@@ -43,7 +45,10 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
 def test_differencing_alone_removes_the_template_of_each_section_of_a_large_host(spark):
     articles = {n: (prose(n, 12), prose(-n - 999, 9)) for n in range(600)}
     sections = {n: ("news", "sport", "shop")[n % 3] for n in articles}
-    pages = [(n, f"https://Big.example/{sections[n]}/{n}", unmarked(sections[n], *articles[n])) for n in articles]
+    pages = [
+        (n, f"https://Big.example/{sections[n]}/{n}", unmarked(sections[n], *articles[n]))
+        for n in articles
+    ]
     rows = extracted(spark, pages)
     assert {row.page_id: row.text for row in rows} == {n: "\n".join(articles[n]) for n in articles}
     assert {(row.n_shared, row.n_marked) for row in rows} == {(4, 0)} and len(rows) == 600
@@ -69,11 +74,27 @@ def test_copies_and_quotations_do_not_cost_a_page_its_article(spark):
 @pytest.mark.parametrize(
     ("html", "lines"),
     [
-        ('<title>t</title><script>x="</p>"</script><!-- <p>c --><p>a &amp;\n b<b>c&#33;<br>d', ["a & bc!", "d"]),
-        ("<header>h</header><nav>n</nav><p>&lt;b&gt; 1 < 2</p><form>f</form><footer>f", ["<b> 1 < 2"]),
-        ("<p>x<article><header><h1>h</h1></header><div id=userComments><p>c</div>t</article>", ["h", "t"]),
-        ("<form><main><p>t<span class=ad>a</span></p><p hidden>h<aside>s</aside></main></form>", ["t"]),
-        ("<div class=has-sidebar><ul><li><a href=/>m</a><li>see <a href=/>this</a></ul>", ["see this"]),
+        (
+            '<title>t</title><script>x="</p>"</script><!-- <p>c --><p>a &amp;\n b<b>c&#33;<br>d',
+            ["a & bc!", "d"],
+        ),
+        (
+            "<header>h</header><nav>n</nav><p>&lt;b&gt; 1 < 2</p><form>f</form><footer>f",
+            ["<b> 1 < 2"],
+        ),
+        (
+            "<p>x<article><header><h1>h</h1></header><div id=userComments><p>c</div>t</article>",
+            ["h", "t"],
+        ),
+        (
+            "<form><main><p>t<span class=ad>a</span></p><p hidden>h<aside>s</aside></main></form>",
+            ["t"],
+        ),
+        (
+            "<div class=has-sidebar><ul><li><a href=/>m</a><li>see <a href=/>this</a></ul>",
+            ["see this"],
+        ),
+        ("<div>x</div><div><h1>h</h1><p>story<div>end</div></div><div>yes", ["h", "story", "end"]),
         ("</div></p><![bad]>a" + "<div>" * 5000 + "b<p class='", ["a", "b"]),
     ],
 )
@@ -84,8 +105,23 @@ def test_markup_that_no_partner_could_reveal(html, lines):
 def test_odd_rows_and_an_empty_table(spark):
     long = [prose(seed, 9) for seed in range(20_000)]
     twice = (4, "http://c.example/", "<p>same</p>")
-    pages = [(1, None, "<p>a<p>b"), (2, None, "<p>a<p>c"), (None, "", ""), (3, "http://d.example", None), twice, twice]
+    pages = [
+        (1, None, "<p>a<p>b"),
+        (2, None, "<p>a<p>c"),
+        (None, "", ""),
+        (3, "http://d.example", None),
+        twice,
+        twice,
+    ]
     rows = extracted(spark, [*pages, (5, "http://d.example/long", "<p>".join(long))])
-    expected = [(1, "a\nb"), (2, "a\nc"), (3, ""), (4, "same"), (4, "same"), (5, "\n".join(long)), (None, "")]
+    expected = [
+        (1, "a\nb"),
+        (2, "a\nc"),
+        (3, ""),
+        (4, "same"),
+        (4, "same"),
+        (5, "\n".join(long)),
+        (None, ""),
+    ]
     assert sorted(((row.page_id, row.text) for row in rows), key=repr) == expected
     assert extracted(spark, []) == []

@@ -40,19 +40,27 @@ def test_descent_reaches_the_minimum_of_the_hinge_objective():
     held, ratios = draw.random((80, 12)) < 0.4, draw.normal(size=12)
     signs = np.where(held @ ratios + draw.normal(size=80) > 0, 1, -1)
     weights, bias = dual_descent(list(map(np.flatnonzero, held)), signs, ratios, 2.0, 1e-9, 5000)
-    vectors = held * ratios / np.maximum(np.linalg.norm(held * ratios, axis=1, keepdims=True), 1e-12)
+    vectors = held * ratios / np.maximum(
+        np.linalg.norm(held * ratios, axis=1, keepdims=True), 1e-12
+    )
 
     def objective(model):
-        return model @ model / 2 + 2.0 * np.maximum(1 - signs * (vectors @ model[1:] + model[0]), 0).sum()
+        return model @ model / 2 + 2.0 * np.maximum(
+            1 - signs * (vectors @ model[1:] + model[0]), 0
+        ).sum()
 
     best = np.append(bias, weights)
-    assert all(objective(best) < objective(best + nudge) for nudge in draw.normal(0, 1e-3, (500, 13)))
+    assert all(
+        objective(best) < objective(best + nudge) for nudge in draw.normal(0, 1e-3, (500, 13))
+    )
 
 
 def test_held_out_accuracy_and_odd_rows(spark):
     rows = [(seed, *graded(seed)) for seed in range(600)]
     docs = with_clashing_columns(documents(spark, [row[:2] for row in rows] + odd_rows()))
-    labels = labels_table(spark, [(seed, label) for seed, _, label in rows[:400]] + [(800, 0), (900, 1)])
+    labels = labels_table(
+        spark, [(seed, label) for seed, _, label in rows[:400]] + [(800, 0), (900, 1)]
+    )
     scores = [
         dict(docs.select("text", fit_quality(examples, max_rows=300).score("text")).collect())
         for examples in (labelled_texts(docs.repartition(n), labels, "quality") for n in (1, 5))

@@ -23,8 +23,13 @@ def service_key():
 
 
 def plain_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", f"(?ai){assign}", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules
@@ -39,7 +44,9 @@ def test_merging_leaves_few_states_that_generalise():
     automaton = infer_automaton(examples)
     assert len(automaton.following) < 20
     assert np.allclose((2**automaton.log_odds).sum(axis=1), 1)
-    unseen, wrong_prefix, wrong_body = automaton.log_likelihoods(["AB-90c1b7a2", "BA-90c1b7a2", "AB-90x1y7z2"])
+    unseen, wrong_prefix, wrong_body = automaton.log_likelihoods(
+        ["AB-90c1b7a2", "BA-90c1b7a2", "AB-90x1y7z2"]
+    )
     assert unseen > max(wrong_prefix, wrong_body) + 20
 
 
@@ -50,7 +57,9 @@ def test_rules_match_plain_patterns_on_odd_rows(spark):
         "toKen=abcdefgh ſecret=abcdefgh secret=token = abcdefgh password\t=abcdefgh",
         prose(9, 20_000) + "0" * 9000,
     ]
-    docs = with_clashing_columns(documents(spark, odd_rows() + list(enumerate(texts))), "kind", "value")
+    docs = with_clashing_columns(
+        documents(spark, odd_rows() + list(enumerate(texts))), "kind", "value"
+    )
     for text, found in docs.select("text", fit_secret_scanner(docs).scan("text")).collect():
         assert [span[:3] for span in found if span.kind != "format"] == plain_spans(text)
 
@@ -61,12 +70,20 @@ def test_formats_are_found_without_their_marks_and_ordinary_tokens_are_left(spar
 
     marked = [f"{prose(n, 80)} token={service_key()}" for n in range(60)]
     bare = [make() for make in (service_key, ticket) for _ in range(40)]
-    ordinary = ["4041894974608795 internationalisation", "AbstractBeanFactoryProvider", prose(1, 90).upper()]
+    ordinary = [
+        "4041894974608795 internationalisation", "AbstractBeanFactoryProvider", prose(1, 90).upper()
+    ]
     docs = documents(spark, enumerate([*marked, *(f"é {key}." for key in bare), *ordinary]))
-    labelled = [("ticket", ticket()) for _ in range(50)] + [(None, "x"), ("ticket", None), ("odd", "é")]
-    scanner = fit_secret_scanner(docs, credentials=small_table(spark, labelled, "kind string, value string"))
+    labelled = [("ticket", ticket()) for _ in range(50)] + [
+        (None, "x"), ("ticket", None), ("odd", "é")
+    ]
+    scanner = fit_secret_scanner(
+        docs, credentials=small_table(spark, labelled, "kind string, value string")
+    )
     found = dict(docs.select("text", scanner.scan("text")).collect())
-    hits = [[span[:3] for span in found[f"é {key}."]] == [("format", 2, 2 + len(key))] for key in bare]
+    hits = [
+        [span[:3] for span in found[f"é {key}."]] == [("format", 2, 2 + len(key))] for key in bare
+    ]
     assert np.mean(hits) >= 0.95
     assert not any(found[text] for text in ordinary)
 

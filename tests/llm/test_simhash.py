@@ -50,7 +50,9 @@ def copies():
 
 def test_groups_match_brute_force(spark):
     docs = with_clashing_columns(documents(spark, copies()), "fingerprint", "component_id")
-    found = [(key, value % 2**64, group) for key, value, group in near_duplicate_groups(docs).collect()]
+    found = [
+        (key, value % 2**64, group) for key, value, group in near_duplicate_groups(docs).collect()
+    ]
     assert sorted(found, key=repr) == sorted(plain_groups(copies()), key=repr)
 
 

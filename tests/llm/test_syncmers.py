@@ -35,16 +35,26 @@ def test_a_shared_passage_is_matched_at_its_offset_whatever_surrounds_it(spark):
         passage = prose(seed, 40).replace("ö", "o")[: 2 * 48 - 8 - 1]
         rows.append((seed, "x" * 5 + passage + "#", "y" * (5 + seed) + passage + "%" * 60))
     pairs = small_table(spark, rows, "shift int, a string, b string")
-    for shift, matches in pairs.select("shift", matched_positions(anchors("a"), anchors("b"))).collect():
+    for shift, matches in pairs.select(
+        "shift", matched_positions(anchors("a"), anchors("b"))
+    ).collect():
         assert {right - left for left, right in matches} == {shift}
 
 
 def test_likeness_and_matches_agree_with_sets_of_anchors(spark):
     text = prose(1, 200)
-    rows = [(text, text), (text * 2, prose(2, 9) + text * 3), (text, prose(3, 200)), (None, ""), ("a", "b")]
+    rows = [
+        (text, text),
+        (text * 2, prose(2, 9) + text * 3),
+        (text, prose(3, 200)),
+        (None, ""),
+        ("a", "b"),
+    ]
     pairs = small_table(spark, rows, "a string, b string").repartition(2)
     a, b = anchors("a"), anchors("b")
-    result = pairs.select("a", "b", likeness(a, b), matched_positions(a, b), fingerprint(a) == fingerprint(b))
+    result = pairs.select(
+        "a", "b", likeness(a, b), matched_positions(a, b), fingerprint(a) == fingerprint(b)
+    )
     assert not uses_python(result)
     for left, right, near, matches, equal in result.collect():
         ours, theirs = (dict(reversed(plain_anchors(side))) for side in (left, right))
