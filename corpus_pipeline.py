@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from meterline.llm.bpe import BytePairCodec
 from meterline.llm.decontamination import drop_contaminated
-from meterline.llm.frames import packed, stored, unpacked
-from meterline.llm.line_dedup import remove_repeated_lines
+from meterline.llm.frames import stored
+from meterline.llm.line_dedup import keep_new_lines
 from meterline.llm.queries import QUALITY_THRESHOLD, token_digests, train_quality
 from meterline.llm.simhash import drop_near_duplicates
 from meterline.llm.tables import read_corpus_table
@@ -22,12 +22,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs, drop documents that this empties, and update ``n_chars``."""
-    shortened = remove_repeated_lines(packed(docs, doc_id=F.col("doc_id")).withColumns(
-        {"text": F.col("row.text"), "row": F.col("row").withField("text", F.lit(""))}
-    ))
-    kept = shortened.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
-    return unpacked(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    """Delete later copies of line runs, drop what that empties, and update ``n_chars``."""
+    return keep_new_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
