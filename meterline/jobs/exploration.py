@@ -100,7 +100,9 @@ def explore_fares(
 
 def _with_centres(cells: DataFrame, centres: DataFrame) -> DataFrame:
     """A pickup map with each zone's centre. A zone without pickups gets one row without a cell."""
-    located = centres.selectExpr("zone_id", "latitude centre_latitude", "longitude centre_longitude")
+    located = centres.selectExpr(
+        "zone_id", "latitude centre_latitude", "longitude centre_longitude"
+    )
     unused = located.join(cells.select("zone_id").distinct(), "zone_id", "left_anti")
     used = cells.join(located, "zone_id")
     return used.unionByName(unused.withColumn("trips", F.lit(0)), allowMissingColumns=True)

@@ -47,7 +47,7 @@ def run_fare_job(
     models: Mapping[str, Callable[[DataFrame], Regressor]] = FARE_MODELS,
     test_shares: Mapping[str, float] = TEST_SHARES,
 ) -> JobOutput:
-    """Clean the files that fit ``pattern``, then train, store and test the fare models side by side.
+    """Clean the files that fit ``pattern``, then train, store and test the fare models.
 
     Besides the tables of ``ingest`` and the ``models``, ``folder`` receives each model's
     ``<model>_predictions`` for its test rows, also rounded to cents, a linear model's

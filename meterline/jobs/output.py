@@ -54,7 +54,7 @@ class JobOutput(dict[str, DataFrame]):
 
 
 def open_files(uploads: Uploads, pattern: str, options: CsvOptions, output: JobOutput) -> TripFiles:
-    """The files that fit ``pattern``. Every refused one is listed in the table ``refused_files``."""
+    """The files that fit ``pattern``. The table ``refused_files`` lists every refused one."""
     files = TripFiles.open(uploads, pattern, options)
     output.save("refused_files", files.refused())
     files.report_refused(listed_in=output.path("refused_files"))

@@ -16,7 +16,8 @@ def train_quote_models(raw_trips: DataFrame, model_folder: str) -> None:
 def quote_rides(rides: DataFrame, model_folder: str, table: str) -> DataFrame:
     """Write each distinct ride, with ``quotable``, ``fare`` and ``minutes``, to a new table.
 
-    The quotes are null for a ride that is not quotable, and if the models had no trip to learn from.
+    The quotes are null for a ride that is not quotable, and if the models had no trip to learn
+    from.
     """
     model = QuoteModel.load(model_folder)
     untrained = (name for name, fitted in model.models.items() if not fitted.train_rows)

@@ -2,8 +2,8 @@
 
 Every split is the best of its node's histograms, per feature, of the residuals of all rows. Each
 level of each tree therefore takes a pass, in which tasks tally their blocks and Spark adds up the
-tallies. Rows that fill no more than one small partition are tallied in less time than a job takes to
-start, so their task runs the same steps without returning in between. The trees are the same.
+tallies. Rows that fill no more than one small partition are tallied in less time than a job takes
+to start, so their task runs the same steps without returning in between. The trees are the same.
 """
 
 import math
@@ -79,7 +79,11 @@ def _boost_in_passes(blocks: DataFrame, shape: tuple[int, int], settings: Boosti
 
 
 def _tally(
-    blocks: DataFrame, earlier: Sequence[Tree], shape: tuple[int, int], tree: Tree, nodes: np.ndarray
+    blocks: DataFrame,
+    earlier: Sequence[Tree],
+    shape: tuple[int, int],
+    tree: Tree,
+    nodes: np.ndarray,
 ) -> np.ndarray:
     """One pass over all rows, of which only the merged histograms leave the executors."""
     tally = partial(tally_partition, earlier, shape, tree, nodes)

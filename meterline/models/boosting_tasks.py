@@ -83,7 +83,9 @@ def tally_partition(
     for block in unpack_blocks(batches):
         sums += _histograms(_after(earlier, block), shape, tree, nodes)
     slots = np.flatnonzero(sums)
-    yield pa.record_batch({"slot": slots, "rows": sums.real.take(slots), "sum": sums.imag.take(slots)})
+    yield pa.record_batch(
+        {"slot": slots, "rows": sums.real.take(slots), "sum": sums.imag.take(slots)}
+    )
 
 
 def boost_partition(

@@ -30,7 +30,8 @@ class Ensemble:
     """Scales and bins the features, and adds each tree's value to the mean training label.
 
     Predictions stay between ``low`` and ``high``, and are null if nothing was trained. A missing
-    feature counts as the greatest. ``gains`` is the squared error that each feature's splits remove.
+    feature counts as the greatest. ``gains`` is the squared error that each feature's splits
+    remove.
     """
 
     scaler: Scaler
@@ -51,7 +52,9 @@ class Ensemble:
         def tree_sums(*features: pa.Array) -> pa.Array:
             return add_up(*features)
 
-        sums, low, high = tree_sums(*self.scaler.scaled().values()), F.lit(self.low), F.lit(self.high)
+        sums, low, high = tree_sums(
+            *self.scaler.scaled().values()
+        ), F.lit(self.low), F.lit(self.high)
         return [F.greatest(F.least(self.mean + sums[no], high), low) for no in range(len(ends))]
 
     def transform(self, df: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Random forest regression, grown level by level on all training rows.
 
-For a level, every task tallies its rows per tree, node, feature and bin. The tallies are shuffled by
-group of nodes, and the task that merges a group also chooses its splits, so only splits are
-collected. MLlib works alike, but always ships whole histograms: tens of gigabytes from each task for
-100 trees of depth 12 on 512 bins, however few rows the task has.
+For a level, every task tallies its rows per tree, node, feature and bin. The tallies are shuffled
+by group of nodes, and the task that merges a group also chooses its splits, so only splits are
+collected. MLlib works alike, but always ships whole histograms: tens of gigabytes from each task
+for 100 trees of depth 12 on 512 bins, however few rows the task has.
 """
 
 import math
@@ -64,8 +64,8 @@ def fit_forest(
     rows = keep_finite(train.select(label, *features)).withColumn(label, F.col(label) - mean)
     cuts = find_cuts(rows, features, bins)
 
-    # One partition per core, since each further one would send histograms of its own. The checkpoint
-    # fixes every row's place, and with it the row's draws.
+    # One partition per core, since each further one would send histograms of its own. The
+    # checkpoint fixes every row's place, and with it the row's draws.
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(trained.rows / _LEAST_TASK_ROWS))
     blocks = checkpointed(binned_blocks(rows, cuts).repartition(tasks))

@@ -91,7 +91,7 @@ def tally_level(
     seed: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Tally a partition's rows, weighted by each tree's bootstrap, for every group of open nodes."""
+    """Tally a partition's rows, weighted by each tree's bootstrap, per group of open nodes."""
     source, tallies = TaskContext.get().partitionId(), defaultdict(dict)
     for block_no, (targets, all_bins) in enumerate(unpack_blocks(batches)):
         for tree_no, growing in forest.items():

@@ -40,7 +40,9 @@ def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for packed_targets, packed_bins in zip(*batch.columns):
             targets = np.frombuffer(packed_targets.as_py())
-            yield Block(targets, np.frombuffer(packed_bins.as_py(), np.uint16).reshape(-1, len(targets)))
+            yield Block(
+                targets, np.frombuffer(packed_bins.as_py(), np.uint16).reshape(-1, len(targets))
+            )
 
 
 def bins_of(cuts: Sequence[np.ndarray], features: Sequence[pa.Array]) -> np.ndarray:
@@ -58,7 +60,7 @@ def pack_blocks(
 
 
 class Splits(NamedTuple):
-    """Per split: its node, feature and last left bin, both sides' mass, and the error it removes."""
+    """Per split: node, feature, last left bin, both sides' mass, and the error it removes."""
 
     nodes: np.ndarray
     features: np.ndarray

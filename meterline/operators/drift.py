@@ -14,7 +14,7 @@ _BANDS_PER_OCTAVE = 2**12
 
 
 def drift_from(df: DataFrame, columns: Sequence[str], by: str, base: object) -> DataFrame:
-    """Per other value of ``by`` and column: counts and means of it and of ``base``, and ``ks_distance``.
+    """Per other group and column: its and the ``base`` group's rows and mean, and ``ks_distance``.
 
     That is the exact Kolmogorov-Smirnov distance, null if the base has no rows. ``df`` is read
     once. Running counts are taken within narrow bands of values and then across the bands, so no
@@ -23,7 +23,9 @@ def drift_from(df: DataFrame, columns: Sequence[str], by: str, base: object) ->
     group = [by, "column_no"]
     with cached(value_counts(stack(df, columns, by), "value", group)) as counts:
         mean = F.sum(F.col("rows") * F.col("value")) / F.sum("rows")
-        totals = computed(counts.groupBy(group).agg(F.sum("rows").alias("trips"), mean.alias("mean")))
+        totals = computed(
+            counts.groupBy(group).agg(F.sum("rows").alias("trips"), mean.alias("mean"))
+        )
         is_base = F.col(by) == base
         of_base = totals.where(is_base).drop(by).toDF("column_no", "base_trips", "base_mean")
         pairs = totals.where(~is_base).join(of_base, "column_no", "left")

@@ -44,7 +44,7 @@ def regression_metrics(
 
 
 def scores_by_split(scored: DataFrame, label: str, rounded: str | None = None) -> DataFrame:
-    """Training beside test scores; for the test rows also the bias and a ``rounded`` column's error."""
+    """Training beside test scores; for test rows also bias and a ``rounded`` column's error."""
     rounded_mse = mean_squared_error(label, rounded) if rounded else F.lit(None).cast("double")
     also = [rounded_mse.alias("rounded_mse"), F.sqrt(rounded_mse).alias("rounded_rmse")]
     test_only = (

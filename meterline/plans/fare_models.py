@@ -102,7 +102,7 @@ def fare_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the fare models rely on: each feature's forest share, and the linear error without it."""
+    """Each feature's share in the forest, and the linear model's error without it."""
     with _held_out(_fare_rows(spark, data_dir)) as split:
         return feature_importance(split, FARE, FARE_FEATURES)
 

@@ -36,7 +36,7 @@ def read_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_mixed_layout_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month's trips by file and line, also from files without a header or with reordered ones."""
+    """The month's trips by file and line, also from headless and reordered files."""
     files = TripFiles.open(file_lines(spark, data_dir), MONTH_FILES, CsvOptions(header="per_file"))
     files.report_refused()
     return files.trips(*LINE_KEY, "layout")

@@ -43,7 +43,9 @@ def from_folder(
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     if known is not None:
-        listing = reader.load(folder, "binaryFile").select("_metadata.file_path", "modificationTime")
+        listing = reader.load(folder, "binaryFile").select(
+            "_metadata.file_path", "modificationTime"
+        )
         new = listing.join(known, "file_path", "left_anti")
         if (oldest := new.agg(F.min(F.unix_seconds("modificationTime"))).first()[0]) is None:
             return from_table(small_table(spark, [], FILE_LINE_SCHEMA))

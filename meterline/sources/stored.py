@@ -117,7 +117,7 @@ class UpdateLog:
 
 
 class CountLog(UpdateLog):
-    """An ``UpdateLog`` whose batches add to the ``trips`` of their keys instead of replacing them."""
+    """An ``UpdateLog`` whose batches add to their keys' ``trips`` instead of replacing them."""
 
     def _combined(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(*self.keys).agg(F.sum("trips").alias("trips")).where("trips <> 0")

@@ -94,7 +94,9 @@ def _layout(first_line: Column, options: CsvOptions) -> dict[str, Column]:
         layout = F.when(headed, "headed").when(headless, "headless")
         places = F.when(headed, F.transform(wanted, lambda name: F.array_position(names, name) - 1))
     places = F.coalesce(places.cast("array<int>"), standard)
-    return {"layout": layout, "places": F.nullif(places, standard) if options.sep == "," else places}
+    return {
+        "layout": layout, "places": F.nullif(places, standard) if options.sep == "," else places
+    }
 
 
 def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -170,17 +172,21 @@ class TripFiles:
             if listed_in is None:
                 listed_in = scratch_folder(self.lines.sparkSession, "refused-files")
                 save_table(self.refused(), listed_in)
-            log.warning("Refused %d files for their header; see %s", self.refused().count(), listed_in)
+            log.warning(
+                "Refused %d files for their header; see %s", self.refused().count(), listed_in
+            )
 
     def body_lines(self) -> DataFrame:
-        """The data lines of the files that are not refused, with their ``layout`` and ``places``."""
+        """The data lines of the accepted files, with their ``layout`` and ``places``."""
         accepted = self.catalog.where("header_ok").select("file_path", "layout", "places")
         if self.options.header == "per_file":
             lines = attach_by_key(self.lines, accepted, "file_path", spread_by="line_no")
         else:
             others = self.refused().union(self.other_files)
             lines = rows_with_keys(self.lines, accepted.select("file_path"), "line_no", others)
-            lines = lines.withColumns(_layout(F.lit(self.options.sep.join(TRIP_FIELDS)), self.options))
+            lines = lines.withColumns(
+                _layout(F.lit(self.options.sep.join(TRIP_FIELDS)), self.options)
+            )
         return lines.where("line_no > 1 OR layout = 'headless'")
 
     def trips(self, *keep: str) -> DataFrame:
@@ -208,7 +214,9 @@ def _inferred_types(fields: DataFrame) -> list[str]:
     each = fields.select(F.posexplode("fields").alias("at", "field")).where("field <> ''")
     narrowest = narrowest_type(F.bit_and(fitting_types(F.col("field"))))
     found = dict(each.groupBy("at").agg(narrowest).collect())
-    return [found.get(at, "string").replace("timestamp", "timestamp_ntz") for at in _STANDARD_PLACES]
+    return [
+        found.get(at, "string").replace("timestamp", "timestamp_ntz") for at in _STANDARD_PLACES
+    ]
 
 
 def session_of(uploads: Uploads) -> SparkSession:

@@ -34,7 +34,9 @@ class _State(NamedTuple):
     def files_holding(self, ids: DataFrame) -> set[str]:
         if len(self.blocks) <= 1:
             return {file for _, file in self.blocks}
-        return {self.blocks[no][1] for (no,) in ids.select(self.block_of_trip()).distinct().collect()}
+        return {
+            self.blocks[no][1] for (no,) in ids.select(self.block_of_trip()).distinct().collect()
+        }
 
 
 class VersionTable:
@@ -68,7 +70,7 @@ class VersionTable:
         self._lists.write(0, small_table(self._spark, blocks, _BLOCK_LIST))
 
     def append(self, versions: DataFrame, batch: int | None = None) -> None:
-        """Store versions as a batch, by default the next. Batches are numbered from 0 without gaps."""
+        """Store versions as a batch, by default the next. Batches count from 0 without gaps."""
         batch = self._changes.next_batch() if batch is None else batch
         self._changes.write(batch, versions)
         state = self._state(before=batch + 1)
@@ -77,7 +79,7 @@ class VersionTable:
             self.compact()
 
     def compact(self) -> None:
-        """Merge the pending batches into the blocks that they touch. The others stay as they are."""
+        """Merge the pending batches into the blocks that they touch, and leave the others."""
         state, next_batch = self._state(), self._changes.next_batch()
         if state.first_pending_batch < next_batch:
             touched = state.files_holding(state.pending)

@@ -100,13 +100,17 @@ def test_fare_job(spark, sample_tables, tmp_path):
     train, fares = trips[fifth:], trips[FARE][:fifth]
     fitted = scores(ridge_predictions(train, train, FARE, FARE_FEATURES), train[FARE])
     assert card["least_squares", "train"][3:] == pytest.approx([*fitted, None, None, None])
-    test_only = [*metrics(predicted, fares, "bias"), *metrics(predicted.round(2), fares, "mse", "rmse")]
+    test_only = [
+        *metrics(predicted, fares, "bias"), *metrics(predicted.round(2), fares, "mse", "rmse")
+    ]
     assert card["least_squares", "test"][7:] == pytest.approx(test_only)
     assert len(card) == 8 and card["forest", "test"].rounded_mse is None
 
     scored = score_fares(file_lines(spark, sample_tables), f"{tmp_path}/scored", str(tmp_path))
     new, raw = (sql_frame(f"FROM {rows}", sample_tables) for rows in (fare_clean(NEXT), NEXT))
-    expected = zip(ridge_predictions(train, new, FARE, FARE_FEATURES), [trips[FARE].mean()] * len(new))
+    expected = zip(
+        ridge_predictions(train, new, FARE, FARE_FEATURES), [trips[FARE].mean()] * len(new)
+    )
     assert_rows(
         scored["predictions"].select("least_squares_fare", "mean_fare"),
         [*expected, *[(None, None)] * (len(raw) - len(new))],
@@ -132,7 +136,9 @@ def test_duration_exploration_delivers_its_other_tables(spark, odd_data, tmp_pat
     assert sum(row.trips for row in output["zone_footprints"].collect()) == clean_rows
     mapped = output["pickup_map"].groupBy("zone_id").sum("trips").toDF("zone_id", "trips")
     assert mapped.count() == 15
-    assert_rows(mapped.where("trips > 0"), output["zone_footprints"].select(mapped.columns).collect())
+    assert_rows(
+        mapped.where("trips > 0"), output["zone_footprints"].select(mapped.columns).collect()
+    )
     assert output["weekday"].where("ci_low < mean_minutes AND mean_minutes < ci_high").count() == 6
     assert output["density"].count() == 200
     assert sorted(row.file_path[0] for row in output["refused_files"].collect()) == list("bcde")

@@ -51,12 +51,16 @@ def test_missing_values(spark, sample_tables, raw):
 def test_description_and_shares(check, raw):
     trips = plain.clean(raw, "fare")
     numbers, flags = trips[raw.columns[1:20]].select_dtypes("number"), trips.store_and_fwd_flag
-    rows = [(c, len(x), x.mean(), x.std(), x.min(), x.max(), None, None) for c, x in numbers.items()]
+    rows = [
+        (c, len(x), x.mean(), x.std(), x.min(), x.max(), None, None) for c, x in numbers.items()
+    ]
     rows = [(*row[:4], float(row[4]), float(row[5]), *row[6:]) for row in rows]
     text = (flags.name, len(flags), *[None] * 4, flags.min(), flags.max())
     check(profiles.describe_clean_trips, [*rows, text])
     counts = trips.passenger_count.value_counts().items()
-    check(profiles.passenger_count_shares, [(p, n, round(100 * n / len(trips), 1)) for p, n in counts])
+    check(
+        profiles.passenger_count_shares, [(p, n, round(100 * n / len(trips), 1)) for p, n in counts]
+    )
 
 
 def test_correlations(check, raw):
@@ -119,7 +123,9 @@ def test_errors_by_segment_by_size_and_on_green_cabs(check, raw, sample_tables):
     trips = plain.clean(raw, "fare")
     tested = with_linear_fares(*plain.holdout(trips.assign(pickup_zone=trips.pickup_cluster)))
     dimensions = ("pickup_zone", "pickup_hr", "ratecodeid")
-    check(fare_models.fare_errors_by_segment, [(d, *row) for d in dimensions for row in by(tested, d)])
+    check(
+        fare_models.fare_errors_by_segment, [(d, *row) for d in dimensions for row in by(tested, d)]
+    )
 
     scored = with_linear_fares(trips, trips).eval("residual = fare_amount - prediction")
     worst = scored.assign(size=-scored.residual.abs()).sort_values(["size", "trip_id"])[:100]
@@ -163,7 +169,9 @@ def test_footprints_and_pickup_map(check, raw, anchors):
         (samples.holdout_split, "fare", "boosting_split = 'test'", 0.1, 2),
     ],
 )
-def test_samples_and_splits_favour_no_group(spark, sample_tables, raw, query, flow, chosen, share, spread):
+def test_samples_and_splits_favour_no_group(
+    spark, sample_tables, raw, query, flow, chosen, share, spread
+):
     trips = plain.clean(raw, flow).assign(whole=0)
     ids = query(spark, sample_tables).where(chosen).toPandas().trip_id
     for column in ("whole", "pickup_date", "pickup_hr", "passenger_count"):
@@ -200,10 +208,13 @@ def test_stored_models_quote_later_metered_trips(spark, sample_tables, raw):
     quotes = fare_models.stored_quote_job(spark, sample_tables).toPandas()
     feed = plain.load(sample_tables, "meter_feed").drop_duplicates("message_id")
     requests = pd.read_parquet(f"{sample_tables}/ride_requests.parquet").request_id
-    assert quotes.source.value_counts().to_dict() == {"meter": len(feed), "request": requests.nunique()}
+    assert quotes.source.value_counts().to_dict() == {
+        "meter": len(feed), "request": requests.nunique()
+    }
     assert ((quotes.fare > 0) == quotes.quotable).all()
     metered = quotes[quotes.source == "meter"].set_index("ride_id")
-    later, past = plain.clean(feed, "duration").join(metered, "message_id"), plain.clean(raw, "duration")
+    later = plain.clean(feed, "duration").join(metered, "message_id")
+    past = plain.clean(raw, "duration")
     for quote, label, bound in (("fare", FARE, 0.5), ("minutes", MINUTES, 0.75)):
         baseline = (later[label] - past[label].mean()).abs().mean()
         assert (later[quote] - later[label]).abs().mean() < bound * baseline
