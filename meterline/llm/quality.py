@@ -75,6 +75,7 @@ def fit_quality(
     examples: DataFrame,
     cost: float = 1.0,
     smoothing: float = 1.0,
+    min_documents: int = 3,
     max_rows: int = MAX_ROWS,
     max_indicators: int = MAX_INDICATORS,
 ) -> QualityModel:
@@ -94,7 +95,7 @@ def fit_quality(
     )
     counts = _class_counts(rows.where("NOT calibrates"))
     n_rows, counts = counts[:, FEATURES].sum(), counts[:, :FEATURES]
-    ratios = log_count_ratios(counts, smoothing)
+    ratios = log_count_ratios(counts, smoothing, min_documents)
 
     share = min(max_rows / max(n_rows, 1), max_indicators / max(counts.sum(), 1))
     sample = (
@@ -135,9 +136,12 @@ def _class_counts(rows: DataFrame) -> np.ndarray:
     return counts.reshape(2, slots)
 
 
-def log_count_ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:
-    """log(share among label 1 / share among label 0) per n-gram, and 0 for those never seen."""
-    seen = counts.any(axis=0)
+def log_count_ratios(counts: np.ndarray, smoothing: float, min_documents: int = 1) -> np.ndarray:
+    """log(share among label 1 / share among label 0) per n-gram.
+
+    It is 0 for those in fewer than ``min_documents``, by which a fit would only memorise its rows.
+    """
+    seen = counts.sum(axis=0) >= min_documents
     smoothed = counts[:, seen] + smoothing
     shares = smoothed / smoothed.sum(axis=1, keepdims=True)
     ratios = np.zeros(counts.shape[1], np.float32)

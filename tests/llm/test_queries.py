@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import os
 import re
 import zlib
 
@@ -21,6 +22,12 @@ from tests.llm.test_secret_scan import plain_spans
 from tests.llm.test_simhash import plain_groups
 
 
+@pytest.fixture(scope="module")
+def sample_tables() -> str:
+    """The middle set of sample tables. The smallest has only eight poor documents to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="module")
 def table(sample_tables):
     return lambda name: pd.read_parquet(f"{sample_tables}/{name}.parquet")
@@ -56,7 +63,7 @@ def test_quality_on_held_out_labels(with_documents, table):
     docs = with_documents(queries.quality_scores)
     assert (docs.held_out == (remainders(docs, 5) == 0)).all()
     tested = docs[docs.held_out].merge(table("labels"))
-    assert (tested.predicted == tested.quality).mean() >= 0.9
+    assert (tested.predicted == tested.quality).mean() >= 0.95
 
 
 def test_languages_of_held_out_documents(with_documents):
