@@ -100,7 +100,7 @@ def test_each_stage_of_the_pipeline_does_its_part(spark, sample_tables, table):
     assert len(raw) > len(good) > len(shortened) >= len(distinct) > len(clean)
 
     ids = library_encoding().encode_ordinary_batch(list(clean.text))
-    assert [row.tolist() for row in tokens.token_ids] == ids
+    assert list(map(list, tokens.token_ids)) == ids
     assert list(tokens.ids_sha256) == [sha256(np.array(row, "<u4").tobytes()) for row in ids]
     assert list(tokens.decoded_sha256) == [sha256(text.encode()) for text in clean.text]
 
