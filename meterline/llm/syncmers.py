@@ -1,21 +1,29 @@
 """Document fingerprints made of closed syncmers, as column expressions.
 
-A k-mer is a run of ``k`` bytes of the UTF-8 text. It is a closed syncmer if the least of its inner
-runs of ``s`` bytes, by hash and then by place, is its first or its last. That depends on the k-mer
-alone, so a passage yields the same anchors wherever it stands. About 2 / (k - s + 1) of all k-mers
-are chosen, and two texts that share ``2k - s - 1`` bytes in a row always share an anchor.
+A text is read as a string of symbols, and a k-mer is a run of ``k`` of them. It is a closed syncmer
+if the least of its substrings of ``s`` symbols, by hash and then by place, is its first or its
+last. That depends on the k-mer alone, so a passage yields the same anchors wherever it stands.
+About 2 / (k - s + 1) of all k-mers are chosen, and two texts that share ``2k - s - 1`` symbols in a
+row always share an anchor.
 
-A hash and an offset travel as one long, the hash in the high half, so that longs compare as such
+A hash and a position travel as one long, the hash in the high half, so that longs compare as such
 pairs do.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import bind, text_or_empty
 
-KMER_BYTES = 48
-INNER_BYTES = 8
+# Patterns for one symbol. A character of a script without blanks (Thai and Lao, Japanese and
+# Chinese) is a word of its own, and an overlong word is cut. Characters cost several times more.
+WORDS = r"[^\s\u0E00-\u0EFF\u3000-\u9FFF]{1,32}|\S"
+CHARACTERS = r"(?s)."
+KMER_LENGTH = 5
+INNER_LENGTH = 1
 
 _HALF = (1 << 31) - 1
 
@@ -26,15 +34,13 @@ def anchor_hash(anchor: Column) -> Column:
 
 
 def anchor_position(anchor: Column) -> Column:
-    """The byte, counted from 1, at which an anchor's k-mer starts."""
+    """The symbol, counted from 1, at which an anchor's k-mer starts."""
     return anchor.bitwiseAND(_HALF).cast("int")
 
 
-def _hashed(data: Column, at: Column, length: Column | int) -> Column:
-    return F.shiftleft(F.crc32(F.substring(data, at, length)), 32).bitwiseOR(at)
-
-
-def anchors(text: Column | str, k: int = KMER_BYTES, s: int = INNER_BYTES) -> Column:
+def anchors(
+    text: Column | str, k: int = KMER_LENGTH, s: int = INNER_LENGTH, symbol: str = WORDS
+) -> Column:
     """The closed syncmers of a whole text, from its start. Time is linear in its length.
 
     A text too short to have a syncmer gets one anchor that stands for all of it, so the array is
@@ -43,62 +49,40 @@ def anchors(text: Column | str, k: int = KMER_BYTES, s: int = INNER_BYTES) -> Co
     if not 0 < s < k:
         raise ValueError("The inner length must be positive and less than the k-mer length.")
 
-    def of_bytes(data: Column) -> Column:
-        whole = F.array(_hashed(data, F.lit(1), F.length(data)))
-        return bind(
-            F.when(F.length(data) >= k, _syncmer_starts(data, k, s)),
-            lambda starts: F.when(
-                F.size(starts) > 0, F.transform(starts, lambda at: _hashed(data, at, k))
-            ).otherwise(whole),
-        )
-
-    return bind(text_or_empty(text).cast("binary"), of_bytes)
+    def of_symbols(symbols: Column) -> Column:
+        def hashed(at: Column, length: int) -> Column:
+            return F.crc32(F.concat_ws(" ", *_run(symbols, at, length)))
 
+        def starts(length: int) -> Column:
+            return F.sequence(F.lit(0), F.size(symbols) - length)
 
-def _syncmer_starts(data: Column, k: int, s: int) -> Column:
-    """Inner runs are grouped in blocks so small that a k-mer holds the block next to either edge.
+        def syncmers(inner: Column) -> Column:
+            chosen = F.filter(starts(k), lambda at: _least_at_edge(_run(inner, at, k - s + 1)))
+            return F.transform(chosen, lambda at: _anchor(hashed(at, k), at + 1))
 
-    Only the few runs that lie below all of a neighbouring block can then be the least of a k-mer
-    that they start or end, and only those few can undercut one another.
-    """
-    reach = k - s
-    width = (reach + 1) // 2
-    hashed = F.transform(
-        F.sequence(F.lit(1), F.length(data), F.lit(width)),
-        lambda at: F.transform(F.sequence(at, at + (width - 1)), lambda i: _hashed(data, i, s)),
-    )
-
-    def contenders(blocks: Column, minima: Column) -> Column:
-        def of_block(block: Column, number: Column) -> Column:
-            beside = F.greatest(F.get(minima, number - 1), F.get(minima, number + 1))
-            return bind(beside, lambda bound: F.filter(block, lambda inner: inner < bound))
+        inner_hashes = F.transform(starts(s), lambda at: hashed(at, s))
+        whole = F.array(_anchor(F.crc32(F.array_join(symbols, " ")), F.lit(1)))
+        return bind(
+            F.when(F.size(symbols) >= k, bind(inner_hashes, syncmers)),
+            lambda found: F.when(F.size(found) > 0, found).otherwise(whole),
+        )
 
-        return F.transform(blocks, of_block)
+    return bind(F.regexp_extract_all(text_or_empty(text), F.lit(symbol), 0), of_symbols)
 
-    def starts(low: Column, minima: Column) -> Column:
-        def if_least(inner: Column, block: Column, direction: int) -> Column:
-            def undercuts(other: Column) -> Column:
-                apart = (anchor_position(other) - anchor_position(inner)) * direction
-                return (other < inner) & (apart > 0) & (apart <= reach)
 
-            least = (
-                (inner < F.get(minima, block + direction))
-                & ~F.exists(low[block], undercuts)
-                & ~F.coalesce(F.exists(F.get(low, block + 2 * direction), undercuts), F.lit(False))
-            )
-            return F.when(least, anchor_position(inner) + min(direction * reach, 0))
+def _run(values: Column, at: Column, length: int) -> list[Column]:
+    """Some elements in a row. ``slice`` would copy the whole array for each of its calls."""
+    return [values[at], *(values[at + step] for step in range(1, length))]
 
-        def both_edges(inners: Column, block: Column) -> Column:
-            sides = (F.transform(inners, lambda x: if_least(x, block, way)) for way in (1, -1))
-            return F.array(*sides)
 
-        found = F.flatten(F.flatten(F.transform(low, both_edges)))
-        return F.sort_array(F.filter(found, lambda at: (at >= 1) & (at + k - 1 <= F.length(data))))
+def _least_at_edge(hashes: list[Column]) -> Column:
+    first, *others = hashes
+    *before, last = hashes
+    return reduce(and_, (first <= x for x in others)) | reduce(and_, (last < x for x in before))
 
-    def among(blocks: Column, minima: Column) -> Column:
-        return bind(contenders(blocks, minima), lambda low: starts(low, minima))
 
-    return bind(hashed, lambda b: bind(F.transform(b, F.array_min), lambda m: among(b, m)))
+def _anchor(hashed: Column, position: Column) -> Column:
+    return F.shiftleft(hashed, 32).bitwiseOR(position)
 
 
 def fingerprint(found: Column | str) -> Column:

@@ -1,43 +1,53 @@
 """Closed syncmers against their definition."""
 
+import re
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterline.execution import small_table
-from meterline.llm.syncmers import anchors, fingerprint, likeness, matched_positions
+from meterline.llm.syncmers import (
+    CHARACTERS,
+    WORDS,
+    anchors,
+    fingerprint,
+    likeness,
+    matched_positions,
+)
 from tests.llm.support import documents, odd_rows, prose, uses_python, with_clashing_columns
 
 
-def plain_anchors(text, k=48, s=8):
-    data = (text or "").encode()
-    inner = [zlib.crc32(data[at : at + s]) ^ 1 << 31 for at in range(len(data))]
-    found = []
-    for at in range(len(data) - k + 1):
+def plain_anchors(text, k=5, s=1, symbol=WORDS):
+    symbols = re.findall(symbol, text or "", re.ASCII)
+
+    def hashed(at, length):
+        return zlib.crc32(" ".join(symbols[at : at + length]).encode())
+
+    inner, found = [hashed(at, s) for at in range(len(symbols))], []
+    for at in range(len(symbols) - k + 1):
         window = inner[at : at + k - s + 1]
         if window.index(min(window)) in (0, k - s):
-            found.append((zlib.crc32(data[at : at + k]), at + 1))
-    return found or [(zlib.crc32(data), 1)]
+            found.append((hashed(at, k), at + 1))
+    return found or [(hashed(0, len(symbols)), 1)]
 
 
-@pytest.mark.parametrize(("k", "s"), [(48, 8), (12, 3), (3, 2), (4, 2)])
-def test_anchors_are_the_closed_syncmers_of_every_text(spark, k, s):
+@pytest.mark.parametrize("settings", [(), (3, 2, WORDS), (16, 5, CHARACTERS)])
+def test_anchors_are_the_closed_syncmers_of_every_text(spark, settings):
     rows = odd_rows() + [(size, prose(size, 40)[:size]) for size in range(130)]
-    found = with_clashing_columns(documents(spark, rows)).select("text", anchors("text", k, s))
+    found = with_clashing_columns(documents(spark, rows)).select("text", anchors("text", *settings))
     for text, packed in found.collect():
-        assert [divmod(anchor % 2**64, 2**32) for anchor in packed] == plain_anchors(text, k, s)
+        assert [
+            divmod(anchor % 2**64, 2**32) for anchor in packed
+        ] == plain_anchors(text, *settings)
 
 
 def test_a_shared_passage_is_matched_at_its_offset_whatever_surrounds_it(spark):
-    rows = []
-    for seed in range(30):
-        passage = prose(seed, 40).replace("ö", "o")[: 2 * 48 - 8 - 1]
-        rows.append((seed, "x" * 5 + passage + "#", "y" * (5 + seed) + passage + "%" * 60))
+    passages = [prose(seed, 2 * 5 - 1 - 1) for seed in range(30)] + ["春眠不覺曉處處聞"]
+    rows = [(n, f"x {text} #", "y " * (1 + n) + text + " %" * 9) for n, text in enumerate(passages)]
     pairs = small_table(spark, rows, "shift int, a string, b string")
-    for shift, matches in pairs.select(
-        "shift", matched_positions(anchors("a"), anchors("b"))
-    ).collect():
+    matched = pairs.select("shift", matched_positions(anchors("a"), anchors("b")))
+    for shift, matches in matched.collect():
         assert {right - left for left, right in matches} == {shift}
 
 
