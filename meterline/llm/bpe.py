@@ -12,7 +12,7 @@ import base64
 import heapq
 import os
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,11 @@ from meterline.llm.batches import Kernel, over_texts
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pieces that are encoded apart: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TOKEN_IDS = pa.list_(pa.int32())
 
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 512
-_MEMO_ENTRIES = 300_000
+_MEMO_ENTRIES = 200_000
 _MEMO_KEY_LENGTH = 64
 
 Tokens = tuple[bytes, ...]
@@ -126,21 +127,28 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text of any length. A null or empty text has none."""
-        shared, pattern = self._ranks, self._pattern
-        return over_texts(text, lambda: _text_encoder(shared.value, pattern), pa.list_(pa.int32()))
+        return over_texts(text, self.encoder, TOKEN_IDS)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of token ids. Null if the list is null or holds a null or unknown id."""
-        shared = self._ranks
 
-        def decoded(lists: pa.Array) -> pa.Array:
-            # The last slot stays empty, and takes the ids that are not in the vocabulary.
-            tokens = np.full(max(shared.value.values()) + 2, None)
-            tokens[list(shared.value.values())] = np.array(list(shared.value), object)
-            return pa.array((_decode(tokens, row.values) for row in lists), pa.binary())
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(self.decoder(), batches)
 
         return F.arrow_udf(decoded, "binary")(ids)
 
+    def encoder(self) -> Kernel:
+        """``encode`` for Arrow arrays, to be set up within a task."""
+        return _text_encoder(self._ranks.value, self._pattern)
+
+    def decoder(self) -> Kernel:
+        """``decode`` for Arrow arrays, to be set up within a task."""
+        ranks = self._ranks.value
+        # The last slot stays empty, and takes the ids that are not in the vocabulary.
+        tokens = np.full(max(ranks.values()) + 2, None)
+        tokens[list(ranks.values())] = np.array(list(ranks), object)
+        return lambda lists: pa.array((_decode(tokens, row.values) for row in lists), pa.binary())
+
 
 def _text_encoder(ranks: Mapping[bytes, int], pattern: str) -> Kernel:
     encoder, split = TreeEncoder(ranks), regex.compile(pattern).findall

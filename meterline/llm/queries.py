@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.bpe import BytePairCodec
+from meterline.llm.batches import Kernel, over_texts
+from meterline.llm.bpe import TOKEN_IDS, BytePairCodec
 from meterline.llm.decontamination import with_leaks
 from meterline.llm.language import fit_language_profiles
 from meterline.llm.line_dedup import remove_repeated_lines
@@ -82,26 +83,37 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def token_digests(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """``doc_id``, its ``token_ids``, their number, and SHA-256 of them and of what they decode to."""
+def token_digests(docs: DataFrame, codec: BytePairCodec, with_ids: bool = True) -> DataFrame:
+    """Per document its ``token_ids``, their number, and SHA-256 of them and of their decoding.
 
-    def digests(lists: pa.Array) -> pa.Array:
-        rows = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array((hashlib.sha256(row).hexdigest() for row in rows), pa.string())
+    Encoding and decoding share one step, and so one Python worker per task.
+    """
+    fields = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    returns = pa.struct(fields | ({"token_ids": TOKEN_IDS} if with_ids else {}))
 
-    return docs.select("doc_id", codec.encode("text").alias("token_ids")).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    def start() -> Kernel:
+        encode, decode = codec.encoder(), codec.decoder()
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            lists = encode(texts)
+            ids = [row.values.to_numpy().astype("<u4") for row in lists]
+            digests = (
+                [hashlib.sha256(row).hexdigest() for row in rows]
+                for rows in (ids, decode(lists).to_pylist())
+            )
+            columns = [list(map(len, ids)), *digests, lists]
+            return pa.StructArray.from_arrays(columns[: returns.num_fields], type=returns)
+
+        return round_trip
+
+    encoded = docs.select("doc_id", over_texts("text", start, returns).alias("tokens"))
+    return encoded.select("doc_id", "tokens.*")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of the ids and of the decoded bytes."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return token_digests(docs, BytePairCodec.from_file(spark)).drop("token_ids")
+    return token_digests(docs, BytePairCodec.from_file(spark), with_ids=False)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
