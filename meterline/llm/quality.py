@@ -98,20 +98,32 @@ def fit_quality(
     ratios = log_count_ratios(counts, smoothing, min_documents)
 
     share = min(max_rows / max(n_rows, 1), max_indicators / max(counts.sum(), 1))
+    indicators = over_texts("text", lambda: ngram_indicators, pa.list_(pa.int32()))
     sample = (
         rows.where(F.col("draw") < float(share * (1 - 1 / _CALIBRATION_FOLDS) * _DRAWS))
-        .withColumn("text", over_texts("text", lambda: ngram_indicators, pa.list_(pa.int32())))
+        .select("draw", "label", "calibrates", indicators.alias("indicators"))
         .orderBy("draw", "label")
         .limit(max_rows)
-        .toArrow()
     )
+
+    def fit(table: pa.Table) -> pa.Table:
+        return _fit_sample(table, ratios, cost)
+
+    schema = "weights binary, bias double, curve array<double>"
+    for weights, bias, curve in sample.groupBy().applyInArrow(fit, schema).collect():
+        return QualityModel(ratios, np.frombuffer(weights, np.float32), bias, np.array(curve))
+    return QualityModel(ratios, np.zeros_like(ratios), 0.0, _UNCALIBRATED)
+
+
+def _fit_sample(sample: pa.Table, ratios: np.ndarray, cost: float) -> pa.Table:
+    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     fitting, calibrating = (sample.filter(pc.field("calibrates") == side) for side in (False, True))
-    documents = [row.values.to_numpy() for row in fitting["text"]]
+    documents = [row.values.to_numpy() for row in fitting["indicators"]]
     weights, bias = dual_descent(documents, 2 * fitting["label"].to_numpy() - 1, ratios, cost)
     plain = QualityModel(ratios, weights.astype(np.float32), bias, _UNCALIBRATED)
-    margins = plain.margins(calibrating["text"].combine_chunks())
+    margins = plain.margins(calibrating["indicators"].combine_chunks())
     curve = _fit_curve(margins, calibrating["label"].to_numpy())
-    return QualityModel(ratios, plain.weights, bias, curve)
+    return pa.table({"weights": [plain.weights.tobytes()], "bias": [bias], "curve": [curve]})
 
 
 def _class_counts(rows: DataFrame) -> np.ndarray:
