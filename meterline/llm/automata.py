@@ -18,6 +18,8 @@ import numpy as np
 STOP = 0
 SYMBOLS = 128
 
+# The last few strings of a walk are finished one by one, which for a very long one is far quicker.
+_FEW_STRINGS = 16
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 CLASS_OF = bytes.maketrans(
     "".join(_CLASSES).encode(), "".join(group[0] * len(group) for group in _CLASSES).encode()
@@ -34,13 +36,17 @@ class Automaton(NamedTuple):
         """The log2 probability of each string, its end included. All are walked side by side."""
         symbols = np.frombuffer("\0".join([*strings, ""]).encode(), np.uint8)
         sizes = np.array([len(value) + 1 for value in strings], int)
-        totals = np.zeros(len(strings))
-        live, at, states = np.arange(len(strings)), np.cumsum(sizes) - sizes, np.zeros_like(sizes)
-        while len(live):
+        totals, ends = np.zeros(len(strings)), np.cumsum(sizes)
+        live, at, states = np.arange(len(strings)), ends - sizes, np.zeros_like(sizes)
+        while len(live) > _FEW_STRINGS:
             read = symbols[at]
             totals[live] += self.log_odds[states, read]
             going = read != STOP
             live, at, states = live[going], at[going] + 1, self.following[states, read][going]
+        for string_no, start, state in zip(live, at, states.tolist(), strict=True):
+            for symbol in symbols[start : ends[string_no]].tolist():
+                totals[string_no] += self.log_odds.item(state, symbol)
+                state = self.following.item(state, symbol)
         return totals
 
 

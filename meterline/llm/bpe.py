@@ -88,9 +88,8 @@ class TreeEncoder:
         queue = []
 
         def offer(start: int, middle: int) -> None:
-            if middle < size and (
-                rank := self._ranks.get(data[start : end_of[middle]])
-            ) is not None:
+            rank = self._ranks.get(data[start : end_of[middle]]) if middle < size else None
+            if rank is not None:
                 heapq.heappush(queue, (rank, start, middle, end_of[middle]))
 
         for start in range(size):

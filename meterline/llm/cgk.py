@@ -13,10 +13,13 @@ an edited one gets a chance at each of the item's windows. The whole item is the
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from meterline.llm.batches import slices
 from meterline.llm.edit_distance import best_match
 
 TABLES_PER_WALK = 8
@@ -73,49 +76,58 @@ class Walk(NamedTuple):
 
 
 class Tables(NamedTuple):
-    """One walk's item buckets in order, the item window in each, and a bitmap that screens keys."""
+    """One walk's buckets in order, once for each item in them, and a bitmap that screens keys."""
 
     walk: Walk
     buckets: np.ndarray
-    windows: np.ndarray
+    items: np.ndarray
     bitmap: np.ndarray
 
     @classmethod
-    def build(cls, walk: Walk, data: np.ndarray, starts: np.ndarray) -> "Tables":
-        keys = walk.keys(data, starts).ravel()
-        order = np.argsort(keys, kind="stable")
-        bitmap = np.zeros(8 << len(keys).bit_length(), np.uint8)
-        np.bitwise_or.at(bitmap, *_bitmap_places(keys, len(bitmap)))
-        return cls(walk, keys[order], (order % len(starts)).astype(np.int32), bitmap)
-
-    def collisions(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each window start in ``data`` with each item window that shares a bucket with it."""
+    def build(cls, walk: Walk, data: np.ndarray, starts: np.ndarray, items: np.ndarray) -> "Tables":
+        entries = np.unique(
+            walk.keys(data, starts).astype(np.uint64) << 32 | items.astype(np.uint64)
+        )
+        buckets = (entries >> 32).astype(np.uint32)
+        bitmap = np.zeros(8 << len(entries).bit_length(), np.uint8)
+        np.bitwise_or.at(bitmap, *_bitmap_places(buckets, len(bitmap)))
+        return cls(walk, buckets, entries.astype(np.uint32), bitmap)
+
+    def collisions(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Window starts in ``data`` and the items that share a bucket with them, some at a time."""
         keys = self.walk.keys(data, starts).ravel()
         cells, bits = _bitmap_places(keys, len(self.bitmap))
         likely = np.flatnonzero(self.bitmap.take(cells, mode="clip") & bits != 0)
-        low, high = (
-            np.searchsorted(self.buckets, keys[likely], side) for side in ("left", "right")
-        )
-        sizes = high - low
-        entries = np.repeat(high - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        return np.repeat(starts[likely % len(starts)], sizes), self.windows[entries]
+        ends = np.searchsorted(self.buckets, keys[likely], "right")
+        all_sizes = ends - np.searchsorted(self.buckets, keys[likely])
+        for some in slices(pa.array(all_sizes)):
+            sizes = all_sizes[some]
+            entries = np.repeat(ends[some] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            yield np.repeat(starts[likely[some] % len(starts)], sizes), self.items[entries]
 
 
 def _bitmap_places(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return keys >> (33 - cells.bit_length()), np.uint8(1) << (keys.astype(np.uint8) & 7)
 
 
-def window_starts(data: np.ndarray, span: int, width: int) -> np.ndarray:
-    """The places whose leading bytes hash lowest in some run of ``span`` places, ties included."""
-    gram = min(_GRAM, width)
-    count = len(data) - gram + 1
+def window_starts(data: np.ndarray, bounds: np.ndarray, span: int, width: int) -> np.ndarray:
+    """The places whose leading bytes hash lowest in some run of ``span`` places, ties included.
+
+    Runs and windows lie within one text, so a text's windows do not depend on those beside it.
+    """
+    count = len(data) - width + 1
     if count < span:
         return np.zeros(0, np.intp)
     hashes = np.zeros(count, np.uint16)
-    for place in range(gram):
+    for place in range(min(_GRAM, width)):
         hashes = (hashes + data[place : place + count]) * np.uint16(40503)
-    lowest = np.pad(_sliding(np.minimum, hashes, span), span - 1)
-    return np.flatnonzero(hashes == _sliding(np.maximum, lowest, span))
+    sizes = np.diff(bounds)
+    runs = np.maximum(sizes - (span + width - 2), 0)
+    fits = np.tile([True, False], len(sizes)).repeat(np.column_stack([runs, sizes - runs]).ravel())
+    # Hashes are made odd, so that none equals the 0 of a run that does not fit.
+    hashes |= 1
+    lowest = _sliding(np.minimum, hashes, span) * fits[: count - span + 1]
+    return np.flatnonzero(hashes == _sliding(np.maximum, np.pad(lowest, span - 1), span))
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
@@ -130,24 +142,20 @@ def _laid_out(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SizeClass(NamedTuple):
-    """The tables of items of similar length. Window w is at ``offsets[w]`` in item ``items[w]``."""
+    """The window size and tables of items of similar length, and the recall measured for them."""
 
     span: int
     width: int
-    items: np.ndarray
-    offsets: np.ndarray
     tables: list[Tables]
-    recall: float
+    recall: float = 0.0
 
     def candidates(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, item, where the item would start in the text) for each collision."""
-        starts = window_starts(data, self.span, self.width)
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            some = starts[first : first + _WINDOWS_AT_ONCE]
-            at, windows = np.hstack([tables.collisions(data, some) for tables in self.tables])
-            texts = np.searchsorted(bounds, at, "right") - 1
-            found = (texts, self.items[windows], at - bounds[texts] - self.offsets[windows])
-            yield from set(zip(*(column.tolist() for column in found), strict=True))
+        """(text, item, where the window starts in the text) for each collision."""
+        starts = window_starts(data, bounds, self.span, self.width)
+        for first, tables in product(range(0, len(starts), _WINDOWS_AT_ONCE), self.tables):
+            for at, items in tables.collisions(data, starts[first : first + _WINDOWS_AT_ONCE]):
+                texts = np.searchsorted(bounds, at, "right") - 1
+                yield from zip(texts.tolist(), items.tolist(), (at - bounds[texts]).tolist())
 
 
 class ItemIndex(NamedTuple):
@@ -180,9 +188,8 @@ class ItemIndex(NamedTuple):
         candidates = {one for kind in self.classes for one in kind.candidates(data, bounds)}
         regions = []
         for text, item, start in sorted(candidates):
-            # Colliding windows may be as far out of line as there are edits.
-            slack = 2 * self._limit(item)
-            low, high = max(start - slack, 0), start + len(self.items[item]) + slack
+            reach = len(self.items[item]) + self._limit(item)
+            low, high = max(start - reach, 0), start + reach
             if regions and regions[-1][:2] == (text, item) and low <= regions[-1][3]:
                 low = regions.pop()[2]
             regions.append((text, item, low, high))
@@ -203,31 +210,26 @@ class ItemIndex(NamedTuple):
         trials = [(i, self._hardest_copy(i, data, random)) for i in random.choice(members, _TRIALS)]
         # Two standard errors of margin, since the recall is estimated.
         allowed = max(_TRIALS * (1 - recall) - 2 * np.sqrt(_TRIALS * recall * (1 - recall)), 0)
+
+        def spaced(span: int, walks: int) -> SizeClass | None:
+            starts = window_starts(data, bounds, span, width)
+            owners = members[np.searchsorted(bounds, starts, "right") - 1]
+            tables, missed = [], trials
+            for _ in range(walks):
+                tables.append(Tables.build(Walk.draw(width, random), data, starts, owners))
+                missed = _missed(SizeClass(span, width, tables[-1:]), missed)
+                if len(missed) <= allowed:
+                    return SizeClass(span, width, tables, 1 - len(missed) / _TRIALS)
+            return None
+
         span = int(np.diff(bounds).min()) - width + 1
         while span:
-            starts = window_starts(data, span, width)
-            owners = np.searchsorted(bounds, starts, "right") - 1
-            inside = starts + width <= bounds[owners + 1]
-            starts, owners = starts[inside], owners[inside]
-            built = SizeClass(span, width, members[owners], starts - bounds[owners], [], 0.0)
-            missed = trials
-            for _ in range(_WALKS if span > 1 else _WALKS_WHEN_DENSEST):
-                built.tables.append(Tables.build(Walk.draw(width, random), data, starts))
-                missed = self._missed(built._replace(tables=built.tables[-1:]), missed)
-                if len(missed) <= allowed:
-                    return built._replace(recall=1 - len(missed) / _TRIALS)
+            if found := spaced(span, _WALKS if span > 1 else _WALKS_WHEN_DENSEST):
+                # Twice the windows are cheaper if they need under half the walks.
+                return spaced(max(span // 2, 1), (len(found.tables) - 1) // 2) or found
             span //= 2
         raise ValueError(f"Recall {recall} is out of reach at {self.edit_share} edits a byte.")
 
-    def _missed(self, tried: SizeClass, trials: list[tuple[int, bytes]]) -> list[tuple[int, bytes]]:
-        """The (item, copy) pairs that no collision would send to verification."""
-        hit = {
-            trial
-            for trial, item, start in tried.candidates(*_laid_out([copy for _, copy in trials]))
-            if item == trials[trial][0] and abs(start) <= self._limit(item)
-        }
-        return [pair for trial, pair in enumerate(trials) if trial not in hit]
-
     def _hardest_copy(self, item: int, alphabet: np.ndarray, random: np.random.Generator) -> bytes:
         """The item with all the edits that are allowed, scattered at random."""
         copy = bytearray(self.items[item])
@@ -239,3 +241,10 @@ class ItemIndex(NamedTuple):
         ):
             copy[place : place + 1] = ([], [letter], [letter, copy[place]])[kind]
         return bytes(copy)
+
+
+def _missed(tried: SizeClass, trials: list[tuple[int, bytes]]) -> list[tuple[int, bytes]]:
+    """The (item, copy) pairs that no collision would send to verification."""
+    found = tried.candidates(*_laid_out([copy for _, copy in trials]))
+    hit = {trial for trial, item, _ in found if item == trials[trial][0]}
+    return [pair for trial, pair in enumerate(trials) if trial not in hit]

@@ -78,11 +78,12 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         k: F.lit(None).cast(kind) for k, kind in optional.items() if k not in messages.columns
     }
     messages = messages.withColumns(absent).select("conv_id", "turn", "role", "text", *optional)
+    written = _json(role=F.col("role"), content=F.col("text"), tool_call_id=F.col("tool_call_id"))
     plain = messages.where("tool_call_id IS NULL").select(
         "conv_id",
         "turn",
         F.lit(0).alias("step"),
-        _json(role=F.col("role"), content=F.col("text")).alias("json"),
+        written.alias("json"),
         F.array().cast("array<string>").alias("problems"),
     )
     results = messages.where("tool_call_id IS NOT NULL").select(
@@ -91,9 +92,7 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         F.lit(0).alias("step"),
         F.col("tool_call_id").alias("id"),
         F.lit("result").alias("kind"),
-        _json(role=F.col("role"), content=F.col("text"), tool_call_id=F.col("tool_call_id")).alias(
-            "json"
-        ),
+        written.alias("json"),
     )
     mentions = _calls(messages, tools).unionByName(results, allowMissingColumns=True)
     return plain.unionByName(_linked(mentions))
@@ -191,12 +190,11 @@ def transcripts(formatted: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     alone = F.when(F.col("conv_id").isNull() | F.col("turn").isNull(), F.xxhash64("turn", "json"))
     entries = F.sort_array(F.collect_set(F.struct("turn", "step", "json", "problems")))
     grouped = formatted.groupBy("conv_id", part, alone).agg(entries.alias("entries"))
+    listed = F.array_join("entries.json", ",")
     return grouped.select(
         "conv_id",
         "part",
         F.size("entries").alias("n_messages"),
         F.flatten("entries.problems").alias("problems"),
-        F.concat(
-            F.lit('{"messages":['), F.array_join("entries.json", ","), F.lit("]}")
-        ).alias("json"),
+        F.concat(F.lit('{"messages":['), listed, F.lit("]}")).alias("json"),
     )

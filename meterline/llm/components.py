@@ -36,9 +36,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _downward(links: DataFrame) -> DataFrame:
     """Each link between the two columns once, from its greater ``node`` to its lesser ``other``."""
     ends = links.toDF("a", "b").where("a <> b")
-    return ends.select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
-    ).distinct()
+    return ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -63,7 +61,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other link."""
-    nodes = _both_ways(links).groupBy("node").agg(
-        F.count("*").alias("n"), F.min("other").alias("m")
-    )
-    return nodes.where("m < node AND n > 1").count() == 0
+    nodes = _both_ways(links).groupBy("node").agg(F.count("*"), F.min("other"))
+    return nodes.toDF("node", "links", "least").where("least < node AND links > 1").count() == 0

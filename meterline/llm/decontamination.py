@@ -58,9 +58,8 @@ def with_leaks(
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         found = _search(F.col("row").getField(text), some, edit_share, recall)
         # Storing the passes so far keeps one block's index in an executor's memory at a time.
-        rows = (
-            stored(rows, "leaks") if block else rows
-        ).withColumn("leaks", F.concat("leaks", found))
+        rows = stored(rows, "leaks") if block else rows
+        rows = rows.withColumn("leaks", F.concat("leaks", found))
     return unpacked(rows, leaks=F.sort_array(F.array_distinct("leaks")))
 
 

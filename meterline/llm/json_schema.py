@@ -42,9 +42,8 @@ def schema_errors(value: Column, schema: Mapping, path: str = "$") -> Column:
     def has_type(kinds: str | list[str]) -> Column:
         matches = F.lit(False)
         for kind in [kinds] if isinstance(kinds, str) else kinds:
-            matches |= text.rlike(_OPENINGS[kind]) & (
-                number % 1 == 0 if kind == "integer" else True
-            )
+            whole_enough = number % 1 == 0 if kind == "integer" else F.lit(True)
+            matches |= text.rlike(_OPENINGS[kind]) & whole_enough
         return matches
 
     def others_allowed(allowed: bool) -> Column:

@@ -51,7 +51,9 @@ def count_ngrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     on_letter, before_letter = first > 1, second > 1
     # Key 0 takes the n-grams that reach across words, and is then dropped.
     keys = [
-        singles * on_letter, pairs * (on_letter | before_letter), (pairs + third) * before_letter
+        singles * on_letter,
+        pairs * (on_letter | before_letter),
+        (pairs + third) * before_letter,
     ]
     keys, counts = count_keys(np.concatenate([np.zeros(1, kind), *keys]))
 

@@ -26,9 +26,8 @@ def _stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
     No repeated run can cross a line that occurs once, so the suffix array needs only these.
     """
     numbered = F.transform(
-        F.split(text, "\n"), lambda line, number: F.struct(
-            line.alias("line"), number.alias("number")
-        )
+        F.split(text, "\n"),
+        lambda line, number: F.struct(line.alias("line"), number.alias("number")),
     )
     lines = F.transform(
         F.filter(numbered, lambda entry: entry["line"].rlike(r"\S")),

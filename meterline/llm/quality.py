@@ -205,7 +205,6 @@ def _fit_curve(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     step = np.linalg.inv(design.T @ design / 4 + np.eye(2))
     curve = _UNCALIBRATED
     for _ in range(1000):
-        curve = curve - step @ (
-            design.T @ (_logistic(design @ curve) - labels) + curve - _UNCALIBRATED
-        )
+        gradient = design.T @ (_logistic(design @ curve) - labels) + curve - _UNCALIBRATED
+        curve = curve - step @ gradient
     return curve

@@ -36,9 +36,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
-        return F.size(
-            F.filter("found", lambda s: s["kind"] == kind)
-        ).cast("long").alias(f"n_{kind}")
+        spans = F.filter("found", lambda s: s["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
 
     return scanned.select(
         "doc_id",
@@ -128,6 +127,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the runs of lines that came earlier, and those runs."""
-    return remove_repeated_lines(
-        read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    )
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_lines(docs.select("doc_id", "text"))

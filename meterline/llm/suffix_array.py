@@ -68,16 +68,14 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     key = F.struct("ranks", F.xxhash64("seq").alias("draw"), "seq")
     rows, window, own = in_ranges(ranked, key)
     before = F.col("before")
-    equal_ranks = F.size(
-        F.filter(F.zip_with("ranks", before["ranks"], lambda a, b: a == b), lambda e: e)
-    )
+    agree = F.zip_with("ranks", F.coalesce(before["ranks"], F.array()), lambda a, b: a == b)
+    # Suffixes that agree in k ranks have at least 2**k / 2 symbols in common, and fewer than 2**k.
+    power = F.pow(2, F.size(F.filter(agree, lambda same: same))).cast("long")
     shorter = F.least("left", before["left"])
-    power = F.pow(2, F.coalesce(F.greatest(equal_ranks, F.lit(0)), F.lit(0))).cast("long")
+    slot = F.shiftleft(F.col("range").cast("long"), 32) + F.row_number().over(window)
     neighbours = (
         rows.withColumn("before", F.lag(F.struct("seq", "at", "left", "ranks")).over(window))
-        .withColumn(
-            "slot", F.shiftleft(F.col("range").cast("long"), 32) + F.row_number().over(window)
-        )
+        .withColumn("slot", slot)
         .where(own)
         .select(
             F.col("range").alias("block"),

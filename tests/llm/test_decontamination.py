@@ -94,3 +94,13 @@ def test_leaks_among_odd_rows(spark, block_bytes):
 def test_empty_tables(spark):
     assert with_leaks(documents(spark, []), items_table(spark, [(1, "some item")])).collect() == []
     assert with_leaks(documents(spark, [(1, "text")]), items_table(spark, [])).first().leaks == []
+
+
+def test_tiny_repetitive_and_templated_items_are_found_whatever_the_batch():
+    template = prose(1, 20).encode()
+    items = [template[:size] for size in range(1, 40, 4)] + [b"ab" * 150]
+    items += [template + prose(seed, 12).encode() for seed in range(100)]
+    index = ItemIndex.build(items, EDIT_SHARE, RECALL)
+    assert all(hits[item] == 0 for item, hits in enumerate(index.search(items[:20])))
+    texts = [edited(item, len(item) // 10, random.Random(1)) for item in items[:20]]
+    assert index.search(texts) == [index.search([text])[0] for text in texts]
