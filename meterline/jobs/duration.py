@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from meterline.execution import concurrently
 from meterline.functions.clock import time_text
 from meterline.jobs.output import JobOutput, ingest
 from meterline.models.kmeans import ZONE_COUNT, fit_zones
@@ -44,10 +45,14 @@ def run_duration_job(
     split = weighted_split(with_draw(clean, time_text(F.col(PICKUP_TIME))), train_share)
     frame = duration_frame(clustering.zones.transform(split), *LINE_KEY, SPLIT)
     model = fit_ridge_pipeline(training_rows(frame), "label", DURATION_FEATURES, penalty)
-    output.save_model("ridge", model)
 
     scored = model.transform(held_out_rows(frame)).select(*LINE_KEY, "label", PREDICTION)
-    output.save_all({"predictions": lambda: scored, "zones": lambda: clustering.to_table(spark)})
+    writes = {
+        "model": lambda: output.save_model("ridge", model),
+        "zones": lambda: output.save("zones", clustering.to_table(spark)),
+        "predictions": lambda: output.save("predictions", scored),
+    }
+    concurrently(spark, writes)
     summary = regression_metrics(output["predictions"], "label").select(
         *(F.lit(rows).cast("long").alias(name) for name, rows in counts._asdict().items()),
         (counts.clean_rows - F.col("trips")).alias("train_rows"),

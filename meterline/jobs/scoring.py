@@ -78,9 +78,8 @@ def score_durations(
     keep = (*LINE_KEY, "pickup_date", "scored")
     predicted = model.transform(duration_frame(trips, *keep)).withColumnRenamed("label", MINUTES)
     results = (
-        F.when(F.col("scored"), F.col(name)).alias(name) for name in (
-            *ZONE_PAIR, MINUTES, PREDICTION
-        )
+        F.when(F.col("scored"), F.col(name)).alias(name)
+        for name in (*ZONE_PAIR, MINUTES, PREDICTION)
     )
     saved = output.save("predictions", predicted.select(*keep, *results))
     also = [

@@ -52,9 +52,8 @@ class Ensemble:
         def tree_sums(*features: pa.Array) -> pa.Array:
             return add_up(*features)
 
-        sums, low, high = tree_sums(
-            *self.scaler.scaled().values()
-        ), F.lit(self.low), F.lit(self.high)
+        sums = tree_sums(*self.scaler.scaled().values())
+        low, high = F.lit(self.low), F.lit(self.high)
         return [F.greatest(F.least(self.mean + sums[no], high), low) for no in range(len(ends))]
 
     def transform(self, df: DataFrame) -> DataFrame:

@@ -127,17 +127,14 @@ def _candidates(dropoffs: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.
     drawn, measured = np.zeros((0, 2)), dropoffs.withColumn("cost", F.lit(1.0))
     # A pass takes at least the costliest cluster that is still uncovered, so k more cover all.
     for step in range(k + 1):
-        uniform = (
-            F.shiftrightunsigned(F.xxhash64(F.lit([seed, step]), *_POSITION), 12) + 0.5
-        ) / 2**52
+        hashed = F.xxhash64(F.lit([seed, step]), *_POSITION)
+        uniform = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52
         # The first arrivals of exponential clocks are a weighted sample without replacement.
         arrival = F.log(-F.log(uniform)) - F.log(F.col("trips") * F.col("cost"))
         first = measured.select(*_POSITION, arrival.alias("at")).orderBy(F.asc_nulls_last("at"))
         new = [row[:2] for row in first.take(_DRAWS_PER_ZONE * k) if row.at is not None]
         drawn = np.vstack([drawn, np.reshape(new, (-1, 2))])
-        measured = dropoffs.select(
-            "*", _nearest(drawn).alias("to")
-        ).select(*dropoffs.columns, "to.*")
+        measured = dropoffs.withColumn("to", _nearest(drawn)).select(*dropoffs.columns, "to.*")
         totals = sorted(measured.groupBy("candidate").agg(*_totals()).collect())
         weights, *position, costs = np.reshape(totals, (-1, 5)).T[1:]
         positions = np.transpose(position)

@@ -40,9 +40,8 @@ def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for packed_targets, packed_bins in zip(*batch.columns):
             targets = np.frombuffer(packed_targets.as_py())
-            yield Block(
-                targets, np.frombuffer(packed_bins.as_py(), np.uint16).reshape(-1, len(targets))
-            )
+            bins = np.frombuffer(packed_bins.as_py(), np.uint16)
+            yield Block(targets, bins.reshape(-1, len(targets)))
 
 
 def bins_of(cuts: Sequence[np.ndarray], features: Sequence[pa.Array]) -> np.ndarray:

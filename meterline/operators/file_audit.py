@@ -26,9 +26,8 @@ def _types_of_routine_field(field: Column, at: Column) -> Column:
     number = F.when(field.contains("."), type_set("double")).when(
         F.octet_length(field) <= 9, type_set("int", "bigint", "double")
     )
-    return F.when(
-        declared("timestamp_ntz"), type_set("timestamp")
-    ).when(~declared("string"), number)
+    time = F.when(declared("timestamp_ntz"), type_set("timestamp"))
+    return time.when(~declared("string"), number)
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:

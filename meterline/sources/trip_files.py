@@ -95,7 +95,8 @@ def _layout(first_line: Column, options: CsvOptions) -> dict[str, Column]:
         places = F.when(headed, F.transform(wanted, lambda name: F.array_position(names, name) - 1))
     places = F.coalesce(places.cast("array<int>"), standard)
     return {
-        "layout": layout, "places": F.nullif(places, standard) if options.sep == "," else places
+        "layout": layout,
+        "places": F.nullif(places, standard) if options.sep == "," else places,
     }
 
 
