@@ -1,8 +1,8 @@
 """Gradient-boosted regression trees with squared loss (Friedman, 2001).
 
 Every split is the best of its node's histograms, per feature, of the residuals of all rows. Each
-level of each tree therefore takes a pass, in which tasks tally their blocks and Spark adds up the
-tallies. Rows that fill no more than one small partition are tallied in less time than a job takes
+level of each tree therefore takes a pass, in which tasks tally their blocks and the tallies are
+added up. Rows that fill no more than one small partition are tallied in less time than a job takes
 to start, so their task runs the same steps without returning in between. The trees are the same.
 """
 
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from meterline.execution import cached, checkpointed
 from meterline.models.boosting_tasks import (
     Boosting,
+    add_tallies,
     boost_partition,
     grow_tree,
+    merge_tallies,
     residual_blocks,
     tally_partition,
 )
@@ -33,6 +35,9 @@ PARTITION_ROWS = 2**18
 
 # A pass applies the trees grown since the residuals were last stored, which is this many at most.
 _TREES_PER_CHECKPOINT = 20
+# The tallies of more partitions than this are first merged on the executors.
+_COLLECTED_TALLIES = 32
+_TALLY = "sums binary"
 
 
 def fit_boosted(
@@ -61,34 +66,27 @@ def fit_boosted(
     partitions = min(math.ceil(trained.rows / partition_rows), cores)
     blocks, shape = binned_blocks(rows, cuts).repartition(partitions), histogram_shape(cuts)
     if partitions > 1:
-        return Ensemble(scaler, cuts, _boost_in_passes(blocks, shape, settings), mean)
+        return Ensemble(scaler, cuts, _boost_in_passes(blocks, partitions, shape, settings), mean)
     grown = blocks.mapInArrow(partial(boost_partition, shape, settings), "tree binary").collect()
     return Ensemble(scaler, cuts, [Tree(*pickle.loads(tree)) for (tree,) in grown], mean)
 
 
-def _boost_in_passes(blocks: DataFrame, shape: tuple[int, int], settings: Boosting) -> list[Tree]:
+def _boost_in_passes(
+    blocks: DataFrame, partitions: int, shape: tuple[int, int], settings: Boosting
+) -> list[Tree]:
     trees, recent = [], []
+
+    def tally(tree: Tree, nodes: np.ndarray) -> np.ndarray:
+        sums = blocks.mapInArrow(partial(tally_partition, recent, shape, tree, nodes), _TALLY)
+        if partitions > _COLLECTED_TALLIES:
+            sums = sums.repartition(_COLLECTED_TALLIES).mapInArrow(merge_tallies, _TALLY)
+        return add_tallies(row.sums for row in sums.collect()).reshape(-1, *shape)
+
     while len(trees) < settings.trees:
         blocks = checkpointed(blocks.mapInArrow(partial(residual_blocks, recent), BLOCK_SCHEMA))
         recent = []
         with cached(blocks):
             for _ in range(min(_TREES_PER_CHECKPOINT, settings.trees - len(trees))):
-                recent.append(grow_tree(partial(_tally, blocks, tuple(recent), shape), settings))
+                recent.append(grow_tree(tally, settings))
         trees += recent
     return trees
-
-
-def _tally(
-    blocks: DataFrame,
-    earlier: Sequence[Tree],
-    shape: tuple[int, int],
-    tree: Tree,
-    nodes: np.ndarray,
-) -> np.ndarray:
-    """One pass over all rows, of which only the merged histograms leave the executors."""
-    tally = partial(tally_partition, earlier, shape, tree, nodes)
-    parts = blocks.mapInArrow(tally, "slot long, rows double, sum double")
-    slots, rows, sums = map(np.asarray, parts.groupBy("slot").sum("rows", "sum").toArrow().columns)
-    histograms = np.zeros((len(nodes), *shape), complex)
-    histograms.put(slots, rows + 1j * sums)
-    return histograms

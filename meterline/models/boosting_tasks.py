@@ -78,14 +78,22 @@ def tally_partition(
     nodes: np.ndarray,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The filled slots of one partition's histograms of what the ``earlier`` trees leave."""
+    """One partition's histograms of what the ``earlier`` trees leave, as one row."""
     sums = np.zeros((len(nodes), *shape), complex)
     for block in unpack_blocks(batches):
         sums += _histograms(_after(earlier, block), shape, tree, nodes)
-    slots = np.flatnonzero(sums)
-    yield pa.record_batch(
-        {"slot": slots, "rows": sums.real.take(slots), "sum": sums.imag.take(slots)}
-    )
+    yield pa.record_batch({"sums": [sums.tobytes()]})
+
+
+def add_tallies(tallies: Iterable[bytes]) -> np.ndarray:
+    """The sum of packed histograms, flat."""
+    return sum(np.frombuffer(tally, complex) for tally in tallies)
+
+
+def merge_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each batch of rows of ``tally_partition`` to one such row."""
+    for batch in batches:
+        yield pa.record_batch({"sums": [add_tallies(batch["sums"].to_pylist()).tobytes()]})
 
 
 def boost_partition(

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.execution import small_table
-from meterline.models import forest
+from meterline.models import boosting, forest
 from meterline.models.boosting import fit_boosted
 from meterline.models.boosting_tasks import Boosting
 from meterline.models.forest import fit_forest
@@ -66,6 +66,14 @@ def test_boosting_is_plain_boosting_in_one_partition_or_several(spark, rows, par
     np.testing.assert_allclose(predictions(model, df), plain_boosting(x, y, settings), atol=1e-9)
 
 
+def test_tallies_of_many_partitions_are_merged_before_they_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_COLLECTED_TALLIES", 2)
+    x, y = dozens_of_values(400)
+    settings, df = Boosting(trees=2, learning_rate=0.5), table(spark, x, y)
+    model = fit_boosted(df, "y", "abcdefg", settings, partition_rows=100)
+    np.testing.assert_allclose(predictions(model, df), plain_boosting(x, y, settings), atol=1e-9)
+
+
 def test_a_tree_of_the_forest_is_the_greedy_tree_of_its_bootstrap(spark):
     x, y = dozens_of_values(900)
     df = table(spark, x, y).coalesce(1)
