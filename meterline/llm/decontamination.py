@@ -69,6 +69,17 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", **s
     return unpacked(checked.where(F.size("leaks") == 0))
 
 
+def with_hollowed_forms(items: DataFrame, min_chars: int = 50) -> DataFrame:
+    """The items, and under the same id each one's first and last line, if it has lines between.
+
+    Line deduplication deletes the inner lines of a passage that several documents quote, but not
+    its ends, which share a line with other text. Ends under ``min_chars`` would prove too little.
+    """
+    ends = F.concat_ws("\n", *(F.substring_index("text", "\n", side) for side in (1, -1)))
+    hollowed = items.where((F.size(F.split("text", "\n")) > 2) & (F.length(ends) >= min_chars))
+    return items.select("item_id", "text").union(hollowed.select("item_id", ends))
+
+
 def _search(text: Column, items: pa.Table, edit_share: float, recall: float) -> Column:
     ids_of = {}
     for item_id, item in zip(items["item_id"].to_pylist(), normalized(items["text"]), strict=True):

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 
 from meterline.execution import small_table
 from meterline.llm.cgk import ItemIndex, Walk
-from meterline.llm.decontamination import EDIT_SHARE, RECALL, drop_contaminated, with_leaks
+from meterline.llm.decontamination import (
+    EDIT_SHARE,
+    RECALL,
+    drop_contaminated,
+    with_hollowed_forms,
+    with_leaks,
+)
 from meterline.llm.edit_distance import best_match
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 
@@ -104,3 +110,9 @@ def test_tiny_repetitive_and_templated_items_are_found_whatever_the_batch():
     assert all(hits[item] == 0 for item, hits in enumerate(index.search(items[:20])))
     texts = [edited(item, len(item) // 10, random.Random(1)) for item in items[:20]]
     assert index.search(texts) == [index.search([text])[0] for text in texts]
+
+
+def test_hollowed_forms_are_added_where_they_are_long_enough(spark):
+    items = [(1, "first\na\nb\nlast"), (2, "x\nmiddle\ny"), (3, "only two\nlines"), (4, None)]
+    forms = with_hollowed_forms(items_table(spark, items), min_chars=10)
+    assert forms.collect() == [*items, (1, "first\nlast")]

@@ -95,7 +95,9 @@ def test_each_stage_of_the_pipeline_does_its_part(spark, sample_tables, table):
     assert (shortened.n_chars == shortened.text.str.len()).all()
     groups = plain_groups(list(zip(shortened.doc_id, shortened.text)))
     assert set(distinct.doc_id) == {group for _, _, group in groups}
-    items = list(table("benchmark").text)
+    whole = table("benchmark").text
+    ends = whole.str.replace("(?s)\n.*\n", "\n", regex=True)
+    items = [*whole, *ends[ends.str.len() >= 50]]
     assert list(clean.text) == [x for x in distinct.text if not any(item in x for item in items)]
     assert len(raw) > len(good) > len(shortened) >= len(distinct) > len(clean)
 
