@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.bpe import BytePairCodec
-from meterline.llm.decontamination import drop_contaminated
+from meterline.llm.decontamination import drop_contaminated, with_hollowed_forms
 from meterline.llm.frames import stored
 from meterline.llm.line_dedup import keep_new_lines
 from meterline.llm.queries import QUALITY_THRESHOLD, token_digests, train_quality
@@ -32,8 +32,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or what line deduplication left of one."""
+    items = read_corpus_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, with_hollowed_forms(items))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
