@@ -6,11 +6,11 @@ deleted. Markup then settles the two things that no partner can show: furniture
 own, such as reader comments, and article prose that the partner merely repeats.
 """
 
-from collections.abc import Sequence
 from os.path import commonprefix
 
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -23,9 +23,14 @@ from meterline.llm.subsequence import common_places
 # A partner that has this share of a page's text is taken for a copy, not just for its template.
 COPY_SHARE = 0.8
 
-_LINES = pa.struct({"text": pa.string(), "marks": pa.binary(), "ids": pa.binary()})
+_LINES = pa.struct({"packed": pa.binary(), "marks": pa.binary(), "ids": pa.binary()})
 _MAIN_TEXT = pa.struct(
-    {"text": pa.string(), "partner_url": pa.string(), "n_shared": pa.int32(), "n_marked": pa.int32()}
+    {
+        "text": pa.string(),
+        "partner_url": pa.string(),
+        "n_shared": pa.int32(),
+        "n_marked": pa.int32(),
+    }
 )
 
 
@@ -70,10 +75,11 @@ def extract_main_text(
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    rows = [
-        ("\n".join(lines), bytes(marks), b"".join(xxhash.xxh64_digest(x.encode()) for x in lines))
-        for lines, marks in map(page_lines, pages.to_pylist())
-    ]
+    """Alignment needs only the lines' ids, so their text crosses the shuffle compressed."""
+    compress, rows = zstandard.ZstdCompressor(level=1).compress, []
+    for lines, marks in map(page_lines, pages.to_pylist()):
+        ids = b"".join(xxhash.xxh64_digest(line.encode()) for line in lines)
+        rows.append((compress("\n".join(lines).encode()), bytes(marks), ids))
     return pa.array(rows, _LINES)
 
 
@@ -81,7 +87,8 @@ def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array((_main_text(**page.as_py()) for page in pages), _MAIN_TEXT)
 
 
-def _main_text(path: str, text: str, marks: bytes, ids: bytes, partners: Sequence[dict]) -> tuple:
+def _main_text(path: str, packed: bytes, marks: bytes, ids: bytes, partners: list[dict]) -> tuple:
+    text = zstandard.decompress(packed).decode()
     lines = text.split("\n") if text else []
     weights = [len(line) * (mark != FURNITURE) for line, mark in zip(lines, marks, strict=True)]
     partner_url, shared, overlap = None, [], 1.0
