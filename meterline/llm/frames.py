@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterline.session import scratch_folder
 
 # The rows of one key are dealt over this many join keys.
-SALTS = 1024
+SALTS = 256
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,10 +55,17 @@ def salted(df: DataFrame, *spread_by: Column | str) -> DataFrame:
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate salted rows by key, noting in ``salts`` where the rows of each key are."""
-    return rows.groupBy(*keys).agg(F.collect_set("salt").alias("salts"), *aggregates)
+    # Bit masks, unlike a collected set, keep the aggregation in generated code and free of sorts.
+    masks = (f"bit_or(if(salt DIV 64 = {n}, shiftleft(1L, salt), 0))" for n in range(SALTS // 64))
+    salts = f"struct(min(salt) AS low, max(salt) AS high, array({', '.join(masks)}) AS masks)"
+    return rows.groupBy(*keys).agg(F.expr(salts).alias("salts"), *aggregates)
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give salted rows the columns of their key's row in a ``per_key`` summary, if it has one."""
-    copies = summary.withColumn("salt", F.explode("salts")).drop("salts")
+    copies = (
+        summary.withColumn("salt", F.explode(F.sequence("salts.low", "salts.high")))
+        .where("bit_get(salts.masks[int(salt DIV 64)], salt % 64) = 1")
+        .drop("salts")
+    )
     return rows.join(copies, [*keys, "salt"])

@@ -19,6 +19,9 @@ from meterline.llm.suffix_array import along_sequence, earlier_matches
 MIN_LINES = 1
 MIN_CHARS = 20
 
+# A line's id is two hashes, since among a trillion lines one would collide.
+_ID = ["id_high", "id_low"]
+
 
 def _stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
     """The unbroken stretches of lines that occur more than once, numbered in corpus order.
@@ -26,25 +29,26 @@ def _stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
     No repeated run can cross a line that occurs once, so the suffix array needs only these.
     """
     numbered = F.transform(
-        F.split(text, "\n"),
+        F.split("text", "\n"),
         lambda line, number: F.struct(line.alias("line"), number.alias("number")),
     )
-    lines = F.transform(
-        F.filter(numbered, lambda entry: entry["line"].rlike(r"\S")),
-        lambda entry: F.struct(
-            entry["number"].alias("number"),
-            F.length(entry["line"]).alias("chars"),
-            F.unhex(F.md5(entry["line"])).alias("id"),
-        ),
+    filled = F.posexplode(F.filter(numbered, lambda entry: entry["line"].rlike(r"\S")))
+    line = F.col("entry.line")
+    lines = (
+        docs.select(identity(key, text).alias("doc"), F.col(text).alias("text"))
+        .select("doc", filled.alias("place", "entry"))
+        .select(
+            *("doc", "place", "entry.number"),
+            F.length(line).alias("chars"),
+            *(F.xxhash64(F.lit(half), line).alias(half) for half in _ID),
+        )
     )
-    rows = docs.select(identity(key, text).alias("doc"), lines.alias("lines"))
-    rows = rows.select("doc", F.posexplode("lines").alias("place", "line"))
-    rows = salted(stored(rows.select("doc", "place", "line.*"), "lines"), "doc")
-    repeated = per_key(rows, ["id"], F.count("*").alias("n")).where("n > 1").drop("n")
+    rows = salted(stored(lines, "lines"), "doc")
+    repeated = per_key(rows, _ID, F.count("*").alias("n")).where("n > 1").drop("n")
     along = Window.partitionBy("doc").orderBy("place")
-    ordered = F.sort_array(F.collect_list(F.struct("number", "chars", "through", "id")))
+    entry = F.struct("number", "chars", "through", F.struct(*_ID).alias("id"))
     stretches = (
-        join_back(rows, repeated, ["id"])
+        join_back(rows, repeated, _ID)
         .repartition("doc")
         .distinct()
         .withColumns(
@@ -54,7 +58,7 @@ def _stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
             }
         )
         .groupBy("doc", "gaps")
-        .agg(ordered.alias("lines"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("lines"))
         .orderBy("doc", "gaps")
         .select(F.monotonically_increasing_id().alias("seq"), "doc", "lines")
     )
@@ -120,7 +124,7 @@ def remove_repeated_lines(
     (``first_line``, ``last_line``, ``n_lines``, ``n_chars``), with lines numbered from 0; runs may
     overlap.
 
-    Lines end at line feeds and are compared exactly, by their MD5. Blank lines neither break a run
+    Lines end at line feeds and are compared by 128-bit hashes. Blank lines neither break a run
     nor count in it, and go only if they lie inside one. Documents are ordered by key, nulls last,
     and then by a hash of the text. Rows equal in key and text are one document, and get one result.
     Every row stays, with a null text still null. Other columns pass through, but for ``removed``.
