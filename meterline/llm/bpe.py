@@ -10,9 +10,11 @@ the two pairs at its rims hold, which proves that nothing outside it changes.
 
 import base64
 import heapq
+import math
 import os
 import struct
 from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ TOKEN_IDS = pa.list_(pa.int32())
 
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 512
+_SHORT_BYTES = 40
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 _MEMO_ENTRIES = 200_000
 _MEMO_KEY_LENGTH = 64
 
@@ -70,8 +74,10 @@ class TreeEncoder:
         if not left or not right:
             return left + right
         windows, back, ahead = self._windows, 1, 1
+        window = windows[left[-1] + right[0]]
+        if window == (left[-1], right[0]):
+            return left + right
         while True:
-            window = windows[b"".join(left[-back:] + right[:ahead])]
             before, after = left[:-back], right[ahead:]
             if before and windows[before[-1] + window[0]] != (before[-1], window[0]):
                 back *= 2
@@ -79,9 +85,26 @@ class TreeEncoder:
                 ahead *= 2
             else:
                 return before + window + after
+            window = windows[b"".join(left[-back:] + right[:ahead])]
 
     def merge(self, data: bytes) -> Tokens:
         """Plain BPE, for leaves and windows: merge the pair of least rank, the leftmost first."""
+        if len(data) > _SHORT_BYTES:
+            return self._merge_by_heap(data)
+        rank_of, parts = self._ranks.get, [_SINGLE_BYTES[byte] for byte in data]
+        ranks = [rank_of(a + b, math.inf) for a, b in pairwise(parts)]
+        while ranks and (least := min(ranks)) < math.inf:
+            at = ranks.index(least)
+            merged = parts[at] = parts[at] + parts.pop(at + 1)
+            del ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank_of(merged + parts[at + 1], math.inf)
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + merged, math.inf)
+        return tuple(parts)
+
+    def _merge_by_heap(self, data: bytes) -> Tokens:
+        """``merge`` without a search of all pairs at each step, for long windows."""
         size = len(data)
         end_of = {start: start + 1 for start in range(size)}
         start_of = {start + 1: start for start in range(size)}
@@ -110,7 +133,7 @@ class BytePairCodec:
     def __init__(
         self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
     ):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
+        if any(byte not in ranks for byte in _SINGLE_BYTES):
             raise ValueError("A byte-level vocabulary must rank every single byte.")
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
         self._pattern = pattern
