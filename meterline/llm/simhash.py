@@ -213,9 +213,11 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, with all its columns: that with the least key.
 
     Null keys come last. A hash of the text decides between equal keys, and of rows that are equal
-    in both, any one stays.
+    in both, any one stays. The texts are shuffled once, after each task has thinned such repeats.
     """
     doc = identity(key, text)
     groups = _grouped(simhashes(docs, doc, text, shingle_words), radius)
-    kept = packed(docs, key=doc).join(groups.where("key = least"), "key", "left_semi")
-    return unpacked(kept.dropDuplicates(["key"]))
+    beaten = groups.where("key <> least").select("key").distinct()
+    # Storing makes a struct's fields nullable. A cast within the join would cost another shuffle.
+    rows = packed(docs, key=doc.cast(beaten.schema["key"].dataType)).dropDuplicates(["key"])
+    return unpacked(rows.join(beaten.hint("merge"), "key", "left_anti"))

@@ -11,6 +11,7 @@ from meterline.execution import small_table
 from meterline.llm.components import component_roots
 from meterline.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
+from tests.support import physical_plan
 
 
 def plain_simhash(text):
@@ -65,6 +66,12 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(found, key=repr) == sorted(leaders, key=repr)
 
 
+def test_the_texts_cross_one_shuffle(spark):
+    plan = physical_plan(drop_near_duplicates(documents(spark, copies())), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum(bool(re.search(r"\b(row|first)#", columns)) for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize(("radius", "tile_rows", "parts"), [(2, 7, 1), (2, 2, 5), (3, 4096, 2)])
 def test_no_link_is_lost_however_the_tiles_are_cut(spark, radius, tile_rows, parts):
     draw, prints = random.Random(1), [0, -1, -(2**63)]
