@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal, NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,12 @@ class Range:
         value, low, high = quoted(self.column), double_literal(self.low), double_literal(self.high)
         return f"{value} {above} {low} AND {value} {below} {high}"
 
+    def widened(self) -> "Range":
+        """A range that holds every double which passes this one once it is narrowed to float32."""
+        with np.errstate(over="ignore"):
+            bounds = np.nextafter(np.float32([self.low, self.high]), np.float32([-np.inf, np.inf]))
+        return Range(self.name, self.column, *bounds.tolist(), closed="both")
+
 
 @dataclass(frozen=True)
 class Complete:
@@ -138,8 +145,14 @@ class Cleaning:
         return cast_columns(derived, self.narrowed, "float")
 
     def clean(self, raw: DataFrame) -> DataFrame:
-        """The prepared rows that pass every rule."""
-        return keep_passing(self.prepare(raw), *self.rules)
+        """The prepared rows that pass every rule.
+
+        A scan cannot test a narrowed double, so it gets slightly wider bounds on the stored one.
+        """
+        doubles = {name for name, kind in raw.dtypes if kind == "double" and name in self.narrowed}
+        ranges = (rule for rule in self.rules if isinstance(rule, Range) and rule.column in doubles)
+        screened = keep_passing(raw, *(rule.widened() for rule in ranges))
+        return keep_passing(self.prepare(screened), *self.rules)
 
     def judge(self, raw: DataFrame, column: str) -> DataFrame:
         """All prepared rows, with ``column`` saying whether each passes every rule."""

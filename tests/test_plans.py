@@ -47,6 +47,9 @@ def test_only_needed_columns_are_read(spark, sample_tables):
     [
         (preparation.clean_duration_trips, "LessThan(total_amount,500.0)"),
         (preparation.clean_duration_trips, "GreaterThan(passenger_count,0)"),
+        (preparation.clean_duration_trips, "GreaterThanOrEqual(pickup_latitude,40.52999"),
+        (preparation.clean_fare_trips, "LessThanOrEqual(trip_distance,31.00000"),
+        (preparation.clean_fare_trips, "LessThanOrEqual(total_amount,500.0000"),
         (files.read_month_files, "In(file_path"),
     ],
 )
