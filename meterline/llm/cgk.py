@@ -31,7 +31,8 @@ _TRIALS = 2000
 # Beyond this many walks, more window starts are the cheaper way to more recall.
 _WALKS = 8
 _WALKS_WHEN_DENSEST = 256
-_WINDOWS_AT_ONCE = 8192
+# Each step of a walk is a handful of NumPy calls, whose overhead this many windows share.
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 class Walk(NamedTuple):
