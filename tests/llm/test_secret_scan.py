@@ -31,7 +31,7 @@ def plain_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -64,6 +64,12 @@ def test_rules_match_plain_patterns_on_odd_rows(spark):
         assert [span[:3] for span in found if span.kind != "format"] == plain_spans(text)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    docs = documents(spark, [(1, f'😀 Token = "{"ab12" * 6}" password=short')])
+    [found] = docs.select(fit_secret_scanner(documents(spark, [])).scan("text")).first()
+    assert [span[:3] for span in found] == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_formats_are_found_without_their_marks_and_ordinary_tokens_are_left(spark):
     def ticket():
         return made_up("TK", "01234567", 6) + made_up("-", "QRSTUVWXYZ", 12)
