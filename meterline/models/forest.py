@@ -1,9 +1,13 @@
-"""Random forest regression, grown level by level on all training rows.
+"""Random forest regression on all training rows.
 
-For a level, every task tallies its rows per tree, node, feature and bin. The tallies are shuffled
-by group of nodes, and the task that merges a group also chooses its splits, so only splits are
-collected. MLlib works alike, but always ships whole histograms: tens of gigabytes from each task
-for 100 trees of depth 12 on 512 bins, however few rows the task has.
+Large nodes are split level by level: every task tallies its rows per tree, node, feature and bin,
+and the task that merges the tallies of a group of nodes also chooses their splits. Further down,
+nodes are so many that their tallies outweigh their rows. So a node that is small enough starts a
+*branch*: its rows are shuffled once, and one task grows all below it. Trees that took the same
+turns hold mostly the same rows there, and share one copy of them. Only splits are collected.
+
+MLlib always ships whole histograms: tens of gigabytes from each task for 100 trees of depth 12 on
+512 bins, however few rows the task has.
 """
 
 import math
@@ -11,7 +15,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,14 +24,17 @@ from pyspark.sql import functions as F
 from meterline.execution import checkpointed
 from meterline.models.ensemble import BINS, Ensemble, binned_blocks, find_cuts, histogram_shape
 from meterline.models.forest_tasks import (
+    BRANCH_SCHEMA,
     SPLITS_SCHEMA,
     TALLY_SCHEMA,
     Growing,
+    deal_branches,
+    grow_branches,
     split_level,
     tally_level,
 )
 from meterline.models.scaling import Scaler
-from meterline.models.trees import Splits
+from meterline.models.trees import Splits, Tree
 from meterline.operators.cleaning import keep_finite
 from meterline.operators.moments import moments
 from meterline.operators.sampling import SEED
@@ -38,6 +45,11 @@ MAX_DEPTH = 16
 _TALLY_BYTES = 256 << 20
 _MASS_BYTES = 16
 _LEAST_TASK_ROWS = 5000
+# A branch has at most this many rows, and this share of all rows.
+_BRANCH_ROWS = 2**19
+_BRANCH_SHARE = 1 / 8
+# This many trees share the rows that are sent to their branches.
+_CREW_TREES = 25
 
 
 def fit_forest(
@@ -70,20 +82,39 @@ def fit_forest(
     tasks = min(cores, math.ceil(trained.rows / _LEAST_TASK_ROWS))
     blocks = checkpointed(binned_blocks(rows, cuts).repartition(tasks))
 
-    forest, gains = dict.fromkeys(range(trees), Growing()), np.zeros(len(features))
+    shape, branch_rows = histogram_shape(cuts), min(_BRANCH_ROWS, _BRANCH_SHARE * trained.rows)
+    forest, by_path = dict.fromkeys(range(trees), Growing()), [[] for _ in range(trees)]
     unfinished = forest
-    for _ in range(max_depth):
-        found = _split_level(blocks, unfinished, histogram_shape(cuts), seed, trained.rows / tasks)
+    for depth in range(max_depth):
+        found = _split_level(blocks, unfinished, shape, seed, trained.rows / tasks)
         for number, splits in found.items():
-            children = np.sort(np.append(2 * splits.nodes, 2 * splits.nodes + 1))
-            forest[number] = Growing(forest[number].tree.deepened(splits), children)
-            gains += np.bincount(splits.features, splits.gains, len(features))
-        if not (unfinished := {number: forest[number] for number in found}):
+            by_path[number].append(splits._replace(nodes=splits.nodes + 2**depth))
+            if depth + 1 < max_depth:
+                forest[number] = forest[number].deepened(splits, branch_rows)
+        if not (unfinished := {no: forest[no] for no in found if len(forest[no].open_nodes)}):
             break
-    averaged = [tree._replace(values=tree.values / trees) for tree, _ in forest.values()]
+    crew_tasks = max(tasks, math.ceil(trained.rows / _BRANCH_ROWS))
+    for no, splits in _split_branches(blocks, forest, shape, seed, max_depth, crew_tasks).items():
+        by_path[no].append(splits)
+
+    gains = np.zeros(len(features))
+    for splits in chain.from_iterable(by_path):
+        gains += np.bincount(splits.features, splits.gains, len(features))
+    averaged = [tree._replace(values=tree.values / trees) for tree in map(_assembled, by_path)]
     return Ensemble(unscaled, cuts, averaged, mean, low, high, gains.tolist())
 
 
+def _assembled(by_path: Sequence[Splits]) -> Tree:
+    """The tree of splits that name their nodes by path."""
+    tree = Tree()
+    if by_path:
+        paths, *rest = map(np.concatenate, zip(*by_path))
+        while (level := paths // len(tree.values) == 1).any():
+            nodes = paths[level] - len(tree.values)
+            tree = tree.deepened(Splits(nodes, *(part[level] for part in rest)))
+    return tree
+
+
 def _split_level(
     blocks: DataFrame,
     forest: dict[int, Growing],
@@ -95,16 +126,39 @@ def _split_level(
     nodes = max(len(growing.open_nodes) for growing in forest.values())
     as_histograms = nodes * math.prod(shape) * _MASS_BYTES
     per_tree = min(2 * as_histograms, task_rows * (1 + 2 * shape[0] + _MASS_BYTES))
-    tallies = (
-        blocks.mapInArrow(partial(tally_level, dict(some), shape, seed), TALLY_SCHEMA)
-        for some in batched(forest.items(), max(int(_TALLY_BYTES / per_tree), 1))
-    )
-    chosen = (
-        reduce(DataFrame.union, tallies)
-        .repartition("tree", "first")
-        .sortWithinPartitions("tree", "first", "source")
-        .mapInArrow(partial(split_level, forest, shape), SPLITS_SCHEMA)
+    found = {}
+    # A union of the scans would renumber their partitions, and so change the trees' draws.
+    for some in map(dict, batched(forest.items(), max(int(_TALLY_BYTES / per_tree), 1))):
+        found |= _collect_splits(
+            blocks.mapInArrow(partial(tally_level, some, shape, seed), TALLY_SCHEMA)
+            .repartition("tree", "first")
+            .sortWithinPartitions("tree", "first", "source")
+            .mapInArrow(partial(split_level, some, shape), SPLITS_SCHEMA)
+        )
+    return found
+
+
+def _split_branches(
+    blocks: DataFrame,
+    forest: dict[int, Growing],
+    shape: tuple[int, int],
+    seed: int,
+    max_depth: int,
+    tasks_per_crew: int,
+) -> dict[int, Splits]:
+    """All splits within the branches, by path, for each tree that has any."""
+    branching = [(number, growing) for number, growing in forest.items() if growing.branches]
+    if not (crews := [dict(some) for some in batched(branching, _CREW_TREES)]):
+        return {}
+    return _collect_splits(
+        blocks.mapInArrow(partial(deal_branches, crews, seed), BRANCH_SCHEMA)
+        .repartition(len(crews) * tasks_per_crew, "crew", "path")
+        .sortWithinPartitions("crew", "path", "source", "part")
+        .mapInArrow(partial(grow_branches, crews, shape, max_depth), SPLITS_SCHEMA)
     )
+
+
+def _collect_splits(chosen: DataFrame) -> dict[int, Splits]:
     groups = defaultdict(list)
     for number, splits in sorted(chosen.collect()):
         groups[number].append(pickle.loads(splits))

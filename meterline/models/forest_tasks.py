@@ -1,10 +1,13 @@
-"""One level of a forest within tasks: tallying rows by node, and splitting the merged tallies."""
+"""A forest within tasks: tallying and splitting its large nodes, and growing its small branches.
+
+A node's *path* is a 1 followed by a bit for each turn from the root. It names a node at any level.
+"""
 
 import pickle
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched, groupby
 from math import exp, factorial
 from typing import NamedTuple
 
@@ -12,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 
-from meterline.models.trees import Tree, best_splits, unpack_blocks
+from meterline.models.trees import Block, Splits, Tree, best_splits, joined, unpack_blocks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -20,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GROUP_NODES = 64
 TALLY_SCHEMA = "tree long, first long, source long, nodes binary, bins binary, mass binary"
 SPLITS_SCHEMA = "tree long, splits binary"
+BRANCH_SCHEMA = "crew long, path long, source long, part long, rows long, packed binary"
+
+_DEALT_BLOCKS = 8
 
 # How often the bootstrap takes a row, for each value of a 16-bit draw: Poisson with mean 1.
 _TIMES_DRAWN = np.searchsorted(
@@ -33,10 +39,38 @@ def bootstrap_weights(seeds: list[int], rows: int) -> np.ndarray:
 
 
 class Growing(NamedTuple):
-    """A tree, and the nodes of its last level that may still be split."""
+    """A tree's top, the large nodes of its last level, and the paths of its small branches."""
 
     tree: Tree = Tree()
     open_nodes: np.ndarray = np.zeros(1, np.intp)
+    branches: tuple[int, ...] = ()
+
+    def deepened(self, splits: Splits, branch_rows: float) -> "Growing":
+        """With one more level. A child with at most ``branch_rows`` rows starts a branch."""
+        tree, children = self.tree.deepened(splits), _children(splits.nodes)
+        small = np.column_stack([splits.left, splits.right]).real.ravel() <= branch_rows
+        paths = children[small] + len(tree.values)
+        return Growing(tree, children[~small], (*self.branches, *paths.tolist()))
+
+    def branch_of(self, bins: np.ndarray) -> np.ndarray:
+        """For each row, the path of its branch, or 0 if it is in none."""
+        size = len(self.tree.values)
+        of_leaf = np.zeros(size, np.uint32)
+        for path in self.branches:
+            of_leaf[(path << (size.bit_length() - path.bit_length())) - size] = path
+        return of_leaf.take(self.tree.leaves(bins))
+
+
+# Some trees by their numbers. Their branches of equal path are sent their rows together.
+Crew = Mapping[int, Growing]
+
+
+def _children(nodes: np.ndarray) -> np.ndarray:
+    return np.column_stack([2 * nodes, 2 * nodes + 1]).ravel()
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(",")]
 
 
 class _Tally:
@@ -112,10 +146,9 @@ def tally_level(
                         all_bins.take(rows, axis=1),
                         weights[rows] * (1 + 1j * targets[rows]),
                     )
-    names = [field.split()[0] for field in TALLY_SCHEMA.split(",")]
     for tree_no in list(tallies):
         rows = [(tree_no, first, source, *t.packed()) for first, t in tallies.pop(tree_no).items()]
-        yield pa.record_batch(list(zip(*rows)), names=names)
+        yield pa.record_batch(list(zip(*rows)), names=_names(TALLY_SCHEMA))
 
 
 def split_level(
@@ -130,3 +163,96 @@ def split_level(
         places, *rest = best_splits(tally.histograms())
         splits = pickle.dumps([forest[tree_no].open_nodes[first + places], *rest])
         yield pa.record_batch({"tree": [tree_no], "splits": [splits]})
+
+
+def deal_branches(
+    crews: Sequence[Crew], seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per crew and path, a partition's rows in any such branch, with their weight in each tree."""
+    source = TaskContext.get().partitionId()
+    for part, blocks in enumerate(batched(enumerate(unpack_blocks(batches)), _DEALT_BLOCKS)):
+        targets, bins = joined(block for _, block in blocks)
+        for crew_no, crew in enumerate(crews):
+            weights = np.array([_weights([seed, tree_no, source], blocks) for tree_no in crew])
+            paths = np.array([growing.branch_of(bins) for growing in crew.values()]) * (weights > 0)
+            dealt = []
+            for path, rows in _rows_by_path(paths):
+                within = weights.take(rows, axis=1) * (paths.take(rows, axis=1) == path)
+                packed = _pack_rows(targets[rows], bins.take(rows, axis=1), within)
+                dealt.append((crew_no, path, source, part, len(rows), packed))
+            if dealt:
+                yield pa.record_batch(list(zip(*dealt)), names=_names(BRANCH_SCHEMA))
+
+
+def _weights(seeds: list[int], blocks: Sequence[tuple[int, Block]]) -> np.ndarray:
+    each = [bootstrap_weights([*seeds, number], len(block.targets)) for number, block in blocks]
+    return np.concatenate(each)
+
+
+def _rows_by_path(paths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each path but 0 in a table of trees by rows, the rows that take it in any tree."""
+    count = paths.shape[1]
+    pairs = np.sort((paths.astype(np.int64) * count + np.arange(count))[paths > 0])
+    taken, rows = np.divmod(pairs[np.diff(pairs, prepend=0) > 0], count)
+    starts = np.flatnonzero(np.diff(taken, prepend=0))
+    return zip(taken[starts].tolist(), np.split(rows, starts[1:]))
+
+
+def _pack_rows(*parts: np.ndarray) -> bytes:
+    return b"".join(pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts)
+
+
+def _unpack_rows(packed: pa.Buffer, rows: int, features: int, trees: int) -> list[np.ndarray]:
+    """The targets, bins and weights that ``_pack_rows`` was given."""
+    layout = np.dtype(f"({rows},)f8, ({features},{rows})u2, ({trees},{rows})u1")
+    [parts] = np.frombuffer(pa.decompress(packed, layout.itemsize, "zstd"), layout)
+    return list(parts)
+
+
+def grow_branches(
+    crews: Sequence[Crew], shape: tuple[int, int], max_depth: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Join the rows of each crew and path, which come one after another, and grow its branches."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for (crew_no, path), parts in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+        crew = crews[crew_no]
+        unpacked = (
+            _unpack_rows(packed.as_buffer(), count.as_py(), shape[0], len(crew))
+            for *_, count, packed in parts
+        )
+        targets, bins, all_weights = [np.concatenate(each, axis=-1) for each in zip(*unpacked)]
+        for tree_no, weights in zip(crew, all_weights):
+            if len(drawn := np.flatnonzero(weights > 0)):
+                mass = weights[drawn] * (1 + 1j * targets[drawn])
+                top = (np.array([path]), np.zeros(len(drawn), np.intp), bins.take(drawn, axis=1))
+                levels = _splits_below(*top, mass, shape, max_depth)
+                splits = pickle.dumps([np.concatenate(each) for each in zip(*levels)])
+                yield pa.record_batch({"tree": [tree_no], "splits": [splits]})
+
+
+def _splits_below(
+    paths: np.ndarray,
+    places: np.ndarray,
+    bins: np.ndarray,
+    mass: np.ndarray,
+    shape: tuple[int, int],
+    max_depth: int,
+) -> Iterator[Splits]:
+    """The splits, by path, of some nodes of one level and of all below. ``places`` is per row."""
+    tally = _Tally((len(paths), *shape))
+    tally.add_rows(places, bins, mass)
+    splits = best_splits(tally.histograms())
+    yield splits._replace(nodes=paths[splits.nodes])
+    children = _children(paths[splits.nodes])
+    if not len(children) or children[0] >= 2**max_depth:
+        return
+    # The rows of a node that is not split get a negative place, and so drop out.
+    split_of = np.full(len(paths), -1)
+    split_of[splits.nodes] = np.arange(len(splits.nodes))
+    taken, count = split_of.take(places), len(places)
+    tested = bins.take((splits.features * count).take(taken) + np.arange(count))
+    places = 2 * taken + (tested > splits.lasts.take(taken))
+    for first in range(0, len(children), GROUP_NODES):
+        rows = np.flatnonzero((places >= first) & (places < first + GROUP_NODES))
+        group = (children[first : first + GROUP_NODES], places[rows] - first)
+        yield from _splits_below(*group, bins.take(rows, axis=1), mass[rows], shape, max_depth)

@@ -34,14 +34,22 @@ class Block(NamedTuple):
         """As one row, since Spark hands rows to Python value by value, at more cost than a pass."""
         return pa.record_batch([[part.tobytes()] for part in self], names=self._fields)
 
+    @classmethod
+    def unpacked(cls, packed_targets: bytes, packed_bins: bytes) -> "Block":
+        targets = np.frombuffer(packed_targets)
+        return cls(targets, np.frombuffer(packed_bins, np.uint16).reshape(-1, len(targets)))
+
 
 def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks of rows that ``Block.packed`` made."""
     for batch in batches:
         for packed_targets, packed_bins in zip(*batch.columns):
-            targets = np.frombuffer(packed_targets.as_py())
-            bins = np.frombuffer(packed_bins.as_py(), np.uint16)
-            yield Block(targets, bins.reshape(-1, len(targets)))
+            yield Block.unpacked(packed_targets.as_py(), packed_bins.as_py())
+
+
+def joined(blocks: Iterable[Block]) -> Block:
+    """The rows of several blocks as one."""
+    return Block(*(np.concatenate(parts, axis=-1) for parts in zip(*blocks)))
 
 
 def bins_of(cuts: Sequence[np.ndarray], features: Sequence[pa.Array]) -> np.ndarray:
