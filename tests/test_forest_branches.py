@@ -32,3 +32,15 @@ def test_each_tree_keeps_its_bootstrap_when_trees_take_separate_scans(spark, mon
     model = fit_forest(table(spark, x, y).coalesce(1), "y", "abcdefg", trees=2, max_depth=5, seed=3)
     for drawn, fitted in fitted_by_tree(model, x, 3):
         np.testing.assert_allclose(fitted, greedy_tree(x[drawn], y[drawn], 5, 2), atol=1e-9)
+
+
+def test_gains_add_up_to_the_error_that_tops_and_branches_remove(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_split_level", passes := Mock(wraps=forest._split_level))
+    x, y = dozens_of_values(900)
+    model = fit_forest(table(spark, x, y).coalesce(1), "y", "abcdefg", trees=30, seed=3)
+    removed = (
+        len(drawn) * y[drawn].var() - ((y[drawn] - fitted) ** 2).sum()
+        for drawn, fitted in fitted_by_tree(model, x, 3)
+    )
+    np.testing.assert_allclose(sum(model.gains), sum(removed))
+    assert passes.call_count < 12
