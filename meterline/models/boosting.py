@@ -1,9 +1,13 @@
 """Gradient-boosted regression trees with squared loss (Friedman, 2001).
 
-Every split is the best of its node's histograms, per feature, of the residuals of all rows. Each
-level of each tree therefore takes a pass, in which tasks tally their blocks and the tallies are
-added up. Rows that fill no more than one small partition are tallied in less time than a job takes
-to start, so their task runs the same steps without returning in between. The trees are the same.
+Every split is the best of its node's histograms, per feature, of the residuals of all rows. In a
+pass, tasks tally their blocks, and the task that adds up the tallies also chooses the splits, so
+only trees are collected. Consecutive trees are much alike, so a pass tallies by a guess at the
+tree's upper levels. A right guess yields the whole tree, and a wrong one at least one more level:
+guesses decide the number of passes, never a split.
+
+Rows that fill no more than one small partition are tallied in less time than a job takes to start,
+so their task grows all trees without returning in between. The trees are the same.
 """
 
 import math
@@ -11,33 +15,35 @@ import pickle
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.execution import cached, checkpointed
 from meterline.models.boosting_tasks import (
     Boosting,
-    add_tallies,
     boost_partition,
-    grow_tree,
+    check_guess,
+    first_residuals,
+    guess_below,
     merge_tallies,
-    residual_blocks,
+    residuals_after,
     tally_partition,
 )
 from meterline.models.ensemble import BINS, Ensemble, binned_blocks, find_cuts, histogram_shape
 from meterline.models.scaling import standardizer
-from meterline.models.trees import BLOCK_SCHEMA, Tree
+from meterline.models.trees import Tree
 from meterline.operators.cleaning import keep_finite
 from meterline.operators.moments import moments
+from meterline.session import shared_folder
 
 PARTITION_ROWS = 2**18
 
-# A pass applies the trees grown since the residuals were last stored, which is this many at most.
-_TREES_PER_CHECKPOINT = 20
-# The tallies of more partitions than this are first merged on the executors.
+# A pass applies the trees grown since the residuals were last cached, which is this many at most.
+_TREES_PER_CACHE = 5
+# A checkpoint writes every row, and serves only to keep the lineage of those caches short.
+_TREES_PER_CHECKPOINT = 25 * _TREES_PER_CACHE
+# The most tallies that the task choosing the splits collects. More are first merged to so many.
 _COLLECTED_TALLIES = 32
-_TALLY = "sums binary"
 
 
 def fit_boosted(
@@ -66,27 +72,46 @@ def fit_boosted(
     partitions = min(math.ceil(trained.rows / partition_rows), cores)
     blocks, shape = binned_blocks(rows, cuts).repartition(partitions), histogram_shape(cuts)
     if partitions > 1:
-        return Ensemble(scaler, cuts, _boost_in_passes(blocks, partitions, shape, settings), mean)
+        return Ensemble(scaler, cuts, _boost_in_passes(blocks, shape, settings), mean)
     grown = blocks.mapInArrow(partial(boost_partition, shape, settings), "tree binary").collect()
     return Ensemble(scaler, cuts, [Tree(*pickle.loads(tree)) for (tree,) in grown], mean)
 
 
-def _boost_in_passes(
-    blocks: DataFrame, partitions: int, shape: tuple[int, int], settings: Boosting
-) -> list[Tree]:
-    trees, recent = [], []
+def _boost_in_passes(blocks: DataFrame, shape: tuple[int, int], settings: Boosting) -> list[Tree]:
+    shared_folder(blocks.sparkSession)
+    # As an RDD, the blocks reach NumPy without a query being planned for each of the many passes.
+    residuals = blocks.rdd.mapPartitions(first_residuals)
+    trees, top, caches = [], Tree(), []
+    try:
+        for first in range(0, settings.trees, _TREES_PER_CACHE):
+            if first % _TREES_PER_CHECKPOINT == 0:
+                residuals.checkpoint()
+                residuals.count()
+            caches.append(residuals.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            while len(trees) < min(first + _TREES_PER_CACHE, settings.trees):
+                guess = guess_below(top, trees, settings)
+                tree, top = _try_guess(residuals, trees[first:], shape, guess, settings)
+                if tree is not None:
+                    trees.append(tree)
+                # The pass has filled the newest cache from the one before it.
+                if len(caches) > 1:
+                    caches.pop(0).unpersist()
+            residuals = residuals.map(partial(residuals_after, trees[first:]))
+    finally:
+        for cache in caches:
+            cache.unpersist()
+    return trees
 
-    def tally(tree: Tree, nodes: np.ndarray) -> np.ndarray:
-        sums = blocks.mapInArrow(partial(tally_partition, recent, shape, tree, nodes), _TALLY)
-        if partitions > _COLLECTED_TALLIES:
-            sums = sums.repartition(_COLLECTED_TALLIES).mapInArrow(merge_tallies, _TALLY)
-        return add_tallies(row.sums for row in sums.collect()).reshape(-1, *shape)
 
-    while len(trees) < settings.trees:
-        blocks = checkpointed(blocks.mapInArrow(partial(residual_blocks, recent), BLOCK_SCHEMA))
-        recent = []
-        with cached(blocks):
-            for _ in range(min(_TREES_PER_CHECKPOINT, settings.trees - len(trees))):
-                recent.append(grow_tree(tally, settings))
-        trees += recent
-    return trees
+def _try_guess(
+    residuals: RDD, recent: list[Tree], shape: tuple[int, int], guess: Tree, settings: Boosting
+) -> tuple[Tree | None, Tree]:
+    """One pass over all rows, with the outcome of ``check_guess``."""
+    sums = residuals.mapPartitionsWithIndex(partial(tally_partition, recent, shape, guess))
+    for tasks in (_COLLECTED_TALLIES, 1):
+        if residuals.getNumPartitions() > tasks:
+            sums = sums.partitionBy(tasks, int).mapPartitionsWithIndex(merge_tallies)
+    checked = sums.map(partial(check_guess, guess, settings))
+    [outcome] = checked.collect()
+    checked.cleanShuffleDependencies()
+    return outcome

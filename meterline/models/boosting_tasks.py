@@ -5,17 +5,26 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from meterline.models.trees import Block, Tree, best_splits, unpack_blocks
+from meterline.models.trees import Block, Tree, best_splits, joined, unpack_blocks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Gives the histograms of the residuals of all rows, for some nodes of a tree's last level.
 Tally = Callable[[Tree, np.ndarray], np.ndarray]
+# A block of residuals as a plain tuple, which is stored without the definition of its class.
+Residuals = tuple[np.ndarray, np.ndarray]
+# Histograms after the number of the partition that they come from.
+Numbered = tuple[int, np.ndarray]
+
+_JOINED_BLOCKS = 8
+_REMEMBERED_TREES = 100
 
 
 @dataclass(frozen=True)
@@ -64,43 +73,103 @@ def _after(trees: Sequence[Tree], block: Block) -> Block:
     return Block(block.targets - sum(tree.predict(block.bins) for tree in trees), block.bins)
 
 
-def residual_blocks(
-    trees: Sequence[Tree], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The blocks with the trees' values taken off their targets."""
-    return (_after(trees, block).packed() for block in unpack_blocks(batches))
+def first_residuals(rows: Iterable[Sequence[bytes]]) -> Iterator[Residuals]:
+    """The blocks of rows that ``Block.packed`` made, a few of them at a time."""
+    for some in batched(rows, _JOINED_BLOCKS):
+        yield tuple(joined(Block.unpacked(*row) for row in some))
+
+
+def residuals_after(trees: Sequence[Tree], block: Residuals) -> Residuals:
+    """The block with the trees' values taken off its targets."""
+    return tuple(_after(trees, Block(*block)))
 
 
 def tally_partition(
     earlier: Sequence[Tree],
     shape: tuple[int, int],
-    tree: Tree,
-    nodes: np.ndarray,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """One partition's histograms of what the ``earlier`` trees leave, as one row."""
-    sums = np.zeros((len(nodes), *shape), complex)
-    for block in unpack_blocks(batches):
-        sums += _histograms(_after(earlier, block), shape, tree, nodes)
-    yield pa.record_batch({"sums": [sums.tobytes()]})
+    guess: Tree,
+    number: int,
+    blocks: Iterable[Residuals],
+) -> Iterator[Numbered]:
+    """One partition's histograms of what the ``earlier`` trees leave, per leaf of ``guess``."""
+    features, width = shape
+    sums = np.zeros((features, len(guess.values) * width), complex)
+    for block in blocks:
+        targets, all_bins = residuals_after(earlier, block)
+        starts = guess.leaves(all_bins).astype(np.min_scalar_type(sums.shape[1])) * width
+        mass = np.ones(len(targets), complex)
+        mass.imag = targets
+        for of_feature, bins in zip(sums, all_bins):
+            np.add.at(of_feature, (starts + bins).astype(np.intp), mass)
+    yield number, sums.reshape(features, -1, width).swapaxes(0, 1)
+
+
+def merge_tallies(number: int, tallies: Iterable[Numbered]) -> Iterator[Numbered]:
+    """The sum of a partition's histograms, in an order that does not depend on their arrival."""
+    yield number, sum(sums for _, sums in sorted(tallies, key=itemgetter(0)))
+
+
+def check_guess(guess: Tree, settings: Boosting, merged: Numbered) -> tuple[Tree | None, Tree]:
+    """Grow the greedy tree from the histograms of all rows in the leaves of ``guess``.
+
+    Gives the shrunk tree and the likely top of the next one. If the guess was wrong, it gives None
+    and the levels down to the first that was guessed wrong, which are the greedy ones.
+    """
+    _, histograms = merged
+    tree, finished = _grow_along(guess, histograms, settings)
+    if not finished:
+        return None, tree
+    tree = tree._replace(values=tree.values * settings.learning_rate)
+    if len(tree.values) != 2 * len(histograms):
+        return tree, tree
+    return tree, _grow_along(guess, _roughly_after(tree, histograms), settings)[0]
+
+
+def _grow_along(guess: Tree, histograms: np.ndarray, settings: Boosting) -> tuple[Tree, bool]:
+    """The greedy tree as far as its nodes are those of ``guess``, and whether that is all of it."""
+    whole = histograms[:, 0].sum()
+    tree = Tree(values=np.array([whole.imag / whole.real]))
+    for _ in range(settings.max_depth):
+        if not all(np.array_equal(ours, its[: len(ours)]) for ours, its in zip(tree[:2], guess)):
+            return tree, False
+        level = histograms.reshape(len(tree.values), -1, *histograms.shape[1:]).sum(axis=1)
+        splits = best_splits(level, settings.min_split_rows)
+        if not len(splits.nodes):
+            break
+        tree = tree.deepened(splits)
+    return tree, True
+
+
+def _roughly_after(tree: Tree, histograms: np.ndarray) -> np.ndarray:
+    """What ``tree`` leaves in its leaves' parents, were the features independent within each."""
+    size, _, width = histograms.shape
+    rows, split = histograms.real, (np.arange(size), tree.features[-size:])
+    right = np.arange(width) > tree.lasts[-size:, None]
+    along = rows[split] * np.where(right, tree.values[1::2, None], tree.values[::2, None])
+    taken = rows * (along.sum(axis=1) / rows[split].sum(axis=1).clip(1))[:, None, None]
+    taken[split] = along
+    return histograms - 1j * taken
 
 
-def add_tallies(tallies: Iterable[bytes]) -> np.ndarray:
-    """The sum of packed histograms, flat."""
-    return sum(np.frombuffer(tally, complex) for tally in tallies)
+def guess_below(top: Tree, earlier: Sequence[Tree], settings: Boosting) -> Tree:
+    """All levels but the last: those of ``top``, then those of the recent tree most like it."""
+    known, wanted = len(top.lasts), 2 ** max(settings.max_depth - 1, 0) - 1
 
+    def distance(tree: Tree) -> tuple[int, int]:
+        apart = np.abs(tree.lasts[:known].astype(int) - top.lasts)
+        return np.count_nonzero(tree.features[:known] != top.features), apart.sum()
 
-def merge_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up each batch of rows of ``tally_partition`` to one such row."""
-    for batch in batches:
-        yield pa.record_batch({"sums": [add_tallies(batch["sums"].to_pylist()).tobytes()]})
+    deeper = [tree for tree in earlier[-_REMEMBERED_TREES:] if known < wanted <= len(tree.lasts)]
+    like = min(reversed(deeper), key=distance, default=top)
+    features, lasts = (np.append(ours, its[known:])[:wanted] for ours, its in zip(top[:2], like))
+    return Tree(features, lasts, np.zeros(len(lasts) + 1))
 
 
 def boost_partition(
     shape: tuple[int, int], settings: Boosting, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """All trees, for training rows that are one partition and so need no merging of histograms."""
-    block = Block(*(np.concatenate(parts, axis=-1) for parts in zip(*unpack_blocks(batches))))
+    block = joined(unpack_blocks(batches))
     trees = []
     for _ in range(settings.trees):
         trees.append(grow_tree(partial(_histograms, block, shape), settings))
