@@ -4,7 +4,7 @@ Of a trip's versions the one sent last is current. A missing ``sent_at`` counts
 tie goes to the greater ``message_id``, so the outcome does not depend on the order of arrival.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import divide_by_ids
@@ -26,6 +26,20 @@ def latest_versions(messages: DataFrame) -> DataFrame:
     return by_trip.agg(latest.alias("latest")).select("latest.*")
 
 
+def merge_in_ranges(stored: DataFrame, offered: DataFrame, ranges: int) -> DataFrame:
+    """The current version of each offered trip, and all other stored rows, in ranges of ids.
+
+    Every row is shuffled once, so ``offered`` should have few versions of each trip.
+    """
+    named = offered.where(F.col("trip_id").isNotNull()).withColumn("offered", F.lit(True))
+    both = stored.withColumn("offered", F.lit(False)).union(named)
+    versions = Window.partitionBy("trip_id").orderBy(F.desc("sent_at"), F.desc("message_id"))
+    all_versions = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept = (F.row_number().over(versions) == 1) | ~F.max("offered").over(all_versions)
+    judged = both.repartitionByRange(ranges, "trip_id").withColumn("kept", kept)
+    return judged.where("kept").select(stored.columns)
+
+
 def supersede(offered: DataFrame, history: DataFrame) -> DataFrame:
     """The offered versions that are newer than all in ``history``, each with the one ``replaced``.
 

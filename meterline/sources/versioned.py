@@ -11,12 +11,16 @@ from pyspark.sql.types import StructType
 from meterline.execution import small_table
 from meterline.functions.numeric import array_literal, count_below
 from meterline.operators.joins import BROADCAST_IDS, divide_by_ids
-from meterline.operators.versions import latest_versions
+from meterline.operators.versions import latest_versions, merge_in_ranges
 from meterline.sources.stored import BatchTable
 
 BLOCK_ROWS = 2**22
 PENDING_BATCHES = 32
 
+# About as many rows as a task sorts without spilling.
+_SORTED_ROWS = 2**19
+# Fewer pending versions than this share of the rows in their blocks do not repay a rewrite.
+_REWRITE_SHARE = 1 / 4
 _BLOCK_LIST = "first_id bigint, file string"
 
 
@@ -42,9 +46,10 @@ class _State(NamedTuple):
 class VersionTable:
     """Parquet files that each hold a block of consecutive trip ids, and the batches since.
 
-    A batch is only appended. Once the pending batches are many, or have more ids than can be
-    broadcast, they are merged into just the blocks that they touch, and a new list of blocks is
-    stored under the next batch's number. Any step that stopped halfway can be run again.
+    A batch is only appended. Once the pending batches are many, or are too large to broadcast and
+    a good share of the blocks that they touch, they are merged into just those blocks. A new list
+    of blocks is then stored under the next batch's number. Any step that stopped halfway can be
+    run again.
     """
 
     def __init__(
@@ -66,7 +71,8 @@ class VersionTable:
 
     def start(self, trips: DataFrame) -> None:
         """Store the first blocks, from trips with unique ids."""
-        blocks = self._write_blocks(trips, F.lit(0))
+        in_ranges = trips.repartitionByRange(self._ranges(trips.count()), "trip_id")
+        blocks = self._write_blocks(in_ranges, F.lit(0))
         self._lists.write(0, small_table(self._spark, blocks, _BLOCK_LIST))
 
     def append(self, versions: DataFrame, batch: int | None = None) -> None:
@@ -75,7 +81,7 @@ class VersionTable:
         self._changes.write(batch, versions)
         state = self._state(before=batch + 1)
         waiting = batch + 1 - state.first_pending_batch
-        if waiting >= self._pending_batches or state.pending.count() > BROADCAST_IDS:
+        if waiting >= self._pending_batches or self._repays_rewrite(state):
             self.compact()
 
     def compact(self) -> None:
@@ -83,12 +89,16 @@ class VersionTable:
         state, next_batch = self._state(), self._changes.next_batch()
         if state.first_pending_batch < next_batch:
             touched = state.files_holding(state.pending)
-            blocks = self._write_blocks(self._merged(touched, state.pending), state.block_of_trip())
+            merged = self._merged_in_ranges(touched, state.pending)
+            blocks = self._write_blocks(merged, state.block_of_trip())
             blocks += [block for block in state.blocks if block[1] not in touched]
             self._lists.write(next_batch, small_table(self._spark, blocks, _BLOCK_LIST))
 
     def read(self) -> DataFrame:
-        """The current version of every trip. Only trips with pending versions are shuffled."""
+        """The current version of every trip.
+
+        Only trips with pending versions are shuffled or, if those are many, their blocks once.
+        """
         state = self._state()
         touched = state.files_holding(state.pending)
         untouched = self._read_files({file for _, file in state.blocks} - touched)
@@ -111,15 +121,32 @@ class VersionTable:
         paths = (f"{self._folder}/blocks/{file}" for file in sorted(files))
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _repays_rewrite(self, state: _State) -> bool:
+        if (pending := state.pending.count()) <= BROADCAST_IDS:
+            return False
+        touched = self._read_files(state.files_holding(state.pending))
+        return pending >= _REWRITE_SHARE * touched.count()
+
+    def _ranges(self, rows: int) -> int:
+        """Enough ranges to sort each in memory, and one per core unless that makes them tiny."""
+        cores = self._spark.sparkContext.defaultParallelism
+        return max(rows // _SORTED_ROWS, min(32 * rows // _SORTED_ROWS, cores - 1)) + 1
+
+    def _merged_in_ranges(self, files: set[str], pending: DataFrame) -> DataFrame:
+        stored = self._read_files(files)
+        return merge_in_ranges(stored, pending, self._ranges(stored.union(pending).count()))
+
     def _merged(self, files: set[str], pending: DataFrame) -> DataFrame:
+        if pending.count() > BROADCAST_IDS:
+            return self._merged_in_ranges(files, pending)
         contested, others = divide_by_ids(self._read_files(files), pending.select("trip_id"))
         return latest_versions(contested.union(pending)).union(others)
 
     def _write_blocks(self, trips: DataFrame, block: Column) -> list[tuple[int, str]]:
-        """Write sorted files, cut at ``block_rows`` and wherever ``block`` changes."""
+        """Write ranges of ids as sorted files, cut at ``block_rows`` and at each new ``block``."""
         path = f"{self._folder}/blocks/{uuid.uuid4().hex}"
-        ordered = trips.withColumn("block", block).repartitionByRange("trip_id")
-        writer = ordered.sortWithinPartitions("block", "trip_id").write.partitionBy("block")
+        ordered = trips.withColumn("block", block).sortWithinPartitions("block", "trip_id")
+        writer = ordered.write.partitionBy("block")
         writer.option("maxRecordsPerFile", self._block_rows).parquet(path)
         file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
         written = self._spark.read.schema(self._schema).parquet(path).groupBy(file)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.jobs.archive import TripArchive
 from meterline.jobs.trip_table import TripTable
-from meterline.sources import stored
+from meterline.sources import stored, versioned
 from meterline.sources.stored import SPAN_BATCHES, BatchTable, CountLog, UpdateLog, save_table
 from tests.support import (
     HEADER,
@@ -150,6 +150,26 @@ def test_amending_an_old_and_a_new_trip_leaves_the_history_between_alone(spark,
     assert_rows(current.dropna(), [(3, 1), (998, 2), (-5, 3), (5000, 4), (100, 5)])
 
 
+def test_large_batches_shuffle_once_and_rewrite_only_when_it_pays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "BROADCAST_IDS", 1)
+    table = TripTable(spark, str(tmp_path))
+    trips = numbered([trip()] * 40)
+    table.create(frame(spark, "yellow_trips", [*trips, trips[7], trips[30]]))
+    blocks = set(table.read().inputFiles())
+    for batch in BATCHES:
+        table.upsert(frame(spark, "meter_feed", batch))
+    current = table.read().select("trip_id", "message_id", "fare_amount")
+    assert blocks < set(current.inputFiles())
+    assert current._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    untouched = [(no, None, 12.5) for no in [*range(2, 7), *range(9, 40), 30]]
+    assert_rows(current, MERGED + untouched)
+
+    table.upsert(frame(spark, "meter_feed", [message(no, no, NOON) for no in range(50, 60)]))
+    current = table.read().select("trip_id", "message_id", "fare_amount")
+    assert all("/blocks/" in file for file in current.inputFiles())
+    assert_rows(current, MERGED + untouched + [(no, no, 12.5) for no in range(50, 60)])
+
+
 def test_recent_batches_are_found_without_listing_old_ones(spark, tmp_path, monkeypatch):
     table, listed, find_paths = BatchTable(spark, str(tmp_path), "id bigint"), [], stored.find_paths
     for batch in (0, 2 * SPAN_BATCHES, 10 * SPAN_BATCHES):
