@@ -14,7 +14,7 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import batched, chain
 
 import numpy as np
@@ -45,6 +45,8 @@ MAX_DEPTH = 16
 _TALLY_BYTES = 256 << 20
 _MASS_BYTES = 16
 _LEAST_TASK_ROWS = 5000
+# Up to this many training rows, even the deepest tallies are small, and no branch is started.
+_UNBRANCHED_ROWS = 2**15
 # A branch has at most this many rows, and this share of all rows.
 _BRANCH_ROWS = 2**19
 _BRANCH_SHARE = 1 / 8
@@ -83,6 +85,8 @@ def fit_forest(
     blocks = checkpointed(binned_blocks(rows, cuts).repartition(tasks))
 
     shape, branch_rows = histogram_shape(cuts), min(_BRANCH_ROWS, _BRANCH_SHARE * trained.rows)
+    if trained.rows <= _UNBRANCHED_ROWS:
+        branch_rows = 0
     forest, by_path = dict.fromkeys(range(trees), Growing()), [[] for _ in range(trees)]
     unfinished = forest
     for depth in range(max_depth):

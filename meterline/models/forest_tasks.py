@@ -50,7 +50,7 @@ class Growing(NamedTuple):
         tree, children = self.tree.deepened(splits), _children(splits.nodes)
         small = np.column_stack([splits.left, splits.right]).real.ravel() <= branch_rows
         paths = children[small] + len(tree.values)
-        return Growing(tree, children[~small], (*self.branches, *paths.tolist()))
+        return Growing(tree, np.sort(children[~small]), (*self.branches, *paths.tolist()))
 
     def branch_of(self, bins: np.ndarray) -> np.ndarray:
         """For each row, the path of its branch, or 0 if it is in none."""

@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 import numpy as np
+import pytest
 
 from meterline.models import forest
 from meterline.models.forest import fit_forest
@@ -10,6 +11,11 @@ from meterline.models.forest_tasks import bootstrap_weights
 from tests.test_tree_models import dozens_of_values, greedy_tree, table
 
 
+@pytest.fixture(autouse=True)
+def branches_at_any_size(monkeypatch):
+    monkeypatch.setattr(forest, "_UNBRANCHED_ROWS", 0)
+
+
 def fitted_by_tree(model, x, seed):
     """For each tree of a fit to one block of rows, the rows that it drew and its values there."""
     bins = np.array([np.searchsorted(*pair, "right") for pair in zip(model.cuts, x.T)], np.uint16)
