@@ -1,10 +1,11 @@
 """Gradient-boosted regression trees with squared loss (Friedman, 2001).
 
-Every split is the best of its node's histograms, per feature, of the residuals of all rows. In a
-pass, tasks tally their blocks, and the task that adds up the tallies also chooses the splits, so
-only trees are collected. Consecutive trees are much alike, so a pass tallies by a guess at the
-tree's upper levels. A right guess yields the whole tree, and a wrong one at least one more level:
-guesses decide the number of passes, never a split.
+Every split is the best of its node's histograms, per feature, of the residuals of all rows. Two
+passes yield several trees. The first adds the rows up in the cells between some likely splits, and
+*drafts* the next trees from those sums. The second tallies all rows at every bin in the drafts'
+nodes, and grows the greedy trees from that until one departs from its draft. A wrong draft still
+settles at least one more level: drafts decide the number of passes, never a split. The task that
+merges a pass's sums also chooses the splits, so only trees and votes for splits are collected.
 
 Rows that fill no more than one small partition are tallied in less time than a job takes to start,
 so their task grows all trees without returning in between. The trees are the same.
@@ -12,22 +13,32 @@ so their task grows all trees without returning in between. The trees are the sa
 
 import math
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from typing import TypeVar
 
+import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.models.boosting_tasks import (
     Boosting,
+    Drafting,
+    Drafts,
+    Residuals,
+    Votes,
+    best_candidates,
     boost_partition,
-    check_guess,
+    check_drafts,
+    draft_trees,
     first_residuals,
-    guess_below,
+    merge_cells,
     merge_tallies,
     residuals_after,
-    tally_partition,
+    sum_cells,
+    sum_partition,
+    tally_drafts,
 )
 from meterline.models.ensemble import BINS, Ensemble, binned_blocks, find_cuts, histogram_shape
 from meterline.models.scaling import standardizer
@@ -36,9 +47,15 @@ from meterline.operators.cleaning import keep_finite
 from meterline.operators.moments import moments
 from meterline.session import shared_folder
 
+S = TypeVar("S")
+T = TypeVar("T")
+
 PARTITION_ROWS = 2**18
 
-# A pass applies the trees grown since the residuals were last cached, which is this many at most.
+_DRAFTING = Drafting()
+# The share of its votes that a split keeps from one draft to the next.
+_VOTES_KEPT = 0.8
+# A pass applies the trees grown since the residuals were last cached, which are fewer than this.
 _TREES_PER_CACHE = 5
 # A checkpoint writes every row, and serves only to keep the lineage of those caches short.
 _TREES_PER_CHECKPOINT = 25 * _TREES_PER_CACHE
@@ -81,37 +98,68 @@ def _boost_in_passes(blocks: DataFrame, shape: tuple[int, int], settings: Boosti
     shared_folder(blocks.sparkSession)
     # As an RDD, the blocks reach NumPy without a query being planned for each of the many passes.
     residuals = blocks.rdd.mapPartitions(first_residuals)
-    trees, top, caches = [], Tree(), []
+    trees, caches, next_checkpoint = [], [], 0
+    top, votes, room = Tree(), np.zeros(shape), 0
     try:
-        for first in range(0, settings.trees, _TREES_PER_CACHE):
-            if first % _TREES_PER_CHECKPOINT == 0:
+        while (first := len(trees)) < settings.trees:
+            if first >= next_checkpoint:
                 residuals.checkpoint()
                 residuals.count()
+                next_checkpoint = first + _TREES_PER_CHECKPOINT
             caches.append(residuals.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             while len(trees) < min(first + _TREES_PER_CACHE, settings.trees):
-                guess = guess_below(top, trees, settings)
-                tree, top = _try_guess(residuals, trees[first:], shape, guess, settings)
-                if tree is not None:
-                    trees.append(tree)
-                # The pass has filled the newest cache from the one before it.
+                candidates, wanted = best_candidates(top, votes, room), settings.trees - len(trees)
+                drafts = _draft(residuals, shape, top, candidates, wanted, settings)
+                grown, top, new_votes = _check(residuals, shape, top, drafts, settings)
+                trees, votes, room = trees + grown, _VOTES_KEPT * votes, drafts.room
+                np.add.at(votes.ravel(), *new_votes)
+                residuals = caches[-1].map(partial(residuals_after, trees[first:]))
+                # The passes have filled the newest cache from the one before it.
                 if len(caches) > 1:
                     caches.pop(0).unpersist()
-            residuals = residuals.map(partial(residuals_after, trees[first:]))
     finally:
         for cache in caches:
             cache.unpersist()
     return trees
 
 
-def _try_guess(
-    residuals: RDD, recent: list[Tree], shape: tuple[int, int], guess: Tree, settings: Boosting
-) -> tuple[Tree | None, Tree]:
-    """One pass over all rows, with the outcome of ``check_guess``."""
-    sums = residuals.mapPartitionsWithIndex(partial(tally_partition, recent, shape, guess))
+def _draft(
+    residuals: RDD,
+    shape: tuple[int, int],
+    top: Tree,
+    candidates: np.ndarray,
+    wanted: int,
+    settings: Boosting,
+) -> Drafts:
+    limits = _DRAFTING._replace(trees=min(_DRAFTING.trees, wanted))
+    return _one_pass(
+        residuals,
+        partial(sum_cells, candidates, shape, limits.cells),
+        partial(merge_cells, candidates, shape, limits.cells),
+        partial(draft_trees, candidates, shape, top, settings, limits),
+    )
+
+
+def _check(
+    residuals: RDD, shape: tuple[int, int], top: Tree, drafts: Drafts, settings: Boosting
+) -> tuple[list[Tree], Tree, Votes]:
+    tally = partial(tally_drafts, drafts, shape, settings)
+    return _one_pass(residuals, tally, sum, partial(check_drafts, top, drafts, settings))
+
+
+def _one_pass(
+    residuals: RDD,
+    add_up: Callable[[Iterable[Residuals]], S],
+    merge: Callable[[Sequence[S]], S],
+    conclude: Callable[[S], T],
+) -> T:
+    """Add up every partition, merge the sums, and collect only what is concluded from them."""
+    sums = residuals.mapPartitionsWithIndex(partial(sum_partition, add_up))
     for tasks in (_COLLECTED_TALLIES, 1):
         if residuals.getNumPartitions() > tasks:
-            sums = sums.partitionBy(tasks, int).mapPartitionsWithIndex(merge_tallies)
-    checked = sums.map(partial(check_guess, guess, settings))
-    [outcome] = checked.collect()
-    checked.cleanShuffleDependencies()
+            dealt = sums.partitionBy(tasks, int)
+            sums = dealt.mapPartitionsWithIndex(partial(merge_tallies, merge))
+    concluded = sums.values().map(conclude)
+    [outcome] = concluded.collect()
+    concluded.cleanShuffleDependencies()
     return outcome

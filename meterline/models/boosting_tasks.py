@@ -7,24 +7,30 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from operator import itemgetter
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from meterline.models.trees import Block, Tree, best_splits, joined, unpack_blocks
+from meterline.models.trees import UNSPLIT, Block, Tree, best_splits, joined, unpack_blocks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+T = TypeVar("T")
+
 # Gives the histograms of the residuals of all rows, for some nodes of a tree's last level.
 Tally = Callable[[Tree, np.ndarray], np.ndarray]
 # A block of residuals as a plain tuple, which is stored without the definition of its class.
 Residuals = tuple[np.ndarray, np.ndarray]
-# Histograms after the number of the partition that they come from.
-Numbered = tuple[int, np.ndarray]
+# Rows added up where the leading candidate splits do not part them: the number of those
+# candidates, each cell's mass, and the bins of one of its rows.
+Cells = tuple[int, np.ndarray, np.ndarray]
+# Some splits by their places in a flattened histogram, and the votes for each.
+Votes = tuple[np.ndarray, np.ndarray]
 
-_JOINED_BLOCKS = 8
-_REMEMBERED_TREES = 100
+_JOINED_BLOCKS = 32
+_MORE_CANDIDATES = 32
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,22 @@ class Boosting:
     min_split_rows: int = 5
 
 
+class Drafting(NamedTuple):
+    """The most trees, cells and groups of a draft. Rows of a group share a leaf in every tree."""
+
+    trees: int = 20
+    cells: int = 2**16
+    groups: int = 512
+
+
+class Drafts(NamedTuple):
+    """The likely next trees, a bound on their groups, and the candidates to offer next time."""
+
+    trees: list[Tree]
+    groups: int
+    room: int
+
+
 def grow_tree(tally: Tally, settings: Boosting) -> Tree:
     """The greedy tree of the residuals, shrunk by the learning rate.
 
@@ -59,18 +81,22 @@ def grow_tree(tally: Tally, settings: Boosting) -> Tree:
     return tree._replace(values=tree.values * settings.learning_rate)
 
 
-def _histograms(block: Block, shape: tuple[int, int], tree: Tree, nodes: np.ndarray) -> np.ndarray:
-    sums, leaves = np.zeros((len(nodes), *shape), complex), tree.leaves(block.bins)
+def _histograms(
+    mass: np.ndarray, all_bins: np.ndarray, shape: tuple[int, int], tree: Tree, nodes: np.ndarray
+) -> np.ndarray:
+    sums, leaves = np.zeros((len(nodes), *shape), complex), tree.leaves(all_bins)
     for of_node, node in zip(sums, nodes.tolist()):
         rows = np.flatnonzero(leaves == node) if len(tree.lasts) else slice(None)
-        mass = 1 + 1j * block.targets[rows]
-        for of_feature, bins in zip(of_node, block.bins):
-            np.add.at(of_feature, bins[rows].astype(np.intp), mass)
+        of_rows = mass[rows]
+        for of_feature, bins in zip(of_node, all_bins):
+            np.add.at(of_feature, bins[rows].astype(np.intp), of_rows)
     return sums
 
 
-def _after(trees: Sequence[Tree], block: Block) -> Block:
-    return Block(block.targets - sum(tree.predict(block.bins) for tree in trees), block.bins)
+def _mass(targets: np.ndarray) -> np.ndarray:
+    mass = np.ones(len(targets), complex)
+    mass.imag = targets
+    return mass
 
 
 def first_residuals(rows: Iterable[Sequence[bytes]]) -> Iterator[Residuals]:
@@ -81,97 +107,235 @@ def first_residuals(rows: Iterable[Sequence[bytes]]) -> Iterator[Residuals]:
 
 def residuals_after(trees: Sequence[Tree], block: Residuals) -> Residuals:
     """The block with the trees' values taken off its targets."""
-    return tuple(_after(trees, Block(*block)))
+    targets, bins = block
+    return targets - sum(tree.predict(bins) for tree in trees), bins
+
+
+def sum_partition(
+    add_up: Callable[[Iterable[Residuals]], T], number: int, blocks: Iterable[Residuals]
+) -> Iterator[tuple[int, T]]:
+    """A partition's sums, after its number."""
+    yield number, add_up(blocks)
+
+
+def merge_tallies(
+    merge: Callable[[Sequence[T]], T], number: int, tallies: Iterable[tuple[int, T]]
+) -> Iterator[tuple[int, T]]:
+    """Some partitions' sums as one, merged in an order that does not depend on their arrival."""
+    yield number, merge([sums for _, sums in sorted(tallies, key=itemgetter(0))])
+
+
+def best_candidates(top: Tree, votes: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` splits most worth offering to a draft, best first, led by those of ``top``."""
+    # The more candidates a feature has already, the fewer cells does one more of them add.
+    worth = votes * np.sqrt(1 + np.argsort(np.argsort(-votes)))
+    worth.flat[_splits_of([top], votes.shape)] = np.inf
+    return np.argsort(-worth, axis=None, kind="stable")[: min(count, np.count_nonzero(worth))]
+
+
+def _splits_of(trees: Sequence[Tree], shape: tuple[int, int]) -> np.ndarray:
+    """The trees' splits, each as the place of its last left bin in a flattened histogram."""
+    features, lasts, _ = map(np.concatenate, zip(*trees))
+    return np.ravel_multi_index((features[lasts != UNSPLIT], lasts[lasts != UNSPLIT]), shape)
+
+
+def _numbered(keys: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' keys numbered by first appearance, and for each key the bins of one of its rows."""
+    encoded = pa.array(keys).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.intp)
+    examples = np.empty(len(encoded.dictionary), np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, bins.take(examples, axis=1)
+
+
+def _cells_of(
+    splits: np.ndarray, shape: tuple[int, int], all_bins: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_numbered`` so that rows share a number if they are on the same side of every split."""
+    ends = np.zeros(shape, bool)
+    ends.flat[splits] = True
+    keys, size = np.zeros(all_bins.shape[1], np.int64), 1
+    for steps, bins in zip(ends.cumsum(axis=1) - ends, all_bins):
+        if (count := int(steps[-1]) + 1) > 1:
+            if size * count >= 2**63:
+                keys, size = _numbered(keys, all_bins)[0], len(keys)
+            keys += (steps * size).take(bins)
+            size *= count
+    return _numbered(keys, all_bins)
+
+
+def merge_cells(
+    candidates: np.ndarray, shape: tuple[int, int], most: int, parts: Sequence[Cells]
+) -> Cells:
+    """All rows of the parts in ``most`` cells or fewer, giving up the last candidates for that."""
+    counts, masses, examples = zip(*parts)
+    kept, mass, bins = min(counts), np.concatenate(masses, dtype=complex), np.hstack(examples)
+    while True:
+        cells, bins = _cells_of(candidates[:kept], shape, bins)
+        mass = np.bincount(cells, mass.real) + 1j * np.bincount(cells, mass.imag)
+        if len(mass) <= most:
+            return kept, mass, bins
+        kept = kept * 4 // 5
+
+
+def sum_cells(
+    candidates: np.ndarray, shape: tuple[int, int], most: int, blocks: Iterable[Residuals]
+) -> Cells:
+    """One partition's rows as cells."""
+    cells = len(candidates), np.zeros(0, complex), np.zeros((shape[0], 0), np.uint16)
+    for targets, bins in blocks:
+        rows = len(candidates), _mass(targets), bins
+        cells = merge_cells(candidates, shape, most, [cells, rows])
+    return cells
+
+
+def draft_trees(
+    candidates: np.ndarray,
+    shape: tuple[int, int],
+    top: Tree,
+    settings: Boosting,
+    limits: Drafting,
+    cells: Cells,
+) -> Drafts:
+    """The next trees if only the cells' candidates could split. The first begins with ``top``."""
+    kept, mass, bins = cells
+    room = kept if 2 * len(mass) > limits.cells else kept * 3 // 2 + _MORE_CANDIDATES
+    lasts = np.full(shape, shape[1] - 1, np.uint16)
+    lasts.flat[candidates[:kept]] = candidates[:kept] % shape[1]
+    # In the last bins that it spans, a cell makes a split fall on the candidate that bounds it.
+    lasts = np.minimum.accumulate(lasts[:, ::-1], axis=1)[:, ::-1]
+    bins = np.take_along_axis(lasts, bins, axis=1)
+    drafts, groups = [], np.zeros(len(mass), np.intp)
+    while len(drafts) < limits.trees:
+        tree = grow_tree(partial(_histograms, mass, bins, shape), settings)
+        leaves = tree.leaves(bins)
+        finer, _ = _numbered(groups * len(tree.values) + leaves, bins)
+        if drafts and max(finer.max(), len(drafts) * len(tree.values)) >= limits.groups:
+            break
+        drafts.append(tree)
+        groups, mass = finer, mass - 1j * (mass.real * tree.values.take(leaves))
+    if not all(np.array_equal(ours, its[: len(ours)]) for ours, its in zip(top[:2], drafts[0])):
+        return Drafts([top], len(top.values), room)
+    return Drafts(drafts, int(groups.max()) + 1, room)
 
 
-def tally_partition(
-    earlier: Sequence[Tree],
-    shape: tuple[int, int],
-    guess: Tree,
-    number: int,
-    blocks: Iterable[Residuals],
-) -> Iterator[Numbered]:
-    """One partition's histograms of what the ``earlier`` trees leave, per leaf of ``guess``."""
-    features, width = shape
-    sums = np.zeros((features, len(guess.values) * width), complex)
-    for block in blocks:
-        targets, all_bins = residuals_after(earlier, block)
-        starts = guess.leaves(all_bins).astype(np.min_scalar_type(sums.shape[1])) * width
-        mass = np.ones(len(targets), complex)
-        mass.imag = targets
-        for of_feature, bins in zip(sums, all_bins):
-            np.add.at(of_feature, (starts + bins).astype(np.intp), mass)
-    yield number, sums.reshape(features, -1, width).swapaxes(0, 1)
+def _last_parents(tree: Tree, settings: Boosting) -> Tree:
+    """The tree down to its last level that may be split."""
+    size = min(len(tree.values), 2 ** max(settings.max_depth - 1, 0))
+    return Tree(tree.features[: size - 1], tree.lasts[: size - 1], np.zeros(size))
+
 
+def tally_drafts(
+    drafts: Drafts, shape: tuple[int, int], settings: Boosting, blocks: Iterable[Residuals]
+) -> np.ndarray:
+    """One partition's histograms in each draft's last parents, of what the drafts before it leave.
 
-def merge_tallies(number: int, tallies: Iterable[Numbered]) -> Iterator[Numbered]:
-    """The sum of a partition's histograms, in an order that does not depend on their arrival."""
-    yield number, sum(sums for _, sums in sorted(tallies, key=itemgetter(0)))
+    Every draft takes the same off all rows of a group, so one tally by groups serves them all.
+    """
+    features, width = shape
+    sums = np.zeros((features, drafts.groups, width), complex)
+    known, splits = np.zeros((features, 0), np.uint16), _splits_of(drafts.trees, shape)
+    for targets, all_bins in blocks:
+        cells, examples = _cells_of(splits, shape, all_bins)
+        # The examples of the known groups come first, so these keep their numbers.
+        before, examples = known.shape[1], np.hstack([known, examples])
+        groups = np.zeros(examples.shape[1], np.intp)
+        for tree in drafts.trees:
+            groups, known = _numbered(groups * len(tree.values) + tree.leaves(examples), examples)
+        starts, mass = (groups[before:] * width).take(cells), _mass(targets)
+        for of_feature, bins in zip(sums, all_bins):
+            np.add.at(of_feature.ravel(), starts + bins, mass)
+
+    within, taken, so_far = [], [], np.zeros(known.shape[1])
+    for tree in drafts.trees:
+        parents = _last_parents(tree, settings)
+        within.append(np.arange(len(parents.values))[:, None] == parents.leaves(known))
+        taken.append(within[-1] * so_far)
+        so_far += tree.predict(known)
+    sums = sums[:, : known.shape[1]]
+    histograms = (np.vstack(within, dtype=float) @ sums.view(float)).view(complex)
+    histograms.imag -= np.vstack(taken) @ sums.real.copy()
+    return histograms.swapaxes(0, 1)
+
+
+def check_drafts(
+    top: Tree, drafts: Drafts, settings: Boosting, histograms: np.ndarray
+) -> tuple[list[Tree], Tree, Votes]:
+    """Grow the greedy trees from the histograms of all rows, for as long as the drafts were right.
+
+    ``top`` holds the levels of the first tree that are settled. Gives the finished and shrunk
+    trees, the settled levels of the one after them, and votes for the splits of the next draft.
+    """
+    sizes = [len(_last_parents(draft, settings).values) for draft in drafts.trees]
+    by_draft = np.split(histograms, np.cumsum(sizes)[:-1])
+    trees, votes = [], _strongest(sum(map(_votes, by_draft)), drafts.room)
+    for draft, of_draft in zip(drafts.trees, by_draft):
+        tree, finished, right = _grow_along(top, draft, of_draft, settings)
+        if not finished:
+            return trees, tree, votes
+        trees.append(tree._replace(values=tree.values * settings.learning_rate))
+        top = Tree()
+        if not right:
+            break
+    return trees, top, votes
 
 
-def check_guess(guess: Tree, settings: Boosting, merged: Numbered) -> tuple[Tree | None, Tree]:
-    """Grow the greedy tree from the histograms of all rows in the leaves of ``guess``.
+def _grow_along(
+    top: Tree, draft: Tree, histograms: np.ndarray, settings: Boosting
+) -> tuple[Tree, bool, bool]:
+    """The greedy tree below ``top``, down to the first level that parts rows unlike ``draft``.
 
-    Gives the shrunk tree and the likely top of the next one. If the guess was wrong, it gives None
-    and the levels down to the first that was guessed wrong, which are the greedy ones.
+    Also tells whether that is all of the tree, and whether its leaves are those of the draft.
     """
-    _, histograms = merged
-    tree, finished = _grow_along(guess, histograms, settings)
-    if not finished:
-        return None, tree
-    tree = tree._replace(values=tree.values * settings.learning_rate)
-    if len(tree.values) != 2 * len(histograms):
-        return tree, tree
-    return tree, _grow_along(guess, _roughly_after(tree, histograms), settings)[0]
-
-
-def _grow_along(guess: Tree, histograms: np.ndarray, settings: Boosting) -> tuple[Tree, bool]:
-    """The greedy tree as far as its nodes are those of ``guess``, and whether that is all of it."""
     whole = histograms[:, 0].sum()
-    tree = Tree(values=np.array([whole.imag / whole.real]))
-    for _ in range(settings.max_depth):
-        if not all(np.array_equal(ours, its[: len(ours)]) for ours, its in zip(tree[:2], guess)):
-            return tree, False
-        level = histograms.reshape(len(tree.values), -1, *histograms.shape[1:]).sum(axis=1)
+    tree = top if len(top.lasts) else Tree(values=np.array([whole.imag / whole.real]))
+    while len(tree.values) < 2**settings.max_depth:
+        level = _level(histograms, len(tree.values))
         splits = best_splits(level, settings.min_split_rows)
         if not len(splits.nodes):
             break
         tree = tree.deepened(splits)
-    return tree, True
+        if len(draft.values) < len(tree.values) or _sides(draft, level) != _sides(tree, level):
+            return tree, len(tree.values) == 2**settings.max_depth, False
+    return tree, True, len(draft.values) == len(tree.values)
+
+
+def _level(histograms: np.ndarray, size: int) -> np.ndarray:
+    return histograms.reshape(size, -1, *histograms.shape[1:]).sum(axis=1)
 
 
-def _roughly_after(tree: Tree, histograms: np.ndarray) -> np.ndarray:
-    """What ``tree`` leaves in its leaves' parents, were the features independent within each."""
-    size, _, width = histograms.shape
-    rows, split = histograms.real, (np.arange(size), tree.features[-size:])
-    right = np.arange(width) > tree.lasts[-size:, None]
-    along = rows[split] * np.where(right, tree.values[1::2, None], tree.values[::2, None])
-    taken = rows * (along.sum(axis=1) / rows[split].sum(axis=1).clip(1))[:, None, None]
-    taken[split] = along
-    return histograms - 1j * taken
+def _sides(tree: Tree, level: np.ndarray) -> list[tuple[int, float]]:
+    """For each node of a level, the feature that the tree tests and the rows that go left."""
+    splits = zip(level.real, tree.features[len(level) - 1 :], tree.lasts[len(level) - 1 :].tolist())
+    return [(feature, rows[feature, : last + 1].sum()) for rows, feature, last in splits]
 
 
-def guess_below(top: Tree, earlier: Sequence[Tree], settings: Boosting) -> Tree:
-    """All levels but the last: those of ``top``, then those of the recent tree most like it."""
-    known, wanted = len(top.lasts), 2 ** max(settings.max_depth - 1, 0) - 1
+def _votes(histograms: np.ndarray) -> np.ndarray:
+    """Per feature and bin, how near a split came to the best one, summed over a tree's nodes."""
+    depths = range(len(histograms).bit_length())
+    nodes = np.concatenate([_level(histograms, 2**depth) for depth in depths])
+    rows, sums = nodes.real.cumsum(axis=2), nodes.imag.cumsum(axis=2)
+    pairs = rows * (rows[..., -1:] - rows)
+    excess = sums * rows[..., -1:] - sums[..., -1:] * rows
+    gains = excess**2 / pairs.clip(1) * ((pairs > 0) & (nodes.real > 0))
+    shares = gains / gains.max(axis=(1, 2), keepdims=True, initial=np.finfo(float).tiny)
+    by_rank = np.empty(gains.shape)
+    np.put_along_axis(by_rank, np.argsort(-gains), np.arange(1.0, gains.shape[2] + 1) ** -2, 2)
+    return (shares**4 * by_rank).sum(axis=0)
 
-    def distance(tree: Tree) -> tuple[int, int]:
-        apart = np.abs(tree.lasts[:known].astype(int) - top.lasts)
-        return np.count_nonzero(tree.features[:known] != top.features), apart.sum()
 
-    deeper = [tree for tree in earlier[-_REMEMBERED_TREES:] if known < wanted <= len(tree.lasts)]
-    like = min(reversed(deeper), key=distance, default=top)
-    features, lasts = (np.append(ours, its[known:])[:wanted] for ours, its in zip(top[:2], like))
-    return Tree(features, lasts, np.zeros(len(lasts) + 1))
+def _strongest(votes: np.ndarray, count: int) -> Votes:
+    splits = np.argsort(-votes, axis=None)[: min(count, np.count_nonzero(votes))]
+    return splits.astype(np.min_scalar_type(votes.size)), votes.flat[splits].astype(np.float16)
 
 
 def boost_partition(
     shape: tuple[int, int], settings: Boosting, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """All trees, for training rows that are one partition and so need no merging of histograms."""
-    block = joined(unpack_blocks(batches))
+    targets, bins = joined(unpack_blocks(batches))
     trees = []
     for _ in range(settings.trees):
-        trees.append(grow_tree(partial(_histograms, block, shape), settings))
-        block = _after(trees[-1:], block)
+        trees.append(grow_tree(partial(_histograms, _mass(targets), bins, shape), settings))
+        targets, _ = residuals_after(trees[-1:], (targets, bins))
     yield pa.record_batch({"tree": [pickle.dumps(tuple(tree)) for tree in trees]})
