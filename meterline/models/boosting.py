@@ -57,7 +57,8 @@ _DRAFTING = Drafting()
 _VOTES_KEPT = 0.8
 # A pass applies the trees grown since the residuals were last cached, which are fewer than this.
 _TREES_PER_CACHE = 5
-# A checkpoint writes every row, and serves only to keep the lineage of those caches short.
+# A checkpoint writes every row, and serves only to keep the lineage of those caches short. So a
+# cache counts as ``_TREES_PER_CACHE`` trees towards it, however many more its drafts yielded.
 _TREES_PER_CHECKPOINT = 25 * _TREES_PER_CACHE
 # The most tallies that the task choosing the splits collects. More are first merged to so many.
 _COLLECTED_TALLIES = 32
@@ -98,14 +99,15 @@ def _boost_in_passes(blocks: DataFrame, shape: tuple[int, int], settings: Boosti
     shared_folder(blocks.sparkSession)
     # As an RDD, the blocks reach NumPy without a query being planned for each of the many passes.
     residuals = blocks.rdd.mapPartitions(first_residuals)
-    trees, caches, next_checkpoint = [], [], 0
+    trees, caches, until_checkpoint = [], [], 0
     top, votes, room = Tree(), np.zeros(shape), 0
     try:
         while (first := len(trees)) < settings.trees:
-            if first >= next_checkpoint:
+            if until_checkpoint <= 0:
                 residuals.checkpoint()
                 residuals.count()
-                next_checkpoint = first + _TREES_PER_CHECKPOINT
+                until_checkpoint = _TREES_PER_CHECKPOINT
+            until_checkpoint -= _TREES_PER_CACHE
             caches.append(residuals.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             while len(trees) < min(first + _TREES_PER_CACHE, settings.trees):
                 candidates, wanted = best_candidates(top, votes, room), settings.trees - len(trees)
